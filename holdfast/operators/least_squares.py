@@ -1,0 +1,46 @@
+"""Ordinary least squares in one pass, also when columns are constant or collinear.
+
+Spark ML switches to an iterative solver when the normal equations are singular, which a full set
+of indicators plus an intercept always makes them. A pseudo-inverse of the summed cross-products
+gives the unique fitted values directly.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.operators.arrays import sum_over_batches, to_matrix
+from holdfast.runtime import parallelism
+
+COLLINEARITY_CUTOFF = 1e-12
+
+
+def fitted_value(frame: DataFrame, inputs: Sequence[Column], target: str) -> Column:
+    """Fit ``target`` on an intercept and non-null ``inputs``; return the fit as an expression."""
+    terms = [F.lit(1.0), *inputs]
+    width = len(terms) + 1
+
+    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+        rows = to_matrix(batch["row"], width)
+        return np.einsum("ri,rj->ij", rows, rows)
+
+    tasks = parallelism(frame.sparkSession)
+    design = frame.select(F.array(*terms, target).alias("row")).coalesce(tasks)
+    sums = sum_over_batches(design, cross_products, tasks)
+    if sums is None:
+        return F.lit(None).cast("double")
+    products = sums.reshape(width, width)
+    gram, moments = products[:-1, :-1], products[:-1, -1]
+    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
+    inverse = np.linalg.pinv(gram / np.outer(scale, scale), COLLINEARITY_CUTOFF, hermitian=True)
+    weights = inverse @ (moments / scale) / scale
+    return _balanced_sum([term * float(weight) for term, weight in zip(terms, weights)])
+
+
+def _balanced_sum(terms: list[Column]) -> Column:
+    """A sum whose expression stays shallow however many terms it has."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
