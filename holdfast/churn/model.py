@@ -45,8 +45,8 @@ class ChurnModel:
     def save(self, table: Table) -> None:
         """Replace an earlier save. Trees and encoder are published as one version."""
         rows = [(number, list(map(Node._asdict, tree))) for number, tree in enumerate(self.trees)]
-        notes = {"features": [asdict(feature) for feature in self.encoder.features]}
-        table.replace(small_frame(table.spark, rows, TREE_COLUMNS).coalesce(1), notes=notes)
+        features = [asdict(feature) for feature in self.encoder.features]
+        table.replace(small_frame(table.spark, rows, TREE_COLUMNS).coalesce(1), features=features)
 
     @property
     def split_features(self) -> list[Feature]:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.churn.model import ChurnModel
@@ -12,7 +12,7 @@ from holdfast.functions.times import date_literal
 from holdfast.operators.buckets import bucket_name, quintile_edges, with_buckets
 from holdfast.operators.frames import collect_at_most, small_frame
 from holdfast.operators.quantiles import exact_quantiles
-from holdfast.runtime import materialize, spread_users
+from holdfast.runtime import materialize
 from holdfast.sources.tables import Table
 
 PREDICTION_COLUMNS = ("user_id", "churn_proba", "risk_bucket")
@@ -23,7 +23,7 @@ def assess_risk(
     snapshot: DataFrame, model: ChurnModel, keep: Sequence[str] = (), rank_error: float = 0.0
 ) -> DataFrame:
     """Every user's churn probability and risk bucket, plus the snapshot columns in ``keep``."""
-    scores = model.score(spread_users(snapshot)).select("user_id", *keep, "churn_proba")
+    scores = model.score(snapshot).select("user_id", *keep, "churn_proba")
     return with_buckets(scores, "churn_proba", "risk_bucket", rank_error)
 
 
@@ -38,7 +38,7 @@ def score_snapshot(
     """The nightly scoring job. Given ``edges`` are used in place of tonight's quintiles."""
     if edges is None:
         return publish_predictions(assess_risk(snapshot, model), target)
-    scores = model.score(spread_users(snapshot))
+    scores = model.score(snapshot)
     risk = scores.withColumn("risk_bucket", bucket_name("churn_proba", edges))
     return publish_predictions(risk, target)
 
@@ -63,10 +63,10 @@ def load_edges(table: Table) -> list[float]:
 def bucket_migration(history: DataFrame, model: ChurnModel, before: date, after: date) -> DataFrame:
     """How users moved between risk buckets, with the edges frozen at the earlier date."""
 
-    def risk_on(day: date):
+    def risk_on(day: date) -> Column:
         return F.max(F.when(F.col("snapshot_date") == date_literal(day), F.col("churn_proba")))
 
-    scores = model.score(spread_users(history)).groupBy("user_id")
+    scores = model.score(history).groupBy("user_id")
     users = materialize(scores.agg(risk_on(before).alias("before"), risk_on(after).alias("after")))
     edges = quintile_edges(users, "before")
     return (

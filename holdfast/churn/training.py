@@ -1,17 +1,19 @@
 """The training job: from labelled features to a saved model, its metrics and published scores."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.churn.boosting import PRODUCTION, BoostingSettings, fit_churn_model
+from holdfast.churn.boosting import PRODUCTION, BoostingSettings, TrainingSet
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import assess_risk, publish_predictions
 from holdfast.churn.split import with_split
 from holdfast.operators.ranking import CONFUSION_COUNTS, ranking_metrics
 from holdfast.sources import published
 from holdfast.sources.tables import Warehouse
+from holdfast.vocabulary import NUMERIC_FEATURES
 
 
 @dataclass(frozen=True)
@@ -24,22 +26,25 @@ class TrainingRun:
 
 
 def train_and_publish(
-    training: DataFrame, warehouse: Warehouse, settings: BoostingSettings = PRODUCTION
+    training: DataFrame,
+    warehouse: Warehouse,
+    settings: BoostingSettings = PRODUCTION,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
 ) -> TrainingRun:
     """Fit on four fifths of the labelled users, measure on the rest and score everyone.
 
     ``training`` is the snapshot with ``is_churn``, stored or materialized. Test users enter neither
-    the encoder, the bins nor the trees.
+    the encoder, the bins nor the trees. Leave a column out of ``numeric`` if it leaks the label.
     """
     users = with_split(training, seed=settings.seed)
-    train = users.where(F.col("split") == "train")
-    model = fit_churn_model(train, settings)
+    train = TrainingSet.prepare(users.where(F.col("split") == "train"), numeric=numeric)
+    model = train.fit(settings)
     model.save(warehouse.table(published.CHURN_MODEL))
 
     scores = assess_risk(users, model, keep=("is_churn", "split"))
     held_out = ranking_metrics(scores.where(F.col("split") == "test"), "churn_proba", "is_churn")
     report = held_out.select(
-        F.lit(train.count()).cast("long").alias("train_users"),
+        F.lit(train.users).cast("long").alias("train_users"),
         F.col("users").alias("test_users"),
         F.col("churners").alias("test_churners"),
         "roc_auc",

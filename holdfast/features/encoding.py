@@ -1,13 +1,14 @@
 """Turning snapshot columns into named numeric model features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant
-from holdfast.operators.frames import collect_at_most, small_frame
+from holdfast.functions.values import constant, variance
+from holdfast.operators.frames import collect_at_most, small_frame, stack_numbers
+from holdfast.runtime import side_by_side
 from holdfast.sources.schemas import SchemaError
 from holdfast.sources.tables import Table
 from holdfast.vocabulary import NUMERIC_FEATURES, SEGMENT_COLUMNS
@@ -65,14 +66,21 @@ class Encoder:
     ) -> "Encoder":
         """Learn levels, means and population deviations. A zero deviation counts as 1."""
         seen = rows.unpivot([], list(categorical), "column", "level").dropna().distinct()
-        levels = collect_at_most(seen, MAX_FEATURES - len(numeric), "category levels")
+        value = F.col("value")
+        spreads = (
+            stack_numbers(rows, numeric)
+            .groupBy("feature")
+            .agg(F.avg(value).alias("mean"), F.sqrt(variance(value)).alias("deviation"))
+        )
+        levels, moments = side_by_side(
+            rows.sparkSession,
+            lambda: collect_at_most(seen, MAX_FEATURES - len(numeric), "category levels"),
+            spreads.collect,
+        )
         levels.sort(key=lambda row: (categorical.index(row.column), row.level))
-        moments = rows.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in numeric]).first()
+        fitted = {row.feature: (row.mean, row.deviation or 1.0) for row in moments}
         indicators = [Feature(column, level) for column, level in levels]
-        numbers = [
-            Feature(name, None, mean, deviation or 1.0)
-            for name, (mean, deviation) in zip(numeric, moments)
-        ]
+        numbers = [Feature(name, None, *fitted.get(name, (None, 1.0))) for name in numeric]
         return cls((*indicators, *numbers))
 
     @classmethod
@@ -114,12 +122,17 @@ class Encoder:
         )
 
 
+def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The mean of each column's non-null values, None without any."""
+    return dict(zip(columns, rows.selectExpr(*[f"avg({name})" for name in columns]).first()))
+
+
+def fill_nulls(rows: DataFrame, fillers: Mapping[str, float | None]) -> DataFrame:
+    """Cast the named columns to double and put each one's filler in place of its nulls."""
+    as_doubles = rows.withColumns({name: F.expr(f"double({name})") for name in fillers})
+    return as_doubles.fillna({name: value for name, value in fillers.items() if value is not None})
+
+
 def fill_with_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast columns to double and put each one's mean in place of its nulls, if it has a mean."""
-    means = rows.agg(*map(F.avg, columns)).first()
-    return rows.withColumns(
-        {
-            name: F.coalesce(F.col(name).cast("double"), F.lit(mean))
-            for name, mean in zip(columns, means)
-        }
-    )
+    """Mean imputation. A column that is entirely null stays so."""
+    return fill_nulls(rows, column_means(rows, columns))

@@ -1,11 +1,12 @@
 """The user dimension and the daily fact tables."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import day_of
+from holdfast.functions.times import date_literal, day_of
 from holdfast.operators.frames import where_filled
 from holdfast.vocabulary import (
     ACTIVITY_DAYS,
@@ -49,6 +50,15 @@ def order_day_facts(orders: DataFrame) -> DataFrame:
     )
 
 
+def recent_facts(user_days: DataFrame, as_of: date) -> DataFrame:
+    """Per user, the daily facts summed from 30 days before ``as_of`` on; null without any."""
+    recent = F.col("day") >= F.date_sub(date_literal(as_of), ACTIVITY_DAYS)
+    names = zip((*DAILY_COUNTS, "engagement_score"), (*RECENT_COUNTS, "eng30"))
+    return user_days.groupBy("user_id").agg(
+        *[F.sum(F.when(recent, F.col(daily))).alias(name) for daily, name in names]
+    )
+
+
 def rolling_activity(events: DataFrame) -> DataFrame:
     """The snapshot's activity features as they stood on each day a user was active.
 
@@ -57,10 +67,11 @@ def rolling_activity(events: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("user_id").orderBy("day_number")
     recent = by_day.rangeBetween(-ACTIVITY_DAYS, 0)
     days = user_day_facts(where_filled(events, "user_id", "event_time"))
+    counts = zip(DAILY_COUNTS, RECENT_COUNTS)
     return days.withColumn("day_number", F.unix_date("day")).select(
         "user_id",
         "day",
-        *[F.sum(daily).over(recent).alias(name) for daily, name in zip(DAILY_COUNTS, RECENT_COUNTS)],
+        *[F.sum(daily).over(recent).alias(name) for daily, name in counts],
         F.coalesce(F.sum("engagement_score").over(recent), F.lit(0.0)).alias("eng30"),
         F.datediff("day", F.lag("day").over(by_day)).alias("days_since_previous"),
     )

@@ -84,11 +84,9 @@ def label_forward(
         )
     )
     signed_up = F.col("signup_date").isNull() | (day_of("signup_date") <= as_of)
-    will_churn = F.col("next_active").isNull() & can_churn(exempt_plan)
+    will_churn = (F.col("next_active").isNull() & can_churn(exempt_plan)).cast("int")
     return (
         around.join(users, "user_id")
         .where(F.col("last_active").isNotNull() & signed_up)
-        .select(
-            as_of, "user_id", "last_active", "next_active", will_churn.cast("int").alias("will_churn")
-        )
+        .select(as_of, "user_id", "last_active", "next_active", will_churn.alias("will_churn"))
     )

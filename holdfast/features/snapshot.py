@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.features.facts import order_day_facts, user_day_facts, user_dimension
 from holdfast.functions.times import date_literal, day_of, each_date
 from holdfast.functions.values import or_zero
+from holdfast.operators.frames import as_view
+from holdfast.sources import published
 from holdfast.sources.raw import Activity
 from holdfast.sources.tables import Table
 from holdfast.vocabulary import (
@@ -96,32 +98,37 @@ def build_history(activity: Activity, dates: Sequence[date]) -> DataFrame:
     def known_by_then(rows: DataFrame, known: Column) -> DataFrame:
         return rows.withColumn("snapshot_date", each_date(dates)).where(known)
 
+    def happened_by_then(rows: DataFrame, time: str) -> DataFrame:
+        end = F.date_add(date_literal(max(dates)), 1).cast("timestamp_ntz")
+        return known_by_then(rows.where(F.col(time) < end), day_of(time) <= as_of)
+
     signup = F.col("signup_date")
     users = known_by_then(user_dimension(activity.users), signup.isNull() | (signup <= as_of))
     dated = Activity(
         users,
-        known_by_then(activity.events, day_of("event_time") <= as_of),
-        known_by_then(activity.orders, day_of("order_time") <= as_of),
-        known_by_then(activity.campaigns, day_of("campaign_time") <= as_of),
+        happened_by_then(activity.events, "event_time"),
+        happened_by_then(activity.orders, "order_time"),
+        happened_by_then(activity.campaigns, "campaign_time"),
     )
     totals = _join_totals(users, dated, ["user_id", "snapshot_date"], as_of)
     return totals.select(as_of, *snapshot_columns(as_of))
 
 
-def register_clean_views(activity: Activity) -> None:
-    """Make ``dim_users``, ``fact_user_day`` and ``fact_orders_day`` available to SQL."""
-    user_dimension(activity.users).createOrReplaceTempView("dim_users")
-    user_day_facts(activity.events).createOrReplaceTempView("fact_user_day")
-    order_day_facts(activity.orders).createOrReplaceTempView("fact_orders_day")
+def clean_views(activity: Activity) -> dict[str, DataFrame]:
+    """The user dimension and the two daily fact tables, by name."""
+    return {
+        published.DIM_USERS: user_dimension(activity.users),
+        published.FACT_USER_DAY: user_day_facts(activity.events),
+        published.FACT_ORDERS_DAY: order_day_facts(activity.orders),
+    }
 
 
 def publish_snapshot(activity: Activity, snapshot_date: date, target: Table) -> DataFrame:
-    """Name the clean views, replace the stored snapshot and return its rows."""
-    register_clean_views(activity)
-    notes = {"snapshot_date": snapshot_date.isoformat()}
-    stored = target.replace(build_snapshot(activity, snapshot_date), notes=notes).read()
-    stored.createOrReplaceTempView("customer_snapshot")
-    return stored
+    """Replace the stored snapshot and return its rows. It and the clean views get SQL names."""
+    for name, view in clean_views(activity).items():
+        as_view(view, name)
+    target.replace(build_snapshot(activity, snapshot_date), snapshot_date=snapshot_date.isoformat())
+    return as_view(target.read(), published.CUSTOMER_SNAPSHOT)
 
 
 def backfill_history(
@@ -142,7 +149,7 @@ def backfill_history(
         days = missing[start : start + dates_per_scan]
         built.update(day.isoformat() for day in days)
         rows = build_history(activity, days)
-        target.replace_partitions(rows, "snapshot_date", days, {"built": sorted(built)})
+        target.replace_partitions(rows, "snapshot_date", days, built=sorted(built))
     return target.read()
 
 

@@ -1,6 +1,7 @@
 """Arithmetic and literals that behave the same with and without ANSI mode."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def varies(value: Column) -> Column:
+    """An aggregate: whether the non-null values differ."""
+    return F.min(value) < F.max(value)
+
+
+def variance(value: Column) -> Column:
+    """The population variance, exactly 0 for equal values, where rounding may leave a trace."""
+    return F.var_pop(value) * varies(value).cast("double")
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
@@ -39,3 +50,8 @@ def clip(value: Column, low: float, high: float) -> Column:
 def constant(value: list | tuple | dict, data_type: DataType | str) -> Column:
     """A typed array or map literal, nested or empty, that Catalyst folds into one value."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def doubles(values: Iterable[float]) -> Column:
+    """An array of finite doubles, for arguments that Spark requires to be literals."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

@@ -45,6 +45,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_placeholders(frame: DataFrame, keys: str, groups: Iterable[Sequence]) -> DataFrame:
+    """Add a row of nulls for each group that a report must show even if it has no rows."""
+    return union_all([frame, small_frame(frame.sparkSession, groups, keys).coalesce(1)])
+
+
+def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and numeric column: the kept columns, ``feature`` and a double ``value``."""
+    cells = ", ".join(f"struct('{name}' AS feature, double({name}) AS value)" for name in columns)
+    return frame.selectExpr(*keep, f"inline(array({cells}))")
+
+
+def as_view(frame: DataFrame, name: str) -> DataFrame:
+    """Make a frame available to SQL in this session, and return it."""
+    frame.createOrReplaceTempView(name)
+    return frame
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from holdfast.operators.frames import union_all
 from holdfast.operators.skew import SAMPLE_PER_PIECE, layout_sample
 
 SLICE = "_slice"
+COPIES = "_copies"
 _CARRIED = "_carried"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -28,7 +29,7 @@ class Slicing:
 
     ``number`` is a row's slice: null in an uncut group, and never falling along the sort order.
     ``heavy_ties`` tells that rows equal in keys and order fill whole slices. No cut can part
-    those, so the caller should collapse them into one weighted row first.
+    those, so ``apply`` collapses them into one weighted row.
     """
 
     number: Column
@@ -47,11 +48,16 @@ class Slicing:
         )
         hot = {group for group, cuts in Counter(row[0] for row in candidates).items() if cuts > 1}
         cuts = [text for group, text in candidates if group in hot]
-        cut_list = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), _JSON_OPTIONS)
-        number = F.when(group.isin(*hot), _count_below(cut_list, len(cuts), place))
+        bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), _JSON_OPTIONS)
+        number = F.when(group.isin(sorted(hot)), _count_below(bounds, len(cuts), place))
         return cls(number, heavy_ties=len(set(cuts)) < len(cuts))
 
     def apply(self, frame: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE`` and the number of ``COPIES`` that it stands for."""
+        if self.heavy_ties:
+            frame = frame.groupBy(*frame.columns).agg(F.count("*").alias(COPIES))
+        else:
+            frame = frame.withColumn(COPIES, F.lit(1).cast("long"))
         return frame.withColumn(SLICE, self.number)
 
 
@@ -61,17 +67,20 @@ def preceding(
     order: Sequence[str],
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
+    backwards: bool = False,
 ) -> DataFrame:
     """Add columns that describe the rows before each row of its group.
 
-    Rows ascend by ``order``, nulls first. Each of ``totals`` sums an expression over the earlier
-    rows (0 without any); each of ``latest`` is its last non-null value among them. The frame is
-    read several times, so it should be stored or materialized. Slices are planned here unless the
-    frame already has a ``SLICE`` column; the result keeps that column for further passes.
+    Rows ascend by ``order``, nulls first, or run the opposite way with ``backwards``. Each of
+    ``totals`` sums an expression over the earlier rows (0 without any); each of ``latest`` is its
+    last non-null value among them. The frame is read several times, so it should be stored or
+    materialized. Slices are planned here unless the frame already has a ``SLICE`` column; the
+    result keeps that column for further passes.
     """
     totals, latest = dict(totals or {}), dict(latest or {})
     if SLICE not in frame.columns:
-        frame = Slicing.plan(frame, keys, order).apply(frame)
+        frame = frame.withColumn(SLICE, Slicing.plan(frame, keys, order).number)
+    direction, last_by = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
 
     def look_back(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +90,7 @@ def preceding(
         }
 
     def last_filled(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
+        return last_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
 
     rows = frame.withColumns({**totals, **latest, _CARRIED: F.lit(False)})
     is_cut = F.col(SLICE).isNotNull()
@@ -90,13 +99,13 @@ def preceding(
         rows.where(is_cut)
         .groupBy(*keys, SLICE)
         .agg(*[F.sum(name).alias(name) for name in totals], *map(last_filled, latest))
-        .withColumns(look_back(Window.partitionBy(*keys, is_cut).orderBy(SLICE)))
+        .withColumns(look_back(Window.partitionBy(*keys, is_cut).orderBy(direction(SLICE))))
         .withColumn(_CARRIED, F.lit(True))
     )
-    within_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc(_CARRIED), *order)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc(_CARRIED), *map(direction, order))
     return (
         union_all([rows, carried])
-        .withColumns(look_back(within_slice))
+        .withColumns(look_back(in_slice))
         .where(~F.col(_CARRIED))
         .drop(_CARRIED)
     )

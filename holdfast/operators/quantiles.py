@@ -15,7 +15,7 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant
+from holdfast.functions.values import constant, doubles
 from holdfast.operators.frames import collect_at_most
 
 GRID_STEPS = 1000
@@ -109,10 +109,10 @@ def exact_quantiles(
 
 def _sketch(value: Column) -> list[Column]:
     """Aggregates for the exact extremes and an even grid of approximate quantiles between."""
-    steps = constant([step / GRID_STEPS for step in range(1, GRID_STEPS)], "array<double>")
+    steps = doubles(step / GRID_STEPS for step in range(1, GRID_STEPS))
     return [
         F.min(value).alias("least"),
-        F.percentile_approx(value, F.array_compact(steps), 2 * GRID_STEPS).alias("grid"),
+        F.percentile_approx(value, steps, 2 * GRID_STEPS).alias("grid"),
         F.max(value).alias("greatest"),
     ]
 

@@ -10,6 +10,8 @@ from holdfast.operators.ordered import SLICE, preceding
 from holdfast.operators.skew import SALT
 from holdfast.runtime import materialize, parallelism
 
+# A score of at least this much predicts the positive class.
+CUTOFF = 0.5
 CONFUSION_COUNTS = ("true_negatives", "false_positives", "false_negatives", "true_positives")
 
 
@@ -34,7 +36,7 @@ def with_rank(frame: DataFrame, score: str, row_id: str, name: str) -> DataFrame
 
 
 def ranking_metrics(
-    scored: DataFrame, score: str, label: str, by: Sequence[str] = (), cutoff: float = 0.5
+    scored: DataFrame, score: str, label: str, by: Sequence[str] = (), cutoff: float = CUTOFF
 ) -> DataFrame:
     """ROC-AUC, average precision, F1 and confusion counts of a 0/1 label, per group.
 

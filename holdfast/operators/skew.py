@@ -30,9 +30,15 @@ def layout_sample(frame: DataFrame) -> DataFrame:
     return frame.sample(min(1.0, wanted / max(frame.count(), 1)), SEED)
 
 
+def hot_keys(frame: DataFrame, key: str) -> list:
+    """The keys that fill more than one piece, of which there cannot be more than pieces."""
+    drawn = Counter(row[0] for row in layout_sample(frame.select(key)).collect())
+    return sorted(value for value in drawn.keys() - {None} if drawn[value] > SAMPLE_PER_PIECE)
+
+
 @dataclass(frozen=True)
 class Salting:
-    """Lets a table with hot keys join a table that has one row per key, on ``[key, SALT]``.
+    """Lets a table with hot keys join a table that has one row per key, on ``join_keys``.
 
     Rows of a hot key are dealt over all salts, and only those keys' partner rows are repeated.
     """
@@ -40,28 +46,26 @@ class Salting:
     key: str
     hot: list
     salts: int
+    column: str = SALT
 
     @classmethod
     def plan(cls, many: DataFrame, key: str) -> "Salting":
-        """Call a key hot if it fills more than one piece; so there are few hot keys."""
-        drawn = Counter(row[0] for row in layout_sample(many.select(key)).collect())
-        hot = [value for value, rows in drawn.items() if rows > SAMPLE_PER_PIECE]
-        return cls(key, [value for value in hot if value is not None], piece_count(many))
+        return cls(key, hot_keys(many, key), piece_count(many))
 
     @property
     def join_keys(self) -> list[str]:
-        return [self.key, SALT]
+        return [self.key, self.column]
 
     def scatter(self, many: DataFrame) -> DataFrame:
         """Salt the large side by input split, which parts even identical rows and null keys."""
         crowded = F.col(self.key).isNull() | F.col(self.key).isin(self.hot)
         salt = F.when(crowded, F.spark_partition_id() % self.salts).otherwise(0)
-        return many.withColumn(SALT, salt)
+        return many.withColumn(self.column, salt)
 
     def replicate(self, one: DataFrame) -> DataFrame:
         """Offer each hot key's row under every salt."""
         last = F.when(F.col(self.key).isin(self.hot), self.salts - 1).otherwise(0)
-        return one.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return one.withColumn(self.column, F.explode(F.sequence(F.lit(0), last)))
 
 
 def lookup(many: DataFrame, one: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small control files on any storage that Spark can reach, through Hadoop's file system API."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,12 @@ class Folder:
     def uri(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def create(self) -> str:
+        """Make sure that the folder exists, and return its full address, scheme included."""
+        path = self._storage.makeQualified(self._path_class(self.location))
+        self._storage.mkdirs(path)
+        return path.toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._path(name))
 
@@ -53,3 +60,22 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(self.uri(name))
+
+
+class Journal:
+    """Numbered JSON records in a folder, of which the last one counts."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder = folder
+        self._prefix = f"_{name}-"
+
+    def last(self) -> dict:
+        """The latest record, with its ``number``; ``{"number": 0}`` before the first."""
+        name = self._folder.last_match(f"{self._prefix}*.json")
+        return json.loads(self._folder.read_text(name)) if name else {"number": 0}
+
+    def add(self, **record) -> None:
+        """Add the next record, or the one with the given ``number``, which must still be free."""
+        number = record.get("number") or self.last()["number"] + 1
+        text = json.dumps(record | {"number": number})
+        self._folder.create_text(f"{self._prefix}{number:010d}.json", text)

@@ -4,12 +4,10 @@ DIM_USERS = "dim_users"
 FACT_USER_DAY = "fact_user_day"
 FACT_ORDERS_DAY = "fact_orders_day"
 CUSTOMER_SNAPSHOT = "customer_snapshot"
-SNAPSHOT_HISTORY = "snapshot_history"
 
 CHURN_MODEL = "churn_model"
 HOLDOUT_METRICS = "holdout_metrics"
 PREDICTIONS = "predictions"
-RISK_BUCKET_EDGES = "risk_bucket_edges"
 
 TOP_DRIVERS = "top_drivers"
 GLOBAL_IMPORTANCE = "global_importance"
@@ -20,4 +18,3 @@ CURRENT_USERS = "current_users"
 DELIVERED_FILES = "delivered_files"
 REJECTED_RECORDS = "rejected_records"
 SET_ASIDE_USERS = "set_aside_users"
-FAILED_ROWS = "failed_rows"

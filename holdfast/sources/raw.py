@@ -1,4 +1,4 @@
-"""The raw layer: a folder holding one ``<table>.parquet`` file or folder per input table."""
+"""The raw layer: the input tables that everything else is derived from."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import schemas
 from holdfast.sources.schemas import Feed
+from holdfast.sources.tables import Warehouse
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,10 @@ class Activity:
 
 @dataclass(frozen=True)
 class RawData:
-    """Opens each input table on demand, so a job needs only the tables it uses."""
+    """A folder with one ``<table>.parquet`` file or folder per input table.
+
+    Tables are opened on demand, so a job needs only those that it uses.
+    """
 
     spark: SparkSession
     folder: str
@@ -64,3 +68,19 @@ class RawData:
     @property
     def activity(self) -> Activity:
         return Activity(self.users, self.events, self.orders, self.campaigns)
+
+
+class LoadedRawData(RawData):
+    """Raw tables in a warehouse, as the CSV loader publishes them."""
+
+    def table(self, table_name: str) -> DataFrame:
+        return Warehouse(self.spark, self.folder).read(table_name)
+
+    def read(self, feed: Feed) -> DataFrame:
+        return self.table(feed.table_name).select(*feed.table_schema.fieldNames())
+
+
+def open_raw(spark: SparkSession, folder: str) -> RawData:
+    """The raw tables in a folder of either layout."""
+    loaded = Warehouse(spark, folder).table(schemas.USERS.table_name).exists()
+    return LoadedRawData(spark, folder) if loaded else RawData(spark, folder)

@@ -7,21 +7,23 @@ notes (which loads or batches it includes), so data and progress are recorded in
 Each table has one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.runtime import scratch_location
-from holdfast.sources.files import Folder
+from holdfast.sources.files import Folder, Journal
 
-VERSION_FILES = "_version-*.json"
+# Upserts are kept side by side until there are this many, and then folded into one folder.
+MAX_PENDING_UPSERTS = 16
+_CHANGE, _REMOVED = "_change", "_removed"
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Version:
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
+    keys: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -43,8 +46,8 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._folder = Folder(spark, location)
-        self.location = self._folder.location
+        self.folder = Folder(spark, location)
+        self._versions = Journal(self.folder, "version")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Table":
@@ -53,79 +56,107 @@ class Table:
 
     def version(self) -> Version:
         """The current version; number 0 if nothing has been published."""
-        name = self._folder.last_match(VERSION_FILES)
-        return Version(**json.loads(self._folder.read_text(name))) if name else Version()
+        return Version(**self._versions.last())
 
     def exists(self) -> bool:
-        return self._folder.last_match(VERSION_FILES) is not None
+        return self.version().number > 0
 
     def notes(self) -> dict:
         return self.version().notes
 
-    def partitions(self) -> list[str]:
-        """The partition values that have rows, as text."""
-        return sorted(_partition_value(folder) for folder in self.version().folders)
-
     def current_folders(self) -> list[str]:
         """Where the current rows lie, for tools that read the files directly."""
-        return [self._folder.uri(folder) for folder in self.version().folders]
+        return [self.folder.uri(folder) for folder in self.version().folders]
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
         used = {folder.split("/")[0] for folder in self.version().folders}
-        written = (name for name in self._folder.children() if name.startswith("data-"))
-        return [self._folder.uri(name) for name in written if name not in used]
+        written = (name for name in self.folder.children() if name.startswith("data-"))
+        return [self.folder.uri(name) for name in written if name not in used]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current or a given version. Later versions do not change the frame."""
         version = version or self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.location}")
-        schema = StructType.fromJson(version.schema)
-        if version.partition_by is None or not version.folders:
-            return self._scan(schema, version.folders)
-        scans = [
-            self._scan(schema, folders, basePath=self._folder.uri(parent))
-            for parent, folders in groupby(sorted(version.folders), dirname)
-        ]
-        return reduce(DataFrame.union, scans).select(*schema.fieldNames())
+        return self._resolve(self._stored(version), version)
 
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, notes: dict | None = None
-    ) -> "Table":
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, which holds key columns only."""
+        version = self.version()
+        return self._resolve(self._stored(version).join(wanted, wanted.columns, "semi"), version)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes) -> "Table":
         """Make ``rows`` the whole table."""
-        number = self.version().number + 1
-        return self._publish(number, rows, partition_by, [], notes or {})
+        return self._publish(rows, Version(self.version().number, partition_by=partition_by), notes)
 
-    def append(self, rows: DataFrame, notes: dict | None = None) -> "Table":
-        """Add rows to an unpartitioned table."""
-        last = self.version()
-        return self._publish(last.number + 1, rows, None, last.folders, last.notes | (notes or {}))
+    def append(self, rows: DataFrame, **notes) -> "Table":
+        """Add rows."""
+        return self._publish(rows, self.version(), notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, values: Iterable, notes: dict | None = None
+        self, rows: DataFrame, partition_by: str, values: Iterable, **notes
     ) -> "Table":
         """Swap the partitions with the given date or integer values for ``rows``."""
         last = self.version()
-        replaced = {str(value) for value in values}
-        kept = [folder for folder in last.folders if _partition_value(folder) not in replaced]
-        return self._publish(last.number + 1, rows, partition_by, kept, last.notes | (notes or {}))
+        replaced = {f"{partition_by}={value}" for value in values}
+        kept = [folder for folder in last.folders if basename(folder) not in replaced]
+        return self._publish(rows, replace(last, partition_by=partition_by, folders=kept), notes)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes
+    ) -> "Table":
+        """Insert or overwrite ``rows`` by key and drop the ``removed`` keys.
+
+        Only the changes are written, and readers take the latest row of each key.
+        """
+        last = replace(self.version(), keys=list(keys))
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)), True)
+        changes = changes.withColumn(_CHANGE, F.lit(last.number))
+        if len(last.folders) < MAX_PENDING_UPSERTS:
+            return self._publish(changes, last, notes)
+        folded = _latest(self._stored(last).unionByName(changes), keys).where(~F.col(_REMOVED))
+        return self._publish(folded, replace(last, folders=[]), notes)
+
+    def _stored(self, version: Version) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.folder.location}")
+        schema = StructType.fromJson(version.schema)
+        if version.partition_by is None or not version.folders:
+            return self._scan(schema, version.folders)
+        scans = [
+            self._scan(schema, folders, basePath=self.folder.uri(parent))
+            for parent, folders in groupby(sorted(version.folders), dirname)
+        ]
+        return reduce(DataFrame.union, scans).select(*schema.fieldNames())
 
     def _scan(self, schema: StructType, folders: Iterable[str], **options: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.options, **options)
-        return reader.schema(schema).load([self._folder.uri(folder) for folder in folders])
-
-    def _publish(
-        self, number: int, rows: DataFrame, partition_by: str | None, kept: list[str], notes: dict
-    ) -> "Table":
-        name = f"data-{number:010d}-{uuid.uuid4().hex[:12]}"
+        return reader.schema(schema).load([self.folder.uri(folder) for folder in folders])
+
+    @staticmethod
+    def _resolve(stored: DataFrame, version: Version) -> DataFrame:
+        if not version.keys:
+            return stored
+        latest = _latest(stored, version.keys) if len(version.folders) > 1 else stored
+        return latest.where(~F.col(_REMOVED)).drop(_REMOVED, _CHANGE)
+
+    def _publish(self, rows: DataFrame, base: Version, notes: dict) -> "Table":
+        """Write rows to a new folder, then name it in the version that follows ``base``."""
+        name = f"data-{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.file_format).options(**self.options)
-        writer.save(self._folder.uri(name), partitionBy=partition_by)
+        writer.save(self.folder.uri(name), partitionBy=base.partition_by)
         written = [name]
-        if partition_by:
-            written = [f"{name}/{child}" for child in self._folder.children(name) if "=" in child]
-        version = Version(number, rows.schema.jsonValue(), partition_by, kept + written, notes)
-        self._folder.create_text(f"_version-{number:010d}.json", json.dumps(asdict(version)))
+        if base.partition_by:
+            written = [f"{name}/{child}" for child in self.folder.children(name) if "=" in child]
+        version = replace(
+            base,
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=base.folders + written,
+            notes=base.notes | notes,
+        )
+        self._versions.add(**asdict(version))
         return self
 
 
@@ -169,5 +200,6 @@ class Warehouse:
         return self.table(name).read()
 
 
-def _partition_value(folder: str) -> str:
-    return basename(folder).partition("=")[2]
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_CHANGE)))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")

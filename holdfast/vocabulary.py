@@ -1,6 +1,6 @@
 """The business terms that all jobs share: category values, feature names and default settings."""
 
-from datetime import date
+from datetime import date, timedelta
 
 # Values that the source systems are expected to send.
 EVENT_TYPES = (
@@ -48,6 +48,11 @@ CHURN_SILENCE_DAYS = 45
 EXEMPT_PLAN = "enterprise"
 NEVER_ACTIVE_DAYS = 180
 
+# The pause that ends a visit, and how long a promotion or a touch can still win an order.
+SESSION_GAP = timedelta(minutes=30)
+PROMOTION_WINDOW = timedelta(days=7)
+ATTRIBUTION_WINDOW = timedelta(days=30)
+
 # Defaults of the ready-made queries; the jobs behind them take these as arguments.
 SNAPSHOT_DATE = date(2024, 6, 29)
 DELIVERY_DATE = date(2024, 7, 4)
