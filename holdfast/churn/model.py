@@ -1,9 +1,10 @@
 """A churn model: encoded features and the trees over them, saved and applied together."""
 
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.churn.trees import TREE_COLUMNS, Batch, Node, Tree, margins
@@ -31,8 +32,9 @@ class ChurnModel:
         stored = tree_rows.select("tree_id", "nodes").limit(MAX_TREES + 1).toArrow()
         if stored.num_rows > MAX_TREES or stored.nbytes > MAX_MODEL_BYTES:
             raise TooLargeError(f"a model may have {MAX_TREES:,} trees, {MAX_MODEL_BYTES:,} bytes")
-        node_lists = stored.sort_by("tree_id")["nodes"].to_pylist()
-        trees = tuple([Node(**node) for node in nodes] for nodes in node_lists)
+        lists = stored.sort_by("tree_id")["nodes"].combine_chunks()
+        nodes = map(Node, *[lists.flatten().field(name).to_pylist() for name in Node._fields])
+        trees = tuple(list(islice(nodes, size)) for size in lists.value_lengths().to_pylist())
         return cls(encoder or Encoder(tuple(map(Feature.from_name, _split_names(trees)))), trees)
 
     @classmethod
@@ -42,6 +44,14 @@ class ChurnModel:
         features = tuple(Feature(**fields) for fields in version.notes["features"])
         return cls.from_trees(trees, Encoder(features))
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "ChurnModel":
+        """A model that ``save`` wrote, or else a plain Parquet table with one row per tree."""
+        table = Table(spark, location)
+        if table.exists():
+            return cls.load(table)
+        return cls.from_trees(spark.read.schema(TREE_COLUMNS).parquet(location))
+
     def save(self, table: Table) -> None:
         """Replace an earlier save. Trees and encoder are published as one version."""
         rows = [(number, list(map(Node._asdict, tree))) for number, tree in enumerate(self.trees)]

@@ -33,8 +33,14 @@ class Node(NamedTuple):
     def leaf(cls, value: float, cover: int) -> "Node":
         return cls(None, None, None, None, None, value, cover)
 
+    @property
+    def test(self) -> "Test":
+        return self.feature, self.split_at, self.missing == self.below
+
 
 Tree = Sequence[Node]
+# What a split asks: its feature, its threshold, and whether nulls go below.
+Test = tuple[str, float, bool]
 
 
 class Batch:
@@ -46,13 +52,12 @@ class Batch:
         self._columns: Mapping[str, np.ndarray] = dict(zip(names, columns))
         self._outcomes = {}
 
-    def goes_below(self, node: Node) -> np.ndarray:
-        """1 for the rows that take the node's ``below`` branch, else 0."""
-        nulls_below = node.missing == node.below
-        test = (node.feature, node.split_at, nulls_below)
+    def goes_below(self, test: Test) -> np.ndarray:
+        """1 for the rows that take the ``below`` branch, else 0."""
         if test not in self._outcomes:
-            values = self._columns[node.feature]
-            outcome = ~(values >= node.split_at) if nulls_below else values < node.split_at
+            feature, split_at, nulls_below = test
+            values = self._columns[feature]
+            outcome = ~(values >= split_at) if nulls_below else values < split_at
             self._outcomes[test] = outcome.view(np.uint8)
         return self._outcomes[test]
 
@@ -62,7 +67,7 @@ def margins(trees: Sequence[Tree], batch: Batch) -> np.ndarray:
     total = np.zeros(batch.size)
     for tree in trees:
         values = np.array([node.leaf_value or 0.0 for node in tree])
-        total += values.take(_reached_leaf(tree, 0, batch))
+        total += values.take(_reached_leaf(tree, 0, batch).astype(np.intp), mode="clip")
     return total
 
 
@@ -72,4 +77,4 @@ def _reached_leaf(tree: Tree, position: int, batch: Batch) -> np.ndarray:
     if node.feature is None:
         return np.uint8(position) if len(tree) <= 256 else np.uint32(position)
     below, above = _reached_leaf(tree, node.below, batch), _reached_leaf(tree, node.above, batch)
-    return above ^ (batch.goes_below(node) * (below ^ above))
+    return above ^ (batch.goes_below(node.test) * (below ^ above))

@@ -2,14 +2,15 @@
 
 A set of features is worth the expected output when splits on those features follow the user and
 all other splits are averaged by cover (Lundberg et al., 2020). That game is a sum of one small
-game per leaf, whose players are the features on the leaf's path. A user enters it only through
-which of those features lead them off the path, so each leaf's credits are tabulated once for every
-such pattern. Explaining users is then a table look-up inside each task, with no shuffle.
+game per leaf, whose players are the features on the leaf's path. A user enters it only through the
+outcomes of the tests on that path. So neighbouring leaves are bundled, and their credits tabulated
+once for every outcome of the bundle's few tests. Explaining users is then a table look-up inside
+each task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from math import fsum, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.churn.model import ChurnModel, feature_array
-from holdfast.churn.trees import Batch, Node, Tree
+from holdfast.churn.trees import Batch, Test, Tree
 from holdfast.functions.values import constant
 from holdfast.operators.arrays import from_matrix
 from holdfast.operators.frames import TooLargeError
 from holdfast.runtime import spread_users
 
 SHAP_VALUES = "shap_values"
-# The credit tables are sent to every task, and double with each further feature on a path.
+TESTS_PER_BUNDLE = 7
+# The credit tables are sent to every task, and double with each further test on a path.
 MAX_CREDITS = 32_000_000
 
 
@@ -33,10 +35,18 @@ class _Path(NamedTuple):
     """The way to a leaf. ``shares`` is the part of the cover that each feature lets through."""
 
     value: float
-    turns: tuple[tuple[Node, bool], ...]
+    turns: tuple[tuple[Test, bool], ...]
     shares: dict[str, float]
 
 
+class _CreditTable(NamedTuple):
+    """Credits by feature and outcome. Bit ``b`` of an outcome is set if test ``b`` goes below."""
+
+    tests: list[Test]
+    features: list[str]
+    credits: np.ndarray
+
+
 @dataclass(frozen=True)
 class Explainer:
     """Attributes a model's scores to its encoded features, which are kept in name order."""
@@ -44,38 +54,36 @@ class Explainer:
     model: ChurnModel
     names: list[str]
     base_value: float
-    leaves: list[tuple[_Path, np.ndarray]]
+    tables: list[_CreditTable]
 
     @classmethod
     def of(cls, model: ChurnModel) -> "Explainer":
-        def players(path: _Path) -> int:
-            return len(path.shares)
-
-        paths = sorted((path for tree in model.trees for path in _paths(tree)), key=players)
-        if sum(players(path) << players(path) for path in paths) > MAX_CREDITS:
+        paths = [path for tree in model.trees for path in _paths(tree)]
+        bundles = list(_bundles(paths))
+        if sum(len(tests) << len(tests) for tests, _ in bundles) > MAX_CREDITS:
             raise TooLargeError("the trees are too deep or too many to tabulate")
-        base_value, leaves = 0.0, []
-        for count, group in groupby(paths, players):
-            alike = list(group)
-            values = np.array([path.value for path in alike])
-            shares = np.array([list(path.shares.values()) for path in alike])
-            base_value += float(values @ shares.prod(axis=1))
-            if count:
-                leaves += zip(alike, values[:, None, None] * _unit_credits(shares))
+        credits = _leaf_credits(paths)
+        tables = [
+            _tabulate(tests, [(paths[leaf], credits[leaf]) for leaf in leaves])
+            for tests, leaves in bundles
+        ]
+        base_value = fsum(path.value * prod(path.shares.values()) for path in paths)
         names = sorted(feature.name for feature in model.encoder.features)
-        return cls(model, names, base_value, leaves)
+        return cls(model, names, base_value, tables)
 
     def attribute(self, users: DataFrame) -> DataFrame:
         """Add ``shap_values``: an array with one Shapley value for each of ``names``."""
         self.model.check_columns(users)
-        names, leaves = self.names, self.leaves
+        names, tables = self.names, self.tables
 
         @F.arrow_udf("array<double>")
         def shapley(values: pa.Array) -> pa.Array:
-            return from_matrix(_look_up(leaves, Batch(values, names), names))
+            return from_matrix(_look_up(tables, Batch(values, names), names))
 
         features = sorted(self.model.encoder.features, key=lambda feature: feature.name)
-        return spread_users(users).withColumn(SHAP_VALUES, shapley(feature_array(features)))
+        # Otherwise Catalyst would run the function a second time, to see if the array is empty.
+        values = shapley.asNondeterministic()(feature_array(features))
+        return spread_users(users).withColumn(SHAP_VALUES, values)
 
     def by_feature(self, attributed: DataFrame, *keep: str) -> DataFrame:
         """One row per attributed row and feature: the kept columns, its name and its value."""
@@ -93,7 +101,33 @@ def _paths(tree: Tree) -> Iterator[_Path]:
             continue
         for below, child in ((True, tree[node.below]), (False, tree[node.above])):
             share = shares.get(node.feature, 1.0) * child.cover / node.cover
-            pending.append((child, (*turns, (node, below)), shares | {node.feature: share}))
+            pending.append((child, (*turns, (node.test, below)), shares | {node.feature: share}))
+
+
+def _bundles(paths: list[_Path]) -> Iterator[tuple[list[Test], list[int]]]:
+    """Runs of consecutive leaves whose paths use few tests between them, with those tests."""
+    tests, leaves = set(), []
+    for leaf, path in enumerate(paths):
+        own = {test for test, _ in path.turns}
+        if leaves and len(tests | own) > max(TESTS_PER_BUNDLE, len(tests)):
+            yield sorted(tests), leaves
+            tests, leaves = set(), []
+        if own:
+            tests |= own
+            leaves.append(leaf)
+    if leaves:
+        yield sorted(tests), leaves
+
+
+def _leaf_credits(paths: list[_Path]) -> dict[int, np.ndarray]:
+    """Each leaf's credits by player and pattern. Leaves with equally many players go together."""
+    credits = {}
+    for players in {len(path.shares) for path in paths} - {0}:
+        alike = [leaf for leaf, path in enumerate(paths) if len(path.shares) == players]
+        values = np.array([paths[leaf].value for leaf in alike])
+        shares = np.array([list(paths[leaf].shares.values()) for leaf in alike])
+        credits.update(zip(alike, values[:, None, None] * _unit_credits(shares)))
+    return credits
 
 
 def _unit_credits(shares: np.ndarray) -> np.ndarray:
@@ -112,16 +146,27 @@ def _unit_credits(shares: np.ndarray) -> np.ndarray:
     return gain * others
 
 
-def _look_up(leaves: list[tuple[_Path, np.ndarray]], batch: Batch, names: list[str]) -> np.ndarray:
+def _tabulate(tests: list[Test], leaves: list[tuple[_Path, np.ndarray]]) -> _CreditTable:
+    outcomes = np.arange(1 << len(tests))
+    goes_below = {test: outcomes >> bit & 1 for bit, test in enumerate(tests)}
+    totals = {}
+    for path, credits in leaves:
+        players, pattern = list(path.shares), 0
+        for test, below in path.turns:
+            pattern |= (goes_below[test] ^ below) << players.index(test[0])
+        for name, credit in zip(players, credits.take(pattern, axis=1)):
+            totals[name] = totals.get(name, 0.0) + credit
+    return _CreditTable(tests, list(totals), np.array(list(totals.values())))
+
+
+def _look_up(tables: list[_CreditTable], batch: Batch, names: list[str]) -> np.ndarray:
     values = np.zeros((len(names), batch.size))
     totals = dict(zip(names, values))
-    for path, credits in leaves:
-        bit_type = np.min_scalar_type(credits.shape[1] - 1).type
-        bits = {name: bit_type(1 << player) for player, name in enumerate(path.shares)}
-        pattern = np.zeros(batch.size, bit_type)
-        for node, below in path.turns:
-            pattern |= (batch.goes_below(node) ^ below) * bits[node.feature]
-        pattern = pattern.astype(np.intp)
-        for name, credit in zip(path.shares, credits):
-            totals[name] += credit.take(pattern, mode="clip")
+    for tests, features, credits in tables:
+        outcome = np.zeros(batch.size, np.min_scalar_type(credits.shape[1] - 1))
+        for test in reversed(tests):
+            outcome += outcome + batch.goes_below(test)
+        outcome = outcome.astype(np.intp)
+        for name, credit in zip(features, credits):
+            totals[name] += credit.take(outcome, mode="clip")
     return values.T

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import date_literal, day_of, each_date
 from holdfast.runtime import materialize
-from holdfast.sources.tables import CsvTable
+from holdfast.sources import published
+from holdfast.sources.tables import CsvTable, Warehouse
 from holdfast.vocabulary import CHURN_SILENCE_DAYS, EXEMPT_PLAN, NEVER_ACTIVE_DAYS
 
 
@@ -27,6 +28,11 @@ def with_labels(users: DataFrame, labels: DataFrame) -> DataFrame:
     return users.join(labels.select("user_id", "is_churn"), "user_id", "left")
 
 
+def training_rows(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
+    """The published snapshot with its labels, joined once for the many passes of a fit."""
+    return materialize(with_labels(warehouse.read(published.CUSTOMER_SNAPSHOT), labels))
+
+
 def labelled_only(users: DataFrame, labels: DataFrame) -> DataFrame:
     """The per-user rows that have a usable label, with that label."""
     return with_labels(users, labels).where(is_labelled())

@@ -19,7 +19,6 @@ from holdfast.features.labels import (
     publish_labels,
     with_labels,
 )
-from holdfast.functions.times import date_literal
 from holdfast.operators.frames import as_view
 from holdfast.plans.datasets import Datasets
 from holdfast.runtime import materialize
@@ -58,8 +57,8 @@ def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """90-day revenue and the date of the last order for every id seen in orders."""
-    totals = snapshot.order_totals(date_literal(SNAPSHOT_DATE))
-    return RawData(spark, data_dir).orders.groupBy("user_id").agg(*totals)
+    orders = snapshot.dated(RawData(spark, data_dir).orders, SNAPSHOT_DATE)
+    return orders.groupBy("user_id").agg(*snapshot.order_totals())
 
 
 def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:

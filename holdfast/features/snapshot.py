@@ -6,56 +6,53 @@ A shared account therefore shrinks on the map side, and all joins use the same p
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.facts import order_day_facts, user_day_facts, user_dimension
 from holdfast.functions.times import date_literal, day_of, each_date
-from holdfast.functions.values import or_zero
 from holdfast.operators.frames import as_view
+from holdfast.runtime import side_by_side
 from holdfast.sources import published
 from holdfast.sources.raw import Activity
-from holdfast.sources.tables import Table
+from holdfast.sources.tables import Table, Warehouse
 from holdfast.vocabulary import (
     ACTIVITY_DAYS,
     EVENT_TYPES,
+    NUMERIC_FEATURES,
     RECENT_COUNTS,
     REVENUE_DAYS,
     SEGMENT_COLUMNS,
 )
 
-
-def recent_activity_totals(as_of: Column) -> list[Column]:
-    """Aggregates over events: counts by type and summed value since ``as_of`` minus 30 days."""
-    recent = _since("event_time", as_of, ACTIVITY_DAYS)
-    counts = [
-        F.count_if(recent & (F.col("event_type") == kind)).alias(name)
-        for kind, name in zip(EVENT_TYPES, RECENT_COUNTS)
-    ]
-    return [*counts, F.sum(F.when(recent, F.col("event_value"))).alias("eng30")]
+AS_OF = "snapshot_date"
 
 
 def activity_span() -> list[Column]:
     """Aggregates over events: the dates of the first and the last one."""
-    return [
-        F.min("event_time").cast("date").alias("first_event_day"),
-        F.max("event_time").cast("date").alias("last_event_day"),
-    ]
+    return _parsed(
+        "date(min(event_time)) AS first_event_day", "date(max(event_time)) AS last_event_day"
+    )
 
 
-def event_totals(as_of: Column) -> list[Column]:
-    """All aggregates that the snapshot takes from events."""
-    return [*recent_activity_totals(as_of), *activity_span()]
+def event_totals() -> list[Column]:
+    """Aggregates over dated events: counts by type and summed value of the last 30 days, and span."""
+    recent = _since("event_time", ACTIVITY_DAYS)
+    counts = [
+        f"count_if({recent} AND event_type = '{kind}') AS {name}"
+        for kind, name in zip(EVENT_TYPES, RECENT_COUNTS)
+    ]
+    return [*_parsed(*counts, f"sum(if({recent}, event_value, NULL)) AS eng30"), *activity_span()]
 
 
-def order_totals(as_of: Column) -> list[Column]:
-    """Aggregates over orders: revenue since ``as_of`` minus 90 days, and the last order ever."""
-    recent = _since("order_time", as_of, REVENUE_DAYS)
-    return [
-        F.sum(F.when(recent, F.col("order_amount"))).alias("rev90"),
-        F.max("order_time").cast("date").alias("last_order_day"),
-    ]
+def order_totals() -> list[Column]:
+    """Aggregates over dated orders: the revenue of the last 90 days, and the last order ever."""
+    return _parsed(
+        f"sum(if({_since('order_time', REVENUE_DAYS)}, order_amount, NULL)) AS rev90",
+        "date(max(order_time)) AS last_order_day",
+    )
 
 
 def campaign_totals(counted: str = "*") -> list[Column]:
@@ -63,40 +60,48 @@ def campaign_totals(counted: str = "*") -> list[Column]:
 
     Where promotions are mixed with other rows, ``counted`` names a column that only they fill.
     """
-    return [
-        F.count(counted).alias("campaign_exposures"),
-        F.count_if(F.col("promo_type") == "discount").alias("discount_hits"),
-    ]
+    return _parsed(
+        f"count({counted}) AS campaign_exposures",
+        "count_if(promo_type = 'discount') AS discount_hits",
+    )
 
 
-def snapshot_columns(as_of: Column) -> list[Column]:
-    """The snapshot's columns, from a user's dimension row and totals.
+def to_features(totals: DataFrame, *keep: str) -> DataFrame:
+    """The snapshot's columns, from dated rows with a user's dimensions and totals.
 
     Counts and sums are 0 without activity; the three day gaps stay null.
     """
-    return [
-        *map(F.col, ("user_id", "signup_date", *SEGMENT_COLUMNS)),
-        *map(or_zero, (*RECENT_COUNTS, "eng30", "rev90")),
-        F.datediff(as_of, "last_order_day").alias("days_since_order"),
-        F.datediff(as_of, "first_event_day").alias("tenure_days"),
-        F.datediff(as_of, "last_event_day").alias("inactivity_days"),
-        *map(or_zero, ("campaign_exposures", "discount_hits")),
-    ]
+    gaps = {
+        "days_since_order": "last_order_day",
+        "tenure_days": "first_event_day",
+        "inactivity_days": "last_event_day",
+    }
+    values = {name: f"coalesce({name}, 0)" for name in NUMERIC_FEATURES}
+    values |= {name: f"datediff({AS_OF}, {day})" for name, day in gaps.items()}
+    features = [f"{value} AS {name}" for name, value in values.items()]
+    return totals.selectExpr(*keep, "user_id", "signup_date", *SEGMENT_COLUMNS, *features)
+
+
+def dated(rows: DataFrame, snapshot_date: date) -> DataFrame:
+    """Add the ``snapshot_date`` that totals and features are measured from."""
+    return rows.withColumn(AS_OF, date_literal(snapshot_date))
 
 
 def build_snapshot(activity: Activity, snapshot_date: date) -> DataFrame:
     """One row per user from everything loaded so far, rows after the snapshot date included."""
-    as_of = date_literal(snapshot_date)
-    totals = _join_totals(user_dimension(activity.users), activity, ["user_id"], as_of)
-    return totals.select(*snapshot_columns(as_of))
+    users, events, orders = (
+        dated(rows, snapshot_date)
+        for rows in (user_dimension(activity.users), activity.events, activity.orders)
+    )
+    return to_features(_join_totals(Activity(users, events, orders, activity.campaigns), "user_id"))
 
 
 def build_history(activity: Activity, dates: Sequence[date]) -> DataFrame:
     """Point-in-time snapshots, from one scan for all dates: nothing after a date counts for it."""
-    as_of = F.col("snapshot_date")
+    as_of = F.col(AS_OF)
 
     def known_by_then(rows: DataFrame, known: Column) -> DataFrame:
-        return rows.withColumn("snapshot_date", each_date(dates)).where(known)
+        return rows.withColumn(AS_OF, each_date(dates)).where(known)
 
     def happened_by_then(rows: DataFrame, time: str) -> DataFrame:
         end = F.date_add(date_literal(max(dates)), 1).cast("timestamp_ntz")
@@ -104,14 +109,13 @@ def build_history(activity: Activity, dates: Sequence[date]) -> DataFrame:
 
     signup = F.col("signup_date")
     users = known_by_then(user_dimension(activity.users), signup.isNull() | (signup <= as_of))
-    dated = Activity(
+    known = Activity(
         users,
         happened_by_then(activity.events, "event_time"),
         happened_by_then(activity.orders, "order_time"),
         happened_by_then(activity.campaigns, "campaign_time"),
     )
-    totals = _join_totals(users, dated, ["user_id", "snapshot_date"], as_of)
-    return totals.select(as_of, *snapshot_columns(as_of))
+    return to_features(_join_totals(known, "user_id", AS_OF), AS_OF)
 
 
 def clean_views(activity: Activity) -> dict[str, DataFrame]:
@@ -131,6 +135,18 @@ def publish_snapshot(activity: Activity, snapshot_date: date, target: Table) ->
     return as_view(target.read(), published.CUSTOMER_SNAPSHOT)
 
 
+def publish_clean_layer(activity: Activity, snapshot_date: date, warehouse: Warehouse) -> DataFrame:
+    """Store the clean views as tables beside the snapshot, and return the snapshot's rows."""
+    target = warehouse.table(published.CUSTOMER_SNAPSHOT)
+    views = clean_views(activity)
+    snapshot, *_ = side_by_side(
+        warehouse.spark,
+        lambda: publish_snapshot(activity, snapshot_date, target),
+        *[partial(warehouse.table(name).replace, rows) for name, rows in views.items()],
+    )
+    return snapshot
+
+
 def backfill_history(
     activity: Activity,
     dates: Sequence[date],
@@ -149,17 +165,22 @@ def backfill_history(
         days = missing[start : start + dates_per_scan]
         built.update(day.isoformat() for day in days)
         rows = build_history(activity, days)
-        target.replace_partitions(rows, "snapshot_date", days, built=sorted(built))
+        target.replace_partitions(rows, AS_OF, days, built=sorted(built))
     return target.read()
 
 
-def _since(time: str, as_of: Column, days: int) -> Column:
-    return F.col(time) >= F.date_sub(as_of, days).cast("timestamp_ntz")
+def _parsed(*expressions: str) -> list[Column]:
+    return list(map(F.expr, expressions))
+
+
+def _since(time: str, days: int) -> str:
+    """From midnight ``days`` before the snapshot date on, with no upper bound."""
+    return f"{time} >= CAST(date_sub({AS_OF}, {days}) AS timestamp_ntz)"
 
 
-def _join_totals(users: DataFrame, activity: Activity, keys: list[str], as_of: Column) -> DataFrame:
+def _join_totals(activity: Activity, *keys: str) -> DataFrame:
     return (
-        users.join(activity.events.groupBy(*keys).agg(*event_totals(as_of)), keys, "left")
-        .join(activity.orders.groupBy(*keys).agg(*order_totals(as_of)), keys, "left")
-        .join(activity.campaigns.groupBy(*keys).agg(*campaign_totals()), keys, "left")
+        activity.users.join(activity.events.groupBy(*keys).agg(*event_totals()), [*keys], "left")
+        .join(activity.orders.groupBy(*keys).agg(*order_totals()), [*keys], "left")
+        .join(activity.campaigns.groupBy(*keys).agg(*campaign_totals()), [*keys], "left")
     )

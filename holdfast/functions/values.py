@@ -13,11 +13,6 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def or_zero(name: str) -> Column:
-    """A column with 0 in place of null, under the same name."""
-    return F.coalesce(F.col(name), F.lit(0)).alias(name)
-
-
 def holds(condition: Column) -> Column:
     """True where the condition is true, false where it is false or null."""
     return condition.eqNullSafe(True)

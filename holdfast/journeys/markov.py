@@ -42,7 +42,8 @@ def removal_effects(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     chances = np.zeros((len(states), len(states)))
     for start, end, chance in walks.select("from_hub", "to_hub", "chance").dropna().collect():
         chances[start, end] = chance
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
+    # Not ``inv``: its threaded LU can hang once the process has forked, as it does to start Spark.
+    visits = np.linalg.pinv(np.eye(len(states)) - chances)
 
     base = float(visits[0, 1]) if chances[:, 1].any() else 0.0
     channels = materialize(_conversions_through(walks, visits, hubs))

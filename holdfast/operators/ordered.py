@@ -7,17 +7,19 @@ and groups of ordinary size are not cut at all.
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.operators.frames import union_all
 from holdfast.operators.skew import SAMPLE_PER_PIECE, layout_sample
 
 SLICE = "_slice"
+IS_CUT = "_is_cut"
 COPIES = "_copies"
 _CARRIED = "_carried"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -25,40 +27,51 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the hot groups of a table are cut.
+    """Where the hot groups of a table are cut: at ``cuts``, the JSON of some rows' ``places``."""
 
-    ``number`` is a row's slice: null in an uncut group, and never falling along the sort order.
-    ``heavy_ties`` tells that rows equal in keys and order fill whole slices. No cut can part
-    those, so ``apply`` collapses them into one weighted row.
-    """
-
-    number: Column
-    heavy_ties: bool
+    places: StructType
+    is_hot: Column
+    cuts: list[str]
 
     @classmethod
     def plan(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
         """Take evenly spaced rows of a sorted sample as cuts; a group with several is hot."""
         places = frame.select(*keys, *order)
-        place = F.struct(*places.columns)
         group = F.xxhash64(F.lit(0), *keys)
-        sample = layout_sample(places).agg(F.sort_array(F.collect_list(place)).alias("places"))
-        spaced = F.filter("places", lambda _, index: (index + 1) % SAMPLE_PER_PIECE == 0)
-        candidates = (
-            sample.select(F.inline(spaced)).select(group, F.to_json(place, _JSON_OPTIONS)).collect()
-        )
-        hot = {group for group, cuts in Counter(row[0] for row in candidates).items() if cuts > 1}
-        cuts = [text for group, text in candidates if group in hot]
-        bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema), _JSON_OPTIONS)
-        number = F.when(group.isin(sorted(hot)), _count_below(bounds, len(cuts), place))
-        return cls(number, heavy_ties=len(set(cuts)) < len(cuts))
+        described = {"_group": group, "_json": F.to_json(F.struct(*places.columns), _JSON_OPTIONS)}
+        sample = layout_sample(places).withColumns(described).toArrow()
+        ascending = [(name, "ascending") for name in places.columns]
+        spaced = sample.sort_by(ascending, null_placement="at_start")[::SAMPLE_PER_PIECE]
+        groups, texts = spaced["_group"].to_pylist(), spaced["_json"].to_pylist()
+        hot = {value for value, cuts in Counter(groups).items() if cuts > 1 or not keys}
+        cuts = [text for value, text in zip(groups, texts) if value in hot]
+        return cls(places.schema, group.isin(sorted(hot)), cuts)
+
+    @property
+    def heavy_ties(self) -> bool:
+        """Whether rows that are equal in keys and order, which no cut can part, fill a slice."""
+        return len(set(self.cuts)) < len(self.cuts)
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE`` and the number of ``COPIES`` that it stands for."""
+        """Slice rows that may repeat. Heavy ties are collapsed, and ``COPIES`` weighs each row."""
         if self.heavy_ties:
-            frame = frame.groupBy(*frame.columns).agg(F.count("*").alias(COPIES))
-        else:
-            frame = frame.withColumn(COPIES, F.lit(1).cast("long"))
-        return frame.withColumn(SLICE, self.number)
+            return self.number(frame.groupBy(*frame.columns).agg(F.count("*").alias(COPIES)))
+        return self.number(frame.withColumn(COPIES, F.lit(1).cast("long")))
+
+    def number(self, frame: DataFrame) -> DataFrame:
+        """Add ``IS_CUT`` and ``SLICE``: in a hot group the number of cuts below the row, else 0.
+
+        That is a binary search, with one projection per step so that it stays in generated code.
+        """
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.places), _JSON_OPTIONS)
+        place = F.struct(*self.places.fieldNames())
+        start = {IS_CUT: self.is_hot, SLICE: F.lit(0), "_cuts": cuts, "_place": place}
+        rows = frame.withColumns(start)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = f"{SLICE} + {1 << power}"
+            step = f"if({IS_CUT} AND get(_cuts, {further} - 1) < _place, {further}, {SLICE})"
+            rows = rows.withColumn(SLICE, F.expr(step))
+        return rows.drop("_cuts", "_place")
 
 
 def preceding(
@@ -74,50 +87,53 @@ def preceding(
     Rows ascend by ``order``, nulls first, or run the opposite way with ``backwards``. Each of
     ``totals`` sums an expression over the earlier rows (0 without any); each of ``latest`` is its
     last non-null value among them. The frame is read several times, so it should be stored or
-    materialized. Slices are planned here unless the frame already has a ``SLICE`` column; the
-    result keeps that column for further passes.
+    materialized. Slices are planned here unless the frame already has them; the result keeps
+    ``IS_CUT`` and ``SLICE`` for further passes.
     """
     totals, latest = dict(totals or {}), dict(latest or {})
     if SLICE not in frame.columns:
-        frame = frame.withColumn(SLICE, Slicing.plan(frame, keys, order).number)
+        frame = Slicing.plan(frame, keys, order).number(frame)
     direction, last_by = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
 
-    def look_back(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals},
-            **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
-        }
-
     def last_filled(name: str) -> Column:
         return last_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
 
     rows = frame.withColumns({**totals, **latest, _CARRIED: F.lit(False)})
-    is_cut = F.col(SLICE).isNotNull()
-    # This window sees one row per slice, so at most MAX_PIECES rows per group.
-    carried = (
-        rows.where(is_cut)
+    slices = (
+        rows.where(IS_CUT)
         .groupBy(*keys, SLICE)
         .agg(*[F.sum(name).alias(name) for name in totals], *map(last_filled, latest))
-        .withColumns(look_back(Window.partitionBy(*keys, is_cut).orderBy(direction(SLICE))))
-        .withColumn(_CARRIED, F.lit(True))
     )
+    if keys:
+        across_slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
+        carried = slices.withColumns(_look_back(across_slices, totals, latest))
+    else:
+        carried = _look_back_on_few(slices, totals, latest, backwards)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc(_CARRIED), *map(direction, order))
     return (
-        union_all([rows, carried])
-        .withColumns(look_back(in_slice))
+        union_all([rows, carried.withColumn(_CARRIED, F.lit(True))])
+        .withColumns(_look_back(in_slice, totals, latest))
         .where(~F.col(_CARRIED))
         .drop(_CARRIED)
     )
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than the value, by binary search."""
-    strides = [1 << power for power in reversed(range(max(length.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda below, stride: F.when(
-            F.get(ascending, below + stride - 1) < value, below + stride
-        ).otherwise(below),
-    )
+def _look_back(window: WindowSpec, totals: Iterable, latest: Iterable) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals},
+        **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
+    }
+
+
+def _look_back_on_few(
+    slices: DataFrame, totals: Iterable, latest: Iterable, backwards: bool
+) -> DataFrame:
+    """``_look_back`` over the slices of a table without keys: a row each, ``MAX_PIECES`` or so."""
+    summaries, before, carried = slices.toArrow(), {}, []
+    for own in sorted(summaries.to_pylist(), key=lambda row: row[SLICE], reverse=backwards):
+        carried.append(before | {SLICE: own[SLICE]})
+        before |= {name: before.get(name, 0) + (own[name] or 0) for name in totals}
+        before |= {name: own[name] for name in latest if own[name] is not None}
+    rows = pa.Table.from_pylist(carried, summaries.schema)
+    return slices.sparkSession.createDataFrame(rows, slices.schema).coalesce(1)

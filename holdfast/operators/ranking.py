@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import sum_or_zero
-from holdfast.operators.ordered import SLICE, preceding
+from holdfast.operators.ordered import IS_CUT, SLICE, preceding
 from holdfast.operators.skew import SALT
 from holdfast.runtime import materialize, parallelism
 
@@ -18,7 +18,7 @@ CONFUSION_COUNTS = ("true_negatives", "false_positives", "false_negatives", "tru
 def with_row_number(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by columns that tell every two rows apart."""
     numbered = preceding(frame, [], order, totals={name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) + 1).drop(SLICE)
+    return numbered.withColumn(name, F.col(name) + 1).drop(IS_CUT, SLICE)
 
 
 def with_rank(frame: DataFrame, score: str, row_id: str, name: str) -> DataFrame:

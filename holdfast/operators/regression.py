@@ -70,7 +70,7 @@ def fit_logistic(
             step = step / 2
             continue
         weights, lowest = trial, objective
-        step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * weights)
+        step = np.linalg.lstsq(curvature + np.diag(ridge), gradient + ridge * weights)[0]
         if np.abs(step).max() < STEP_TOLERANCE:
             return LogisticFit(weights.tolist(), float(loss))
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import assess_risk
-from holdfast.churn.trees import TREE_COLUMNS
 from holdfast.features.labels import labelled_only, with_labels
 from holdfast.features.snapshot import build_snapshot
 from holdfast.runtime import materialize, side_by_side
@@ -40,8 +39,7 @@ class Datasets(RawData):
     @cached_property
     def model(self) -> ChurnModel:
         """The churn model in service."""
-        trees = self.spark.read.schema(TREE_COLUMNS).parquet(self.path("model_trees"))
-        return ChurnModel.from_trees(trees)
+        return ChurnModel.open(self.spark, self.path("model_trees"))
 
     def risk(self, *keep: str) -> DataFrame:
         """Every user's churn probability and risk bucket, with the named snapshot columns."""

@@ -12,9 +12,9 @@ from holdfast.churn.model import ChurnModel
 from holdfast.churn.training import train_and_publish
 from holdfast.dashboard.measures import headline_measures
 from holdfast.explain.drivers import publish_explanations
-from holdfast.features.labels import with_labels
-from holdfast.features.snapshot import build_snapshot, clean_views
-from holdfast.runtime import map_concurrently, materialize, side_by_side
+from holdfast.features.labels import training_rows
+from holdfast.features.snapshot import publish_clean_layer
+from holdfast.runtime import map_concurrently, side_by_side
 from holdfast.sources import published
 from holdfast.sources.files import Folder, Journal
 from holdfast.sources.raw import RawData
@@ -62,15 +62,11 @@ class FullRefresh:
         return self.summary()
 
     def build_features(self) -> None:
-        activity = self.raw.activity
-        tables = clean_views(activity)
-        tables[published.CUSTOMER_SNAPSHOT] = build_snapshot(activity, self.snapshot_date)
-        map_concurrently(
-            self.raw.spark, lambda name: self.warehouse.table(name).replace(tables[name]), tables
-        )
+        publish_clean_layer(self.raw.activity, self.snapshot_date, self.warehouse)
 
     def train_model(self) -> None:
-        train_and_publish(self._training_rows(), self.warehouse, self.boosting)
+        training = training_rows(self.warehouse, self.raw.labels)
+        train_and_publish(training, self.warehouse, self.boosting)
 
     def explain_model(self) -> None:
         publish_explanations(
@@ -82,7 +78,7 @@ class FullRefresh:
 
     def estimate_uplift(self) -> None:
         target = self.warehouse.table(published.UPLIFT_EFFECTS)
-        publish_effects(self._training_rows(), target, self.forests)
+        publish_effects(training_rows(self.warehouse, self.raw.labels), target, self.forests)
 
     def update_dashboard(self) -> None:
         self.warehouse.table(published.DASHBOARD_KPIS).replace(headline_measures(self.warehouse))
@@ -103,10 +99,6 @@ class FullRefresh:
             "avg_uplift",
         )
 
-    def _training_rows(self) -> DataFrame:
-        snapshot = self.warehouse.read(published.CUSTOMER_SNAPSHOT)
-        return materialize(with_labels(snapshot, self.raw.labels))
-
     def _run_missing(self, *stages: Callable[[], None]) -> None:
         run = [str(self.raw.folder), self.snapshot_date.isoformat(), self.run_id]
         folder = Folder(self.raw.spark, self.warehouse.path("_stages"))

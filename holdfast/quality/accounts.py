@@ -34,13 +34,16 @@ def heavy_accounts(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     tracked = ceil(10 / share)
     task_group = F.spark_partition_id() % ceil(parallelism(events.sparkSession) ** 0.5)
+    partial = F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch")
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     sketch = (
         events.where("user_id IS NOT NULL")
         .withColumn("task_group", task_group)
         .groupBy("task_group")
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.count("*"))
-        .toDF("task_group", "sketch", "events")
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(events) AS total")
+        .agg(partial, F.count("*").alias("events"))
+        # Spark cannot combine zero sketches; under a constant key it does not try.
+        .groupBy(F.lit("all"))
+        .agg(combined, F.sum("events").alias("total"))
     )
     return (
         sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)}))", "total")

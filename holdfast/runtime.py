@@ -21,16 +21,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 MIN_ROWS_PER_TASK = 4_000
 
+# No job's result depends on these.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
-    """A builder with the recommended settings. No job's result depends on them."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    """A builder with the recommended settings."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:

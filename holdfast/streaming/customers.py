@@ -14,7 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.churn.model import ChurnModel
 from holdfast.features.facts import user_dimension
 from holdfast.features.labels import can_churn
-from holdfast.features.snapshot import campaign_totals, event_totals, order_totals, snapshot_columns
+from holdfast.features.snapshot import (
+    campaign_totals,
+    dated,
+    event_totals,
+    order_totals,
+    to_features,
+)
 from holdfast.functions.times import date_literal, day_of
 from holdfast.operators.frames import union_all, where_filled
 from holdfast.runtime import materialize
@@ -28,33 +34,28 @@ _KEYS = ("user_id",)
 
 def keep_snapshot(activity: Activity, snapshot_date: date, sink: Sink) -> StreamingQuery:
     """Keep the feature snapshot current. Users are static; the other three inputs are streams."""
-    as_of = date_literal(snapshot_date)
     promotions = activity.campaigns.withColumn("is_promotion", F.lit(True))
-    totals = (
-        where_filled(union_all([activity.events, activity.orders, promotions]), "user_id")
-        .groupBy("user_id")
-        .agg(*event_totals(as_of), *order_totals(as_of), *campaign_totals("is_promotion"))
-    )
-    users = user_dimension(activity.users)
-    return _keep_users(users, totals, lambda rows: rows.select(*snapshot_columns(as_of)), sink)
+    rows = dated(union_all([activity.events, activity.orders, promotions]), snapshot_date)
+    totals = _per_user(rows, *event_totals(), *order_totals(), *campaign_totals("is_promotion"))
+    users = dated(user_dimension(activity.users), snapshot_date)
+    return _keep_users(users, totals, to_features, sink)
 
 
 def keep_scores(
     activity: Activity, snapshot_date: date, model: ChurnModel, sink: Sink
 ) -> StreamingQuery:
     """Score users again whenever their events change. Only ``activity.events`` is a stream."""
-    as_of = date_literal(snapshot_date)
+    orders = _per_user(dated(activity.orders, snapshot_date), *order_totals())
     users = materialize(
-        user_dimension(activity.users)
-        .join(activity.orders.groupBy("user_id").agg(*order_totals(as_of)), "user_id", "left")
-        .join(activity.campaigns.groupBy("user_id").agg(*campaign_totals()), "user_id", "left")
+        dated(user_dimension(activity.users), snapshot_date)
+        .join(orders, "user_id", "left")
+        .join(_per_user(activity.campaigns, *campaign_totals()), "user_id", "left")
     )
-    totals = where_filled(activity.events, "user_id").groupBy("user_id").agg(*event_totals(as_of))
 
     def score(rows: DataFrame) -> DataFrame:
-        scored = model.score(rows.select(*snapshot_columns(as_of)))
-        return scored.select("user_id", "inactivity_days", "churn_proba")
+        return model.score(to_features(rows)).select("user_id", "inactivity_days", "churn_proba")
 
+    totals = _per_user(dated(activity.events, snapshot_date), *event_totals())
     return _keep_users(users, totals, score, sink)
 
 
@@ -70,18 +71,14 @@ def keep_alerts(
     The state is the set of a user's active dates, which the calendar bounds. The list is derived
     from it afresh, so a late event withdraws or corrects the alert that it disproves.
     """
-    today = date_literal(as_of)
-    calendars = (
-        where_filled(events, "user_id")
-        .where(day_of("event_time") <= today)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_set(day_of("event_time"))).alias("days"))
-    )
+    today, day = date_literal(as_of), day_of("event_time")
+    active_days = F.sort_array(F.collect_set(day)).alias("days")
+    calendars = _per_user(events.where(day <= today), active_days)
 
-    def pause_after(day: Column, place: Column) -> Column:
+    def pause_after(last_active: Column, place: Column) -> Column:
         return F.struct(
-            day.alias("last_active"),
-            F.date_add(day, silence_days).alias("alert_date"),
+            last_active.alias("last_active"),
+            F.date_add(last_active, silence_days).alias("alert_date"),
             F.get("days", place + 1).alias("returned_on"),
         )
 
@@ -102,6 +99,10 @@ def current_alerts(table: Table) -> DataFrame:
     return table.read().select("user_id", F.inline("alerts"))
 
 
+def _per_user(rows: DataFrame, *totals: Column) -> DataFrame:
+    return where_filled(rows, "user_id").groupBy("user_id").agg(*totals)
+
+
 def _keep_users(
     users: DataFrame, totals: DataFrame, finish: Callable[[DataFrame], DataFrame], sink: Sink
 ) -> StreamingQuery:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.runtime import materialize
 from holdfast.sources.tables import Table
 
 
@@ -51,12 +52,16 @@ class Sink:
         self,
         totals: DataFrame,
         keys: Sequence[str],
-        finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Upsert the rows of a streaming aggregation that changed, after ``finish``-ing them."""
+        """Upsert the rows of a streaming aggregation that changed, or what ``finish`` makes of them.
+
+        They are materialized for ``finish``, where a join could skip them and with them the state.
+        """
 
         def write(changed: DataFrame, number: int) -> None:
-            self.table.upsert(finish(changed), keys, batch=number)
+            rows = finish(materialize(changed)) if finish else changed
+            self.table.upsert(rows, keys, batch=number)
 
         return self.start(totals, write, "update")
 

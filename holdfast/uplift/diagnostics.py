@@ -90,7 +90,7 @@ def bootstrap_interval(
     def mean_score(weight: str) -> Column:
         return F.try_divide(F.sum(F.col(weight) * F.col("dr_score")), F.sum(weight))
 
-    drawn = F.posexplode(draws(F.xxhash64(F.lit(seed), by, "dr_score"), "count"))
+    drawn = F.posexplode_outer(draws(F.xxhash64(F.lit(seed), by, "dr_score"), "count"))
     return (
         scores.groupBy(by, "dr_score")
         .count()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,23 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
+def run_sql(folder: str, statement: str, **more_tables: pd.DataFrame | pa.Table) -> pa.Table:
     with open_tables(folder) as database:
+        for name, rows in more_tables.items():
+            database.register(name, rows)
         return database.sql(statement).to_arrow_table()
 
 
+def sql_frame(folder: str, statement: str) -> pd.DataFrame:
+    return run_sql(folder, statement).to_pandas()
+
+
+def by_user(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
+    """Per-user rows in pandas, indexed and sorted by id."""
+    local = rows.toArrow().to_pandas() if isinstance(rows, DataFrame) else rows
+    return local.set_index("user_id").sort_index()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, atol: float = 1e-9) -> None:
     """Same columns, types and rows. Doubles may differ by rounding."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
