@@ -6,8 +6,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 FAN_IN = 24
+_PARTIAL = StructType().add("total", BinaryType())
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -32,10 +34,10 @@ def sum_over_batches(
     Each of the frame's ``partitions`` yields one partial sum. These are merged on the executors,
     ``fan_in`` at a time, so no process receives more of them on a larger cluster.
     """
-    partials = frame.mapInArrow(_summing(statistic), "total binary")
+    partials = frame.mapInArrow(_summing(statistic), _PARTIAL)
     while partitions > fan_in:
         partitions = ceil(partitions / fan_in)
-        partials = partials.repartition(partitions).mapInArrow(_summing(_merged), "total binary")
+        partials = partials.repartition(partitions).mapInArrow(_summing(_merged), _PARTIAL)
     totals = partials.toArrow()
     return _merged(totals) if totals.num_rows else None
 

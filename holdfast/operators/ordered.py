@@ -43,7 +43,9 @@ class Slicing:
         ascending = [(name, "ascending") for name in places.columns]
         spaced = sample.sort_by(ascending, null_placement="at_start")[::SAMPLE_PER_PIECE]
         groups, texts = spaced["_group"].to_pylist(), spaced["_json"].to_pylist()
-        hot = {value for value, cuts in Counter(groups).items() if cuts > 1 or not keys}
+        if not keys:
+            return cls(places.schema, F.lit(True), texts or ["{}"])
+        hot = {value for value, cuts in Counter(groups).items() if cuts > 1}
         cuts = [text for value, text in zip(groups, texts) if value in hot]
         return cls(places.schema, group.isin(sorted(hot)), cuts)
 
