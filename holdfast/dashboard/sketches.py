@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import day_of, month_of
 from holdfast.functions.values import doubles
 from holdfast.operators.frames import where_filled
-from holdfast.operators.skew import lookup
+from holdfast.operators.skew import lookup, piece_count
 from holdfast.operators.trailing import on_the_day, trailing_days
 from holdfast.vocabulary import ACTIVITY_DAYS, FUNNEL_STAGES
 
@@ -19,7 +19,7 @@ PERCENTS = (1, 25, 50, 75, 99)
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the active users per day."""
-    dated = where_filled(events, "user_id", "event_time")
+    dated = where_filled(_in_few_tasks(events), "user_id", "event_time")
     return dated.groupBy(day_of("event_time").alias("day")).agg(_user_sketch())
 
 
@@ -36,7 +36,7 @@ def active_users(sketches: DataFrame, days_back: int = ACTIVITY_DAYS) -> DataFra
 def funnel_reach(events: DataFrame) -> DataFrame:
     """Events and estimated users per funnel stage, by channel and month and in total."""
     cells = (
-        where_filled(events, "user_id", "event_time")
+        where_filled(_in_few_tasks(events), "user_id", "event_time")
         .where(F.col("event_type").isin(*FUNNEL_STAGES))
         .withColumns({"stage": F.col("event_type"), "month": month_of("event_time")})
         .groupBy("stage", "channel", "month")
@@ -65,7 +65,7 @@ def value_quantiles(users: DataFrame, events: DataFrame, orders: DataFrame) -> D
             F.col(value).alias("value"),
         )
 
-    actions = where_filled(events, "event_time", "event_value")
+    actions = where_filled(_in_few_tasks(events), "event_time", "event_value")
     plans = users.select("user_id", "plan_at_signup")
     sales = lookup(where_filled(orders, "order_time", "order_amount"), plans, "user_id")
     fractions = doubles(percent / 100 for percent in PERCENTS)
@@ -81,6 +81,11 @@ def value_quantiles(users: DataFrame, events: DataFrame, orders: DataFrame) -> D
     )
 
 
+def _in_few_tasks(events: DataFrame) -> DataFrame:
+    """A group's sketches, one per task, meet in one place; so the data may not set their number."""
+    return events.coalesce(piece_count(events))
+
+
 def _user_sketch() -> Column:
     return F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
 

@@ -35,7 +35,8 @@ def maintain_facts(events: DataFrame, first_incremental: date, target: Table) ->
     notes = target.notes()
     later = load_date >= date_literal(date.fromisoformat(notes["built_before"]))
     pending = events.where(later & ~load_date.cast("string").isin(notes["applied"]))
-    for (day,) in sorted(collect_at_most(pending.select(load_date).distinct(), MAX_PERIODS, "loads")):
+    loads = collect_at_most(pending.select(load_date).distinct(), MAX_PERIODS, "loads")
+    for (day,) in sorted(loads):
         apply_load(events, day, target)
     return target.read().drop(MONTH)
 

@@ -38,7 +38,7 @@ def activity_span() -> list[Column]:
 
 
 def event_totals() -> list[Column]:
-    """Aggregates over dated events: counts by type and summed value of the last 30 days, and span."""
+    """Aggregates over dated events: the last 30 days' counts and summed value, and the span."""
     recent = _since("event_time", ACTIVITY_DAYS)
     counts = [
         f"count_if({recent} AND event_type = '{kind}') AS {name}"

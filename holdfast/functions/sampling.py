@@ -1,14 +1,8 @@
 """Pseudo-random draws tied to a user, so that retries and other layouts repeat them exactly."""
 
-from itertools import accumulate
-from math import exp, factorial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A count above this is rarer than the resolution of a double.
-_MAX_POISSON_COUNT = 18
-
 
 def user_hash(seed: int, *stream: str | Column) -> Column:
     """A 64-bit hash of ``user_id``. It is one-to-one, so it orders users without ties."""
@@ -18,12 +12,3 @@ def user_hash(seed: int, *stream: str | Column) -> Column:
 def user_uniform(seed: int, *stream: str | Column) -> Column:
     """A number in [0, 1), independent between users and between streams."""
     return F.shiftrightunsigned(user_hash(seed, *stream), 11) / float(1 << 53)
-
-
-def unit_poisson(uniform: Column) -> Column:
-    """Turn a uniform draw into a Poisson count with mean 1."""
-    bounds = list(accumulate(exp(-1) / factorial(count) for count in range(_MAX_POISSON_COUNT)))
-    drawn = F.when(uniform < bounds[0], 0)
-    for count, bound in enumerate(bounds[1:], start=1):
-        drawn = drawn.when(uniform < bound, count)
-    return drawn.otherwise(_MAX_POISSON_COUNT)

@@ -13,19 +13,19 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def only_where(condition: Column, value: Column | str) -> Column:
+    """An expression or a named column where the condition is true, null elsewhere."""
+    return F.when(condition, F.col(value) if isinstance(value, str) else value)
+
+
 def holds(condition: Column) -> Column:
     """True where the condition is true, false where it is false or null."""
     return condition.eqNullSafe(True)
 
 
-def varies(value: Column) -> Column:
-    """An aggregate: whether the non-null values differ."""
-    return F.min(value) < F.max(value)
-
-
 def variance(value: Column) -> Column:
     """The population variance, exactly 0 for equal values, where rounding may leave a trace."""
-    return F.var_pop(value) * varies(value).cast("double")
+    return F.var_pop(value) * (F.min(value) < F.max(value)).cast("double")
 
 
 def sigmoid(log_odds: Column) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import field_text, split_fields, typed_value
-from holdfast.operators.frames import broadcast_if_small
-from holdfast.runtime import materialize
+from holdfast.functions.values import constant
+from holdfast.operators.frames import broadcast_if_small, union_all
+from holdfast.runtime import materialize, parallelism
 from holdfast.sources.landing import LandingFolder, file_properties
-from holdfast.sources.schemas import Feed
+from holdfast.sources.schemas import FEEDS, Feed
 from holdfast.sources.tables import Table
 
 FILE_COLUMNS = ("target_table", "file_id", "delivered_at")
@@ -19,101 +20,102 @@ REJECT_COLUMNS = ("target_table", "file_id", "line", "reason", "text")
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The parsed lines of a set of files. Line 1 of each file is its header."""
+    """The lines of a set of files, split into ``values`` in their feed's column order.
+
+    Line 1 of each file is its header. ``fault`` says why a line cannot be split, if it cannot.
+    """
 
     lines: DataFrame
 
     @classmethod
     def read(cls, landing: LandingFolder) -> "Deliveries":
-        return cls.parse(landing.lines(), landing.feeds)
+        return cls.parse(landing.lines())
 
     @classmethod
-    def parse(cls, lines: DataFrame, feeds: Sequence[Feed]) -> "Deliveries":
-        """Validate lines straight from a landing folder against their feeds' schemas."""
-        headed = _with_headers(lines).where((F.col("line") == 1) | (F.col("text") != ""))
-        return cls(materialize(_validated(headed, feeds)))
+    def parse(cls, lines: DataFrame) -> "Deliveries":
+        """Split lines that come straight from a landing folder, still in their order."""
+        headed = _with_headers(lines).where("line = 1 OR text != ''")
+        return cls(materialize(_split(headed)))
 
     def files(self) -> DataFrame:
         return self.lines.where("line = 1").select(*FILE_COLUMNS)
 
     def accepted(self, feed: Feed) -> DataFrame:
         """A feed's readable records, with the place that each came from."""
-        records = self._records([feed]).where("reason IS NULL")
-        return records.select(*FILE_COLUMNS, "line", "text", *feed.columns)
+        return self._validated(feed).where("reason IS NULL").drop("reason")
 
     def rejected(self, feeds: Sequence[Feed]) -> DataFrame:
-        return self._records(feeds).where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+        records = union_all(self._validated(feed).select(*REJECT_COLUMNS) for feed in feeds)
+        return records.where("reason IS NOT NULL")
 
-    def _records(self, feeds: Sequence[Feed]) -> DataFrame:
-        wanted = F.col("target_table").isin([feed.name for feed in feeds])
-        return self.lines.where(wanted & (F.col("line") > 1))
+    def _validated(self, feed: Feed) -> DataFrame:
+        """A feed's records with typed columns, and the first fault found as ``reason``."""
+        typed, faults = {}, ["fault"]
+        for place, field in enumerate(feed.record):
+            name, text = field.name, f"values[{place}]"
+            typed[name] = typed_value(F.expr(text), field.dataType)
+            faults.append(f"if({text} IS NOT NULL AND {name} IS NULL, 'unreadable {name}', NULL)")
+        reason = f"coalesce({', '.join(faults)}) AS reason"
+        records = self.lines.where(f"target_table = '{feed.name}' AND line > 1").withColumns(typed)
+        return records.selectExpr(*FILE_COLUMNS, "line", "text", reason, *feed.columns)
 
 
 def append_new_files(records: DataFrame, target: Table) -> DataFrame:
     """Add the records of files that the table does not hold yet, and return all its rows."""
+    file = ["target_table", "file_id"]
     if target.exists():
-        held = target.read().select("file_id").distinct()
-        new_files = materialize(records.select("file_id").distinct().join(held, "file_id", "anti"))
+        held = target.read().select(*file).distinct()
+        new_files = materialize(records.select(*file).distinct().join(held, file, "anti"))
         if new_files.isEmpty():
             return target.read()
-        records = records.join(broadcast_if_small(new_files), "file_id", "semi").select(
-            *records.columns
-        )
+        records = records.join(broadcast_if_small(new_files), file, "semi").select(records.columns)
     return target.append(records).read()
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    """Give each line its number and its file's header, without gathering a file in one task."""
-    numbered = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    """Give each line its number and what its file's header says, without gathering any file.
+
+    ``positions`` tells where each of the feed's columns stands, and ``lacking`` names one that the
+    header does not have.
+    """
+    bundled = lines.coalesce(parallelism(lines.sparkSession))
+    numbered = materialize(bundled.withColumn("serial", F.monotonically_increasing_id()))
     in_file = Window.partitionBy("file_name").orderBy("block")
-    header = F.coalesce(split_fields(F.first("first_text").over(in_file)), F.array())
+    names = F.coalesce(split_fields(F.first("first_text").over(in_file)), F.array())
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    columns_of = constant({feed.name: feed.columns for feed in FEEDS}, "map<string, array<string>>")
     blocks = (
-        numbered.groupBy("file_name", "block")
+        numbered.groupBy("file_name", "modified_at", "block")
         .agg(
             F.count("*").alias("lines"),
             F.min("serial").alias("first_serial"),
             F.min_by("text", "serial").alias("first_text"),
         )
-        .select(
+        .withColumns(file_properties())
+        .withColumn("header", F.transform(names, lambda name: F.lower(field_text(name))))
+        .withColumn("shift", lines_before + 1 - F.col("first_serial"))
+        .withColumn("expected", columns_of[F.col("target_table")])
+        .selectExpr(
             "file_name",
             "block",
-            F.transform(header, lambda name: F.lower(field_text(name))).alias("header"),
-            (lines_before + 1 - F.col("first_serial")).alias("shift"),
+            "shift",
+            *FILE_COLUMNS,
+            "size(header) AS width",
+            "transform(expected, name -> int(array_position(header, name)) - 1) AS positions",
+            "get(array_except(expected, header), 0) AS lacking",
         )
-        .withColumns(file_properties())
-    )
-    return numbered.join(blocks, ["file_name", "block"]).select(
-        *FILE_COLUMNS, (F.col("serial") + F.col("shift")).alias("line"), "header", "text"
     )
+    return numbered.join(blocks, ["file_name", "block"]).selectExpr("*", "serial + shift AS line")
 
 
-def _validated(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One typed column per column of any feed, and the first fault found as ``reason``."""
-    types = {field.name: field.dataType for feed in feeds for field in feed.record}
-    needed = {
-        name: F.col("target_table").isin([feed.name for feed in feeds if name in feed.columns])
-        for name in types
-    }
-    texts = {name: f"{name}_text" for name in types}
-
-    reason = F.when(F.col("fields").isNull(), "broken quoting")
-    reason = reason.when(F.size("fields") != F.size("header"), "wrong number of fields")
-    for name in types:
-        lacking = F.array_position("header", name) == 0
-        reason = reason.when(needed[name] & lacking, f"header lacks {name}")
-    for name, text in texts.items():
-        unreadable = F.expr(f"{text} IS NOT NULL AND {name} IS NULL")
-        reason = reason.when(needed[name] & unreadable, f"unreadable {name}")
-
-    picked = {
-        text: F.get("fields", F.array_position("header", name).cast("int") - 1)
-        for name, text in texts.items()
-    }
-    return (
-        lines.withColumn("fields", split_fields(F.col("text")))
-        .withColumns(picked)
-        .withColumns({text: field_text(F.col(text)) for text in texts.values()})
-        .withColumns({name: typed_value(F.col(text), types[name]) for name, text in texts.items()})
-        .select(*FILE_COLUMNS, "line", "text", reason.alias("reason"), *types)
+def _split(lines: DataFrame) -> DataFrame:
+    fault = F.expr(
+        """CASE WHEN fields IS NULL THEN 'broken quoting'
+            WHEN size(fields) != width THEN 'wrong number of fields'
+            ELSE 'header lacks ' || lacking END AS fault"""
+    )
+    widest = max(len(feed.columns) for feed in FEEDS)
+    values = [field_text(F.expr(f"get(fields, get(positions, {n}))")) for n in range(widest)]
+    return lines.withColumn("fields", split_fields(F.col("text"))).select(
+        *FILE_COLUMNS, "line", "text", fault, F.array(*values).alias("values")
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.frames import union_all
+from holdfast.functions.values import only_where, sum_or_zero
+from holdfast.operators.frames import union_all, with_placeholders
 from holdfast.runtime import map_concurrently
 from holdfast.sources.raw import RawData
 from holdfast.sources.schemas import FEEDS, Feed
@@ -18,33 +19,26 @@ def export_tables(raw: RawData, target: Warehouse) -> DataFrame:
         return _cells(table.replace(raw.read(feed).select(*feed.columns)).read(), feed)
 
     cells = union_all(map_concurrently(raw.spark, export, FEEDS))
+    values = cells.groupBy(*cells.columns).count()
+    columns = [(feed.table_name, name) for feed in FEEDS for name in feed.columns]
     return (
-        cells.groupBy(*cells.columns)
-        .count()
+        with_placeholders(values, "table_name string, column_name string", columns)
         .groupBy("table_name", "column_name")
         .agg(
-            F.sum(F.when(F.col("stored"), F.col("count")).otherwise(0)).alias("row_count"),
-            F.sum(F.when(~F.col("filled"), F.col("count")).otherwise(0)).alias("null_count"),
+            sum_or_zero("count").alias("row_count"),
+            sum_or_zero(only_where(~F.col("filled"), "count")).alias("null_count"),
             F.count_if("filled").alias("distinct_count"),
         )
     )
 
 
 def _cells(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One row per cell, so that a single scan serves all columns. Each type has its own column.
-
-    One placeholder per column, with ``stored`` null, keeps an empty table in the report.
-    """
+    """One row per cell, so that a single scan serves all columns. Each type has its own column."""
     kinds = sorted({kind for _, kind in rows.dtypes})
 
     def cell(name: str, kind: str) -> str:
-        values = [f"CAST({name if k == kind else 'NULL'} AS {k}) AS as_{k}" for k in kinds]
-        filled = f"if(stored, {name} IS NOT NULL, NULL) AS filled"
-        return f"struct('{name}' AS column_name, {filled}, {', '.join(values)})"
-
-    placeholder = rows.sparkSession.range(1, numPartitions=1).select()
-    return union_all([rows.withColumn("stored", F.lit(True)), placeholder]).selectExpr(
-        f"'{feed.table_name}' AS table_name",
-        "stored",
-        f"inline(array({', '.join(cell(name, kind) for name, kind in rows.dtypes)}))",
-    )
+        values = ", ".join(f"CAST({name if k == kind else 'NULL'} AS {k}) AS as_{k}" for k in kinds)
+        return f"struct('{name}' AS column_name, {name} IS NOT NULL AS filled, {values})"
+
+    cells = ", ".join(cell(name, kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(f"'{feed.table_name}' AS table_name", f"inline(array({cells}))")

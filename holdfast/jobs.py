@@ -1,7 +1,7 @@
-"""The jobs that a scheduler starts. Each takes locations and plain values, as the command line does.
+"""The jobs that a scheduler starts. Each takes only locations and plain values.
 
-``raw`` is a folder of input tables or a warehouse filled by ``load``. A ``warehouse`` is a folder of
-published tables, and any other location names a single table.
+``raw`` is a folder of input tables or a warehouse filled by ``load``. A ``warehouse`` is a folder
+of published tables, and any other location names a single table.
 """
 
 from collections.abc import Sequence
@@ -22,13 +22,20 @@ from holdfast.features.labels import derive_labels, publish_labels, training_row
 from holdfast.features.snapshot import backfill_history, publish_clean_layer
 from holdfast.ingest.export import export_tables
 from holdfast.ingest.load import load_deliveries
+from holdfast.operators.skew import hot_keys
 from holdfast.plans.nightly import refresh_scores
 from holdfast.plans.refresh import FullRefresh
 from holdfast.quality.checks import check_raw_data
 from holdfast.sources import published
 from holdfast.sources.landing import LandingFolder
-from holdfast.sources.raw import open_raw
+from holdfast.sources.raw import Activity, RawData, open_raw
+from holdfast.sources.schemas import ACTIVITY_FEEDS, CAMPAIGNS, EVENTS, ORDERS, Feed
 from holdfast.sources.tables import CsvTable, Table, Warehouse
+from holdfast.streaming.activity import keep_daily_facts, keep_funnel_windows, keep_sessions
+from holdfast.streaming.customers import keep_alerts, keep_snapshot
+from holdfast.streaming.inputs import file_stream
+from holdfast.streaming.matching import match_promotions
+from holdfast.streaming.sink import Sink
 from holdfast.uplift.effects import publish_effects
 from holdfast.uplift.forests import ForestSettings
 from holdfast.vocabulary import CHURN_SILENCE_DAYS, EXEMPT_PLAN
@@ -138,6 +145,47 @@ def refresh(
     return FullRefresh(open_raw(spark, raw), Warehouse(spark, warehouse), as_of, run_id).run()
 
 
+def stream(
+    spark: SparkSession,
+    *,
+    keep: str,
+    raw: str,
+    target: str,
+    as_of: date,
+    every: str = "",
+    files_per_batch: int = 1_000,
+) -> DataFrame:
+    """Keep facts, funnel, sessions, snapshot, alerts or promotions current as raw files arrive."""
+    tables, sink = RawData(spark, raw), Sink(Table(spark, target), every)
+
+    def live(feed: Feed) -> DataFrame:
+        return file_stream(spark, tables.path(feed.table_name), feed, files_per_batch)
+
+    starters = {
+        "facts": lambda: keep_daily_facts(live(EVENTS), sink),
+        "funnel": lambda: keep_funnel_windows(live(EVENTS), sink),
+        "sessions": lambda: keep_sessions(live(EVENTS), sink),
+        "snapshot": lambda: keep_snapshot(
+            Activity(tables.users, *map(live, ACTIVITY_FEEDS)), as_of, sink
+        ),
+        "alerts": lambda: keep_alerts(tables.users, live(EVENTS), as_of, sink),
+        "promotions": lambda: match_promotions(
+            live(ORDERS), live(CAMPAIGNS), sink, hot_keys(tables.orders, "user_id")
+        ),
+    }
+    if keep not in starters:
+        raise ValueError(f"can keep {', '.join(starters)}, but not {keep!r}")
+    starters[keep]().awaitTermination()
+    return sink.table.read()
+
+
+def sql(spark: SparkSession, *, warehouse: str, statement: str, target: str = "") -> DataFrame:
+    """Run SQL over a warehouse's published tables, and optionally store its rows."""
+    Warehouse(spark, warehouse).register_views()
+    rows = spark.sql(statement)
+    return Table(spark, target).replace(rows).read() if target else rows
+
+
 def query(spark: SparkSession, *, name: str, data: str, target: str = "") -> DataFrame:
     """Run a ready-made query, such as journeys.user_sessions, and optionally store its rows."""
     package, _, function = name.partition(".")

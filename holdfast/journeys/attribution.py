@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import interval
-from holdfast.functions.values import sum_or_zero
+from holdfast.functions.values import only_where, sum_or_zero
 from holdfast.journeys.channels import channel_touches
 from holdfast.operators.frames import union_all, where_filled
 from holdfast.operators.ordered import COPIES, Slicing, preceding
@@ -34,7 +34,7 @@ def revenue_by_channel(
 
 
 def _at(phase: int, value: Column | str) -> Column:
-    return F.when(F.col("phase") == phase, F.col(value) if isinstance(value, str) else value)
+    return only_where(F.col("phase") == phase, value)
 
 
 def _sweep_forward(events: DataFrame, orders: DataFrame, window: timedelta) -> DataFrame:

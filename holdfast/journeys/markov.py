@@ -8,6 +8,8 @@ hubs of a small dense matrix. Walks through all the others are followed by joins
 to a hub, which changes no result.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,12 +105,11 @@ def _conversions_through(walks: DataFrame, visits: np.ndarray, hubs: Column) ->
     def at_hub(hub: Column) -> Column:
         return F.array(link(hub, F.lit(1.0)))
 
-    def via_hubs(exits: Column, entries: Column) -> Column:
-        def from_exit(exit: Column) -> Column:
-            row = matrix[exit.hub]
-            return F.aggregate(entries, F.lit(0.0), lambda sum, to: sum + row[to.hub] * to.chance)
+    def weighted_sum(links: Column, value_of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(links, F.lit(0.0), lambda done, to: done + to.chance * value_of(to.hub))
 
-        return F.aggregate(exits, F.lit(0.0), lambda sum, exit: sum + exit.chance * from_exit(exit))
+    def via_hubs(exits: Column, entries: Column) -> Column:
+        return weighted_sum(exits, lambda row: weighted_sum(entries, lambda hub: matrix[row][hub]))
 
     # A channel has at most one link to and from each hub.
     chance, own_hub = F.col("chance"), hubs[F.col("state")]

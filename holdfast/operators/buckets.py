@@ -33,7 +33,15 @@ def bucket_name(score: str, edges: Sequence[float]) -> Column:
     return name.otherwise(BUCKETS[-1])
 
 
-def with_buckets(frame: DataFrame, score: str, bucket: str, rank_error: float = 0.0) -> DataFrame:
-    """Add each row's bucket within the whole frame. The scores are computed only once."""
+def with_buckets(
+    frame: DataFrame, score: str, bucket: str, rank_error: float = 0.0, strict: bool = False
+) -> DataFrame:
+    """Add each row's bucket within the whole frame. The scores are computed only once.
+
+    With ``strict``, so many ties that two edges coincide are an error.
+    """
     scores = materialize(frame)
-    return scores.withColumn(bucket, bucket_name(score, quintile_edges(scores, score, rank_error)))
+    edges = quintile_edges(scores, score, rank_error)
+    if strict and len(set(edges)) < len(edges):
+        raise ValueError(f"{score} has too many ties for five buckets; the edges are {edges}")
+    return scores.withColumn(bucket, bucket_name(score, edges))

@@ -137,9 +137,9 @@ def _take_census(
             {"number": number, "low": bracket.low, "high": bracket.high, "few": few}
         )
     kind = values.schema["x"].dataType.simpleString()
-    lookup = constant(
-        by_group, f"map<string, array<struct<number: int, low: {kind}, high: {kind}, few: boolean>>>"
-    )
+    entry = f"struct<number: int, low: {kind}, high: {kind}, few: boolean>"
+    lookup = constant(by_group, f"map<string, array<{entry}>>")
+    all_few = all(bracket.size <= max_listed for bracket in brackets)
     x, inside = F.col("x"), F.expr("x > low AND x < high")
     census = (
         values.select("x", F.inline(lookup[F.expr("coalesce(string(`group`), '')")]))
@@ -150,7 +150,7 @@ def _take_census(
             F.expr("count_if(x <= high) AS through_high"),
             F.count_if(inside).alias("inside"),
             F.sort_array(F.collect_list(F.when(inside & F.col("few"), x))).alias("listed"),
-            *_sketch(F.when(inside & ~F.col("few"), x)),
+            *([] if all_few else _sketch(F.when(inside & ~F.col("few"), x))),
         )
     )
     return [(brackets[row.number], row) for row in census.collect()]

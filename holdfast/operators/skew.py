@@ -57,9 +57,10 @@ class Salting:
         return [self.key, self.column]
 
     def scatter(self, many: DataFrame) -> DataFrame:
-        """Salt the large side by input split, which parts even identical rows and null keys."""
+        """Salt the large side by content and input split, which parts even identical rows."""
         crowded = F.col(self.key).isNull() | F.col(self.key).isin(self.hot)
-        salt = F.when(crowded, F.spark_partition_id() % self.salts).otherwise(0)
+        lot = F.xxhash64(F.spark_partition_id(), *many.columns)
+        salt = F.when(crowded, F.pmod(lot, F.lit(self.salts)).cast("int")).otherwise(0)
         return many.withColumn(self.column, salt)
 
     def replicate(self, one: DataFrame) -> DataFrame:

@@ -18,5 +18,5 @@ def trailing_days(daily: DataFrame, days_back: int, *aggregates: Column) -> Data
 
 
 def on_the_day(name: str) -> Column:
-    """Inside ``trailing_days``: a column in the rows of the day itself, null in the earlier ones."""
+    """Inside ``trailing_days``: a column in the rows of the day itself, null in earlier ones."""
     return F.when(F.col(_LAG) == 0, F.col(name))

@@ -33,7 +33,7 @@ class Datasets(RawData):
 
     @cached_property
     def training(self) -> DataFrame:
-        """The snapshot with the supplied labels, computed once for queries that make many passes."""
+        """The snapshot with the supplied labels, computed once for queries with many passes."""
         return materialize(with_labels(self.snapshot, self.labels))
 
     @cached_property

@@ -30,7 +30,7 @@ def refresh_scores(
     deliveries = Deliveries.read(LandingFolder(raw.spark, landing_folder, NIGHTLY_FEEDS))
 
     def with_delivered(feed: Feed) -> DataFrame:
-        records = deliveries.accepted(feed).select("file_id", *feed.columns)
+        records = deliveries.accepted(feed).drop("text")
         delivered = append_new_files(records, warehouse.table(f"delivered_{feed.name}"))
         return raw.read(feed).select(*feed.columns).union(delivered.select(*feed.columns))
 

@@ -1,6 +1,7 @@
 """The landing folder, into which source systems deliver CSV files.
 
 A file is named ``<feed>_<delivery time>_<file id>.csv``, as in ``events_20240704T013000_17.csv``.
+A one-off extract may be a plain ``events.csv``: file 0, delivered when it was last modified.
 """
 
 import uuid
@@ -12,12 +13,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from holdfast.runtime import scratch_location
+from holdfast.runtime import parallelism, scratch_location
 from holdfast.sources.files import Folder
 from holdfast.sources.schemas import FEEDS, Feed
 
-_FILE_NAME = r"^([a-z]+)_([0-9T.]+)_(-?[0-9]+)\.csv$"
-_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+_FILE_NAME = r"^([a-z]+)(?:_([0-9T.]+)_(-?[0-9]+))?\.csv$"
+_COMPACT_TIME = r"^(....)(..)(..)T(..)(..)"
 
 
 class LandingFolder:
@@ -61,37 +62,41 @@ class LandingFolder:
                         storage.move(draft, f"{folder}/{name}")
                 yield batch.select(["name"])
 
-        stamp = F.to_csv(F.struct("delivered_at"), {"timestampNTZFormat": _TIME_FORMAT})
+        stamp = F.translate(F.col("delivered_at").cast("string"), " -:", "T")
         # Spark does not list files of zero bytes, so an empty delivery becomes one empty line.
         text = F.when(F.col("csv_text") == "", "\n").otherwise(F.col("csv_text"))
         files = archive.where(F.col("target_table").isin(self._feed_names())).select(
             F.format_string("%s_%s_%d.csv", "target_table", stamp, "file_id").alias("name"),
             text.alias("text"),
         )
-        return files.mapInArrow(write_files, "name string").count()
+        spread = files.repartition(parallelism(self.spark), "name")
+        return spread.mapInArrow(write_files, "name string").count()
 
     def _feed_names(self) -> list[str]:
         return [feed.name for feed in self.feeds]
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        pattern = f"{{{','.join(self._feed_names())}}}_*_*.csv"
+        pattern = "{" + ",".join(self._feed_names()) + "}{.csv,_*_*.csv}"
         lines = reader.schema("value string").text(
             self.location, lineSep="\n", pathGlobFilter=pattern
         )
         return lines.select(
             F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("block"),
             F.regexp_replace("value", r"\r\z", "").alias("text"),
         )
 
 
 def file_properties() -> dict[str, Column]:
-    """What ``file_name`` says about a delivery. A name without a file id fails the job."""
+    """What ``file_name`` says about a delivery. A name that does not say it fails the job."""
     feed, stamp, number = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3))
-    time = F.from_csv(stamp, F.lit("time timestamp_ntz"), {"timestampNTZFormat": _TIME_FORMAT})
-    complaint = F.concat(F.lit("badly named delivery: "), "file_name")
+    is_extract = F.col("file_name") == F.concat(feed, F.lit(".csv"))
+    complaint = F.raise_error(F.concat(F.lit("badly named delivery: "), "file_name"))
+    time = F.regexp_replace(stamp, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz")
+    modified = F.col("modified_at").cast("timestamp_ntz")
     return {
         "target_table": feed,
-        "delivered_at": time["time"],
-        "file_id": F.coalesce(number.try_cast("long"), F.raise_error(complaint)),
+        "delivered_at": F.coalesce(time, F.when(is_extract, modified), complaint),
+        "file_id": F.coalesce(number.try_cast("long"), F.when(is_extract, 0), complaint),
     }

@@ -79,10 +79,13 @@ class Table:
         version = version or self.version()
         return self._resolve(self._stored(version), version)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which holds key columns only."""
+    def read_joined(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows joined with ``wanted``, which has one row per value of a key column.
+
+        Only the matching rows have their upserts resolved.
+        """
         version = self.version()
-        return self._resolve(self._stored(version).join(wanted, wanted.columns, "semi"), version)
+        return self._resolve(self._stored(version).join(wanted, key), version)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes) -> "Table":
         """Make ``rows`` the whole table."""
@@ -199,7 +202,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def register_views(self) -> None:
+        """Make every published table available to SQL under its name."""
+        for name in Folder(self.spark, self.location).children():
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(f"`{name}`")
+
 
 def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_CHANGE)))
-    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+    successor = F.lead(_CHANGE).over(Window.partitionBy(*keys).orderBy(_CHANGE))
+    return changes.withColumn("_next", successor).where("_next IS NULL").drop("_next")

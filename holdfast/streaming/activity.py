@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.features.facts import event_type_counts, user_day_facts
+from holdfast.functions.times import interval
 from holdfast.journeys.sessions import VISIT_START, fragments, merge_visits, with_visit_start
 from holdfast.operators.frames import union_all
 from holdfast.runtime import materialize
@@ -40,14 +41,16 @@ def keep_sessions(events: DataFrame, sink: Sink, gap: timedelta = SESSION_GAP) -
     """Keep one row per visit. A late event may extend a stored visit or join two of them.
 
     Spark's session windows need a watermark to emit anything, so the table itself is the state:
-    each batch's fragments are merged with the stored visits of the same users.
+    each batch's fragments are merged with those stored visits of their users that they can reach.
     """
 
     def merge(batch: DataFrame, number: int) -> None:
         pieces = fragments(batch, gap).withColumn("fresh", F.lit(True))
         if sink.table.exists():
-            stored = sink.table.read_matching(batch.select("user_id").distinct())
-            pieces = union_all([pieces, stored.withColumn("fresh", F.lit(False))])
+            since = F.min("event_time") - interval(gap)
+            reach = batch.groupBy("user_id").agg(since.alias("since"))
+            near = sink.table.read_joined(reach, "user_id").where("session_end >= since")
+            pieces = union_all([pieces, near.drop("since").withColumn("fresh", F.lit(False))])
         linked = materialize(with_visit_start(pieces, gap))
         changed = merge_visits(linked, F.bool_or("fresh").alias("fresh")).where("fresh")
         absorbed = linked.where(f"NOT fresh AND session_start != {VISIT_START}")

@@ -20,7 +20,7 @@ def keep_loading(
         sink.table.replace(small_frame(spark, [], f"file_id bigint, {feed.record.toDDL()}"))
 
     def load(lines: DataFrame, number: int) -> None:
-        deliveries = Deliveries.parse(lines, [feed])
+        deliveries = Deliveries.parse(lines)
         if is_new_batch(rejected, number):
             rejected.append(deliveries.rejected([feed]), batch=number)
         sink.table.append(deliveries.accepted(feed).select("file_id", *feed.columns), batch=number)

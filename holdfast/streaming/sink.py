@@ -27,7 +27,7 @@ class Sink:
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, int], object], mode: str
     ) -> StreamingQuery:
-        """Hand each new batch to ``write``, which must note its number as ``batch`` in the table."""
+        """Hand each new batch to ``write``, which must publish its number as ``batch``."""
 
         def write_once(batch: DataFrame, number: int) -> None:
             if is_new_batch(self.table, number):
@@ -54,7 +54,7 @@ class Sink:
         keys: Sequence[str],
         finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Upsert the rows of a streaming aggregation that changed, or what ``finish`` makes of them.
+        """Upsert the changed rows of a streaming aggregation, or what ``finish`` makes of them.
 
         They are materialized for ``finish``, where a join could skip them and with them the state.
         """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.churn.split import fold_by_id
 from holdfast.features.labels import is_labelled
+from holdfast.functions.values import only_where
 
 FOLDS = 2
 SCORE_COLUMNS = (
@@ -20,7 +21,7 @@ SCORE_COLUMNS = (
 
 
 def with_outcomes(training: DataFrame) -> DataFrame:
-    """Add ``treatment`` (any promotion was aimed at the user) and ``retained`` (null if unknown)."""
+    """Add ``treatment`` (the user had any promotion) and ``retained`` (null if unknown)."""
     return training.withColumns(
         {
             "treatment": (F.col("campaign_exposures") > 0).cast("int"),
@@ -52,7 +53,7 @@ def with_dr_score(users: DataFrame) -> DataFrame:
 
 def in_arm(treatment: int, value: Column | str) -> Column:
     """A value for the users of one arm, null for the others, which aggregates then skip."""
-    return F.when(F.col("treatment") == treatment, F.col(value) if isinstance(value, str) else value)
+    return only_where(F.col("treatment") == treatment, value)
 
 
 def arm_sizes() -> list[Column]:

@@ -75,7 +75,7 @@ DELIVERIES = [
     ("events", "\nuser_id,event_time,channel,event_type,event_value\n1,,,,\n"),
     ("events", ""),
     ("orders", "order_amount,USER_ID,order_time\n-0.25,1,2024-04-05\n3,1,2024-04-04 23:59:59\n"),
-    ("campaigns", "user_id,campaign_time,promo_type,treatment\n4,,discount,0\n4,,push,2147483648\n"),
+    ("campaigns", "user_id,campaign_time,promo_type,treatment\n4,,discount,0\n4,,push,2147483648"),
     ("returns", "user_id\n1\n"),
 ]
 
@@ -174,7 +174,7 @@ def _raw_rows(draw: random.Random) -> dict[str, list[tuple]]:
 
     activity = {"events": [], "orders": [], "campaigns": []}
     for _ in range(1_500):
-        user = draw.choice([draw.choice((*USER_IDS[:100], None, None, 1000))] * 4 + [SHARED_ACCOUNT])
+        user = SHARED_ACCOUNT if draw.random() < 0.2 else draw.choice((*USER_IDS[:100], None, 1000))
         feed = draw.choice(["events", "events", "events", "orders", "campaigns"])
         details = {
             "events": (

@@ -168,11 +168,13 @@ def test_logistic_weights_are_the_minimum_of_the_penalised_loss(spark, data_dir)
     fit = queries.logistic_baseline(spark, data_dir).toPandas().set_index("feature")
     cells = f"SELECT * FROM ({ENCODE_FEATURES}) JOIN raw_labels USING (user_id)"
     cells = sql_frame(data_dir, cells).query("is_churn in (0, 1)")
-    x = cells.pivot(index="user_id", columns="feature", values="value").fillna(0).assign(intercept=1)
+    x = cells.pivot(index="user_id", columns="feature", values="value").fillna(0)
+    x["intercept"] = 1
     y, chance = cells.groupby("user_id").is_churn.max(), 1 / (1 + np.exp(-x @ fit.weight))
     slope = x.T @ (chance - y) / len(y) + 0.01 * fit.weight * (fit.index != "intercept")
     assert slope.abs().max(skipna=False) < 1e-8
-    assert fit.log_loss.to_numpy() == pytest.approx(-np.log(chance.where(y == 1, 1 - chance)).mean())
+    losses = -np.log(chance.where(y == 1, 1 - chance))
+    assert fit.log_loss.to_numpy() == pytest.approx(losses.mean())
 
 
 def test_logistic_baseline_is_empty_without_both_classes(labelled):

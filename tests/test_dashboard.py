@@ -92,7 +92,8 @@ def test_sketches_stay_small_and_accurate_for_many_users(spark):
 
 def test_funnel_reach_counts_events_exactly_and_users_closely(spark, data_dir):
     exact = f"""
-        SELECT event_type, grouping(channel, month), channel, month, count(*), count(DISTINCT user_id)
+        SELECT event_type, grouping(channel, month), channel, month,
+            count(*), count(DISTINCT user_id)
         FROM (SELECT *, date_trunc('month', day)::DATE AS month FROM {DATED})
         WHERE event_type IN ('view', 'search', 'add_to_cart', 'checkout')
         GROUP BY event_type, CUBE (channel, month)

@@ -93,7 +93,8 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, table, tmp_path)
         (1, datetime(2024, month, 1), "web", "view", None, date(2024, 6, day))
         for month, day in ((1, 1), (2, 1), (2, 2))
     ]
-    maintain_facts(RawData(spark, write_raw(tmp_path, events=events)).events, date(2024, 6, 2), table)
+    raw = RawData(spark, write_raw(tmp_path, events=events))
+    maintain_facts(raw.events, date(2024, 6, 2), table)
     january, february = table.version().folders
     assert january.startswith("data-0000000001") and february.startswith("data-0000000002")
 

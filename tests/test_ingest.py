@@ -44,13 +44,22 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(spark, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     text = "IS_CHURN,user_id\r\n" + "".join(f"1,{line}\r\n" for line in range(2, 2_000))
-    deliveries = deliver(session, tmp_path, {"labels_20240704T010000_5.csv": text, "notes.txt": "x"})
+    deliveries = deliver(session, tmp_path, {"labels_20240704T010000_5.csv": text, "log.txt": "x"})
     assert LandingFolder(session, str(tmp_path)).lines().select("block").distinct().count() > 10
     records = deliveries.accepted(LABELS).select("line", "user_id").collect()
     assert sorted(records) == [(line, line) for line in range(2, 2_000)]
     assert deliveries.files().collect() == [("labels", 5, datetime(2024, 7, 4, 1))]
 
 
+def test_plainly_named_extracts_load_as_raw_tables(spark, warehouse, tmp_path):
+    orders = "order_amount,user_id,order_time\n9.5,1,2024-02-03\n"
+    deliver(spark, tmp_path, {"users.csv": USER_HEADER + "1,,EU,,\n", "orders.csv": orders})
+    report = load_deliveries(LandingFolder(spark, str(tmp_path)), warehouse)
+    assert sorted(row[:4] for row in report.collect()) == [("orders", 1, 1, 0), ("users", 1, 1, 0)]
+    order = open_raw(spark, warehouse.location).orders.first()
+    assert order[:3] == (1, datetime(2024, 2, 3), 9.5) and order.load_date is not None
+
+
 def test_a_delivery_without_a_file_id_fails_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="badly named delivery: labels_final_v2.csv"):
         deliver(spark, tmp_path, {"labels_final_v2.csv": "user_id,is_churn\n1,0\n"})

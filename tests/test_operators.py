@@ -125,6 +125,11 @@ def test_a_score_on_an_edge_takes_the_lower_bucket(spark, scores, buckets):
     assert [row.name for row in sorted(with_buckets(rows, "score", "name").collect())] == buckets
 
 
+def test_strict_bucketing_refuses_equal_edges(skewed):
+    with pytest.raises(ValueError, match="too many ties"):
+        with_buckets(skewed, "value", "bucket", strict=True)
+
+
 def test_equal_scores_share_a_rank(skewed):
     rows = skewed.where("value IS NOT NULL")
     expected = rows.select("id", F.rank().over(Window.orderBy(F.desc("value"))).cast("long"))

@@ -73,6 +73,9 @@ def test_jobs_chain_from_the_command_line(awkward, warehouse, capsys):
     assert "Very High" in run("dashboard --warehouse {out} --churn-reduction 0.1 --by risk_bucket")
     run("backfill --raw {raw} --target {out}/history --dates 2024-03-31 2024-04-30 --rebuild")
     assert len(warehouse.table("history").current_folders()) == 2
+    statement = "SELECT count(uplift) FROM dim_users JOIN uplift_effects USING (user_id)"
+    cli.main(["sql", "--warehouse", warehouse.location, "--statement", statement])
+    assert f" {awkward.users.count()}|" in capsys.readouterr().out
     run("query --name features.dim_users --data {raw} --target {out}/copy")
     assert_same_rows(warehouse.read("copy"), warehouse.read(published.DIM_USERS).toArrow())
 

@@ -28,7 +28,8 @@ def test_failing_rows_are_stored_with_the_names_of_their_checks(spark, table, tm
     orders = [sound, sound, sound, (1, datetime(2024, 1, 1), None, date(2024, 1, 3))]
     folder = write_raw(tmp_path, users=[(1, datetime(2024, 1, 2))], orders=orders)
     check_raw_data(RawData(spark, folder), table)
-    assert sorted(table.read().select("table_name", "checks", "copies", "order_time").collect()) == [
+    stored = table.read().select("table_name", "checks", "copies", "order_time")
+    assert sorted(stored.collect()) == [
         ("raw_orders", ["before_signup", "late", "null_value"], 1, datetime(2024, 1, 1)),
         ("raw_orders", ["surplus_copies"], 2, datetime(2024, 2, 1, 23)),
     ]

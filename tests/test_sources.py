@@ -59,7 +59,7 @@ def test_upserts_survive_being_folded(table, pairs, monkeypatch):
         expected = {key: value for key, value in (expected | changed).items() if key not in removed}
         assert contents(table) == set(expected.items())
         assert len(table.current_folders()) <= 2
-    assert table.read_matching(pairs((1, ""), (2, "")).select("key")).collect() == [(1, "e")]
+    assert table.read_joined(pairs((1, ""), (2, "")).select("key"), "key").collect() == [(1, "e")]
 
 
 def test_two_writers_cannot_both_publish_the_same_version(spark, tmp_path):

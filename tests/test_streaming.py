@@ -26,7 +26,7 @@ from tests.support.failures import stopped_at_publish
 def starters(awkward):
     """How each job is started on a replay of the awkward tables, by the name of its SQL."""
     live = Activity(awkward.users, *[replay(awkward, feed) for feed in ACTIVITY_FEEDS])
-    events, shared = live.events, [SHARED_ACCOUNT]
+    events, risk, shared = live.events, awkward.risk("plan_at_signup"), [SHARED_ACCOUNT]
     only_events_live = replace(awkward.activity, events=events)
     return {
         "FACT_USER_DAY": lambda sink: keep_daily_facts(events, sink),
@@ -36,7 +36,7 @@ def starters(awkward):
         "CHURN_SCORES": lambda to: keep_scores(only_events_live, SNAPSHOT_DATE, awkward.model, to),
         "CHURN_ALERTS": lambda sink: keep_alerts(live.users, events, SNAPSHOT_DATE, sink),
         "PROMO_ORDERS": lambda sink: match_promotions(live.orders, live.campaigns, sink, shared),
-        "HIGH_RISK_TICKETS": lambda sink: flag_tickets(events, awkward.risk("plan_at_signup"), sink),
+        "HIGH_RISK_TICKETS": lambda sink: flag_tickets(events, risk, sink, shared),
     }
 
 
