@@ -4,12 +4,12 @@ from dataclasses import asdict, dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.churn.trees import TREE_COLUMNS, Batch, Node, Tree, margins
 from holdfast.features.encoding import Encoder, Feature
-from holdfast.functions.values import sigmoid
+from holdfast.functions.values import array_of, sigmoid
 from holdfast.operators.frames import TooLargeError, small_frame
 from holdfast.sources.schemas import SchemaError
 from holdfast.sources.tables import Table
@@ -81,11 +81,8 @@ class ChurnModel:
         def margin(values: pa.Array) -> pa.Array:
             return pa.array(margins(trees, Batch(values, names)))
 
-        return users.withColumn(name, sigmoid(margin(feature_array(features))))
-
-
-def feature_array(features: list[Feature]) -> Column:
-    return F.array(*[feature.value() for feature in features]).cast("array<double>")
+        values = array_of(feature.sql for feature in features)
+        return users.withColumn(name, sigmoid(margin(values)))
 
 
 def _split_names(trees: tuple[Tree, ...]) -> list[str]:

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.churn.model import ChurnModel, feature_array
+from holdfast.churn.model import ChurnModel
 from holdfast.churn.trees import Batch, Test, Tree
-from holdfast.functions.values import constant
+from holdfast.functions.values import array_of, constant
 from holdfast.operators.arrays import from_matrix
 from holdfast.operators.frames import TooLargeError
 from holdfast.runtime import spread_users
@@ -82,7 +82,7 @@ class Explainer:
 
         features = sorted(self.model.encoder.features, key=lambda feature: feature.name)
         # Otherwise Catalyst would run the function a second time, to see if the array is empty.
-        values = shapley.asNondeterministic()(feature_array(features))
+        values = shapley.asNondeterministic()(array_of(feature.sql for feature in features))
         return spread_users(users).withColumn(SHAP_VALUES, values)
 
     def by_feature(self, attributed: DataFrame, *keep: str) -> DataFrame:

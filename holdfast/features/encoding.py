@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant, variance
+from holdfast.functions.values import constant, sql_double, sql_text, variance
 from holdfast.operators.frames import collect_at_most, small_frame, stack_numbers
 from holdfast.runtime import side_by_side
 from holdfast.sources.schemas import SchemaError
@@ -44,11 +44,12 @@ class Feature:
     def name(self) -> str:
         return f"cat__{self.column}_{self.level}" if self.is_indicator else f"num__{self.column}"
 
-    def value(self) -> Column:
+    @property
+    def sql(self) -> str:
         """The feature as a double. Numbers keep their nulls; an indicator is 0 for a null."""
         if self.is_indicator:
-            return F.col(self.column).eqNullSafe(self.level).cast("double")
-        return (F.col(self.column).cast("double") - F.lit(self.mean)) / self.deviation
+            return f"double(`{self.column}` <=> {sql_text(self.level)})"
+        return f"(double(`{self.column}`) - {sql_double(self.mean)}) / {sql_double(self.deviation)}"
 
 
 @dataclass(frozen=True)
@@ -100,16 +101,16 @@ class Encoder:
             groups.setdefault(feature.column, {})[position] = feature
         return groups
 
-    def filled_values(self) -> list[Column]:
-        """All features, with a null number replaced by 0: its column's mean."""
-        return [F.coalesce(feature.value(), F.lit(0.0)) for feature in self.features]
+    def filled_values(self) -> list[str]:
+        """All features as SQL, with a null number replaced by 0: its column's mean."""
+        return [f"coalesce({feature.sql}, 0)" for feature in self.features]
 
     def long_form(self, users: DataFrame) -> DataFrame:
         """One row per user and numeric feature, plus one per indicator that is 1."""
         entries = []
         for column, features in self.by_column().items():
             position, first = next(iter(features.items()))
-            place, value = F.lit(position), first.value()
+            place, value = F.lit(position), F.expr(first.sql)
             if first.is_indicator:
                 places = {feature.level: position for position, feature in features.items()}
                 place, value = constant(places, "map<string, int>")[F.col(column)], F.lit(1.0)

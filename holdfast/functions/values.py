@@ -47,6 +47,20 @@ def constant(value: list | tuple | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"{float(value)!r}D"
+
+
+def sql_text(value: str) -> str:
+    """Any text as a SQL literal. Its bytes are spelled out, so nothing needs escaping."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of doubles from SQL, parsed in one go rather than built column by column."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)")
+
+
 def doubles(values: Iterable[float]) -> Column:
     """An array of finite doubles, for arguments that Spark requires to be literals."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    return F.expr(f"array({', '.join(map(sql_double, values))})")

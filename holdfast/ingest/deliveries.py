@@ -105,7 +105,8 @@ def _with_headers(lines: DataFrame) -> DataFrame:
             "get(array_except(expected, header), 0) AS lacking",
         )
     )
-    return numbered.join(blocks, ["file_name", "block"]).selectExpr("*", "serial + shift AS line")
+    headed = numbered.join(broadcast_if_small(blocks), ["file_name", "block"])
+    return headed.selectExpr("*", "serial + shift AS line")
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
+Batches = Iterator[pa.RecordBatch]
+
 FAN_IN = 24
 _PARTIAL = StructType().add("total", BinaryType())
 
@@ -43,7 +45,7 @@ def sum_over_batches(
 
 
 def _summing(statistic: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_partition(batches: Batches) -> Batches:
         total = sum(statistic(batch) for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})

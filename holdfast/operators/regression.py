@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.values import array_of, sql_double
 from holdfast.operators.arrays import sum_over_batches, to_matrix
 from holdfast.runtime import parallelism
 
@@ -29,8 +30,8 @@ class LogisticFit:
     log_loss: float
 
 
-def fitted_value(frame: DataFrame, inputs: Sequence[Column], target: str) -> Column:
-    """Fit ``target`` on an intercept and non-null ``inputs``; return the fit as an expression.
+def fitted_value(frame: DataFrame, inputs: Sequence[str], target: str) -> Column:
+    """Fit ``target`` on an intercept and non-null SQL ``inputs``; return the fit as a column.
 
     A pseudo-inverse gives the unique fitted values also when columns are constant or collinear.
     """
@@ -49,11 +50,12 @@ def fitted_value(frame: DataFrame, inputs: Sequence[Column], target: str) -> Col
     scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
     inverse = np.linalg.pinv(gram / np.outer(scale, scale), COLLINEARITY_CUTOFF, hermitian=True)
     intercept, *weights = (inverse @ (moments / scale) / scale).tolist()
-    return _balanced_sum([F.lit(intercept), *(x * weight for x, weight in zip(inputs, weights))])
+    terms = [f"({x}) * {sql_double(weight)}" for x, weight in zip(inputs, weights)]
+    return F.expr(_balanced_sum([sql_double(intercept), *terms]))
 
 
 def fit_logistic(
-    frame: DataFrame, inputs: Sequence[Column], target: str, penalty: float
+    frame: DataFrame, inputs: Sequence[str], target: str, penalty: float
 ) -> LogisticFit:
     """Minimise mean log loss plus ``penalty`` times the squared weights, by Newton's method.
 
@@ -96,13 +98,13 @@ def _log_loss_at(
     return means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
 
 
-def _design(frame: DataFrame, inputs: Sequence[Column], target: str) -> tuple[DataFrame, int]:
+def _design(frame: DataFrame, inputs: Sequence[str], target: str) -> tuple[DataFrame, int]:
     """Rows of ``[1, *inputs, target]``, and the most partitions that they can have."""
     tasks = parallelism(frame.sparkSession)
-    return frame.select(F.array(F.lit(1.0), *inputs, target).alias("row")).coalesce(tasks), tasks
+    return frame.select(array_of(["1", *inputs, target]).alias("row")).coalesce(tasks), tasks
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
+def _balanced_sum(terms: list[str]) -> str:
     """A sum whose expression stays shallow however many terms it has."""
     half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]

@@ -5,14 +5,14 @@ A one-off extract may be a plain ``events.csv``: file 0, delivered when it was l
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from holdfast.operators.arrays import Batches
 from holdfast.runtime import parallelism, scratch_location
 from holdfast.sources.files import Folder
 from holdfast.sources.schemas import FEEDS, Feed
@@ -51,7 +51,7 @@ class LandingFolder:
         """
         address = Folder(self.spark, self.location).create().replace("s3a://", "s3://", 1)
 
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write_files(batches: Batches) -> Batches:
             storage, folder = FileSystem.from_uri(address)
             for batch in batches:
                 for name, text in zip(batch["name"].to_pylist(), batch["text"]):

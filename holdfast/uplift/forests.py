@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.encoding import Encoder
-from holdfast.functions.values import clip
+from holdfast.functions.values import array_of, clip
 from holdfast.operators.frames import union_all
 from holdfast.runtime import map_concurrently, materialize, side_by_side, tasks_for
 from holdfast.uplift.study import FOLDS, with_dr_score
@@ -35,7 +35,7 @@ def forest_scores(
     # Forests draw their samples by row position, so a fixed layout makes them repeatable.
     tasks = tasks_for(spark, _checked_size(study) // FOLDS)
     laid_out = study.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    users = materialize(laid_out.withColumn("covariates", F.array(*encoder.filled_values())))
+    users = materialize(laid_out.withColumn("covariates", array_of(encoder.filled_values())))
 
     def score_fold(fold: int) -> DataFrame:
         inside = F.col("fold") == fold
@@ -58,8 +58,8 @@ def _checked_size(study: DataFrame) -> int:
 def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings) -> DataFrame:
     """The held-out users with their treatment chance and their retention in either arm."""
 
-    def inputs(rows: DataFrame, *treatment: Column) -> DataFrame:
-        values = F.concat("covariates", F.array(*treatment).cast("array<double>"))
+    def inputs(rows: DataFrame, *treatment: str) -> DataFrame:
+        values = F.concat("covariates", array_of(treatment))
         return rows.withColumn("features", array_to_vector(values))
 
     shared = {
@@ -75,12 +75,12 @@ def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings)
     exposure, retention = side_by_side(
         fitting.sparkSession,
         lambda: classifier.fit(inputs(fitting)),
-        lambda: regressor.fit(inputs(fitting, F.col("treatment"))),
+        lambda: regressor.fit(inputs(fitting, "treatment")),
     )
 
     margin = settings.min_propensity
     chance = clip(vector_to_array(F.col("probability"))[1], margin, 1.0 - margin)
     users = exposure.transform(inputs(held_out)).withColumn("propensity", chance)
-    for arm, name in ((1, "retain_treated"), (0, "retain_control")):
-        users = retention.transform(inputs(users, F.lit(arm))).withColumnRenamed("prediction", name)
+    for arm, name in (("1", "retain_treated"), ("0", "retain_control")):
+        users = retention.transform(inputs(users, arm)).withColumnRenamed("prediction", name)
     return users.drop("features", "probability")

@@ -37,7 +37,7 @@ def test_shapley_values_equal_the_average_over_all_coalitions(awkward, depth):
     draw, numeric = random.Random(depth), ["v30", "rev90", "days_since_order", "inactivity_days"]
     trees = [random_tree(draw, levels, numeric) for levels in (depth, 0, min(depth, 4))]
     explainer = Explainer.of(model_of(*trees))
-    values = [Feature.from_name(name).value().alias(name) for name in explainer.names]
+    values = [F.expr(Feature.from_name(name).sql).alias(name) for name in explainer.names]
     users = explainer.attribute(awkward.training.where("user_id % 12 = 7"))
     assert explainer.base_value == pytest.approx(sum(worth(tree, {}, set()) for tree in trees))
     for found, own in users.select(SHAP_VALUES, F.struct(*values)).collect():
