@@ -1,11 +1,12 @@
-"""Judging churn scores against labels: calibration, and ranking quality by segment."""
+"""Judging churn scores against labels: calibration, confusion and ranking quality by segment."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.segments import each_segment
 from holdfast.functions.values import log_loss
-from holdfast.operators.ranking import CONFUSION_COUNTS, ranking_metrics
+from holdfast.operators.frames import with_placeholders
+from holdfast.operators.ranking import CONFUSION_COUNTS, CUTOFF, ranking_metrics
 
 
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
@@ -22,6 +23,19 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def confusion(scored: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """Users by true label, one row each, and by whether their score predicts churn."""
+    flagged = F.col("churn_proba") >= cutoff
+    return (
+        with_placeholders(scored, "is_churn int", [(0,), (1,)])
+        .groupBy("is_churn")
+        .agg(
+            F.count_if(~flagged).alias("predicted_to_stay"),
+            F.count_if(flagged).alias("predicted_to_churn"),
+        )
+    )
+
+
 def segment_metrics(scored: DataFrame) -> DataFrame:
     """Ranking quality within each region, plan and acquisition channel."""
     members = scored.select(each_segment(), "churn_proba", "is_churn")

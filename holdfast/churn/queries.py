@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.churn.boosting import EXPLORATORY, TrainingSet
-from holdfast.churn.evaluation import calibration, segment_metrics
+from holdfast.churn.evaluation import calibration, confusion, segment_metrics
 from holdfast.churn.experiments import cross_validate_depth, logistic_weights, predict_forward
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import (
@@ -86,6 +86,11 @@ def deployed_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_metrics(scored, "churn_proba", "is_churn").drop("churners")
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True labels against the predictions of the model in service, as a two-by-two table."""
+    return confusion(Datasets(spark, data_dir).labelled_scores())
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC and precision-recall curves of the model in service, for choosing a cut-off."""
     return threshold_table(Datasets(spark, data_dir).labelled_scores(), "churn_proba", "is_churn")

@@ -140,6 +140,12 @@ SELECT dimension, segment, sum(churners + stayers)::BIGINT AS users,
 FROM ({_SEGMENT_CURVES}) GROUP BY dimension, segment
 """
 
+CONFUSION_MATRIX = f"""
+SELECT is_churn, count(*) FILTER (churn_proba < 0.5) AS predicted_to_stay,
+    count(*) FILTER (churn_proba >= 0.5) AS predicted_to_churn
+FROM (VALUES (0), (1)) classes(is_churn) LEFT JOIN ({LABELLED_SCORES}) USING (is_churn) GROUP BY ALL
+"""
+
 THRESHOLD_CURVE = f"""
 SELECT row_number() OVER (ORDER BY churn_proba DESC) AS score_rank, churn_proba AS threshold,
     hits AS true_positives, false_alarms AS false_positives,

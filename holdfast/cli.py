@@ -4,18 +4,21 @@ import inspect
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date
-from typing import get_args
+from typing import Literal, get_args, get_origin
 
 from holdfast import jobs
 from holdfast.runtime import session_builder
 
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="holdfast", description=jobs.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in vars(jobs).items():
         if inspect.isfunction(job) and job.__module__ == jobs.__name__:
-            command = commands.add_parser(name.replace("_", "-"), help=job.__doc__)
+            about = {"help": job.__doc__, "description": job.__doc__}
+            command = commands.add_parser(name.replace("_", "-"), **about)
             command.set_defaults(job=job)
             for parameter in inspect.signature(job).parameters.values():
                 if parameter.kind is parameter.KEYWORD_ONLY:
@@ -31,16 +34,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    if parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
-        return
-    element_types = get_args(parameter.annotation)
-    (kind,) = element_types or (parameter.annotation,)
-    command.add_argument(
-        flag,
-        type=date.fromisoformat if kind is date else kind,
-        nargs="+" if element_types else None,
-        required=parameter.default is parameter.empty,
-        default=parameter.default,
-    )
+    kind, details = parameter.annotation, get_args(parameter.annotation)
+    if kind is bool:
+        reading = {"action": "store_true"}
+    elif get_origin(kind) is Literal:
+        reading = {"choices": details}
+    elif get_origin(kind) is Sequence:
+        reading = {"nargs": "+", "type": _PARSERS[details[0]]}
+    else:
+        reading = {"type": _PARSERS[kind]}
+    flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+    command.add_argument(flag, required=required, default=parameter.default, **reading)

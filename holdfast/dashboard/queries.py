@@ -23,17 +23,14 @@ HEADLINE_CHURN_REDUCTION = 0.10
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish users, snapshot, predictions and uplift, and read the headline measures from them."""
-    data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
-    training = data.training
-    side_by_side(
-        spark,
-        lambda: warehouse.table(published.DIM_USERS).replace(user_dimension(data.users)),
-        lambda: warehouse.table(published.CUSTOMER_SNAPSHOT).replace(training.drop("is_churn")),
-        lambda: score_snapshot(training, data.model, warehouse.table(published.PREDICTIONS)),
-        lambda: warehouse.table(published.UPLIFT_EFFECTS).replace(stratified_effects(training)),
-    )
-    return headline_measures(warehouse, HEADLINE_CHURN_REDUCTION)
+    """The six headline measures, read from freshly published tables."""
+    return headline_measures(_published_tables(spark, data_dir), HEADLINE_CHURN_REDUCTION)
+
+
+def kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six headline measures under each single choice of region, plan and channel."""
+    warehouse = _published_tables(spark, data_dir)
+    return headline_measures(warehouse, HEADLINE_CHURN_REDUCTION, by=SEGMENT_COLUMNS)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +104,17 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of event values and order amounts per month and category."""
     raw = RawData(spark, data_dir)
     return sketches.value_quantiles(raw.users, raw.events, raw.orders)
+
+
+def _published_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with users, snapshot, the served model's predictions and linear uplift."""
+    data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
+    training = data.training
+    side_by_side(
+        spark,
+        lambda: warehouse.table(published.DIM_USERS).replace(user_dimension(data.users)),
+        lambda: warehouse.table(published.CUSTOMER_SNAPSHOT).replace(training.drop("is_churn")),
+        lambda: score_snapshot(training, data.model, warehouse.table(published.PREDICTIONS)),
+        lambda: warehouse.table(published.UPLIFT_EFFECTS).replace(stratified_effects(training)),
+    )
+    return warehouse

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from importlib import import_module
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +23,16 @@ from holdfast.features.labels import derive_labels, publish_labels, training_row
 from holdfast.features.snapshot import backfill_history, publish_clean_layer
 from holdfast.ingest.export import export_tables
 from holdfast.ingest.load import load_deliveries
-from holdfast.operators.skew import hot_keys
 from holdfast.plans.nightly import refresh_scores
 from holdfast.plans.refresh import FullRefresh
 from holdfast.quality.checks import check_raw_data
 from holdfast.sources import published
 from holdfast.sources.landing import LandingFolder
-from holdfast.sources.raw import Activity, RawData, open_raw
-from holdfast.sources.schemas import ACTIVITY_FEEDS, CAMPAIGNS, EVENTS, ORDERS, Feed
+from holdfast.sources.raw import RawData, open_raw
+from holdfast.sources.schemas import EVENTS
 from holdfast.sources.tables import CsvTable, Table, Warehouse
-from holdfast.streaming.activity import keep_daily_facts, keep_funnel_windows, keep_sessions
-from holdfast.streaming.customers import keep_alerts, keep_snapshot
-from holdfast.streaming.inputs import file_stream
-from holdfast.streaming.matching import match_promotions
+from holdfast.streaming.live import LiveTables
+from holdfast.streaming.loading import keep_loading
 from holdfast.streaming.sink import Sink
 from holdfast.uplift.effects import publish_effects
 from holdfast.uplift.forests import ForestSettings
@@ -148,34 +146,35 @@ def refresh(
 def stream(
     spark: SparkSession,
     *,
-    keep: str,
+    keep: Literal[
+        "facts", "funnel", "sessions", "snapshot", "scores", "alerts", "promotions", "tickets"
+    ],
     raw: str,
     target: str,
     as_of: date,
+    model: str = "",
     every: str = "",
     files_per_batch: int = 1_000,
 ) -> DataFrame:
-    """Keep facts, funnel, sessions, snapshot, alerts or promotions current as raw files arrive."""
-    tables, sink = RawData(spark, raw), Sink(Table(spark, target), every)
-
-    def live(feed: Feed) -> DataFrame:
-        return file_stream(spark, tables.path(feed.table_name), feed, files_per_batch)
-
-    starters = {
-        "facts": lambda: keep_daily_facts(live(EVENTS), sink),
-        "funnel": lambda: keep_funnel_windows(live(EVENTS), sink),
-        "sessions": lambda: keep_sessions(live(EVENTS), sink),
-        "snapshot": lambda: keep_snapshot(
-            Activity(tables.users, *map(live, ACTIVITY_FEEDS)), as_of, sink
-        ),
-        "alerts": lambda: keep_alerts(tables.users, live(EVENTS), as_of, sink),
-        "promotions": lambda: match_promotions(
-            live(ORDERS), live(CAMPAIGNS), sink, hot_keys(tables.orders, "user_id")
-        ),
-    }
-    if keep not in starters:
-        raise ValueError(f"can keep {', '.join(starters)}, but not {keep!r}")
-    starters[keep]().awaitTermination()
+    """Keep a table current from raw Parquet folders: every so often, or until it has caught up."""
+    live = LiveTables(RawData(spark, raw), as_of, files_per_batch, model)
+    sink = Sink(Table(spark, target), every)
+    getattr(live, keep)(sink).awaitTermination()
+    return sink.table.read()
+
+
+def stream_load(
+    spark: SparkSession,
+    *,
+    landing: str,
+    target: str,
+    rejected: str,
+    every: str = "",
+    files_per_batch: int = 1_000,
+) -> DataFrame:
+    """Load event CSV files as they land, each exactly once."""
+    sink = Sink(Table(spark, target), every)
+    keep_loading(landing, EVENTS, sink, Table(spark, rejected), files_per_batch).awaitTermination()
     return sink.table.read()
 
 

@@ -27,4 +27,4 @@ def replay(raw: RawData, feed: Feed, batches: int = REPLAY_BATCHES) -> DataFrame
         folder = scratch_location(raw.spark, feed.table_name)
         table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
         table = raw.spark.read.schema(feed.record).parquet(folder)
-    return file_stream(raw.spark, folder, feed, ceil(len(table.inputFiles()) / batches))
+    return file_stream(raw.spark, folder, feed, max(len(table.inputFiles()) // batches, 1))

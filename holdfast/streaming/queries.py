@@ -1,92 +1,62 @@
 """Ready-made runs of the streaming jobs: stored history is replayed, and the table returned."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.frames import union_all
-from holdfast.operators.skew import hot_keys
-from holdfast.plans.datasets import Datasets
-from holdfast.runtime import map_concurrently, side_by_side
 from holdfast.sources import published
 from holdfast.sources.landing import LandingFolder
-from holdfast.sources.raw import Activity, RawData
-from holdfast.sources.schemas import ACTIVITY_FEEDS, CAMPAIGNS, EVENTS, ORDERS
+from holdfast.sources.raw import RawData
+from holdfast.sources.schemas import EVENTS
 from holdfast.sources.tables import Table
-from holdfast.streaming.activity import keep_daily_facts, keep_funnel_windows, keep_sessions
-from holdfast.streaming.customers import current_alerts, keep_alerts, keep_scores, keep_snapshot
-from holdfast.streaming.inputs import REPLAY_BATCHES, replay
+from holdfast.streaming.customers import current_alerts
+from holdfast.streaming.inputs import REPLAY_BATCHES
+from holdfast.streaming.live import LiveTables
 from holdfast.streaming.loading import keep_loading
-from holdfast.streaming.matching import flag_tickets, match_promotions
 from holdfast.streaming.sink import Sink
 from holdfast.vocabulary import SNAPSHOT_DATE
 
 
 def stream_fact_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily user facts, kept from the event stream."""
-    events = replay(RawData(spark, data_dir), EVENTS)
-    return _run(spark, lambda sink: keep_daily_facts(events, sink)).read()
+    return _replayed(LiveTables.facts, spark, data_dir).read()
 
 
 def stream_funnel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel counts per channel over a sliding day, kept from the event stream."""
-    events = replay(RawData(spark, data_dir), EVENTS)
-    return _run(spark, lambda sink: keep_funnel_windows(events, sink)).read()
+    return _replayed(LiveTables.funnel, spark, data_dir).read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' visits, kept from the event stream and joined where a late event bridges two."""
-    events = replay(RawData(spark, data_dir), EVENTS)
-    return _run(spark, lambda sink: keep_sessions(events, sink)).read()
+    return _replayed(LiveTables.sessions, spark, data_dir).read()
 
 
 def stream_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature snapshot, kept from streams of events, orders and promotions."""
-    raw = RawData(spark, data_dir)
-    streams = map_concurrently(spark, lambda feed: replay(raw, feed), ACTIVITY_FEEDS)
-    activity = Activity(raw.users, *streams)
-    return _run(spark, lambda sink: keep_snapshot(activity, SNAPSHOT_DATE, sink)).read()
+    return _replayed(LiveTables.snapshot, spark, data_dir).read()
 
 
 def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's churn probability, kept current from the event stream."""
-    data = Datasets(spark, data_dir)
-    activity = replace(data.activity, events=replay(data, EVENTS))
-    return _run(spark, lambda sink: keep_scores(activity, SNAPSHOT_DATE, data.model, sink)).read()
+    return _replayed(LiveTables.scores, spark, data_dir).read()
 
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of 45 days or more, with the date of return if there was one."""
-    raw = RawData(spark, data_dir)
-    users, events = raw.users, replay(raw, EVENTS)
-    return current_alerts(_run(spark, lambda sink: keep_alerts(users, events, SNAPSHOT_DATE, sink)))
+    return current_alerts(_replayed(LiveTables.alerts, spark, data_dir))
 
 
 def stream_promo_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders matched with their user's promotions of the previous seven days, from two streams."""
-    raw = RawData(spark, data_dir)
-    orders, campaigns, shared = side_by_side(
-        spark,
-        lambda: replay(raw, ORDERS),
-        lambda: replay(raw, CAMPAIGNS),
-        lambda: hot_keys(union_all([raw.orders, raw.campaigns]), "user_id"),
-    )
-    return _run(spark, lambda sink: match_promotions(orders, campaigns, sink, shared)).read()
+    return _replayed(LiveTables.promotions, spark, data_dir).read()
 
 
 def stream_high_risk_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support tickets of high-risk customers, picked from the event stream."""
-    data = Datasets(spark, data_dir)
-    events, risk, shared = side_by_side(
-        spark,
-        lambda: replay(data, EVENTS),
-        lambda: data.risk("plan_at_signup"),
-        lambda: hot_keys(data.events, "user_id"),
-    )
-    return _run(spark, lambda sink: flag_tickets(events, risk, sink, shared)).read()
+    return _replayed(LiveTables.tickets, spark, data_dir).read()
 
 
 def stream_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +64,16 @@ def stream_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LandingFolder.scratch(spark, [EVENTS])
     files = landing.restore(RawData(spark, data_dir).table("landing_files"))
     per_batch = max(ceil(files / REPLAY_BATCHES), 1)
+    accepted = Table.scratch(spark, EVENTS.table_name)
     rejected = Table.scratch(spark, published.REJECTED_RECORDS)
-    return _run(
-        spark, lambda sink: keep_loading(landing.location, EVENTS, sink, rejected, per_batch)
-    ).read()
+    keep_loading(landing.location, EVENTS, Sink(accepted), rejected, per_batch).awaitTermination()
+    return accepted.read()
 
 
-def _run(spark: SparkSession, start: Callable[[Sink], StreamingQuery]) -> Table:
-    """Feed a new table until the input is used up."""
-    table = Table.scratch(spark, "stream")
-    start(Sink(table)).awaitTermination()
+def _replayed(
+    start: Callable[[LiveTables, Sink], StreamingQuery], spark: SparkSession, data_dir: str
+) -> Table:
+    """A new table, fed by a stream until the stored history is used up."""
+    table = Table.scratch(spark, f"live_{start.__name__}")
+    start(LiveTables(RawData(spark, data_dir), SNAPSHOT_DATE), Sink(table)).awaitTermination()
     return table

@@ -4,7 +4,7 @@ The checkpoint lies inside the table's folder, and every table version names the
 includes. A batch that Spark repeats after a stop is recognised by its number and not written again.
 
 Rows arrive up to six weeks late and some are dated in the future, so no job sets a watermark and
-state is never evicted. Run them with the RocksDB state store, as ``session_builder`` does.
+state is never evicted. It is therefore kept in RocksDB, unless the session names another store.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, parallelism, session_defaults
 from holdfast.sources.tables import Table
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -37,13 +44,16 @@ class Sink:
                 batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", self.table.folder.uri("_checkpoint"))
             .trigger(**trigger)
             .foreachBatch(write_once)
-            .start()
         )
+        spark = rows.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+        with session_defaults(spark, _STATE_ON_DISK | partitions):
+            return writer.start()
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         return self.start(rows, lambda new, number: self.table.append(new, batch=number), "append")

@@ -41,8 +41,7 @@ def stratified_effects(training: DataFrame, keep: Sequence[str] = ()) -> DataFra
         lambda: column_means(training, NUMERIC_COVARIATES),
     )
     study = fill_nulls(scores, means)
-    encoder = Encoder.fit(fill_nulls(study_users(training), means), NUMERIC_COVARIATES)
-    return _linear_effects(study, encoder, study, keep)
+    return _linear_effects(study, Encoder.fit(study, NUMERIC_COVARIATES), study, keep)
 
 
 def _linear_effects(

@@ -30,6 +30,14 @@ UPLIFT_PAGES = {
             avg(churn_proba) AS avg_churn_risk, avg(uplift) AS avg_uplift, sum(rev90) AS revenue_90d
         FROM {CUSTOMERS} GROUP BY ALL
     """,
+    queries.kpis_by_segment: f"""
+        SELECT region, plan_at_signup, acq_channel, count(*) AS customers,
+            avg(churn_proba) AS avg_churn_risk,
+            count(*) FILTER (risk_bucket LIKE '%High') AS high_risk_customers,
+            sum(rev90) AS revenue_90d, high_risk_customers / 10 AS expected_saves,
+            avg(uplift) AS avg_uplift
+        FROM {CUSTOMERS} GROUP BY region, plan_at_signup, acq_channel
+    """,
     queries.retention_targets: f"""
         SELECT user_id, region, (row_number() OVER by_gain)::INT AS target_rank, churn_proba,
             uplift, rev90, uplift * rev90 AS expected_gain

@@ -8,6 +8,7 @@ from holdfast import cli
 from holdfast.churn.boosting import BoostingSettings
 from holdfast.churn.sql import NIGHTLY_SCORE
 from holdfast.features import sql as features_sql
+from holdfast.features.incremental import MONTH
 from holdfast.plans.nightly import refresh_scores
 from holdfast.plans.refresh import FullRefresh
 from holdfast.plans.sql import NIGHTLY_REFRESH
@@ -80,6 +81,24 @@ def test_jobs_chain_from_the_command_line(awkward, warehouse, capsys):
     assert_same_rows(warehouse.read("copy"), warehouse.read(published.DIM_USERS).toArrow())
 
 
+def test_loaded_tables_feed_the_other_jobs(awkward, warehouse):
+    def run(command: str) -> None:
+        cli.main(command.format(landing=landing, out=warehouse.location).split())
+
+    landing = awkward.landing().location
+    run("load --landing {landing} --target {out}")
+    run("check --raw {out} --target {out}/failed")
+    run("label --raw {out} --target {out}/labels --as-of 2024-07-04 --silence-days 10")
+    run("export --raw {out} --target {out}/csv")
+    run("merge-facts --raw {out} --target {out}/merged --first-load 2024-01-01")
+    run("stream-load --landing {landing} --target {out}/landed --rejected {out}/unreadable")
+    warehouse.read("landed").write.parquet(warehouse.path("arriving/raw_events.parquet"))
+    run("stream --keep facts --raw {out}/arriving --target {out}/live --as-of 2024-07-04")
+    merged = warehouse.read("merged").drop("last_load_date", MONTH).toArrow()
+    assert merged.num_rows > 0
+    assert_same_rows(warehouse.read("live"), merged)
+
+
 def test_a_missing_argument_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["nightly", "--raw", "somewhere"])

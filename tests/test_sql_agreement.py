@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import holdfast
+from holdfast.runtime import map_concurrently
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import assert_distributed
 
@@ -20,10 +21,15 @@ def stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_sql(spark, request, tables, query, statement):
-    folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
-    assert_distributed(result)
-    assert_same_rows(result, run_sql(folder, statement))
+def test_query_agrees_with_sql(spark, awkward_dir, sample_dir, empty_dir, query, statement):
+    def compare_on(folder: str) -> None:
+        try:
+            result = query(spark, folder)
+            assert_distributed(result)
+            assert_same_rows(result, run_sql(folder, statement))
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    map_concurrently(spark, compare_on, [awkward_dir, sample_dir, empty_dir])
