@@ -11,6 +11,7 @@ from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import assess_risk, publish_predictions
 from holdfast.churn.split import with_split
 from holdfast.operators.ranking import CONFUSION_COUNTS, ranking_metrics
+from holdfast.runtime import side_by_side
 from holdfast.sources import published
 from holdfast.sources.tables import Warehouse
 from holdfast.vocabulary import NUMERIC_FEATURES
@@ -40,11 +41,20 @@ def train_and_publish(
     train = TrainingSet.prepare(users.where(F.col("split") == "train"), numeric=numeric)
     model = train.fit(settings)
     model.save(warehouse.table(published.CHURN_MODEL))
-
     scores = assess_risk(users, model, keep=("is_churn", "split"))
-    held_out = ranking_metrics(scores.where(F.col("split") == "test"), "churn_proba", "is_churn")
-    report = held_out.select(
-        F.lit(train.users).cast("long").alias("train_users"),
+    metrics_table = warehouse.table(published.HOLDOUT_METRICS)
+    side_by_side(
+        warehouse.spark,
+        lambda: metrics_table.replace(_holdout_report(scores, train.users)),
+        lambda: publish_predictions(scores, warehouse.table(published.PREDICTIONS)),
+    )
+    return TrainingRun(model, scores, metrics_table.read())
+
+
+def _holdout_report(scores: DataFrame, train_users: int) -> DataFrame:
+    held_out = scores.where(F.col("split") == "test")
+    return ranking_metrics(held_out, "churn_proba", "is_churn").select(
+        F.lit(train_users).cast("long").alias("train_users"),
         F.col("users").alias("test_users"),
         F.col("churners").alias("test_churners"),
         "roc_auc",
@@ -52,6 +62,3 @@ def train_and_publish(
         "f1",
         *CONFUSION_COUNTS,
     )
-    metrics = warehouse.table(published.HOLDOUT_METRICS).replace(report).read()
-    publish_predictions(scores, warehouse.table(published.PREDICTIONS))
-    return TrainingRun(model, scores, metrics)

@@ -44,8 +44,9 @@ class Table:
     file_format = "parquet"
     options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, **options: str):
         self.spark = spark
+        self.options = {**self.options, **options}
         self.folder = Folder(spark, location)
         self._versions = Journal(self.folder, "version")
 

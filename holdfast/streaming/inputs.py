@@ -4,9 +4,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.runtime import scratch_location
 from holdfast.sources.raw import RawData
 from holdfast.sources.schemas import Feed
+from holdfast.sources.tables import Table
 
 REPLAY_BATCHES = 3
 
@@ -17,14 +17,17 @@ def file_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: i
     return reader.parquet(str(folder)).select(*feed.columns)
 
 
-def replay(raw: RawData, feed: Feed, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def replay(raw: RawData, feed: Feed, copy_location: str) -> DataFrame:
+    """A stored table as a stream of a few batches.
 
-    A stream takes whole files, so a table with too few of them is first copied into more.
+    A stream takes whole files, so a table with too few of them is first copied into more. The copy
+    is made only once, so that a resumed stream finds the same files.
     """
-    table, folder = raw.read(feed).select(*feed.columns), raw.path(feed.table_name)
-    if len(table.inputFiles()) < batches:
-        folder = scratch_location(raw.spark, feed.table_name)
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
-        table = raw.spark.read.schema(feed.record).parquet(folder)
-    return file_stream(raw.spark, folder, feed, max(len(table.inputFiles()) // batches, 1))
+    rows, folder = raw.read(feed).select(*feed.columns), raw.path(feed.table_name)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        per_file = ceil(rows.count() / REPLAY_BATCHES)
+        copy = Table(raw.spark, copy_location, maxRecordsPerFile=str(per_file))
+        if not copy.exists():
+            copy.replace(rows)
+        rows, (folder,) = copy.read(), copy.current_folders()
+    return file_stream(raw.spark, folder, feed, max(len(rows.inputFiles()) // REPLAY_BATCHES, 1))

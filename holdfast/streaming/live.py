@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,30 +36,30 @@ class LiveTables:
     model: str = ""
 
     def facts(self, sink: Sink) -> StreamingQuery:
-        return keep_daily_facts(self._stream(EVENTS), sink)
+        return keep_daily_facts(self._stream(sink, EVENTS), sink)
 
     def funnel(self, sink: Sink) -> StreamingQuery:
-        return keep_funnel_windows(self._stream(EVENTS), sink)
+        return keep_funnel_windows(self._stream(sink, EVENTS), sink)
 
     def sessions(self, sink: Sink) -> StreamingQuery:
-        return keep_sessions(self._stream(EVENTS), sink)
+        return keep_sessions(self._stream(sink, EVENTS), sink)
 
     def snapshot(self, sink: Sink) -> StreamingQuery:
-        streams = map_concurrently(self.raw.spark, self._stream, ACTIVITY_FEEDS)
+        streams = map_concurrently(self.raw.spark, partial(self._stream, sink), ACTIVITY_FEEDS)
         return keep_snapshot(Activity(self.raw.users, *streams), self.as_of, sink)
 
     def scores(self, sink: Sink) -> StreamingQuery:
-        activity = replace(self.raw.activity, events=self._stream(EVENTS))
+        activity = replace(self.raw.activity, events=self._stream(sink, EVENTS))
         return keep_scores(activity, self.as_of, self._saved_model(), sink)
 
     def alerts(self, sink: Sink) -> StreamingQuery:
-        return keep_alerts(self.raw.users, self._stream(EVENTS), self.as_of, sink)
+        return keep_alerts(self.raw.users, self._stream(sink, EVENTS), self.as_of, sink)
 
     def promotions(self, sink: Sink) -> StreamingQuery:
         orders, campaigns, shared_accounts = side_by_side(
             self.raw.spark,
-            lambda: self._stream(ORDERS),
-            lambda: self._stream(CAMPAIGNS),
+            lambda: self._stream(sink, ORDERS),
+            lambda: self._stream(sink, CAMPAIGNS),
             lambda: hot_keys(union_all([self.raw.orders, self.raw.campaigns]), "user_id"),
         )
         return match_promotions(orders, campaigns, sink, shared_accounts)
@@ -67,15 +68,15 @@ class LiveTables:
         snapshot = build_snapshot(self.raw.activity, self.as_of)
         events, risk, shared_accounts = side_by_side(
             self.raw.spark,
-            lambda: self._stream(EVENTS),
+            lambda: self._stream(sink, EVENTS),
             lambda: assess_risk(snapshot, self._saved_model(), keep=["plan_at_signup"]),
             lambda: hot_keys(self.raw.events, "user_id"),
         )
         return flag_tickets(events, risk, sink, shared_accounts)
 
-    def _stream(self, feed: Feed) -> DataFrame:
+    def _stream(self, sink: Sink, feed: Feed) -> DataFrame:
         if self.files_per_batch is None:
-            return replay(self.raw, feed)
+            return replay(self.raw, feed, sink.table.folder.uri(f"replay_{feed.name}"))
         folder = self.raw.path(feed.table_name)
         return file_stream(self.raw.spark, folder, feed, self.files_per_batch)
 

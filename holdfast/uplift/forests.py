@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,22 @@ class ForestSettings:
     seed: int = SEED
 
 
+# PySpark builds a Python wrapper for each of a new forest's ``trees``, which takes seconds and is
+# of no use here. These estimators return models without that attribute.
+class _Classifier(RandomForestClassifier):
+    class Model(RandomForestClassificationModel):
+        trees = None
+
+    _create_model = Model
+
+
+class _Regressor(RandomForestRegressor):
+    class Model(RandomForestRegressionModel):
+        trees = None
+
+    _create_model = Model
+
+
 def forest_scores(
     study: DataFrame, encoder: Encoder, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -68,10 +84,8 @@ def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings)
         "minInstancesPerNode": settings.min_leaf_users,
         "seed": settings.seed,
     }
-    classifier = RandomForestClassifier(
-        labelCol="treatment", predictionCol="", rawPredictionCol="", **shared
-    )
-    regressor = RandomForestRegressor(labelCol="retained", **shared)
+    classifier = _Classifier(labelCol="treatment", predictionCol="", rawPredictionCol="", **shared)
+    regressor = _Regressor(labelCol="retained", **shared)
     exposure, retention = side_by_side(
         fitting.sparkSession,
         lambda: classifier.fit(inputs(fitting)),

@@ -37,7 +37,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Realistic tables with 2,500 users, enough to judge a learned model."""
+    """Realistic tables with 2,500 users, enough to measure a learned model."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -95,6 +95,12 @@ def test_test_users_leave_no_trace_in_the_model(medium, warehouse):
     assert train_and_publish(scrambled, warehouse, SMALL).model == original
 
 
+def test_scores_do_not_depend_on_how_the_training_rows_are_laid_out(labelled):
+    models = [TrainingSet.prepare(rows).fit(SMALL) for rows in (labelled, labelled.repartition(7))]
+    first, second = (model.score(labelled).select("user_id", "churn_proba") for model in models)
+    assert_same_rows(first, second.toArrow(), atol=0)
+
+
 def test_one_stump_at_a_time_takes_the_steps_of_plain_newton_boosting(labelled):
     settings = BoostingSettings(4, 1, 0.3, 1.0, 1.0, l2_penalty=25.0, trees_per_pass=1)
     rows = labelled.withColumns({"region": F.lit(""), "plan_at_signup": F.lit("")})

@@ -1,43 +1,33 @@
 """Streams resume after a stop at the worst moments, and late rows correct what was stored."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from holdfast.operators.frames import small_frame
-from holdfast.sources.raw import Activity
-from holdfast.sources.schemas import ACTIVITY_FEEDS, EVENTS
-from holdfast.sources.tables import Table
+from holdfast.sources.schemas import EVENTS
 from holdfast.streaming import sql
-from holdfast.streaming.activity import keep_daily_facts, keep_funnel_windows, keep_sessions
-from holdfast.streaming.customers import current_alerts, keep_alerts, keep_scores, keep_snapshot
-from holdfast.streaming.inputs import file_stream, replay
+from holdfast.streaming.activity import keep_daily_facts, keep_sessions
+from holdfast.streaming.customers import current_alerts, keep_alerts
+from holdfast.streaming.inputs import file_stream
+from holdfast.streaming.live import LiveTables
 from holdfast.streaming.loading import keep_loading
-from holdfast.streaming.matching import flag_tickets, match_promotions
 from holdfast.streaming.sink import Sink
 from holdfast.vocabulary import SNAPSHOT_DATE
-from tests.support.awkward import SHARED_ACCOUNT, write_rows
+from tests.support.awkward import write_rows
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.failures import stopped_at_publish
 
-
-@pytest.fixture(scope="module")
-def starters(awkward):
-    """How each job is started on a replay of the awkward tables, by the name of its SQL."""
-    live = Activity(awkward.users, *[replay(awkward, feed) for feed in ACTIVITY_FEEDS])
-    events, risk, shared = live.events, awkward.risk("plan_at_signup"), [SHARED_ACCOUNT]
-    only_events_live = replace(awkward.activity, events=events)
-    return {
-        "FACT_USER_DAY": lambda sink: keep_daily_facts(events, sink),
-        "FUNNEL_WINDOWS": lambda sink: keep_funnel_windows(events, sink),
-        "SESSIONS": lambda sink: keep_sessions(events, sink),
-        "CUSTOMER_SNAPSHOT": lambda sink: keep_snapshot(live, SNAPSHOT_DATE, sink),
-        "CHURN_SCORES": lambda to: keep_scores(only_events_live, SNAPSHOT_DATE, awkward.model, to),
-        "CHURN_ALERTS": lambda sink: keep_alerts(live.users, events, SNAPSHOT_DATE, sink),
-        "PROMO_ORDERS": lambda sink: match_promotions(live.orders, live.campaigns, sink, shared),
-        "HIGH_RISK_TICKETS": lambda sink: flag_tickets(events, risk, sink, shared),
-    }
+FINAL_TABLES = {
+    LiveTables.facts: sql.STREAM_FACT_USER_DAY,
+    LiveTables.funnel: sql.STREAM_FUNNEL_WINDOWS,
+    LiveTables.sessions: sql.STREAM_SESSIONS,
+    LiveTables.snapshot: sql.STREAM_CUSTOMER_SNAPSHOT,
+    LiveTables.scores: sql.STREAM_CHURN_SCORES,
+    LiveTables.alerts: sql.STREAM_CHURN_ALERTS,
+    LiveTables.promotions: sql.STREAM_PROMO_ORDERS,
+    LiveTables.tickets: sql.STREAM_HIGH_RISK_TICKETS,
+}
 
 
 @pytest.fixture
@@ -53,28 +43,16 @@ def arrive(spark, tmp_path):
     return add_file
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "FACT_USER_DAY",
-        "FUNNEL_WINDOWS",
-        "SESSIONS",
-        "CUSTOMER_SNAPSHOT",
-        "CHURN_SCORES",
-        "CHURN_ALERTS",
-        "PROMO_ORDERS",
-        "HIGH_RISK_TICKETS",
-    ],
-)
-def test_stops_before_and_after_a_write_lose_and_double_nothing(starters, awkward_dir, table, job):
-    start, sink = starters[job], Sink(table)
+@pytest.mark.parametrize("start", FINAL_TABLES)
+def test_stops_before_and_after_a_write_lose_and_double_nothing(awkward, table, start):
+    live, sink = LiveTables(awkward, SNAPSHOT_DATE), Sink(table)
     with stopped_at_publish("table", skip=1):
-        start(sink).awaitTermination()
+        start(live, sink).awaitTermination()
     with stopped_at_publish("table", after=True):
-        start(sink).awaitTermination()
-    start(sink).awaitTermination()
-    read = current_alerts if job == "CHURN_ALERTS" else Table.read
-    assert_same_rows(read(table), run_sql(awkward_dir, getattr(sql, f"STREAM_{job}")))
+        start(live, sink).awaitTermination()
+    start(live, sink).awaitTermination()
+    rows = current_alerts(table) if start is LiveTables.alerts else table.read()
+    assert_same_rows(rows, run_sql(awkward.folder, FINAL_TABLES[start]))
 
 
 def test_a_stop_between_the_two_tables_of_a_load_doubles_neither(awkward, warehouse):
