@@ -1,19 +1,21 @@
 """Turning snapshot columns into named numeric model features."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant, sql_double, sql_text, variance
-from holdfast.operators.frames import collect_at_most, small_frame, stack_numbers
-from holdfast.runtime import side_by_side
+from holdfast.operators.frames import collect_at_most, stack_numbers, union_all, with_placeholders
+from holdfast.operators.ranking import with_row_number
+from holdfast.operators.skew import lookup
+from holdfast.runtime import materialize
 from holdfast.sources.schemas import SchemaError
 from holdfast.sources.tables import Table
 from holdfast.vocabulary import NUMERIC_FEATURES, SEGMENT_COLUMNS
 
-# An encoder is sent to every task. Columns with more levels than this are not categories.
+# A model's encoder is sent to every task. Columns with more levels than this are not categories.
 MAX_FEATURES = 2_000
 
 
@@ -65,34 +67,14 @@ class Encoder:
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = SEGMENT_COLUMNS,
     ) -> "Encoder":
-        """Learn levels, means and population deviations. A zero deviation counts as 1."""
-        seen = rows.unpivot([], list(categorical), "column", "level").dropna().distinct()
-        value = F.col("value")
-        spreads = (
-            stack_numbers(rows, numeric)
-            .groupBy("feature")
-            .agg(F.avg(value).alias("mean"), F.sqrt(variance(value)).alias("deviation"))
-        )
-        levels, moments = side_by_side(
-            rows.sparkSession,
-            lambda: collect_at_most(seen, MAX_FEATURES - len(numeric), "category levels"),
-            spreads.collect,
-        )
-        levels.sort(key=lambda row: (categorical.index(row.column), row.level))
-        fitted = {row.feature: (row.mean, row.deviation or 1.0) for row in moments}
-        indicators = [Feature(column, level) for column, level in levels]
-        numbers = [Feature(name, None, *fitted.get(name, (None, 1.0))) for name in numeric]
-        return cls((*indicators, *numbers))
+        return cls.of(_fitted_features(rows, numeric, categorical))
 
     @classmethod
-    def load(cls, table: Table) -> "Encoder":
-        rows = sorted(collect_at_most(table.read(), MAX_FEATURES, "encoded features"))
-        return cls(tuple(Feature(*row[1:]) for row in rows))
-
-    def save(self, table: Table) -> None:
-        rows = [(position, *astuple(feature)) for position, feature in enumerate(self.features)]
-        columns = "position int, column string, level string, mean double, deviation double"
-        table.replace(small_frame(table.spark, rows, columns).coalesce(1))
+    def of(cls, features: DataFrame) -> "Encoder":
+        """The encoder described by a table of features, as ``publish_features`` stores one."""
+        rows = collect_at_most(features, MAX_FEATURES, "encoded features")
+        rows.sort(key=lambda row: (row.column_number, row.level))
+        return cls(tuple(Feature(row.column, row.level, row.mean, row.deviation) for row in rows))
 
     def by_column(self) -> dict[str, dict[int, Feature]]:
         """The features of each source column, keyed by position."""
@@ -105,22 +87,38 @@ class Encoder:
         """All features as SQL, with a null number replaced by 0: its column's mean."""
         return [f"coalesce({feature.sql}, 0)" for feature in self.features]
 
-    def long_form(self, users: DataFrame) -> DataFrame:
-        """One row per user and numeric feature, plus one per indicator that is 1."""
-        entries = []
-        for column, features in self.by_column().items():
-            position, first = next(iter(features.items()))
-            place, value = F.lit(position), F.expr(first.sql)
-            if first.is_indicator:
-                places = {feature.level: position for position, feature in features.items()}
-                place, value = constant(places, "map<string, int>")[F.col(column)], F.lit(1.0)
-            entries.append(F.struct(place.alias("position"), value.alias("value")))
-        names = constant([feature.name for feature in self.features], "array<string>")
-        return (
-            users.select("user_id", F.inline(F.array(*entries)))
-            .where(F.col("position").isNotNull())
-            .select("user_id", "position", F.get(names, "position").alias("feature"), "value")
-        )
+
+def publish_features(
+    rows: DataFrame,
+    target: Table,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = SEGMENT_COLUMNS,
+) -> DataFrame:
+    """Fit an encoding and store it with a row per feature, however many levels there are."""
+    fitted = materialize(_fitted_features(rows, numeric, categorical))
+    numbered = with_row_number(fitted, ["column_number", "level"], "position")
+    return target.replace(numbered.withColumn("position", F.expr("int(position - 1)"))).read()
+
+
+def encode_long(users: DataFrame, features: DataFrame) -> DataFrame:
+    """Apply stored features: a row per user and numeric feature, and per indicator that is 1."""
+    columns = features.selectExpr("column", "level IS NOT NULL").distinct().collect()
+    cell = "struct('{}' AS column, string({}) AS level, double({}) AS x, {} AS is_number)"
+    cells = ", ".join(
+        cell.format(name, name, 1, False) if is_text else cell.format(name, "NULL", name, True)
+        for name, is_text in columns
+    )
+    name = "if(level IS NULL, 'num__' || column, 'cat__' || column || '_' || level) AS feature"
+    named = (
+        users.selectExpr("user_id", f"inline(array({cells}))")
+        .where("is_number OR level IS NOT NULL")
+        .selectExpr("user_id", name, "x")
+    )
+    return (
+        lookup(named, features.selectExpr(name, "position", "mean", "deviation"), "feature")
+        .where("position IS NOT NULL")
+        .selectExpr("user_id", "position", "feature", "(x - mean) / deviation AS value")
+    )
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -137,3 +135,21 @@ def fill_nulls(rows: DataFrame, fillers: Mapping[str, float | None]) -> DataFram
 def fill_with_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mean imputation. A column that is entirely null stays so."""
     return fill_nulls(rows, column_means(rows, columns))
+
+
+def _fitted_features(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    """The levels seen, and each number's mean and population deviation, where 0 counts as 1."""
+    value = F.col("value")
+    deviation = F.when(variance(value) > 0, F.stddev_pop(value)).otherwise(1.0)
+    numbers = (
+        with_placeholders(stack_numbers(rows, numeric), "feature string", zip(numeric))
+        .groupBy(F.col("feature").alias("column"))
+        .agg(F.avg(value).alias("mean"), deviation.alias("deviation"))
+    )
+    levels = rows.unpivot([], list(categorical), "column", "level").dropna().distinct()
+    in_order = constant([*categorical, *numeric], "array<string>")
+    return union_all([levels.selectExpr("*", "0D AS mean", "1D AS deviation"), numbers]).withColumn(
+        "column_number", F.array_position(in_order, F.col("column"))
+    )

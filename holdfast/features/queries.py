@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.features import snapshot
-from holdfast.features.encoding import Encoder, fill_with_means
+from holdfast.features.encoding import encode_long, fill_with_means, publish_features
 from holdfast.features.facts import (
     order_day_facts,
     recent_facts,
@@ -116,9 +116,8 @@ def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's named model features, from an encoder fitted on the labelled users and saved."""
     training = Datasets(spark, data_dir).training
-    encoder = Encoder.fit(training.where(is_labelled()))
-    encoder.save(Table.scratch(spark, "encoder"))
-    return encoder.long_form(training)
+    features = publish_features(training.where(is_labelled()), Table.scratch(spark, "encoder"))
+    return encode_long(training, features)
 
 
 def impute_covariates(spark: SparkSession, data_dir: str) -> DataFrame:

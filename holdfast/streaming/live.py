@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import assess_risk
 from holdfast.features.snapshot import build_snapshot
-from holdfast.operators.frames import union_all
 from holdfast.operators.skew import hot_keys
 from holdfast.runtime import map_concurrently, side_by_side
 from holdfast.sources.raw import Activity, RawData
@@ -56,13 +55,14 @@ class LiveTables:
         return keep_alerts(self.raw.users, self._stream(sink, EVENTS), self.as_of, sink)
 
     def promotions(self, sink: Sink) -> StreamingQuery:
-        orders, campaigns, shared_accounts = side_by_side(
+        orders, campaigns, busy_buyers, busy_recipients = side_by_side(
             self.raw.spark,
             lambda: self._stream(sink, ORDERS),
             lambda: self._stream(sink, CAMPAIGNS),
-            lambda: hot_keys(union_all([self.raw.orders, self.raw.campaigns]), "user_id"),
+            lambda: hot_keys(self.raw.orders, "user_id"),
+            lambda: hot_keys(self.raw.campaigns, "user_id"),
         )
-        return match_promotions(orders, campaigns, sink, shared_accounts)
+        return match_promotions(orders, campaigns, sink, busy_buyers, busy_recipients)
 
     def tickets(self, sink: Sink) -> StreamingQuery:
         snapshot = build_snapshot(self.raw.activity, self.as_of)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.functions.segments import is_high_risk
 from holdfast.functions.times import interval, period_number
 from holdfast.operators.frames import where_filled
-from holdfast.operators.skew import Salting
+from holdfast.operators.skew import Salting, piece_count
 from holdfast.runtime import materialize, parallelism
 from holdfast.sources.files import Journal
 from holdfast.streaming.sink import Sink
@@ -22,20 +22,24 @@ def match_promotions(
     orders: DataFrame,
     campaigns: DataFrame,
     sink: Sink,
-    shared_accounts: Sequence[int] = (),
+    busy_buyers: Sequence[int] = (),
+    busy_recipients: Sequence[int] = (),
     window: timedelta = PROMOTION_WINDOW,
 ) -> StreamingQuery:
     """Append each order with each promotion that its user got up to ``window`` before it.
 
-    The join key includes the period, so a row meets only those near it in time. The matches of
-    ``shared_accounts`` are divided over a grid of tasks. The join's state depends on that layout,
-    so the first run's is stored and later runs keep it.
+    The join key includes the period, so a row meets only those near it in time. The orders of
+    ``busy_buyers`` and the promotions of ``busy_recipients`` are also spread over many tasks. The
+    join's state depends on that layout, so the first run's is stored and later runs keep it.
     """
     journal = Journal(sink.table.folder, "layout")
     if not journal.last()["number"]:
-        journal.add(hot=list(shared_accounts), side=isqrt(parallelism(orders.sparkSession)))
+        hot = {"order_salt": list(busy_buyers), "offer_salt": list(busy_recipients)}
+        journal.add(hot=hot, salts=isqrt(piece_count(orders)))
     layout = journal.last()
-    rows, columns = (Salting("user_id", layout["hot"], layout["side"], axis) for axis in "xy")
+    by_order, by_offer = (
+        Salting("user_id", users, layout["salts"], name) for name, users in layout["hot"].items()
+    )
 
     ordered, offered = F.col("order_time"), F.col("campaign_time")
     first_period = period_number(offered, window)
@@ -46,8 +50,8 @@ def match_promotions(
         "period", F.explode(F.array(first_period, first_period + 1))
     )
     pairs = (
-        columns.replicate(rows.scatter(purchases))
-        .join(rows.replicate(columns.scatter(offers)), ["user_id", "period", "x", "y"])
+        by_offer.replicate(by_order.scatter(purchases))
+        .join(by_order.replicate(by_offer.scatter(offers)), ["user_id", "period", *layout["hot"]])
         .where(ordered.between(offered, offered + interval(window)))
     )
     return sink.append(pairs.select("user_id", offered, "promo_type", ordered, "order_amount"))

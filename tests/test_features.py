@@ -3,14 +3,21 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from holdfast.features import queries, sql
-from holdfast.features.encoding import Encoder, Feature, fill_with_means
+from holdfast.features.encoding import (
+    Encoder,
+    Feature,
+    encode_long,
+    fill_with_means,
+    publish_features,
+)
 from holdfast.features.incremental import apply_load, maintain_facts
 from holdfast.features.labels import derive_labels, publish_labels
 from holdfast.features.snapshot import backfill_history, build_snapshot
-from holdfast.operators.frames import small_frame
+from holdfast.operators.frames import TooLargeError, small_frame
 from holdfast.sources.raw import RawData
 from holdfast.sources.tables import CsvTable
 from holdfast.vocabulary import HISTORY_DATES, SNAPSHOT_DATE
@@ -108,10 +115,20 @@ def test_encoder_handles_constant_empty_and_unseen_values_and_loads_back(spark,
     assert encoder.features[3] == Feature("blank", mean=None)
 
     newcomer = small_frame(spark, [(9, "unseen", None, 4.0)], columns)
-    values = encoder.long_form(newcomer).select("feature", "value").collect()
-    assert values == [("num__same", None), ("num__blank", None)]
-    encoder.save(table)
-    assert Encoder.load(table) == encoder
+    stored = publish_features(fitting, table, ["same", "blank"], ["region"])
+    values = sorted(encode_long(newcomer, stored).collect())
+    assert values == [(9, 2, "num__same", None), (9, 3, "num__blank", None)]
+    assert Encoder.of(stored) == encoder
+
+
+def test_encoding_takes_more_levels_than_a_model_may_have(spark, table):
+    level = "if(id % 3 = 0, '0', lpad(id, 5, '0')) AS region"
+    users = spark.range(6_000).selectExpr("id AS user_id", level, "1 AS v30")
+    stored = publish_features(users, table, ["v30"], ["region"])
+    indicators = encode_long(users, stored).where("value = 1").select("user_id", "position")
+    assert dict(indicators.collect()) == {n: n - n // 3 if n % 3 else 0 for n in range(6_000)}
+    with pytest.raises(TooLargeError, match="encoded features"):
+        Encoder.of(stored)
 
 
 def test_imputation_leaves_an_empty_column_empty(spark):
