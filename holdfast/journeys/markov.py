@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant
+from holdfast.functions.values import constant, holds
 from holdfast.operators.frames import union_all
 from holdfast.runtime import materialize
 
@@ -26,7 +26,8 @@ _START, _CONVERTED, _LOST, _CHANNEL = "start", "converted", "lost", "channel:"
 
 def removal_effects(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     """How far the chance of converting falls without each channel, and its share of the credit."""
-    steps = materialize(_steps(paths))
+    stops = materialize(_stops(paths))
+    steps = materialize(_steps(stops))
     busiest = (
         steps.where(F.col("origin") != _START)
         .groupBy("origin")
@@ -48,10 +49,11 @@ def removal_effects(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     visits = np.linalg.pinv(np.eye(len(states)) - chances)
 
     base = float(visits[0, 1]) if chances[:, 1].any() else 0.0
-    channels = materialize(_conversions_through(walks, visits, hubs))
+    members = stops.select("state", "channel").distinct()
+    channels = materialize(_conversions_through(walks, visits, hubs).join(members, "state"))
     total = channels.agg(F.sum("through")).first()[0] if base else 0.0
     return channels.select(
-        F.substr("state", F.lit(len(_CHANNEL) + 1)).alias("channel"),
+        "channel",
         F.lit(base).alias("base_conversion"),
         F.greatest(base - F.col("through"), F.lit(0.0)).alias("conversion_without"),
         F.try_divide("through", F.lit(base)).alias("removal_effect"),
@@ -59,18 +61,38 @@ def removal_effects(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     )
 
 
-def _steps(paths: DataFrame) -> DataFrame:
-    """The chance of each single step from ``origin`` to ``at``, except those that lose the user."""
-    channels = F.transform("path", lambda name: F.concat(F.lit(_CHANNEL), name))
-    endings = F.create_map(
-        F.lit(_CONVERTED), "converted", F.lit(_LOST), F.col("users") - F.col("converted")
+def _stops(paths: DataFrame) -> DataFrame:
+    """A row per path and channel, with its ``state`` in the chain and the ``next`` one.
+
+    A run of channels that only one path uses is entered and left as a whole, so it is one state.
+    Otherwise a shared account's long trail of one-off links would have to be walked link by link.
+    """
+    routes = materialize(paths.withColumn("route", F.monotonically_increasing_id()))
+    stops = routes.selectExpr("route", "users", "converted", "posexplode(path) AS (place, channel)")
+    uses = stops.groupBy("channel").agg(F.count("*").alias("paths"), F.min("route").alias("route"))
+    one_offs = uses.where("paths = 1").selectExpr("route", "channel", "true AS one_off")
+    along = Window.partitionBy("route").orderBy("place")
+    continues_run = holds(F.col("one_off") & F.lag("one_off").over(along))
+    return (
+        stops.join(one_offs, ["route", "channel"], "left")
+        .withColumn("state", F.when(~continues_run, F.concat(F.lit(_CHANNEL), "channel")))
+        .withColumn("state", F.last("state", ignorenulls=True).over(along))
+        .withColumn("next", F.lead("state").over(along))
     )
+
+
+def _steps(stops: DataFrame) -> DataFrame:
+    """The chance of each single step from ``origin`` to ``at``, except those that lose the user."""
+    moves = f"""stack(4,
+        '{_START}', state, if(place = 0, users, 0),
+        state, next, if(next != state, users, 0),
+        state, '{_CONVERTED}', if(next IS NULL, converted, 0),
+        state, '{_LOST}', if(next IS NULL, users - converted, 0)
+    ) AS (origin, at, walkers)"""
     leaving = F.sum("walkers").over(Window.partitionBy("origin"))
     return (
-        paths.select(channels.alias("route"), F.explode(endings).alias("ending", "walkers"))
+        stops.selectExpr(moves)
         .where("walkers > 0")
-        .select("*", F.posexplode(F.array_append("route", F.col("ending"))).alias("place", "at"))
-        .withColumn("origin", F.coalesce(F.get("route", F.col("place") - 1), F.lit(_START)))
         .groupBy("origin", "at")
         .agg(F.sum("walkers").alias("walkers"))
         .withColumn("chance", F.col("walkers") / leaving)

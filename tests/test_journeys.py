@@ -72,6 +72,13 @@ def test_walks_that_circle_among_minor_channels_are_followed_to_their_end(spark)
     assert_solves_chain(removal_effects(paths, max_hubs=1), paths.toPandas())
 
 
+def test_a_long_trail_of_one_off_links_is_one_state_whose_links_all_get_credit(spark):
+    trail = [f"link {n}" for n in range(5_000)]
+    paths = small_frame(spark, [(["web", *trail], 1, 1), (["web"], 3, 1)], PATH_COLUMNS)
+    effects = dict(removal_effects(paths).select("channel", "removal_effect").collect())
+    assert effects == pytest.approx({"web": 1.0} | dict.fromkeys(trail, 0.5))
+
+
 def test_removal_effects_are_null_if_nobody_converted(spark):
     paths = small_frame(spark, [(["web"], 3, 0)], PATH_COLUMNS)
     assert removal_effects(paths).collect() == [("web", 0.0, 0.0, None, None)]
