@@ -1,10 +1,11 @@
 """How users move between touchpoint channels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.frames import where_filled
 from holdfast.operators.ordered import Slicing, preceding
+from holdfast.operators.skew import with_share
 
 
 def channel_touches(events: DataFrame) -> DataFrame:
@@ -24,8 +25,7 @@ def transitions(events: DataFrame) -> DataFrame:
         .groupBy("from_channel", F.col("channel").alias("to_channel"))
         .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users"))
     )
-    leaving = F.sum("transitions").over(Window.partitionBy("from_channel"))
-    return moves.withColumn("share", F.col("transitions") / leaving)
+    return with_share(moves, "from_channel", "transitions", "share")
 
 
 def conversion_paths(events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant, holds
 from holdfast.operators.frames import union_all
+from holdfast.operators.skew import with_share
 from holdfast.runtime import materialize
 
 MAX_HUBS = 200
@@ -89,15 +90,13 @@ def _steps(stops: DataFrame) -> DataFrame:
         state, '{_CONVERTED}', if(next IS NULL, converted, 0),
         state, '{_LOST}', if(next IS NULL, users - converted, 0)
     ) AS (origin, at, walkers)"""
-    leaving = F.sum("walkers").over(Window.partitionBy("origin"))
-    return (
+    counted = (
         stops.selectExpr(moves)
         .where("walkers > 0")
         .groupBy("origin", "at")
         .agg(F.sum("walkers").alias("walkers"))
-        .withColumn("chance", F.col("walkers") / leaving)
-        .where(F.col("at") != _LOST)
     )
+    return with_share(counted, "origin", "walkers", "chance").where(F.col("at") != _LOST)
 
 
 def _followed_to_hubs(steps: DataFrame, hubs: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.runtime import parallelism
+from holdfast.runtime import materialize, parallelism
 from holdfast.vocabulary import SEED
 
 SALT = "_salt"
@@ -75,6 +75,13 @@ def lookup(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     return salting.scatter(many).join(salting.replicate(one), salting.join_keys, "left").drop(SALT)
 
 
+def with_share(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add each row's share of its key's total, which a window would compute in one task per key."""
+    rows = materialize(frame)
+    totals = rows.groupBy(key).agg(F.sum(value).alias(name))
+    return lookup(rows, totals, key).withColumn(name, F.col(value) / F.col(name))
+
+
 def repeat_rows(
     frame: DataFrame, copies: str, number: str, per_task: int = COPIES_PER_TASK
 ) -> DataFrame:
