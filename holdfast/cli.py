@@ -1,6 +1,7 @@
 """The command line: one sub-command per function of ``holdfast.jobs``, with its arguments."""
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     job(session_builder(f"holdfast {job.__name__}").getOrCreate(), **options).show(truncate=40)
 
 

@@ -1,5 +1,6 @@
 """The full refresh: raw tables to features, model, explanations, uplift and dashboard."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,8 @@ from holdfast.sources.tables import Warehouse
 from holdfast.uplift.effects import publish_effects
 from holdfast.uplift.forests import ForestSettings
 
+log = logging.getLogger(__name__)
+
 # Summary column -> the published table whose rows it counts.
 _COUNTED = {
     "customers": published.CUSTOMER_SNAPSHOT,
@@ -104,7 +107,10 @@ class FullRefresh:
         folder = Folder(self.raw.spark, self.warehouse.path("_stages"))
         for stage in stages:
             journal = Journal(folder, stage.__name__)
-            if journal.last().get("finished") != run:
-                journal.add(started=run)
-                stage()
-                journal.add(finished=run)
+            if journal.last().get("finished") == run:
+                log.info("skipping %s, which has already finished", stage.__name__)
+                continue
+            log.info("starting %s", stage.__name__)
+            journal.add(started=run)
+            stage()
+            journal.add(finished=run)

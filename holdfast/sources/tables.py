@@ -7,6 +7,7 @@ notes (which loads or batches it includes), so data and progress are recorded in
 Each table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from holdfast.runtime import scratch_location
 from holdfast.sources.files import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 # Upserts are kept side by side until there are this many, and then folded into one folder.
 MAX_PENDING_UPSERTS = 16
 _CHANGE, _REMOVED = "_change", "_removed"
@@ -43,10 +46,11 @@ class Table:
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
+    write_options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, location: str, **options: str):
+    def __init__(self, spark: SparkSession, location: str, **write_options: str):
         self.spark = spark
-        self.options = {**self.options, **options}
+        self.write_options = {**self.options, **self.write_options, **write_options}
         self.folder = Folder(spark, location)
         self._versions = Journal(self.folder, "version")
 
@@ -148,7 +152,7 @@ class Table:
     def _publish(self, rows: DataFrame, base: Version, notes: dict) -> "Table":
         """Write rows to a new folder, then name it in the version that follows ``base``."""
         name = f"data-{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self.file_format).options(**self.options)
+        writer = rows.write.format(self.file_format).options(**self.write_options)
         writer.save(self.folder.uri(name), partitionBy=base.partition_by)
         written = [name]
         if base.partition_by:
@@ -161,6 +165,7 @@ class Table:
             notes=base.notes | notes,
         )
         self._versions.add(**asdict(version))
+        log.info("published version %d of %s", version.number, self.folder.location)
         return self
 
 
@@ -176,6 +181,8 @@ class CsvTable(Table):
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+    }
+    write_options = {
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
         # A file with quoted line breaks cannot be split for reading, so none may grow large.
         "maxRecordsPerFile": "2000000",

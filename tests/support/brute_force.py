@@ -51,10 +51,10 @@ def shapley_value(trees: list[Tree], values: dict, feature: str) -> float:
     )
 
 
-def linear_uplift(folder: str) -> pd.DataFrame:
-    """The labelled users' stratum scores with their least-squares fit and its buckets."""
-    study = f"SELECT * FROM ({DOUBLY_ROBUST_SCORES}) JOIN ({IMPUTE_COVARIATES}) USING (user_id)"
-    users = by_user(sql_frame(folder, study))
+def linear_uplift(folder: str, scores: pd.DataFrame | None = None) -> pd.DataFrame:
+    """Doubly robust scores, by default those from strata, with their linear fit and its buckets."""
+    scores = sql_frame(folder, DOUBLY_ROBUST_SCORES) if scores is None else scores
+    users = by_user(scores).join(by_user(sql_frame(folder, IMPUTE_COVARIATES)))
     covariates = users[[*SEGMENT_COLUMNS, *NUMERIC_COVARIATES]].assign(intercept=1.0)
     design = pd.get_dummies(covariates, columns=list(SEGMENT_COLUMNS)).to_numpy(float)
     uplift = (design * np.linalg.lstsq(design, users.dr_score)[0]).sum(axis=1)

@@ -120,6 +120,13 @@ def test_one_stump_at_a_time_takes_the_steps_of_plain_newton_boosting(labelled):
     assert users.churn_proba.to_numpy() == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
 
 
+def test_growing_ten_trees_per_pass_scores_much_like_growing_one(labelled):
+    rows, settings = TrainingSet.prepare(labelled), replace(SMALL, trees=40)
+    together, singly = (rows.fit(replace(settings, trees_per_pass=count)) for count in (10, 1))
+    users = by_user(singly.score(together.score(labelled), "singly"))
+    assert (users.churn_proba - users.singly).abs().mean() < 0.02
+
+
 def test_trees_learn_interactions_and_the_meaning_of_nulls(labelled):
     rule = F.col("days_since_order").isNull() != F.col("region").eqNullSafe("EU")
     rows = labelled.withColumn("is_churn", rule.cast("int"))
