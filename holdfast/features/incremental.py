@@ -30,7 +30,7 @@ def maintain_facts(events: DataFrame, first_incremental: date, target: Table) ->
     if not target.exists():
         history = _load_facts(events.where(load_date < date_literal(first_incremental)))
         start = first_incremental.isoformat()
-        target.replace(history.hint("rebalance", MONTH), MONTH, built_before=start, applied=[])
+        target.replace(history, MONTH, built_before=start, applied=[])
 
     notes = target.notes()
     later = load_date >= date_literal(date.fromisoformat(notes["built_before"]))

@@ -28,7 +28,7 @@ def revenue_by_channel(
     events: DataFrame, orders: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:
     """First-touch, last-touch and linear credit per channel; null takes the untouched orders."""
-    timeline = _sweep_forward(events, orders, window)
+    timeline = materialize(_condensed(_sweep_forward(events, orders, window)))
     credits = union_all([_revenue_credits(timeline), _order_credits(timeline)])
     return credits.groupBy("channel").agg(*[sum_or_zero(name).alias(name) for name in _CREDITS])
 
@@ -38,7 +38,7 @@ def _at(phase: int, value: Column | str) -> Column:
 
 
 def _sweep_forward(events: DataFrame, orders: DataFrame, window: timedelta) -> DataFrame:
-    """Marks and the touches inside a window, each with the touches and marks that came before."""
+    """Marks and touches, each with the touches and marks that came before it."""
     ends = F.create_map(
         F.lit(_OPEN), F.col("order_time") - interval(window), F.lit(_CLOSE), "order_time"
     )
@@ -50,7 +50,7 @@ def _sweep_forward(events: DataFrame, orders: DataFrame, window: timedelta) -> D
     )
     touches = channel_touches(events).withColumn("phase", F.lit(_TOUCH))
     rows = union_all([touches, materialize(marks)])
-    swept = preceding(
+    return preceding(
         Slicing.plan(rows, ["user_id"], _ORDER).apply(rows),
         ["user_id"],
         _ORDER,
@@ -61,7 +61,19 @@ def _sweep_forward(events: DataFrame, orders: DataFrame, window: timedelta) -> D
         },
         latest={"previous_channel": F.col("channel")},
     )
-    return materialize(swept.where(f"phase != {_TOUCH} OR opened > closed"))
+
+
+def _condensed(swept: DataFrame) -> DataFrame:
+    """Drop touches outside all windows, and merge those of a channel between the same two marks.
+
+    The sweep has already brought them together. What is left grows with orders, not with events.
+    """
+    is_mark = F.col("phase") != _TOUCH
+    of_marks = {name: only_where(is_mark, name) for name in ("touches_before", "previous_channel")}
+    rows = swept.where(is_mark | F.expr("opened > closed")).withColumns(of_marks)
+    return rows.groupBy(rows.drop("event_time", COPIES).columns).agg(
+        F.min("event_time").alias("event_time"), F.sum(COPIES).alias(COPIES)
+    )
 
 
 def _revenue_credits(timeline: DataFrame) -> DataFrame:

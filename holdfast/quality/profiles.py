@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import date_literal
-from holdfast.functions.values import clip, constant, holds, variance
+from holdfast.functions.values import clip, constant, holds, only_where, sum_or_zero, variance
 from holdfast.operators.buckets import QUINTILES
 from holdfast.operators.frames import stack_numbers, with_placeholders
 from holdfast.operators.quantiles import exact_quantiles
@@ -79,23 +79,33 @@ def drift(history: DataFrame, before: date, after: date) -> DataFrame:
     own_edges = constant(edges, "map<string, array<double>>")[F.col("feature")]
     passed = [holds(F.get(own_edges, k) < value).cast("int") for k in range(len(QUINTILES))]
     bins = len(QUINTILES) + 2
+    in_null_bin = F.col("bin") == bins - 1
+
+    def users(condition: Column) -> Column:
+        return sum_or_zero(only_where(condition, "users"))
+
+    def mean(on_date: Column) -> Column:
+        return F.try_divide(F.sum(only_where(on_date, "total")), users(on_date & ~in_null_bin))
 
     def contribution(number: int) -> Column:
         then, now = (
-            (F.count_if(on_date & (F.col("bin") == number)) + 1) / (F.count_if(on_date) + bins)
+            (users(on_date & (F.col("bin") == number)) + 1) / (users(on_date) + bins)
             for on_date in (earlier, later)
         )
         return (now - then) * F.log(now / then)
 
-    binned = cells.withColumn("bin", F.when(value.isNull(), bins - 1).otherwise(sum(passed)))
+    own_bin = F.when(value.isNull(), bins - 1).otherwise(sum(passed)).alias("bin")
+    histogram = cells.groupBy("feature", "snapshot_date", own_bin).agg(
+        F.count("*").alias("users"), F.sum(value).alias("total")
+    )
     return (
-        with_placeholders(binned, "feature string", zip(NUMERIC_FEATURES))
+        with_placeholders(histogram, "feature string", zip(NUMERIC_FEATURES))
         .groupBy("feature")
         .agg(
             sum(map(contribution, range(bins))).alias("psi"),
-            F.avg(F.when(earlier, value)).alias("mean_before"),
-            F.avg(F.when(later, value)).alias("mean_after"),
-            F.count_if(earlier & value.isNull()).alias("nulls_before"),
-            F.count_if(later & value.isNull()).alias("nulls_after"),
+            mean(earlier).alias("mean_before"),
+            mean(later).alias("mean_after"),
+            users(earlier & in_null_bin).alias("nulls_before"),
+            users(later & in_null_bin).alias("nulls_after"),
         )
     )
