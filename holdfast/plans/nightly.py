@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import score_snapshot
+from holdfast.features.facts import user_dimension
 from holdfast.features.snapshot import publish_snapshot
 from holdfast.ingest.deliveries import Deliveries, append_new_files
 from holdfast.ingest.users import merge_users
@@ -22,7 +23,7 @@ NIGHTLY_FEEDS = (USERS, *ACTIVITY_FEEDS)
 def refresh_scores(
     raw: RawData, landing_folder: str, model: ChurnModel, run_date: date, warehouse: Warehouse
 ) -> DataFrame:
-    """Store new deliveries, rebuild the snapshot for ``run_date`` and score it.
+    """Store new deliveries, rebuild user dimension and snapshot for ``run_date``, and score.
 
     The raw tables stay as they are; delivered records accumulate in ``delivered_<feed>`` tables
     that take each file once. Returns the published snapshot with the published predictions.
@@ -44,6 +45,10 @@ def refresh_scores(
         lambda: append_new_files(rejected, warehouse.table(published.REJECTED_RECORDS)),
     )
     activity = Activity(users, events, orders, campaigns)
-    snapshot = publish_snapshot(activity, run_date, warehouse.table(published.CUSTOMER_SNAPSHOT))
+    snapshot, _ = side_by_side(
+        raw.spark,
+        lambda: publish_snapshot(activity, run_date, warehouse.table(published.CUSTOMER_SNAPSHOT)),
+        lambda: warehouse.table(published.DIM_USERS).replace(user_dimension(users)),
+    )
     predictions = score_snapshot(snapshot, model, warehouse.table(published.PREDICTIONS))
     return snapshot.join(predictions, "user_id")

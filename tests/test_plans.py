@@ -55,6 +55,7 @@ def test_nightly_job_takes_each_file_once_over_stops_and_several_nights(awkward,
     landing.restore(archive)
     expected = run_sql(awkward.folder, NIGHTLY_REFRESH)
     assert_same_rows(run_night().select(*expected.column_names), expected)
+    assert warehouse.read(published.DIM_USERS).count() == expected.num_rows
     places = warehouse.read(published.REJECTED_RECORDS).select("file_id", "line").collect()
     assert len(places) == len(set(places)) > 0
 
