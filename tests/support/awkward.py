@@ -18,8 +18,9 @@ from holdfast.vocabulary import CHANNELS, EVENT_TYPES, NUMERIC_FEATURES, PROMO_T
 
 SHARED_ACCOUNT = 7
 USER_IDS = (-(2**63), -3, -2, 0, *range(1, 120), 2**63 - 1)
-# The last two sort one way by code point and the other way in UTF-16.
-ODD_TEXT = (None, "", " ", 'a,"b"', "two\nlines\r\n", "\r", "back\\", "it's", "￮", "\U0001f600")
+# These two sort one way by code point and the other way in UTF-16.
+_HIGH_CHARACTERS = ("\uffee", "\U0001f600")
+ODD_TEXT = (None, "", " ", 'a,"b"', "two\nlines\r\n", "\r", "back\\", "it's", *_HIGH_CHARACTERS)
 REGIONS = (*["EU", "APAC"] * 4, "eu", "EU ", *ODD_TEXT)
 PLANS = (*["free", "pro", "enterprise"] * 3, "Enterprise", "enterprise ", "", None)
 ACQUISITIONS = ("organic", "organic", "paid", "paid_social", "null", None)
@@ -67,9 +68,9 @@ DELIVERIES = [
         "1,2024-02-30,web,view,1\n1,2024-07-02 24:00:00,web,view,1\n1,2024-7-2,web,view,1\n"
         "1,2024-07-02 23:59:60,web,view,1\n1,2024-07-02T10:00:00,web,view,1\n"
         "+1,2024-07-02,web,view,1\n 1,2024-07-02,web,view,1\n1.0,2024-07-02,web,view,1\n"
-        "9223372036854775808,2024-07-02,web,view,1\n١,2024-07-02,web,view,1\n"
+        "9223372036854775808,2024-07-02,web,view,1\n\u0661,2024-07-02,web,view,1\n"
         "1,2024-07-02,web,view,1e3\n1,2024-07-02,web,view,.5\n1,2024-07-02,web,view,NaN\n"
-        "1,2024-07-02,w\reb ,view,1\n1,2024-07-02,web,view,1 \n",
+        "1,2024-07-02,w\reb\u2028,view,1\n1,2024-07-02,web,view,1\u2028\n",
     ),
     ("events", "event_value,event_type,channel,event_time,user_id"),
     ("events", "\nuser_id,event_time,channel,event_type,event_value\n1,,,,\n"),

@@ -92,7 +92,7 @@ def test_the_latest_user_record_wins_in_any_order_of_merging(spark, awkward, war
 
 
 def test_exported_values_read_back_unchanged(spark, awkward, warehouse, tmp_path):
-    texts = [*ODD_TEXT, "\t", '"', '""', "#", "\\n", "null", "a\0b", "﻿", "x" * 100_000]
+    texts = [*ODD_TEXT, "\t", '"', '""', "#", "\\n", "null", "a\0b", "\ufeff", "x" * 100_000]
     numbers = [5e-324, -1.7976931348623157e308, 0.1 + 0.2, 1e23, None]
     times = [datetime(1, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1), datetime.max, None]
     events = [
