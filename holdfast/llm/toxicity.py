@@ -28,6 +28,8 @@ THRESHOLD = 0.3
 STEM_CHARS = 5
 EM_ROUNDS = 400
 MIN_WEIGHT = 1e-3
+# The prior on the leak, which keeps it above zero when cues explain every example.
+UNEXPLAINED_DOCUMENTS = 0.5
 
 _WORD = re.compile(r"\w+")
 _SCORES = (
@@ -189,6 +191,6 @@ def _fit(bags: pa.Table, penalty: float) -> ToxicityModel:
         chance = -np.expm1(-leak - np.bincount(document, sentence_weights, len(toxic)))
         blame = np.divide(stands_for, chance, out=np.zeros(len(toxic)), where=toxic)
         weights *= np.bincount(cue, blame[document[sentence]]) / exposure
-        leak *= blame.sum() / (stands_for.sum() + penalty)
+        leak = (leak * blame.sum() + UNEXPLAINED_DOCUMENTS) / (stands_for.sum() + penalty)
     learned = zip(cues.dictionary.to_pylist(), weights.tolist())
     return ToxicityModel({name: w for name, w in learned if w >= MIN_WEIGHT}, float(leak))
