@@ -1,10 +1,10 @@
 """Mixing sources to target weights by pivotal rounding (Deville and Tillé, Biometrika 1998).
 
-Every document of a source is due the same fractional number of copies. Rounding each by itself would
-miss the source's target by chance. Instead two documents at a time pool their fractional words, and
-one of them is settled at a whole copy or at none, with chances that keep both expectations. The
-other goes on to the next duel. Leaves of bounded size each pass one document up a reduction tree,
-so a source of any size is shared by many tasks, and its total never changes.
+Every document of a source is due the same fractional number of copies. Rounding each by itself
+would miss the source's target by chance. Instead two documents at a time pool their fractional
+words, and one of them is settled at a whole copy or at none, with chances that keep both
+expectations. The other goes on to the next duel. Leaves of bounded size each pass one document up
+a reduction tree, so a source of any size is shared by many tasks, and its total never changes.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -50,11 +50,11 @@ def plan_mix(
     maps sources to weights, with 0 for those left out, or is a list that repeats over the sources
     in code point order. Null is a source, the last one.
 
-    Returns a row per input row: ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken``
-    (words), ``copies`` and ``source``. The last document of a source to be settled is rounded to
-    the nearest, so the source misses its target by at most half of that document. The result does
-    not depend on the layout of the rows. A text without words gets no copies. Rows that agree in id,
-    source and size are rounded together.
+    Returns a row per input row: ``doc_id``, ``size`` (words), ``source_size``, ``target``,
+    ``taken`` (words), ``copies`` and ``source``. The last document of a source to be settled is
+    rounded to the nearest, so the source misses its target by at most half of that document. The
+    result does not depend on the layout of the rows. A text without words gets no copies. Rows that
+    agree in id, source and size are rounded together.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -81,7 +81,7 @@ def mix_sources(
     """The rows of ``docs``, each as often as ``plan_mix`` says."""
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     taken = plan_mix(docs, weights, share, max_epochs, seed).where("copies > 0")
-    taken = taken.select(F.struct("doc_id", "source", "size").alias(key), F.col("copies").alias(copies))
+    taken = taken.select(F.struct("doc_id", "source", "size"), "copies").toDF(key, copies)
     return (
         docs.withColumn(key, _identity())
         .join(taken.distinct(), key)
@@ -157,10 +157,10 @@ def _reduce(entrants: DataFrame, nodes: int, seed: int, fan_in: int, store: Stor
     settled = []
     while True:
         bits = F.xxhash64(F.lit(seed), F.lit(len(settled)), "origin", "unit.doc_id", "unit.size")
-        lots = {"group": F.xxhash64("origin", "node"), "lot": F.shiftrightunsigned(bits, 11) / 2.0**53}
+        lot = F.shiftrightunsigned(bits, 11) / 2.0**53
+        entrants = entrants.withColumns({"group": F.xxhash64("origin", "node"), "lot": lot})
         # Long documents go first, so that the one left over tends to be short.
-        order = [F.desc("words"), "unit"]
-        level = store(map_groups(entrants.withColumns(lots), "group", _duel, _DUELLED, order))
+        level = store(map_groups(entrants, "group", _duel, _DUELLED, [F.desc("words"), "unit"]))
         if nodes <= 1:
             return union_all([*settled, level])
         settled.append(level.where("is_settled"))

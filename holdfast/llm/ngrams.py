@@ -143,7 +143,8 @@ class Corpus:
         The counts are those of ``counted``, by default of this corpus. Kinds are counted one after
         the other, so that only one kind's shuffle is on disk at a time.
         """
-        parts = max(1, ceil((self.n_words + (counted.n_words if counted else 0)) / WORDS_PER_PARTITION))
+        n_words = self.n_words + (counted.n_words if counted else 0)
+        parts = max(1, ceil(n_words / WORDS_PER_PARTITION))
         schema = arrow_schema(columns)
 
         def counts_of(grams: NGrams) -> DataFrame:

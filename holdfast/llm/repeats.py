@@ -50,10 +50,10 @@ def remove_repeats(
     the middle of one. Earliest means the lowest ``rank``, a number computed from the columns of
     ``docs``, then the lowest ``doc_id``, nulls last in both, then the first place in the text.
 
-    Returns a row per input row: ``doc_id``, the remaining ``text``, the ``removed`` spans as offsets
-    in characters of the original text (from 0, end excluded, touching spans merged), ``n_removed``
-    and ``removed_chars``. A null text comes back empty. Rows with the same id and text are one
-    document, so all get the same result.
+    Returns a row per input row: ``doc_id``, the remaining ``text``, the ``removed`` spans as
+    character offsets in the original text (from 0, end excluded, touching spans merged),
+    ``n_removed`` and ``removed_chars``. A null text comes back empty. Rows with the same id and
+    text are one document, so all get the same result.
     """
     ranked = docs.select(
         (F.lit(0) if rank is None else rank).cast("double").alias("rank"),

@@ -100,7 +100,7 @@ class SortedLists:
             alive, known = alive[wanted], known.compress(wanted, axis=1)
             if np.count_nonzero(qualifies) == k * len(queries):
                 break
-        # No outsider can qualify any more. The rest of the lists only completes the winners' scores.
+        # No outsider can qualify now. The rest of the lists only completes the winners' scores.
         for stretch in stretches:
             known += queries @ stretch.values[alive].T
         best = np.argsort(-known, axis=1, kind="stable")[:, :k]

@@ -10,8 +10,8 @@ words AS (
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 2, 1) + 1), lambda i: array_to_string(w[i:i + 2], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(w) - 2, 1) + 1),
+        lambda i: array_to_string(w[i:i + 2], ' '))) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

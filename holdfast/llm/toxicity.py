@@ -142,12 +142,13 @@ def _candidate_cues(examples: DataFrame, limit: int) -> list[str]:
         return F.when(observed > 0, observed * F.log(ratio)).otherwise(0.0)
 
     toxic = F.col("toxic_holders")
+    association = surprise(toxic, share) + surprise(F.col("holders") - toxic, 1 - share)
     strongest = (
         map_texts(examples, _count_cues, "cue string, toxic_sum long, toxic_count long")
         .groupBy("cue")
         .agg(F.sum("toxic_sum").alias("toxic_holders"), F.sum("toxic_count").alias("holders"))
         .where((toxic >= 2) & (toxic > F.col("holders") * share))
-        .orderBy(F.desc(surprise(toxic, share) + surprise(F.col("holders") - toxic, 1 - share)), "cue")
+        .orderBy(F.desc(association), "cue")
         .limit(limit)
     )
     return [row.cue for row in strongest.collect()]

@@ -112,12 +112,14 @@ def _learn_templates(shapes: DataFrame, settings: TreeSettings, store: Store) ->
     deepest = shapes.agg(F.max(F.size(segments))).first()[0] or 0
     shapes = shapes.withColumn("template", segments[0])
     for depth in range(1, deepest):
-        shapes = shapes.withColumn("branch", F.concat("template", F.lit("/"), F.get(segments, depth)))
-        branches = _totals(shapes.where("branch IS NOT NULL AND labelled > 0"), "template", "branch")
-        distinct = _distinct_branches(store(branches), settings)
+        branch = F.concat("template", F.lit("/"), F.get(segments, depth))
+        shapes = shapes.withColumn("branch", branch)
+        known = shapes.where("branch IS NOT NULL AND labelled > 0")
+        distinct = _distinct_branches(store(_totals(known, "template", "branch")), settings)
         merged = F.when(F.col("branch").isNotNull(), F.concat("template", F.lit("/*")))
         grown = F.coalesce("stands_alone", merged, "template").alias("template")
-        shapes = store(lookup(shapes, distinct, "branch").select("shape", "labelled", "unwanted", grown))
+        shapes = lookup(shapes, distinct, "branch").select("shape", "labelled", "unwanted", grown)
+        shapes = store(shapes)
     purity = F.try_divide("unwanted", F.col("labelled") + settings.smoothing)
     purities = _totals(shapes, "template").select("template", purity.alias("purity"))
     return lookup(shapes.select("shape", "template"), purities, "template")

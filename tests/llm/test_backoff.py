@@ -15,7 +15,8 @@ TEXTS = [prose(seed, seed % 40, vocabulary=12 + seed) for seed in range(90)]
 def log_score(text: str, corpus: list[str], order: int) -> float:
     counts = Counter()
     for words in (tuple(other.split()) for other in corpus):
-        counts.update(words[i : i + n] for n in range(1, order + 1) for i in range(len(words) - n + 1))
+        for n in range(1, order + 1):
+            counts.update(words[i : i + n] for i in range(len(words) - n + 1))
         counts[()] += len(words)
 
     def score(gram):
@@ -28,7 +29,8 @@ def log_score(text: str, corpus: list[str], order: int) -> float:
 
 
 def scores(*arguments, **settings) -> list[float]:
-    return [row.log_score for row in backoff_scores(*arguments, **settings).sort("doc_id").collect()]
+    rows = backoff_scores(*arguments, **settings).sort("doc_id")
+    return [row.log_score for row in rows.collect()]
 
 
 def test_each_document_is_scored_by_all_others_across_many_partitions(spark, monkeypatch):

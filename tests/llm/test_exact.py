@@ -49,7 +49,8 @@ def test_texts_are_inserted_deleted_and_inserted_again(spark, tmp_path):
 
 def test_filters_and_shards_grow_without_losing_a_text(spark, tmp_path):
     texts = [str(number) for number in range(3_000)]
-    small = DigestIndex.empty(spark, 500_000).insert(documents(spark, texts[:1_000]), f"{tmp_path}/1")
+    empty = DigestIndex.empty(spark, shard_bytes=500_000)
+    small = empty.insert(documents(spark, texts[:1_000]), f"{tmp_path}/1")
     large = small.insert(documents(spark, texts), f"{tmp_path}/2")
     assert [cuckoo.buckets > MIN_BUCKETS for cuckoo in filters(small)] == [True]
     assert len(filters(large)) == 4

@@ -62,7 +62,9 @@ def test_the_index_finds_exactly_the_sets_with_enough_overlap(seed):
         assert found.tolist() == np.flatnonzero(overlaps >= required).tolist()
 
 
-@pytest.mark.parametrize(("width", "threshold", "shard"), [(3, 0.9, 9_000), (5, 0.8, 1 << 18), (1, 0.5, 900)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "shard"), [(3, 0.9, 9_000), (5, 0.8, 1 << 18), (1, 0.5, 900)]
+)
 def test_links_and_components_equal_brute_force(spark, width, threshold, shard):
     chance = random.Random(width)
     texts = [edited(chance, prose(0, 120), chance.randrange(4)) for _ in range(120)]

@@ -72,7 +72,7 @@ def test_odd_rows_decode_to_their_texts(odd, nothing, piece_model):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     samples = sample_segmentations(odd, piece_model)
     rows = samples.withColumn("text", decode_pieces("piece_ids", piece_model)).collect()
-    assert all(row.round_trip and library.decode(row.piece_ids) == row.text for row in rows if row.text)
+    assert all(row.round_trip and library.decode(row.piece_ids) == row.text for row in rows)
     expected = [(i, text or "") for i, text, _ in ODD_ROWS for _ in range(2 if text else 1)]
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(expected)
     assert sample_segmentations(nothing, piece_model).isEmpty()
