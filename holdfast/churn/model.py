@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.churn.trees import TREE_COLUMNS, Batch, Node, Tree, margins
 from holdfast.features.encoding import Encoder, Feature
-from holdfast.functions.values import array_of, sigmoid
+from holdfast.functions.values import sigmoid
 from holdfast.operators.frames import TooLargeError, small_frame
 from holdfast.sources.schemas import SchemaError
 from holdfast.sources.tables import Table
@@ -73,16 +73,14 @@ class ChurnModel:
     def score(self, users: DataFrame, name: str = "churn_proba") -> DataFrame:
         """Add each row's churn probability. Nothing is shuffled."""
         self.check_columns(users)
-        trees, features = self.trees, self.split_features
-        names = [feature.name for feature in features]
+        trees, used = self.trees, Encoder(tuple(self.split_features))
 
         # Thousands of splits exceed what Spark can compile into one method, hence a batch UDF.
         @F.arrow_udf("double")
-        def margin(values: pa.Array) -> pa.Array:
-            return pa.array(margins(trees, Batch(values, names)))
+        def margin(inputs: pa.Array) -> pa.Array:
+            return pa.array(margins(trees, Batch(inputs, used)))
 
-        values = array_of(feature.sql for feature in features)
-        return users.withColumn(name, sigmoid(margin(values)))
+        return users.withColumn(name, sigmoid(margin(used.design.inputs())))
 
 
 def _split_names(trees: tuple[Tree, ...]) -> list[str]:

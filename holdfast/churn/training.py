@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.churn.binning import MAX_BINS
 from holdfast.churn.boosting import PRODUCTION, BoostingSettings, TrainingSet
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import assess_risk, publish_predictions
@@ -31,6 +32,7 @@ def train_and_publish(
     warehouse: Warehouse,
     settings: BoostingSettings = PRODUCTION,
     numeric: Sequence[str] = NUMERIC_FEATURES,
+    max_bins: int = MAX_BINS,
 ) -> TrainingRun:
     """Fit on four fifths of the labelled users, measure on the rest and score everyone.
 
@@ -38,7 +40,7 @@ def train_and_publish(
     the encoder, the bins nor the trees. Leave a column out of ``numeric`` if it leaks the label.
     """
     users = with_split(training, seed=settings.seed)
-    train = TrainingSet.prepare(users.where(F.col("split") == "train"), numeric=numeric)
+    train = TrainingSet.prepare(users.where("split = 'train'"), numeric=numeric, max_bins=max_bins)
     model = train.fit(settings)
     model.save(warehouse.table(published.CHURN_MODEL))
     scores = assess_risk(users, model, keep=("is_churn", "split"))

@@ -1,12 +1,12 @@
 """The stored form of a decision tree, and its evaluation on one batch of rows inside a task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.operators.arrays import to_matrix
+from holdfast.features.encoding import Encoder
 
 TREE_COLUMNS = (
     "tree_id bigint, nodes array<struct<feature: string, split_at: double, below: int, above: int,"
@@ -44,19 +44,25 @@ Test = tuple[str, float, bool]
 
 
 class Batch:
-    """A batch of feature arrays. Trees repeat their tests, so each test is evaluated only once."""
-
-    def __init__(self, values: pa.Array, names: Sequence[str]):
-        self.size = len(values)
-        columns = np.ascontiguousarray(to_matrix(values, len(names)).T)
-        self._columns: Mapping[str, np.ndarray] = dict(zip(names, columns))
+    """A batch of an encoder's inputs. Trees repeat their tests, so each is evaluated only once."""
+
+    def __init__(self, inputs: pa.StructArray, encoder: Encoder):
+        self.size = len(inputs)
+        codes, numbers = encoder.design.read(inputs)
+        self._numbers = {feature.name: x for feature, x in zip(encoder.numbers, numbers)}
+        self._levels = {
+            feature.name: (column, code)
+            for column, features in zip(codes, encoder.indicators.values())
+            for code, feature in enumerate(features)
+        }
         self._outcomes = {}
 
     def goes_below(self, test: Test) -> np.ndarray:
         """1 for the rows that take the ``below`` branch, else 0."""
         if test not in self._outcomes:
             feature, split_at, nulls_below = test
-            values = self._columns[feature]
+            level = self._levels.get(feature)
+            values = np.equal(*level) if level else self._numbers[feature]
             outcome = ~(values >= split_at) if nulls_below else values < split_at
             self._outcomes[test] = outcome.view(np.uint8)
         return self._outcomes[test]

@@ -1,45 +1,33 @@
 """Summaries of Shapley values: each user's strongest drivers and the overall ranking."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.churn.model import ChurnModel
-from holdfast.explain.shapley import SHAP_VALUES, Explainer
+from holdfast.explain.shapley import RANKED_FEATURES, SHAP_VALUES, Explainer
 from holdfast.functions.values import constant
-from holdfast.operators.arrays import from_matrix, to_matrix
 from holdfast.operators.frames import small_frame
 from holdfast.runtime import materialize, side_by_side
 from holdfast.sources.tables import Table
 
 DRIVER_COLUMNS = ("top1_feature", "top2_feature", "top3_feature")
-RANKED_FEATURES = 20
 # Attributions closer than this differ only by rounding, and are ranked by name.
 TIE_TOLERANCE = 1e-12
 
 
 def with_top_drivers(attributed: DataFrame, explainer: Explainer) -> DataFrame:
     """Add the names of the three features that move each score most, in either direction."""
-    width, places = len(explainer.names), len(DRIVER_COLUMNS)
-
-    @F.arrow_udf("array<int>")
-    def strongest(values: pa.Array) -> pa.Array:
-        sizes = np.abs(to_matrix(values, width))
-        chosen = np.full((len(sizes), places), -1, np.int32)
-        for place in range(min(places, width)):
-            leading = sizes >= sizes.max(axis=1, keepdims=True) - TIE_TOLERANCE
-            chosen[:, place] = leading.argmax(axis=1)
-            sizes[np.arange(len(sizes)), chosen[:, place]] = -1.0
-        return from_matrix(chosen)
-
     names = constant(explainer.names, "array<string>")
-    drivers = {
-        column: F.get(names, F.get("strongest", place))
-        for place, column in enumerate(DRIVER_COLUMNS)
-    }
-    ranked = attributed.withColumn("strongest", strongest(SHAP_VALUES))
-    return ranked.withColumns(drivers).drop("strongest")
+    first_leader = f"array_position(transform(_sizes, x -> x >= _largest - {TIE_TOLERANCE}), true)"
+    rows = attributed.withColumn("_sizes", F.transform(SHAP_VALUES, F.abs))
+    for column in DRIVER_COLUMNS:
+        rest = F.expr("transform(_sizes, (x, place) -> if(place = _leader, NULL, x))")
+        rows = (
+            rows.withColumn("_largest", F.array_max("_sizes"))
+            .withColumn("_leader", F.expr(f"int({first_leader}) - 1"))
+            .withColumns({column: F.get(names, "_leader"), "_sizes": rest})
+        )
+    return rows.drop("_sizes", "_largest", "_leader")
 
 
 def publish_importance(attributed: DataFrame, explainer: Explainer, target: Table) -> DataFrame:

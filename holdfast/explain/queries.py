@@ -50,7 +50,7 @@ def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     explainer = Explainer.of(model)
     scored = model.score(explainer.attribute(training))
     base_value = F.lit(explainer.base_value).alias("base_value")
-    values = explainer.by_feature(scored, "user_id", "churn_proba")
+    values = explainer.by_feature(scored, "user_id", "churn_proba", with_idle=True)
     return values.select("user_id", "feature", "shap_value", base_value, "churn_proba")
 
 

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from holdfast.churn.model import ChurnModel
 from holdfast.churn.trees import Batch, Test, Tree
-from holdfast.functions.values import array_of, constant
+from holdfast.features.encoding import Encoder
+from holdfast.functions.values import constant
 from holdfast.operators.arrays import from_matrix
 from holdfast.operators.frames import TooLargeError
 from holdfast.runtime import spread_users
 
 SHAP_VALUES = "shap_values"
 TESTS_PER_BUNDLE = 7
+RANKED_FEATURES = 20
 # The credit tables are sent to every task, and double with each further test on a path.
 MAX_CREDITS = 32_000_000
 
@@ -49,10 +51,15 @@ class _CreditTable(NamedTuple):
 
 @dataclass(frozen=True)
 class Explainer:
-    """Attributes a model's scores to its encoded features, which are kept in name order."""
+    """Attributes a model's scores to its encoded features, which are kept in name order.
+
+    Features that no tree tests get 0. Only as many of them are among ``names`` as a ranking could
+    reach; the others, of which there may be thousands, are ``idle`` and take no room in a row.
+    """
 
     model: ChurnModel
     names: list[str]
+    idle: list[str]
     base_value: float
     tables: list[_CreditTable]
 
@@ -68,27 +75,30 @@ class Explainer:
             for tests, leaves in bundles
         ]
         base_value = fsum(path.value * prod(path.shares.values()) for path in paths)
-        names = sorted(feature.name for feature in model.encoder.features)
-        return cls(model, names, base_value, tables)
+        used = {feature.name for feature in model.split_features}
+        unused = sorted({feature.name for feature in model.encoder.features} - used)
+        names = sorted([*used, *unused[:RANKED_FEATURES]])
+        return cls(model, names, unused[RANKED_FEATURES:], base_value, tables)
 
     def attribute(self, users: DataFrame) -> DataFrame:
         """Add ``shap_values``: an array with one Shapley value for each of ``names``."""
         self.model.check_columns(users)
-        names, tables = self.names, self.tables
+        names, tables, used = self.names, self.tables, Encoder(tuple(self.model.split_features))
 
         @F.arrow_udf("array<double>")
-        def shapley(values: pa.Array) -> pa.Array:
-            return from_matrix(_look_up(tables, Batch(values, names), names))
+        def shapley(inputs: pa.Array) -> pa.Array:
+            return from_matrix(_look_up(tables, Batch(inputs, used), names))
 
-        features = sorted(self.model.encoder.features, key=lambda feature: feature.name)
         # Otherwise Catalyst would run the function a second time, to see if the array is empty.
-        values = shapley.asNondeterministic()(array_of(feature.sql for feature in features))
+        values = shapley.asNondeterministic()(used.design.inputs())
         return spread_users(users).withColumn(SHAP_VALUES, values)
 
-    def by_feature(self, attributed: DataFrame, *keep: str) -> DataFrame:
+    def by_feature(self, attributed: DataFrame, *keep: str, with_idle: bool = False) -> DataFrame:
         """One row per attributed row and feature: the kept columns, its name and its value."""
-        values = attributed.select(*keep, F.posexplode(SHAP_VALUES).alias("place", "shap_value"))
-        name = F.get(constant(self.names, "array<string>"), "place")
+        idle = self.idle if with_idle else []
+        padded = F.concat(SHAP_VALUES, F.array_repeat(F.lit(0.0), len(idle)))
+        values = attributed.select(*keep, F.posexplode(padded).alias("place", "shap_value"))
+        name = F.get(constant(self.names + idle, "array<string>"), "place")
         return values.select(*keep, name.alias("feature"), "shap_value")
 
 

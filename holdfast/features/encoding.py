@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant, sql_double, sql_text, variance
-from holdfast.operators.frames import collect_at_most, stack_numbers, union_all, with_placeholders
+from holdfast.operators.design import Design
+from holdfast.operators.frames import stack_numbers, union_all, with_placeholders
 from holdfast.operators.ranking import with_row_number
 from holdfast.operators.skew import lookup
 from holdfast.runtime import materialize
@@ -15,9 +17,6 @@ from holdfast.sources.schemas import SchemaError
 from holdfast.sources.tables import Table
 from holdfast.vocabulary import NUMERIC_FEATURES, SEGMENT_COLUMNS
 
-# A model's encoder is sent to every task. Columns with more levels than this are not categories.
-MAX_FEATURES = 2_000
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -56,7 +55,11 @@ class Feature:
 
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted features in position order: the indicators of each text column, then the numbers."""
+    """Fitted features in position order: the indicators of each text column, then the numbers.
+
+    Like the weights or trees beside it, an encoder is part of a model and travels to its tasks. It
+    holds every level once, while rows hold only a code per text column.
+    """
 
     features: tuple[Feature, ...]
 
@@ -72,20 +75,27 @@ class Encoder:
     @classmethod
     def of(cls, features: DataFrame) -> "Encoder":
         """The encoder described by a table of features, as ``publish_features`` stores one."""
-        rows = collect_at_most(features, MAX_FEATURES, "encoded features")
-        rows.sort(key=lambda row: (row.column_number, row.level))
+        rows = sorted(features.collect(), key=lambda row: (row.column_number, row.level))
         return cls(tuple(Feature(row.column, row.level, row.mean, row.deviation) for row in rows))
 
-    def by_column(self) -> dict[str, dict[int, Feature]]:
-        """The features of each source column, keyed by position."""
-        groups = {}
-        for position, feature in enumerate(self.features):
-            groups.setdefault(feature.column, {})[position] = feature
-        return groups
+    @cached_property
+    def indicators(self) -> dict[str, list[Feature]]:
+        """The indicators of each text column."""
+        by_column = {}
+        for feature in self.features:
+            if feature.is_indicator:
+                by_column.setdefault(feature.column, []).append(feature)
+        return by_column
 
-    def filled_values(self) -> list[str]:
-        """All features as SQL, with a null number replaced by 0: its column's mean."""
-        return [f"coalesce({feature.sql}, 0)" for feature in self.features]
+    @property
+    def numbers(self) -> list[Feature]:
+        return [feature for feature in self.features if not feature.is_indicator]
+
+    @property
+    def design(self) -> Design:
+        """The ``indicators`` and ``numbers`` in the sparse form in which tasks read them."""
+        levels = {name: [feature.level for feature in own] for name, own in self.indicators.items()}
+        return Design(levels, [feature.sql for feature in self.numbers])
 
 
 def publish_features(

@@ -17,6 +17,11 @@ def week_of(time: str) -> Column:
     return F.trunc(day_of(time), "week")
 
 
+def week_number(time: Column) -> Column:
+    """Numbers consecutive runs of seven dates, to partition tables by."""
+    return F.floor(F.unix_date(time.cast("date")) / 7)
+
+
 def month_of(time: str) -> Column:
     """The first day of the month of a date or timestamp column."""
     return F.trunc(day_of(time), "month")

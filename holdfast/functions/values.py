@@ -28,6 +28,11 @@ def variance(value: Column) -> Column:
     return F.var_pop(value) * (F.min(value) < F.max(value)).cast("double")
 
 
+def fixed_point(value: Column | str) -> Column:
+    """An amount below 1e20 to 18 decimals, so that adding and subtracting it leaves no trace."""
+    return (F.col(value) if isinstance(value, str) else value).cast("decimal(38, 18)")
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 

@@ -1,7 +1,11 @@
 """Moving numeric blocks between Arrow and NumPy, and summing array statistics over a cluster."""
 
+import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil
+from operator import add
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
 Batches = Iterator[pa.RecordBatch]
+Summary = TypeVar("Summary")
 
 FAN_IN = 24
 _PARTIAL = StructType().add("total", BinaryType())
@@ -31,27 +36,37 @@ def sum_over_batches(
     partitions: int,
     fan_in: int = FAN_IN,
 ) -> np.ndarray | None:
-    """Add up a fixed-size statistic over all record batches, as one flat array; None without rows.
+    """Add up a fixed-size statistic over all record batches; None without rows."""
+    return reduce_batches(frame, statistic, add, partitions, fan_in)
 
-    Each of the frame's ``partitions`` yields one partial sum. These are merged on the executors,
+
+def reduce_batches(
+    frame: DataFrame,
+    summarize: Callable[[pa.RecordBatch], Summary],
+    combine: Callable[[Summary, Summary], Summary],
+    partitions: int,
+    fan_in: int = FAN_IN,
+) -> Summary | None:
+    """Combine the summaries of all record batches into one; None without rows.
+
+    Each of the frame's ``partitions`` yields one partial result. These are merged on the executors,
     ``fan_in`` at a time, so no process receives more of them on a larger cluster.
     """
-    partials = frame.mapInArrow(_summing(statistic), _PARTIAL)
-    while partitions > fan_in:
-        partitions = ceil(partitions / fan_in)
-        partials = partials.repartition(partitions).mapInArrow(_summing(_merged), _PARTIAL)
-    totals = partials.toArrow()
-    return _merged(totals) if totals.num_rows else None
-
 
-def _summing(statistic: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-    def sum_partition(batches: Batches) -> Batches:
-        total = sum(statistic(batch) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+    def merged(partials: pa.RecordBatch | pa.Table) -> Summary:
+        return reduce(combine, (pickle.loads(total.as_buffer()) for total in partials["total"]))
 
-    return sum_partition
+    def by_partition(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], Summary]) -> DataFrame:
+        def reduce_partition(batches: Batches) -> Batches:
+            summaries = (of_batch(batch) for batch in batches if batch.num_rows)
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch({"total": [pickle.dumps(reduce(combine, summaries, first))]})
 
+        return rows.mapInArrow(reduce_partition, _PARTIAL)
 
-def _merged(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in partials["total"])
+    partials = by_partition(frame, summarize)
+    while partitions > fan_in:
+        partitions = ceil(partitions / fan_in)
+        partials = by_partition(partials.repartition(partitions), merged)
+    totals = partials.toArrow()
+    return merged(totals) if totals.num_rows else None

@@ -1,110 +1,188 @@
-"""Linear and logistic regression from cross-products that the executors sum up.
+"""Linear and logistic regression from sparse cross-products that the executors sum up.
 
-With a few dozen columns, second-order methods need one pass for least squares and about seven for
-log loss, and land on the exact optimum. Spark ML would take a hundred passes or more to come near
-it, since a full set of indicators plus an intercept sends it to its iterative solver.
+Second-order methods need one pass for least squares and about seven for log loss, and land on the
+exact optimum. Spark ML would take a hundred passes or more to come near it, since a full set of
+indicators plus an intercept sends it to its iterative solver. The sums have a few numbers per level
+and one per pair of levels that some row combines, so a column may have any number of levels.
+
+Weights are in the order of the design's indicators and numbers, and the intercept is last. A null
+number counts as 0.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import array_of, sql_double
-from holdfast.operators.arrays import sum_over_batches, to_matrix
+from holdfast.operators.arrays import reduce_batches
+from holdfast.operators.design import Design
 from holdfast.runtime import parallelism
 
 COLLINEARITY_CUTOFF = 1e-12
+SOLVER_TOLERANCE = 1e-14
 STEP_TOLERANCE = 1e-9
 MAX_PASSES = 100
 
+# From each row's linear value and target: its loss, and the first and second derivatives.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """The intercept followed by one weight per input, and their unpenalised mean log loss."""
+    """The weights, and their unpenalised mean log loss."""
 
     weights: list[float]
     log_loss: float
 
 
-def fitted_value(frame: DataFrame, inputs: Sequence[str], target: str) -> Column:
-    """Fit ``target`` on an intercept and non-null SQL ``inputs``; return the fit as a column.
+class _Sums(NamedTuple):
+    """A loss and its gradient over some rows, and its second derivatives in three parts."""
 
-    A pseudo-inverse gives the unique fitted values also when columns are constant or collinear.
-    """
-    width = len(inputs) + 2
+    rows: int
+    loss: float
+    gradient: np.ndarray
+    among_numbers: np.ndarray
+    level_by_number: np.ndarray
+    level_pairs: Counter
+
+
+def linear_value(design: Design, weights: list[float] | np.ndarray) -> Column:
+    """The weighted sum of a row's inputs. Equal inputs give exactly equal sums."""
 
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        rows = to_matrix(batch["row"], width)
-        return rows.T @ rows
+    @F.arrow_udf("double")
+    def value(inputs: pa.Array) -> pa.Array:
+        return pa.array(_weighted_sum(design, np.asarray(weights), *_read(design, inputs)))
 
-    design, tasks = _design(frame, inputs, target)
-    sums = sum_over_batches(design, cross_products, tasks)
+    return value(design.inputs())
+
+
+def fitted_value(frame: DataFrame, design: Design, target: str) -> Column:
+    """The least-squares fit of ``target``, unique also if inputs are constant or collinear."""
+    zeros = np.zeros(sum(design.level_counts) + len(design.numbers) + 1)
+    sums = _sum_derivatives(frame, design, target, _squared_error, zeros)
     if sums is None:
         return F.lit(None).cast("double")
-    products = sums.reshape(width, width)
-    gram, moments = products[:-1, :-1], products[:-1, -1]
-    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
-    inverse = np.linalg.pinv(gram / np.outer(scale, scale), COLLINEARITY_CUTOFF, hermitian=True)
-    intercept, *weights = (inverse @ (moments / scale) / scale).tolist()
-    terms = [f"({x}) * {sql_double(weight)}" for x, weight in zip(inputs, weights)]
-    return F.expr(_balanced_sum([sql_double(intercept), *terms]))
-
-
-def fit_logistic(
-    frame: DataFrame, inputs: Sequence[str], target: str, penalty: float
-) -> LogisticFit:
+    return linear_value(design, _solve(sums, zeros, -sums.gradient))
+
+
+def fit_logistic(frame: DataFrame, design: Design, target: str, penalty: float) -> LogisticFit:
     """Minimise mean log loss plus ``penalty`` times the squared weights, by Newton's method.
 
     The intercept is not penalised. ``frame`` is read once per pass and needs both classes.
     """
-    design, tasks = _design(frame, inputs, target)
-    ridge = 2 * penalty * np.array([0.0] + [1.0] * len(inputs))
+    ridge = np.append(np.full(sum(design.level_counts) + len(design.numbers), 2 * penalty), 0.0)
     weights, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
     for _ in range(MAX_PASSES):
         trial = weights - step
-        loss, gradient, curvature = _log_loss_at(trial, design, tasks)
-        objective = loss + ridge @ trial**2 / 2
+        sums = _sum_derivatives(frame, design, target, _log_loss, trial)
+        objective = sums.loss / sums.rows + ridge @ trial**2 / 2
         if objective > lowest + STEP_TOLERANCE:
             step = step / 2
             continue
         weights, lowest = trial, objective
-        step = np.linalg.lstsq(curvature + np.diag(ridge), gradient + ridge * weights)[0]
+        step = _solve(sums, sums.rows * ridge, sums.gradient + sums.rows * ridge * weights)
         if np.abs(step).max() < STEP_TOLERANCE:
-            return LogisticFit(weights.tolist(), float(loss))
+            return LogisticFit(weights.tolist(), float(sums.loss / sums.rows))
     raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def _log_loss_at(
-    weights: np.ndarray, design: DataFrame, tasks: int
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: the mean log loss with its first and second derivatives."""
-    size = len(weights)
+def _squared_error(value: np.ndarray, target: np.ndarray) -> tuple:
+    return (value - target) ** 2 / 2, value - target, np.ones(len(value))
+
 
-    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
-        rows = to_matrix(batch["row"], size + 1)
-        x, y = rows[:, :-1], rows[:, -1]
-        margin = x @ weights
-        chance = np.exp(-np.logaddexp(0.0, -margin))
-        loss = np.sum(np.logaddexp(0.0, margin) - y * margin)
-        curvature = (x.T * (chance * (1.0 - chance))) @ x
-        return np.concatenate([[len(y), loss], x.T @ (chance - y), curvature.ravel()])
+def _log_loss(value: np.ndarray, target: np.ndarray) -> tuple:
+    chance = np.exp(-np.logaddexp(0.0, -value))
+    return np.logaddexp(0.0, value) - target * value, chance - target, chance * (1.0 - chance)
 
-    sums = sum_over_batches(design, derivatives, tasks)
-    means = sums[1:] / sums[0]
-    return means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
 
+def _read(design: Design, inputs: pa.StructArray) -> tuple[list[np.ndarray], np.ndarray]:
+    codes, numbers = design.read(inputs)
+    return codes, np.vstack([np.nan_to_num(numbers), np.ones(len(inputs))])
+
+
+def _weighted_sum(
+    design: Design, weights: np.ndarray, codes: list[np.ndarray], numbers: np.ndarray
+) -> np.ndarray:
+    *of_levels, of_numbers = np.split(weights, np.cumsum(design.level_counts, dtype=int))
+    looked_up = sum(np.append(table, 0.0)[code] for table, code in zip(of_levels, codes))
+    return sum((weight * values for weight, values in zip(of_numbers, numbers)), looked_up)
+
+
+def _sum_derivatives(
+    frame: DataFrame, design: Design, target: str, loss: Loss, weights: np.ndarray
+) -> _Sums | None:
+    """One pass over the rows; None without any."""
+    counts = design.level_counts
+    firsts, n_levels = np.cumsum([0, *counts]), sum(counts)
+
+    def derivatives(batch: pa.RecordBatch) -> tuple:
+        codes, numbers = _read(design, batch["inputs"])
+        values = _weighted_sum(design, weights, codes, numbers)
+        losses, slopes, curvatures = loss(values, batch["target"].to_numpy())
+
+        def by_level(terms: np.ndarray) -> np.ndarray:
+            sums = (np.bincount(code, terms, n + 1)[:n] for code, n in zip(codes, counts))
+            return np.concatenate([[], *sums])
+
+        level_pairs = Counter()
+        for a, b in combinations(range(len(codes)), 2):
+            both = (codes[a] < counts[a]) & (codes[b] < counts[b])
+            cells = (firsts[a] + codes[a][both]) * n_levels + firsts[b] + codes[b][both]
+            cells, places = np.unique(cells, return_inverse=True)
+            level_pairs.update(dict(zip(cells.tolist(), np.bincount(places, curvatures[both]))))
+        curved = numbers * curvatures
+        gradient = np.append(by_level(slopes), numbers @ slopes)
+        level_by_number = np.column_stack([by_level(terms) for terms in curved])
+        return len(values), losses.sum(), gradient, curved @ numbers.T, level_by_number, level_pairs
 
-def _design(frame: DataFrame, inputs: Sequence[str], target: str) -> tuple[DataFrame, int]:
-    """Rows of ``[1, *inputs, target]``, and the most partitions that they can have."""
     tasks = parallelism(frame.sparkSession)
-    return frame.select(array_of(["1", *inputs, target]).alias("row")).coalesce(tasks), tasks
+    rows = frame.select(design.inputs(), F.col(target).cast("double")).toDF("inputs", "target")
+    sums = reduce_batches(rows.coalesce(tasks), derivatives, lambda *two: [*map(add, *two)], tasks)
+    return sums and _Sums(*sums)
 
 
-def _balanced_sum(terms: list[str]) -> str:
-    """A sum whose expression stays shallow however many terms it has."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+def _solve(sums: _Sums, ridge: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve for the second derivatives plus a ridge, by preconditioned conjugate gradients.
+
+    Directions in which the inputs do not vary are left alone.
+    """
+    n_levels, cross = len(sums.level_by_number), sums.level_by_number
+    first, second = np.divmod(np.fromiter(sums.level_pairs, np.int64), max(n_levels, 1))
+    together = np.fromiter(sums.level_pairs.values(), float)
+    diagonal = cross[:, -1] + ridge[:n_levels]
+    dense = sums.among_numbers + np.diag(ridge[n_levels:])
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        levels, numbers = np.split(vector, [n_levels])
+        paired = np.bincount(first, together * levels[second], n_levels)
+        paired += np.bincount(second, together * levels[first], n_levels)
+        of_levels = diagonal * levels + paired + cross @ numbers
+        return np.append(of_levels, levels @ cross + dense @ numbers)
+
+    scale = np.sqrt(np.where(np.diag(dense) > 0, np.diag(dense), 1.0))
+    scale = np.outer(scale, scale)
+    dense_inverse = np.linalg.pinv(dense / scale, COLLINEARITY_CUTOFF, hermitian=True) / scale
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        levels, numbers = np.split(vector, [n_levels])
+        return np.append(levels / np.where(diagonal > 0, diagonal, np.inf), dense_inverse @ numbers)
+
+    solution, residual, direction = np.zeros(len(right)), right, precondition(right)
+    initial = error = length = residual @ direction
+    while error > SOLVER_TOLERANCE**2 * initial:
+        change = multiply(direction)
+        if direction @ change <= COLLINEARITY_CUTOFF * length:
+            break
+        step = error / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        correction = precondition(residual)
+        carried, error = residual @ correction / error, residual @ correction
+        direction, length = correction + carried * direction, error + carried**2 * length
+    return solution

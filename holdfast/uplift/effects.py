@@ -47,5 +47,5 @@ def stratified_effects(training: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def _linear_effects(
     scores: DataFrame, encoder: Encoder, users: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    uplift = fitted_value(scores, encoder.filled_values(), "dr_score").alias("uplift")
+    uplift = fitted_value(scores, encoder.design, "dr_score").alias("uplift")
     return with_buckets(users.select("user_id", *keep, uplift), "uplift", "uplift_bucket")

@@ -1,28 +1,39 @@
 """Doubly robust scores from cross-fitted random forests."""
 
 from dataclasses import dataclass
+from math import ceil, sqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.encoding import Encoder
 from holdfast.functions.values import array_of, clip
+from holdfast.operators.arrays import from_matrix
+from holdfast.operators.design import Design
 from holdfast.operators.frames import union_all
-from holdfast.runtime import map_concurrently, materialize, side_by_side, tasks_for
+from holdfast.runtime import map_concurrently, materialize, side_by_side
 from holdfast.uplift.study import FOLDS, with_dr_score
 from holdfast.vocabulary import SEED
 
+INDICATORS_PER_DIGIT = 16
+# Spark ML makes a leaf of a node whose drawn features are all useless, so it must draw enough.
+MIN_FEATURES_PER_SPLIT = 6
+# A fold of n users is fitted in the square root of n over this many partitions: 16 for a million.
+USERS_PER_SQUARED_PARTITION = 4_096
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Settings of both forests. Treatment chances stay ``min_propensity`` away from 0 and 1."""
 
     trees: int = 200
-    max_depth: int = 6
-    min_leaf_users: int = 10
+    max_depth: int = 10
+    min_leaf_users: int = 5
     min_propensity: float = 0.05
     seed: int = SEED
 
@@ -48,10 +59,10 @@ def forest_scores(
 ) -> DataFrame:
     """Score each (materialized) study user with forests that were fitted on the other fold."""
     spark = study.sparkSession
-    # Forests draw their samples by row position, so a fixed layout makes them repeatable.
-    tasks = tasks_for(spark, _checked_size(study) // FOLDS)
-    laid_out = study.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    users = materialize(laid_out.withColumn("covariates", array_of(encoder.filled_values())))
+    # Forests draw their samples by row position, so the layout may depend on nothing but the users.
+    partitions = ceil(sqrt(_checked_size(study) / FOLDS / USERS_PER_SQUARED_PARTITION))
+    laid_out = study.repartition(max(2, partitions), "user_id").sortWithinPartitions("user_id")
+    users = materialize(laid_out.withColumn("covariates", _covariates(encoder.design)))
 
     def score_fold(fold: int) -> DataFrame:
         inside = F.col("fold") == fold
@@ -61,6 +72,29 @@ def forest_scores(
     return with_dr_score(predicted.drop("covariates"))
 
 
+def _covariates(design: Design) -> Column:
+    """The numbers, and for each text column indicators of the base-16 digits of its level's code.
+
+    Up to 16 levels, these are the levels' own indicators. Spark ML stores every feature for every
+    row, so more levels add digits rather than a feature each. No two levels look alike.
+    """
+
+    @F.arrow_udf("array<double>")
+    def spell(inputs: pa.Array) -> pa.Array:
+        codes, numbers = design.read(inputs)
+        features = [np.nan_to_num(numbers)]
+        for code, count in zip(codes, design.level_counts):
+            is_known = code < count
+            while count:
+                digits = np.arange(min(count, INDICATORS_PER_DIGIT))[:, None]
+                features.append(is_known & (code % INDICATORS_PER_DIGIT == digits))
+                code = code // INDICATORS_PER_DIGIT
+                count = ceil(count / INDICATORS_PER_DIGIT) if count > INDICATORS_PER_DIGIT else 0
+        return from_matrix(np.vstack(features).T)
+
+    return spell(design.inputs())
+
+
 def _checked_size(study: DataFrame) -> int:
     cells = study.groupBy("fold", "treatment").count().collect()
     if len(cells) < 2 * FOLDS:
@@ -78,14 +112,19 @@ def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings)
         values = F.concat("covariates", array_of(treatment))
         return rows.withColumn("features", array_to_vector(values))
 
-    shared = {
-        "numTrees": settings.trees,
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_users,
-        "seed": settings.seed,
-    }
-    classifier = _Classifier(labelCol="treatment", predictionCol="", rawPredictionCol="", **shared)
-    regressor = _Regressor(labelCol="retained", **shared)
+    def shared(features_per_split: float) -> dict:
+        return {
+            "numTrees": settings.trees,
+            "maxDepth": settings.max_depth,
+            "minInstancesPerNode": settings.min_leaf_users,
+            "featureSubsetStrategy": str(max(ceil(features_per_split), MIN_FEATURES_PER_SPLIT)),
+            "seed": settings.seed,
+        }
+
+    width = fitting.select(F.size("covariates")).first()[0]
+    unwanted = {"predictionCol": "", "rawPredictionCol": ""}
+    classifier = _Classifier(labelCol="treatment", **unwanted, **shared(sqrt(width)))
+    regressor = _Regressor(labelCol="retained", **shared((width + 1) / 3))
     exposure, retention = side_by_side(
         fitting.sparkSession,
         lambda: classifier.fit(inputs(fitting)),

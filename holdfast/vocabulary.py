@@ -59,4 +59,6 @@ DELIVERY_DATE = date(2024, 7, 4)
 FIRST_INCREMENTAL_LOAD = date(2024, 6, 28)
 HISTORY_DATES = (date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 30), SNAPSHOT_DATE)
 FORWARD_DATES = (date(2024, 3, 31), date(2024, 5, 15))
+HAZARD_WEEKS = (date(2024, 2, 10), date(2024, 6, 22))
+HAZARD_TEST_FROM = date(2024, 6, 1)
 SEED = 42

@@ -9,6 +9,13 @@ from holdfast.plans.datasets import Datasets
 from holdfast.runtime import CHECKPOINT_SETTING, session_builder
 from holdfast.sources.tables import Table, Warehouse
 from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.plans import physical_plan
+
+
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +28,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.debug.maxToStringFields", "1000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,13 +42,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with 250 users."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Realistic tables with 2,500 users, enough to measure a learned model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Realistic tables with 25,000 users, on which learned models must do better."""
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +91,18 @@ def table(spark, tmp_path) -> Table:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all frames that are checkpointed or published, which their results hide."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint, publish = frame_class.checkpoint, Table._publish
+
+    def seen(frame):
+        plans.append(physical_plan(frame))
+        return frame
+
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: checkpoint(seen(frame)))
+    monkeypatch.setattr(Table, "_publish", lambda to, rows, *rest: publish(to, seen(rows), *rest))
+    return plans

@@ -16,8 +16,13 @@ from tests.support.compare import by_user, sql_frame
 def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
     """The share of churner and non-churner pairs that are in the right order."""
     scores, labels = np.asarray(scores, float), np.asarray(labels)
-    gaps = np.subtract.outer(scores[labels == 1], scores[labels == 0])
-    return float((np.sign(gaps).mean() + 1) / 2)
+    stayers = scores[labels == 0]
+    return float((np.mean([np.sign(x - stayers).mean() for x in scores[labels == 1]]) + 1) / 2)
+
+
+def silence_auc(users: pd.DataFrame) -> float:
+    """How well days of inactivity alone rank the users."""
+    return roc_auc(users.inactivity_days.fillna(180), users.is_churn)
 
 
 def quintile_names(scores: pd.Series) -> list[str]:

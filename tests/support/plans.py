@@ -13,8 +13,8 @@ def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-def assert_distributed(frame: DataFrame) -> None:
+def assert_distributed(frame: DataFrame, *earlier_plans: str) -> None:
     """No join of all pairs, no row-at-a-time Python and no sort of everything in one task."""
-    plan = physical_plan(frame)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
-    assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan), plan
+    for plan in (physical_plan(frame), *earlier_plans):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+        assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan), plan

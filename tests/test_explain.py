@@ -6,30 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.churn.model import ChurnModel
 from holdfast.churn.trees import Node
 from holdfast.explain import queries
 from holdfast.explain.drivers import DRIVER_COLUMNS, publish_explanations, with_top_drivers
 from holdfast.explain.sensitivity import shuffle_importance
 from holdfast.explain.shapley import SHAP_VALUES, Explainer
 from holdfast.explain.sql import EXPLAIN_GLOBAL_IMPORTANCE
-from holdfast.features.encoding import Encoder, Feature
+from holdfast.features.encoding import Feature
 from holdfast.features.labels import is_labelled
 from holdfast.operators.frames import small_frame
 from holdfast.vocabulary import MODEL_COLUMNS
 from tests.support.awkward import random_tree
 from tests.support.brute_force import roc_auc, shapley_value, worth
 from tests.support.compare import assert_same_rows, by_user, run_sql
-
-
-def model_of(*trees) -> ChurnModel:
-    names = sorted({node.feature for tree in trees for node in tree} - {None})
-    return ChurnModel(Encoder(tuple(map(Feature.from_name, names))), trees)
-
-
-def stump(column: str, split_at: float, height: float) -> list[Node]:
-    root = Node(f"num__{column}", split_at, 1, 2, 2, None, 2)
-    return [root, Node.leaf(-height, 1), Node.leaf(height, 1)]
+from tests.support.models import model_of, stump
 
 
 @pytest.mark.parametrize("depth", [1, 5, 10])

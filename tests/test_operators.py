@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.arrays import sum_over_batches
 from holdfast.operators.buckets import with_buckets
+from holdfast.operators.design import Design
 from holdfast.operators.frames import (
     TooLargeError,
     broadcast_if_small,
@@ -161,14 +162,14 @@ def test_partial_sums_are_merged_in_several_levels(skewed):
 
 def test_least_squares_copes_with_constant_and_collinear_inputs(spark):
     rows = spark.range(50).selectExpr("double(id) AS x", "3 * id - 7D AS y")
-    fit = fitted_value(rows, ["x", "x + x", "5", "0"], "y")
+    fit = fitted_value(rows, Design({}, ["x", "x + x", "5", "0"]), "y")
     assert rows.agg(F.max(F.abs(fit - F.col("y")))).first()[0] < 1e-9
 
 
 def test_logistic_regression_converges_on_separable_rows_with_an_outlier(spark):
     points = np.array([(-2.0, 0), (-1.0, 0), (0.5, 1), (1.0, 1), (900.0, 1)])
     rows = small_frame(spark, points.tolist(), "x double, y double")
-    intercept, slope = fit_logistic(rows, ["x"], "y", penalty=0.005).weights
+    slope, intercept = fit_logistic(rows, Design({}, ["x"]), "y", penalty=0.005).weights
     x, y = points.T
     error = 1 / (1 + np.exp(-intercept - slope * x)) - y
     assert [error.mean(), (error * x).mean() + 0.01 * slope] == pytest.approx([0, 0], abs=1e-9)

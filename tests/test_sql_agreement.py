@@ -1,32 +1,34 @@
 """Every query that SQL can state returns what DuckDB makes of that SQL."""
 
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
-import holdfast
 from holdfast.runtime import map_concurrently
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import assert_distributed
 
+PACKAGES = "churn dashboard explain features ingest journeys plans quality streaming uplift".split()
+
 
 def stated_queries():
     """Each package's queries that have a constant of the same name in its ``sql`` module."""
-    for path in sorted(Path(holdfast.__file__).parent.glob("*/sql.py")):
-        queries = import_module(f"holdfast.{path.parent.name}.queries")
-        for name, statement in vars(import_module(f"holdfast.{path.parent.name}.sql")).items():
+    for package in PACKAGES:
+        queries = import_module(f"holdfast.{package}.queries")
+        for name, statement in vars(import_module(f"holdfast.{package}.sql")).items():
             query = getattr(queries, name.lower(), None)
             if name.isupper() and getattr(query, "__module__", None) == queries.__name__:
                 yield pytest.param(query, statement, id=query.__name__)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_sql(spark, awkward_dir, sample_dir, empty_dir, query, statement):
+def test_query_agrees_with_sql(
+    spark, awkward_dir, sample_dir, empty_dir, stored_plans, query, statement
+):
     def compare_on(folder: str) -> None:
         try:
             result = query(spark, folder)
-            assert_distributed(result)
+            assert_distributed(result, *stored_plans)
             assert_same_rows(result, run_sql(folder, statement))
         except Exception as failure:
             failure.add_note(f"on the tables in {folder}")

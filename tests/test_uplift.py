@@ -1,6 +1,7 @@
 """Uplift estimates against least squares by hand, planted effects and sampling theory."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from holdfast.features.encoding import Encoder
@@ -71,6 +72,17 @@ def test_no_user_is_scored_by_a_forest_that_saw_them(planted):
     assert_same_rows(after, before.toArrow())
 
 
+def test_the_uplift_of_many_users_does_not_depend_on_the_cores(planted, warehouse, monkeypatch):
+    many = planted.withColumn("user_id", F.expr("explode(sequence(user_id * 3, user_id * 3 + 2))"))
+
+    def estimate(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows, target = materialize(many.repartition(cores)), warehouse.table(f"on_{cores}")
+        return publish_effects(rows, target, ForestSettings(trees=3), ["inactivity_days"]).toArrow()
+
+    assert_same_rows(estimate(2), estimate(4))
+
+
 def test_a_fold_with_one_arm_fails_clearly(planted, table):
     lopsided = planted.where("user_id % 2 = 0 OR campaign_exposures = 0")
     with pytest.raises(ValueError, match="every fold needs treated and untreated users"):
