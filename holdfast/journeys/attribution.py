@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import interval
-from holdfast.functions.values import only_where, sum_or_zero
+from holdfast.functions.values import fixed_point, only_where, sum_or_zero
 from holdfast.journeys.channels import channel_touches
 from holdfast.operators.frames import union_all, where_filled
 from holdfast.operators.ordered import COPIES, Slicing, preceding
@@ -87,18 +87,19 @@ def _revenue_credits(timeline: DataFrame) -> DataFrame:
         union_all([timeline.where(is_touch), marks]),
         ["user_id"],
         _ORDER,
-        totals={"rate": F.coalesce(_at(_CLOSE, per_touch), _at(_OPEN, -per_touch))},
+        totals={"rate": fixed_point(F.coalesce(_at(_CLOSE, per_touch), _at(_OPEN, -per_touch)))},
         latest={"next_channel": F.col("channel")},
         backwards=True,
     )
     edge_touch = F.coalesce(_at(_OPEN, "next_channel"), _at(_CLOSE, "previous_channel"))
     unshared = _at(_CLOSE, F.when(touches == 0, amount))
+    shared = _at(_TOUCH, F.col("rate").cast("double") * F.col(COPIES))
     return walked.select(
         F.coalesce("channel", F.when(touches > 0, edge_touch)).alias("channel"),
         _at(_CLOSE, F.when(touches == 0, F.col("orders"))).alias("orders_touched"),
         _at(_OPEN, amount).alias("first_touch_revenue"),
         _at(_CLOSE, amount).alias("last_touch_revenue"),
-        F.coalesce(_at(_TOUCH, F.col("rate") * F.col(COPIES)), unshared).alias("linear_revenue"),
+        F.coalesce(shared, unshared).alias("linear_revenue"),
     )
 
 

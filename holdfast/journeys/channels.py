@@ -29,7 +29,17 @@ def transitions(events: DataFrame) -> DataFrame:
 
 
 def conversion_paths(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The channels that users tried up to their first order, in order of first use.
+    """How many users took each of the ``user_paths``, and how many of them ordered."""
+    return (
+        user_paths(events, orders)
+        .groupBy("path")
+        .agg(F.count("*").alias("users"), F.count("first_order").alias("converted"))
+        .withColumn("conversion_rate", F.col("converted") / F.col("users"))
+    )
+
+
+def user_paths(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The channels that each user tried up to their first order, in order of first use.
 
     Events shrink to one row per user and channel before anything is joined or listed.
     """
@@ -43,7 +53,4 @@ def conversion_paths(events: DataFrame, orders: DataFrame) -> DataFrame:
         .where("first_order IS NULL OR first_use <= first_order")
         .groupBy("user_id", "first_order")
         .agg(path.alias("path"))
-        .groupBy("path")
-        .agg(F.count("*").alias("users"), F.count("first_order").alias("converted"))
-        .withColumn("conversion_rate", F.col("converted") / F.col("users"))
     )

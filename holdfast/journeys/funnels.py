@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.values import sum_or_zero
 from holdfast.operators.frames import where_filled, with_placeholders
 from holdfast.operators.skew import Salting
+from holdfast.sources.tables import Table
 from holdfast.vocabulary import FUNNEL_STAGES
 
 STAGE_TIMES = ("view_time", "search_time", "cart_time", "checkout_time")
@@ -46,11 +47,15 @@ def stage_totals(users: DataFrame, events: DataFrame) -> DataFrame:
 def stage_times(events: DataFrame) -> DataFrame:
     """When each user first got to each stage after passing the earlier ones in order.
 
-    Every step joins one row per user with the events of one type and keeps the earliest match.
-    A shared account's events are spread over many tasks for that.
+    Events are scanned once, into a narrow table that is partitioned by type. Every step joins one
+    row per user with the events of one type and keeps the earliest match. A shared account's events
+    are spread over many tasks for that.
     """
-    dated = where_filled(events, "user_id", "event_time")
-    salting = Salting.plan(events, "user_id")
+    wanted = where_filled(events, "user_id", "event_time")
+    wanted = wanted.where(F.col("event_type").isin(*FUNNEL_STAGES))
+    wanted = wanted.select("user_id", "event_time", "event_type")
+    dated = Table.scratch(events.sparkSession, "funnel").replace(wanted, "event_type").read()
+    salting = Salting.plan(dated, "user_id")
 
     def of_type(stage: str) -> DataFrame:
         return dated.where(F.col("event_type") == stage).select("user_id", "event_time")

@@ -4,25 +4,25 @@ With N the expected visits from one state to another, the conversions that pass
 are N[start, c] * N[c, converted] / N[c, c]. So one solution serves all removals.
 
 Pasted links and typos can make the list of channels arbitrarily long. Only the busiest ones become
-hubs of a small dense matrix. Walks through all the others are followed by joins until they come
-to a hub, which changes no result.
+hubs of a small dense matrix. Walks through all the others are followed by joins, which double
+their length each round, until they come to a hub. That changes no result.
 """
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant, holds
-from holdfast.operators.frames import union_all
+from holdfast.functions.values import constant
+from holdfast.operators.ordered import preceding
 from holdfast.operators.skew import with_share
 from holdfast.runtime import materialize
 
 MAX_HUBS = 200
 # Walks are followed until the chance that any is still under way is below this.
 NEGLIGIBLE = 1e-14
-_START, _CONVERTED, _LOST, _CHANNEL = "start", "converted", "lost", "channel:"
+_START, _CONVERTED, _LOST, _CHANNEL = "start", "converted", "lost", "channel"
 
 
 def removal_effects(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
@@ -63,32 +63,33 @@ def removal_effects(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
 
 
 def _stops(paths: DataFrame) -> DataFrame:
-    """A row per path and channel, with its ``state`` in the chain and the ``next`` one.
+    """A row per path and channel, with its ``state`` in the chain and the ``previous`` one.
 
     A run of channels that only one path uses is entered and left as a whole, so it is one state.
     Otherwise a shared account's long trail of one-off links would have to be walked link by link.
     """
     routes = materialize(paths.withColumn("route", F.monotonically_increasing_id()))
-    stops = routes.selectExpr("route", "users", "converted", "posexplode(path) AS (place, channel)")
+    stops = routes.selectExpr(
+        "route", "users", "converted", "size(path) AS size", "posexplode(path) AS (place, channel)"
+    )
     uses = stops.groupBy("channel").agg(F.count("*").alias("paths"), F.min("route").alias("route"))
     one_offs = uses.where("paths = 1").selectExpr("route", "channel", "true AS one_off")
-    along = Window.partitionBy("route").orderBy("place")
-    continues_run = holds(F.col("one_off") & F.lag("one_off").over(along))
-    return (
-        stops.join(one_offs, ["route", "channel"], "left")
-        .withColumn("state", F.when(~continues_run, F.concat(F.lit(_CHANNEL), "channel")))
-        .withColumn("state", F.last("state", ignorenulls=True).over(along))
-        .withColumn("next", F.lead("state").over(along))
-    )
+    marked = materialize(stops.join(one_offs, ["route", "channel"], "left"))
+    shared = F.expr(f"if(one_off, NULL, struct(place, '{_CHANNEL}:' || channel AS state))")
+    run = f"concat_ws('#', '{_CHANNEL}', string(route), string(last_shared.place))"
+    previous = f"""CASE WHEN place = 0 THEN '{_START}'
+        WHEN place = last_shared.place + 1 THEN last_shared.state ELSE {run} END"""
+    states = {"state": F.coalesce(shared["state"], F.expr(run)), "previous": F.expr(previous)}
+    walked = preceding(marked, ["route"], ["place"], latest={"last_shared": shared})
+    return walked.withColumns(states)
 
 
 def _steps(stops: DataFrame) -> DataFrame:
     """The chance of each single step from ``origin`` to ``at``, except those that lose the user."""
-    moves = f"""stack(4,
-        '{_START}', state, if(place = 0, users, 0),
-        state, next, if(next != state, users, 0),
-        state, '{_CONVERTED}', if(next IS NULL, converted, 0),
-        state, '{_LOST}', if(next IS NULL, users - converted, 0)
+    moves = f"""stack(3,
+        previous, state, if(previous != state, users, 0),
+        state, '{_CONVERTED}', if(place = size - 1, converted, 0),
+        state, '{_LOST}', if(place = size - 1, users - converted, 0)
     ) AS (origin, at, walkers)"""
     counted = (
         stops.selectExpr(moves)
@@ -100,20 +101,19 @@ def _steps(stops: DataFrame) -> DataFrame:
 
 
 def _followed_to_hubs(steps: DataFrame, hubs: Column) -> DataFrame:
-    """The summed chance of all walks from ``origin`` to ``at`` with no hub in between."""
-
-    def summed(walks: DataFrame) -> DataFrame:
-        return materialize(walks.groupBy("origin", "at").agg(F.sum("chance").alias("chance")))
-
-    onward = steps.toDF("at", "next", "next_chance")
-    at_minor = hubs[F.col("at")].isNull()
-    by_length = [steps]
-    while (by_length[-1].where(at_minor).agg(F.sum("chance")).first()[0] or 0.0) > NEGLIGIBLE:
-        longer = by_length[-1].join(onward.where(at_minor), "at")
-        by_length.append(
-            summed(longer.selectExpr("origin", "next AS at", "chance * next_chance AS chance"))
-        )
-    return summed(union_all(by_length))
+    """The summed chance of all walks from ``origin`` to ``at`` with no hub in between.
+
+    After each round ``chance`` covers the walks of up to n steps, and ``going`` those of exactly n
+    that have not come to a hub. Continuing the latter with both gives the same for 2n steps.
+    """
+    walks = steps.withColumn("going", F.when(hubs[F.col("at")].isNull(), F.col("chance")))
+    while (walks.agg(F.sum("going")).first()[0] or 0.0) > NEGLIGIBLE:
+        under_way = walks.where("going > 0").drop("chance").toDF("start", "origin", "so_far")
+        joined = under_way.join(walks, "origin")
+        longer = joined.selectExpr("start", "at", "so_far * chance", "so_far * going")
+        sums = [F.sum(name).alias(name) for name in ("chance", "going")]
+        walks = materialize(walks.union(longer).groupBy("origin", "at").agg(*sums))
+    return walks.drop("going")
 
 
 def _conversions_through(walks: DataFrame, visits: np.ndarray, hubs: Column) -> DataFrame:

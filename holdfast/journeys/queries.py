@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.journeys.attribution import revenue_by_channel
-from holdfast.journeys.channels import conversion_paths, transitions
+from holdfast.journeys.channels import conversion_paths, transitions, user_paths
+from holdfast.journeys.effects import churn_by_journey
 from holdfast.journeys.funnels import stage_times, stage_totals
 from holdfast.journeys.lifetimes import survival_by_plan, weekly_cohorts
 from holdfast.journeys.markov import removal_effects
@@ -57,6 +58,12 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_effects(channel_paths(spark, data_dir))
 
 
+def journey_churn_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sequence of channels goes with churn, allowing for region, plan and acquisition."""
+    raw = RawData(spark, data_dir)
+    return churn_by_journey(raw.users, user_paths(raw.events, raw.orders), raw.labels)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each weekly signup cohort that is active in each later week."""
     raw = RawData(spark, data_dir)

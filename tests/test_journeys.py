@@ -54,6 +54,31 @@ def test_an_order_is_shared_among_the_touches_of_its_window(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("huge", [1e12, 1e16])
+def test_a_huge_order_leaves_no_trace_in_the_credit_for_a_small_one(spark, tmp_path, huge):
+    events = [(1, NOON, "email"), (1, NOON + timedelta(days=20), "web")]
+    orders = [(1, NOON + timedelta(days=10), 0.07), (1, NOON + timedelta(days=35), huge)]
+    folder = write_raw(tmp_path, events=events, orders=orders)
+    credits = queries.multi_touch_attribution(spark, folder).select("channel", "linear_revenue")
+    assert dict(credits.collect()) == {"email": 0.07, "web": huge}
+
+
+def test_the_ordered_funnel_scans_the_events_once(spark, awkward_dir, stored_plans):
+    funnel = queries.ordered_funnel(spark, awkward_dir)
+    assert [plan.count("FileScan") for plan in stored_plans] == [1]
+    assert not any("raw_events" in name for name in funnel.inputFiles())
+
+
+def test_journey_weights_are_at_the_minimum_of_the_penalised_loss(spark, medium_dir, empty_dir):
+    paths = queries.journey_churn_effects(spark, medium_dir).toArrow().to_pandas()
+    labelled = "SELECT is_churn FROM raw_users JOIN raw_labels USING (user_id) WHERE is_churn >= 0"
+    labels = sql_frame(medium_dir, labelled).is_churn
+    assert (paths.users.sum(), paths.churners.sum()) == (len(labels), labels.sum())
+    assert paths.path.map(tuple).is_unique and paths.path.map(len).min() == 0
+    assert (paths.churners - paths.expected_churners - paths.weight).abs().max() < 1e-6
+    assert queries.journey_churn_effects(spark, empty_dir).isEmpty()
+
+
 def test_removal_effects_equal_solving_the_chain_once_per_channel(spark, data_dir):
     effects = queries.markov_attribution(spark, data_dir)
     assert_solves_chain(effects, sql_frame(data_dir, CHANNEL_PATHS))
@@ -72,6 +97,14 @@ def test_walks_that_circle_among_minor_channels_are_followed_to_their_end(spark)
     assert_solves_chain(removal_effects(paths, max_hubs=1), paths.toPandas())
 
 
+def test_a_long_chain_of_minor_channels_takes_a_logarithmic_number_of_rounds(spark, stored_plans):
+    chain = [f"link {n}" for n in range(120)]
+    rows = [(chain, 2, 1), (["web", *chain], 1, 1), (["web"], 9, 1)]
+    paths = small_frame(spark, rows, PATH_COLUMNS)
+    assert_solves_chain(removal_effects(paths, max_hubs=1), paths.toPandas())
+    assert sum("sum(going" in plan for plan in stored_plans) == 7
+
+
 def test_a_long_trail_of_one_off_links_is_one_state_whose_links_all_get_credit(spark):
     trail = [f"link {n}" for n in range(5_000)]
     paths = small_frame(spark, [(["web", *trail], 1, 1), (["web"], 3, 1)], PATH_COLUMNS)
