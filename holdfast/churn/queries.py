@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.churn.boosting import EXPLORATORY, TrainingSet
 from holdfast.churn.evaluation import calibration, confusion, segment_metrics
-from holdfast.churn.experiments import cross_validate_depth, logistic_weights, predict_forward
+from holdfast.churn.experiments import (
+    cross_validate_depth,
+    logistic_weights,
+    predict_forward,
+    weekly_hazards,
+)
 from holdfast.churn.model import ChurnModel
+from holdfast.churn.promotion import challenge
 from holdfast.churn.scoring import (
     assess_risk,
     bucket_migration,
@@ -22,7 +28,7 @@ from holdfast.plans.datasets import Datasets
 from holdfast.runtime import materialize
 from holdfast.sources import published
 from holdfast.sources.tables import Table, Warehouse
-from holdfast.vocabulary import FORWARD_DATES, HISTORY_DATES
+from holdfast.vocabulary import FORWARD_DATES, HAZARD_TEST_FROM, HAZARD_WEEKS, HISTORY_DATES
 
 # How far an approximate bucket edge may lie from the true one, as a share of all users.
 EDGE_RANK_ERROR = 0.0002
@@ -119,3 +125,14 @@ def cross_validate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users' chance of going silent, from a model trained on an earlier date."""
     return predict_forward(Datasets(spark, data_dir).activity, *FORWARD_DATES)
+
+
+def churn_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, each active user's chance of turning churned within the next seven days."""
+    return weekly_hazards(Datasets(spark, data_dir).activity, *HAZARD_WEEKS, HAZARD_TEST_FROM)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's score under the model in service and a new one, and under the better of them."""
+    data = Datasets(spark, data_dir)
+    return challenge(data.training, data.model, Warehouse.scratch(spark))

@@ -1,22 +1,22 @@
 """Keeping the daily user facts current one nightly load at a time.
 
-The table is partitioned by the month of its day. A load reads only its own events and rewrites
-only the months that they fall in. Rows and the list of applied loads are published together.
+The table is partitioned by week. A load reads only its own events and the weeks that they fall in,
+and writes only the rows that it changes. Rows and the list of applied loads are published together.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.facts import added_user_day_facts, user_day_facts
-from holdfast.functions.times import date_literal
+from holdfast.functions.times import date_literal, week_number
 from holdfast.operators.frames import collect_at_most
 from holdfast.runtime import materialize
 from holdfast.sources.tables import Table
 
-MONTH = "month_number"
-# More months or nightly loads than this cannot come from a sane calendar.
+KEYS = ("user_id", "day")
+# More weeks or nightly loads than this cannot come from a sane calendar.
 MAX_PERIODS = 200_000
 
 
@@ -30,7 +30,7 @@ def maintain_facts(events: DataFrame, first_incremental: date, target: Table) ->
     if not target.exists():
         history = _load_facts(events.where(load_date < date_literal(first_incremental)))
         start = first_incremental.isoformat()
-        target.replace(history, MONTH, built_before=start, applied=[])
+        target.upsert(history, KEYS, partition=week_of_day(), built_before=start, applied=[])
 
     notes = target.notes()
     later = load_date >= date_literal(date.fromisoformat(notes["built_before"]))
@@ -38,7 +38,7 @@ def maintain_facts(events: DataFrame, first_incremental: date, target: Table) ->
     loads = collect_at_most(pending.select(load_date).distinct(), MAX_PERIODS, "loads")
     for (day,) in sorted(loads):
         apply_load(events, day, target)
-    return target.read().drop(MONTH)
+    return target.read()
 
 
 def apply_load(events: DataFrame, load_date: date, target: Table) -> None:
@@ -47,19 +47,20 @@ def apply_load(events: DataFrame, load_date: date, target: Table) -> None:
     if load < notes["built_before"] or load in notes["applied"]:
         return
     added = materialize(_load_facts(events.where(F.col("load_date") == date_literal(load_date))))
-    touched = collect_at_most(added.select(MONTH).distinct(), MAX_PERIODS, "months")
-    months = [row[MONTH] for row in touched]
+    weeks = collect_at_most(added.select(week_of_day()).distinct(), MAX_PERIODS, "weeks")
     merged = (
-        target.read()
-        .where(F.col(MONTH).isin(months))
+        target.read_matching(added.select(*KEYS), [week for (week,) in weeks])
         .unionByName(added)
-        .groupBy("user_id", "day", MONTH)
+        .groupBy(*KEYS)
         .agg(*added_user_day_facts(), F.max("last_load_date").alias("last_load_date"))
     )
-    target.replace_partitions(merged, MONTH, months, applied=[*notes["applied"], load])
+    target.upsert(merged, KEYS, partition=week_of_day(), applied=[*notes["applied"], load])
+
+
+def week_of_day() -> Column:
+    """The partition of a row of daily facts."""
+    return week_number(F.col("day"))
 
 
 def _load_facts(events: DataFrame) -> DataFrame:
-    """Daily facts with their latest load and their month, such as 202406; 0 without a day."""
-    facts = user_day_facts(events, F.max("load_date").alias("last_load_date"))
-    return facts.withColumn(MONTH, F.coalesce(F.year("day") * 100 + F.month("day"), F.lit(0)))
+    return user_day_facts(events, F.max("load_date").alias("last_load_date"))

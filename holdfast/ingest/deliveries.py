@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import field_text, split_fields, typed_value
 from holdfast.functions.values import constant
-from holdfast.operators.frames import broadcast_if_small, union_all
-from holdfast.runtime import materialize, parallelism
+from holdfast.operators.frames import broadcast_if_small
+from holdfast.runtime import materialize
 from holdfast.sources.landing import LandingFolder, file_properties
 from holdfast.sources.schemas import FEEDS, Feed
 from holdfast.sources.tables import Table
@@ -20,9 +20,9 @@ REJECT_COLUMNS = ("target_table", "file_id", "line", "reason", "text")
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The lines of a set of files, split into ``values`` in their feed's column order.
+    """The lines of a set of files, validated once and stored in partitions by their ``outcome``.
 
-    Line 1 of each file is its header. ``fault`` says why a line cannot be split, if it cannot.
+    That is the feed's name for an accepted record, 'rejected', or 'header' for a file's line 1.
     """
 
     lines: DataFrame
@@ -32,32 +32,23 @@ class Deliveries:
         return cls.parse(landing.lines())
 
     @classmethod
-    def parse(cls, lines: DataFrame) -> "Deliveries":
-        """Split lines that come straight from a landing folder, still in their order."""
+    def parse(cls, lines: DataFrame, stage: Table | None = None) -> "Deliveries":
+        """Validate lines that come straight from a landing folder, still in their order."""
+        stage = stage or Table.scratch(lines.sparkSession, "deliveries")
         headed = _with_headers(lines).where("line = 1 OR text != ''")
-        return cls(materialize(_split(headed)))
+        return cls(stage.replace(_validated(_split(headed)), partition_by="outcome").read())
 
     def files(self) -> DataFrame:
-        return self.lines.where("line = 1").select(*FILE_COLUMNS)
+        return self.lines.where("outcome = 'header'").select(*FILE_COLUMNS, "file_name")
 
     def accepted(self, feed: Feed) -> DataFrame:
         """A feed's readable records, with the place that each came from."""
-        return self._validated(feed).where("reason IS NULL").drop("reason")
+        records = self.lines.where(F.col("outcome") == feed.name)
+        return records.select(*FILE_COLUMNS, "line", "text", *feed.columns)
 
     def rejected(self, feeds: Sequence[Feed]) -> DataFrame:
-        records = union_all(self._validated(feed).select(*REJECT_COLUMNS) for feed in feeds)
-        return records.where("reason IS NOT NULL")
-
-    def _validated(self, feed: Feed) -> DataFrame:
-        """A feed's records with typed columns, and the first fault found as ``reason``."""
-        typed, faults = {}, ["fault"]
-        for place, field in enumerate(feed.record):
-            name, text = field.name, f"values[{place}]"
-            typed[name] = typed_value(F.expr(text), field.dataType)
-            faults.append(f"if({text} IS NOT NULL AND {name} IS NULL, 'unreadable {name}', NULL)")
-        reason = f"coalesce({', '.join(faults)}) AS reason"
-        records = self.lines.where(f"target_table = '{feed.name}' AND line > 1").withColumns(typed)
-        return records.selectExpr(*FILE_COLUMNS, "line", "text", reason, *feed.columns)
+        wanted = F.col("target_table").isin([feed.name for feed in feeds])
+        return self.lines.where("outcome = 'rejected'").where(wanted).select(*REJECT_COLUMNS)
 
 
 def append_new_files(records: DataFrame, target: Table) -> DataFrame:
@@ -78,14 +69,13 @@ def _with_headers(lines: DataFrame) -> DataFrame:
     ``positions`` tells where each of the feed's columns stands, and ``lacking`` names one that the
     header does not have.
     """
-    bundled = lines.coalesce(parallelism(lines.sparkSession))
-    numbered = materialize(bundled.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     in_file = Window.partitionBy("file_name").orderBy("block")
     names = F.coalesce(split_fields(F.first("first_text").over(in_file)), F.array())
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     columns_of = constant({feed.name: feed.columns for feed in FEEDS}, "map<string, array<string>>")
     blocks = (
-        numbered.groupBy("file_name", "modified_at", "block")
+        numbered.groupBy("file_name", "file_size", "modified_at", "block")
         .agg(
             F.count("*").alias("lines"),
             F.min("serial").alias("first_serial"),
@@ -118,5 +108,34 @@ def _split(lines: DataFrame) -> DataFrame:
     widest = max(len(feed.columns) for feed in FEEDS)
     values = [field_text(F.expr(f"get(fields, get(positions, {n}))")) for n in range(widest)]
     return lines.withColumn("fields", split_fields(F.col("text"))).select(
-        *FILE_COLUMNS, "line", "text", fault, F.array(*values).alias("values")
+        *FILE_COLUMNS, "file_name", "line", "text", fault, F.array(*values).alias("values")
+    )
+
+
+def _validated(lines: DataFrame) -> DataFrame:
+    """Add the typed columns of all feeds, the first fault found as ``reason``, and the ``outcome``.
+
+    A record keeps its text only if it may be set aside, for a fault or for naming no user.
+    """
+    types = {field.name: field.dataType for feed in FEEDS for field in feed.record}
+    cases = dict.fromkeys(types, "")
+    for feed in FEEDS:
+        for place, name in enumerate(feed.columns):
+            cases[name] += f" WHEN '{feed.name}' THEN values[{place}]"
+    texts = {f"{name}_text": F.expr(f"CASE target_table {cases[name]} END") for name in types}
+    typed = {name: typed_value(F.col(f"{name}_text"), kind) for name, kind in types.items()}
+    faults = (f"if({n}_text IS NOT NULL AND {n} IS NULL, 'unreadable {n}', NULL)" for n in types)
+    return (
+        lines.withColumns(texts)
+        .withColumns(typed)
+        .withColumn("reason", F.expr(f"coalesce(fault, {', '.join(faults)})"))
+        .selectExpr(
+            *FILE_COLUMNS,
+            "if(line = 1, file_name, NULL) AS file_name",
+            "line",
+            "if(reason IS NOT NULL OR user_id IS NULL, text, NULL) AS text",
+            "reason",
+            *types,
+            "if(line = 1, 'header', if(reason IS NULL, target_table, 'rejected')) AS outcome",
+        )
     )

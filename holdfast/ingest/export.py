@@ -11,14 +11,19 @@ from holdfast.sources.schemas import FEEDS, Feed
 from holdfast.sources.tables import CsvTable, Warehouse
 
 
-def export_tables(raw: RawData, target: Warehouse) -> DataFrame:
-    """Replace one CSV table per raw table, and count the values of what reads back."""
+def export_tables(raw: RawData, target: Warehouse) -> list[CsvTable]:
+    """Replace one CSV table per raw table."""
 
-    def export(feed: Feed) -> DataFrame:
+    def export(feed: Feed) -> CsvTable:
         table = CsvTable(raw.spark, target.path(feed.table_name))
-        return _cells(table.replace(raw.read(feed).select(*feed.columns)).read(), feed)
+        return table.replace(raw.read(feed).select(*feed.columns))
 
-    cells = union_all(map_concurrently(raw.spark, export, FEEDS))
+    return map_concurrently(raw.spark, export, FEEDS)
+
+
+def read_back(exported: list[CsvTable]) -> DataFrame:
+    """Count the rows, nulls and distinct values of each exported column, with a full shuffle."""
+    cells = union_all(_cells(table.read(), feed) for table, feed in zip(exported, FEEDS))
     values = cells.groupBy(*cells.columns).count()
     columns = [(feed.table_name, name) for feed in FEEDS for name in feed.columns]
     return (

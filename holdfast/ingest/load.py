@@ -17,7 +17,8 @@ from holdfast.sources.tables import Warehouse
 def load_deliveries(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
     """Replace the raw tables and the rejected records, and report on what was written.
 
-    Every table is replaced as a whole, so running again after a stop repeats no record.
+    Every table is replaced as a whole, so running again after a stop repeats no record. Events,
+    orders and promotions are partitioned by ``load_date``.
     """
     deliveries = Deliveries.read(landing)
     contents = {feed.table_name: _raw_rows(deliveries, feed) for feed in landing.feeds}
@@ -25,7 +26,8 @@ def load_deliveries(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
     contents[published.DELIVERED_FILES] = deliveries.files()
 
     def publish(name: str) -> DataFrame:
-        return warehouse.table(name).replace(contents[name]).read()
+        partition_by = "load_date" if "load_date" in contents[name].columns else None
+        return warehouse.table(name).replace(contents[name], partition_by).read()
 
     *tables, rejected, files = map_concurrently(warehouse.spark, publish, contents)
     return _report(files, rejected, list(map(_record_outline, tables, landing.feeds)))

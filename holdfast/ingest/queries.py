@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.ingest.deliveries import Deliveries
-from holdfast.ingest.export import export_tables
+from holdfast.ingest.export import export_tables, read_back
 from holdfast.ingest.load import load_deliveries
 from holdfast.ingest.users import merge_users, with_change
 from holdfast.plans.datasets import Datasets
@@ -18,7 +18,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw tables as CSV; row, null and distinct counts of each column read back."""
-    return export_tables(Datasets(spark, data_dir), Warehouse.scratch(spark))
+    return read_back(export_tables(Datasets(spark, data_dir), Warehouse.scratch(spark)))
 
 
 def merge_delivered_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The jobs that a scheduler starts. Each takes only locations and plain values.
 
 ``raw`` is a folder of input tables or a warehouse filled by ``load``. A ``warehouse`` is a folder
-of published tables, and any other location names a single table.
+of published tables, and any other location names a single table. With a ``schema``, a warehouse's
+tables also get their names in that schema of Spark's catalog.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.churn.binning import MAX_BINS
 from holdfast.churn.boosting import PRODUCTION
 from holdfast.churn.model import ChurnModel
+from holdfast.churn.promotion import challenge
 from holdfast.churn.scoring import load_edges, score_snapshot
 from holdfast.churn.training import train_and_publish
 from holdfast.dashboard.measures import headline_measures
@@ -21,14 +24,16 @@ from holdfast.explain.drivers import publish_explanations
 from holdfast.features.incremental import maintain_facts
 from holdfast.features.labels import derive_labels, publish_labels, training_rows
 from holdfast.features.snapshot import backfill_history, publish_clean_layer
-from holdfast.ingest.export import export_tables
+from holdfast.ingest.export import export_tables, read_back
 from holdfast.ingest.load import load_deliveries
+from holdfast.operators.frames import small_frame
 from holdfast.plans.nightly import refresh_scores
+from holdfast.plans.publishing import publish_dashboard_tables
 from holdfast.plans.refresh import FullRefresh
 from holdfast.quality.checks import check_raw_data
 from holdfast.sources import published
 from holdfast.sources.landing import LandingFolder
-from holdfast.sources.raw import RawData, open_raw
+from holdfast.sources.raw import open_raw
 from holdfast.sources.schemas import EVENTS
 from holdfast.sources.tables import CsvTable, Table, Warehouse
 from holdfast.streaming.live import LiveTables
@@ -44,9 +49,11 @@ def load(spark: SparkSession, *, landing: str, target: str) -> DataFrame:
     return load_deliveries(LandingFolder(spark, landing), Warehouse(spark, target))
 
 
-def export(spark: SparkSession, *, raw: str, target: str) -> DataFrame:
-    """Write each raw table as CSV into its own folder."""
-    return export_tables(open_raw(spark, raw), Warehouse(spark, target))
+def export(spark: SparkSession, *, raw: str, target: str, verify: bool = False) -> DataFrame:
+    """Write each raw table as CSV into its own folder, and optionally count what reads back."""
+    tables = export_tables(open_raw(spark, raw), Warehouse(spark, target))
+    folders = [table.current_folders() for table in tables]
+    return read_back(tables) if verify else small_frame(spark, folders, "folder string")
 
 
 def check(spark: SparkSession, *, raw: str, target: str) -> DataFrame:
@@ -69,9 +76,12 @@ def label(
     return publish_labels(derived, CsvTable(spark, target))
 
 
-def features(spark: SparkSession, *, raw: str, warehouse: str, as_of: date) -> DataFrame:
+def features(
+    spark: SparkSession, *, raw: str, warehouse: str, as_of: date, schema: str = ""
+) -> DataFrame:
     """Publish the user dimension, the daily facts and the feature snapshot for a date."""
-    return publish_clean_layer(open_raw(spark, raw).activity, as_of, Warehouse(spark, warehouse))
+    tables = Warehouse(spark, warehouse, schema)
+    return publish_clean_layer(open_raw(spark, raw).activity, as_of, tables)
 
 
 def backfill(
@@ -87,12 +97,34 @@ def merge_facts(spark: SparkSession, *, raw: str, target: str, first_load: date)
 
 
 def train(
-    spark: SparkSession, *, raw: str, warehouse: str, trees: int = PRODUCTION.trees
+    spark: SparkSession,
+    *,
+    raw: str,
+    warehouse: str,
+    schema: str = "",
+    trees: int = PRODUCTION.trees,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Train on the published snapshot; publish the model, its metrics and its predictions."""
-    tables = Warehouse(spark, warehouse)
+    tables, settings = Warehouse(spark, warehouse, schema), replace(PRODUCTION, trees=trees)
     training = training_rows(tables, open_raw(spark, raw).labels)
-    return train_and_publish(training, tables, replace(PRODUCTION, trees=trees)).metrics
+    return train_and_publish(training, tables, settings, max_bins=max_bins).metrics
+
+
+def promote(
+    spark: SparkSession,
+    *,
+    raw: str,
+    warehouse: str,
+    model: str,
+    schema: str = "",
+    trees: int = PRODUCTION.trees,
+) -> DataFrame:
+    """Retrain, and publish the new model with its predictions only if it beats the saved one."""
+    tables, settings = Warehouse(spark, warehouse, schema), replace(PRODUCTION, trees=trees)
+    training = training_rows(tables, open_raw(spark, raw).labels)
+    challenge(training, ChurnModel.open(spark, model), tables, settings)
+    return tables.read(published.PROMOTION)
 
 
 def score(
@@ -113,12 +145,20 @@ def explain(
 
 
 def uplift(
-    spark: SparkSession, *, raw: str, warehouse: str, trees: int = ForestSettings.trees
+    spark: SparkSession,
+    *,
+    raw: str,
+    warehouse: str,
+    schema: str = "",
+    trees: int = ForestSettings.trees,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_users: int = ForestSettings.min_leaf_users,
 ) -> DataFrame:
     """Estimate and publish each user's uplift from the published snapshot."""
-    tables = Warehouse(spark, warehouse)
+    tables = Warehouse(spark, warehouse, schema)
     training = training_rows(tables, open_raw(spark, raw).labels)
-    return publish_effects(training, tables.table(published.UPLIFT_EFFECTS), ForestSettings(trees))
+    settings = ForestSettings(trees, max_depth, min_leaf_users)
+    return publish_effects(training, tables.table(published.UPLIFT_EFFECTS), settings)
 
 
 def dashboard(
@@ -129,18 +169,41 @@ def dashboard(
 
 
 def nightly(
-    spark: SparkSession, *, raw: str, landing: str, model: str, warehouse: str, as_of: date
+    spark: SparkSession,
+    *,
+    raw: str,
+    landing: str,
+    model: str,
+    warehouse: str,
+    as_of: date,
+    schema: str = "",
 ) -> DataFrame:
     """Take in new deliveries, rebuild the snapshot and publish fresh scores."""
-    saved = ChurnModel.open(spark, model)
-    return refresh_scores(open_raw(spark, raw), landing, saved, as_of, Warehouse(spark, warehouse))
+    saved, tables = ChurnModel.open(spark, model), Warehouse(spark, warehouse, schema)
+    return refresh_scores(open_raw(spark, raw), landing, saved, as_of, tables)
 
 
 def refresh(
-    spark: SparkSession, *, raw: str, warehouse: str, as_of: date, run_id: str = ""
+    spark: SparkSession,
+    *,
+    raw: str,
+    warehouse: str,
+    as_of: date,
+    schema: str = "",
+    run_id: str = "",
 ) -> DataFrame:
     """Run everything from features to dashboard, resuming where a stopped run left off."""
-    return FullRefresh(open_raw(spark, raw), Warehouse(spark, warehouse), as_of, run_id).run()
+    tables = Warehouse(spark, warehouse, schema)
+    return FullRefresh(open_raw(spark, raw), tables, as_of, run_id).run()
+
+
+def publish(
+    spark: SparkSession, *, raw: str, model: str, warehouse: str, schema: str, as_of: date
+) -> DataFrame:
+    """Rebuild all that a dashboard reads with a saved model, under names in a catalog schema."""
+    inputs, saved = open_raw(spark, raw), ChurnModel.open(spark, model)
+    tables = Warehouse(spark, warehouse, schema)
+    return publish_dashboard_tables(inputs.activity, inputs.labels, saved, as_of, tables)
 
 
 def stream(
@@ -157,7 +220,7 @@ def stream(
     files_per_batch: int = 1_000,
 ) -> DataFrame:
     """Keep a table current from raw Parquet folders: every so often, or until it has caught up."""
-    live = LiveTables(RawData(spark, raw), as_of, files_per_batch, model)
+    live = LiveTables(open_raw(spark, raw), as_of, files_per_batch, model)
     sink = Sink(Table(spark, target), every)
     getattr(live, keep)(sink).awaitTermination()
     return sink.table.read()

@@ -8,17 +8,12 @@ from holdfast.churn.model import ChurnModel
 from holdfast.churn.scoring import score_snapshot
 from holdfast.features.facts import user_dimension
 from holdfast.features.snapshot import publish_snapshot
-from holdfast.ingest.deliveries import Deliveries, append_new_files
-from holdfast.ingest.users import merge_users
+from holdfast.ingest.intake import take_in
 from holdfast.runtime import side_by_side
 from holdfast.sources import published
-from holdfast.sources.landing import LandingFolder
-from holdfast.sources.raw import Activity, RawData
-from holdfast.sources.schemas import ACTIVITY_FEEDS, CAMPAIGNS, EVENTS, ORDERS, USERS, Feed
+from holdfast.sources.raw import RawData
 from holdfast.sources.tables import Warehouse
 
-NIGHTLY_FEEDS = (USERS, *ACTIVITY_FEEDS)
-
 
 def refresh_scores(
     raw: RawData, landing_folder: str, model: ChurnModel, run_date: date, warehouse: Warehouse
@@ -28,27 +23,11 @@ def refresh_scores(
     The raw tables stay as they are; delivered records accumulate in ``delivered_<feed>`` tables
     that take each file once. Returns the published snapshot with the published predictions.
     """
-    deliveries = Deliveries.read(LandingFolder(raw.spark, landing_folder, NIGHTLY_FEEDS))
-
-    def with_delivered(feed: Feed) -> DataFrame:
-        records = deliveries.accepted(feed).drop("text")
-        delivered = append_new_files(records, warehouse.table(f"delivered_{feed.name}"))
-        return raw.read(feed).select(*feed.columns).union(delivered.select(*feed.columns))
-
-    rejected = deliveries.rejected(NIGHTLY_FEEDS)
-    users, events, orders, campaigns, _ = side_by_side(
-        raw.spark,
-        lambda: merge_users(raw.users, deliveries, warehouse),
-        lambda: with_delivered(EVENTS),
-        lambda: with_delivered(ORDERS),
-        lambda: with_delivered(CAMPAIGNS),
-        lambda: append_new_files(rejected, warehouse.table(published.REJECTED_RECORDS)),
-    )
-    activity = Activity(users, events, orders, campaigns)
+    activity = take_in(raw, landing_folder, warehouse)
     snapshot, _ = side_by_side(
         raw.spark,
         lambda: publish_snapshot(activity, run_date, warehouse.table(published.CUSTOMER_SNAPSHOT)),
-        lambda: warehouse.table(published.DIM_USERS).replace(user_dimension(users)),
+        lambda: warehouse.table(published.DIM_USERS).replace(user_dimension(activity.users)),
     )
     predictions = score_snapshot(snapshot, model, warehouse.table(published.PREDICTIONS))
     return snapshot.join(predictions, "user_id")

@@ -1,10 +1,17 @@
 """Ready-made end-to-end runs over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.times import date_literal
+from holdfast.ingest.intake import NIGHTLY_FEEDS
+from holdfast.operators.frames import union_all
 from holdfast.plans.datasets import Datasets
-from holdfast.plans.nightly import NIGHTLY_FEEDS, refresh_scores
+from holdfast.plans.nightly import refresh_scores
+from holdfast.plans.publishing import publish_dashboard_tables
 from holdfast.plans.refresh import FullRefresh
+from holdfast.sources.raw import Activity
+from holdfast.sources.schemas import ACTIVITY_FEEDS
 from holdfast.sources.tables import Warehouse
 from holdfast.vocabulary import DELIVERY_DATE, SNAPSHOT_DATE
 
@@ -21,3 +28,17 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = refresh_scores(data, landing, data.model, DELIVERY_DATE, Warehouse.scratch(spark))
     features = ("plan_at_signup", "v30", "rev90", "inactivity_days", "campaign_exposures")
     return scored.select("user_id", *features, "churn_proba", "risk_bucket")
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the schema ``clean`` before and after the late loads; what other sessions find."""
+    data = Datasets(spark, data_dir)
+    clean = Warehouse(spark, Warehouse.scratch(spark).location, schema="clean")
+    on_time = F.col("load_date") <= date_literal(SNAPSHOT_DATE)
+    early = Activity(data.users, *[data.read(feed).where(on_time) for feed in ACTIVITY_FEEDS])
+
+    def publish(run: int, activity: Activity) -> DataFrame:
+        found = publish_dashboard_tables(activity, data.labels, data.model, SNAPSHOT_DATE, clean)
+        return found.select(F.lit(run).alias("run"), "*")
+
+    return union_all([publish(1, early), publish(2, data.activity)])

@@ -41,8 +41,8 @@ _COUNTED = {
 class FullRefresh:
     """One run of the whole chain. Stages hand over only through published tables.
 
-    Starting it again with the same input, date and ``run_id`` skips the stages that have finished.
-    Give another ``run_id`` to rebuild a date from scratch.
+    Starting it again with unchanged input files, date, settings and ``run_id`` skips the stages
+    that have finished. Any change rebuilds the date from scratch.
     """
 
     raw: RawData
@@ -55,13 +55,15 @@ class FullRefresh:
     def run(self) -> DataFrame:
         """Run the missing stages and return one row that describes the published tables."""
         self.raw.check_schemas()
-        self._run_missing(self.build_features)
+        settings = (self.snapshot_date, self.run_id, self.boosting, self.forests)
+        run = [self.raw.fingerprint(), self.warehouse.schema, *map(str, settings)]
+        self._run_missing(run, self.build_features)
         side_by_side(
             self.raw.spark,
-            lambda: self._run_missing(self.train_model, self.explain_model),
-            lambda: self._run_missing(self.estimate_uplift),
+            lambda: self._run_missing(run, self.train_model, self.explain_model),
+            lambda: self._run_missing(run, self.estimate_uplift),
         )
-        self._run_missing(self.update_dashboard)
+        self._run_missing(run, self.update_dashboard)
         return self.summary()
 
     def build_features(self) -> None:
@@ -102,8 +104,7 @@ class FullRefresh:
             "avg_uplift",
         )
 
-    def _run_missing(self, *stages: Callable[[], None]) -> None:
-        run = [str(self.raw.folder), self.snapshot_date.isoformat(), self.run_id]
+    def _run_missing(self, run: list, *stages: Callable[[], None]) -> None:
         folder = Folder(self.raw.spark, self.warehouse.path("_stages"))
         for stage in stages:
             journal = Journal(folder, stage.__name__)

@@ -19,6 +19,10 @@ class Folder:
     def uri(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def absolute(self, name: str) -> str:
+        """Like ``uri``, but with the scheme, and independent of the working directory."""
+        return self._storage.makeQualified(self._path(name)).toString()
+
     def create(self) -> str:
         """Make sure that the folder exists, and return its full address, scheme included."""
         path = self._storage.makeQualified(self._path_class(self.location))

@@ -1,7 +1,10 @@
 """The landing folder, into which source systems deliver CSV files.
 
 A file is named ``<feed>_<delivery time>_<file id>.csv``, as in ``events_20240704T013000_17.csv``.
-A one-off extract may be a plain ``events.csv``: file 0, delivered when it was last modified.
+The id may be left out, the time may be a date, and a plain ``events.csv`` counts as delivered when
+it was last modified. A file without an id gets one from its name, size and modification time, so a
+new file under an old name is a new delivery. Case does not matter, and ``.gz`` may follow. Any
+other CSV file whose name starts with a feed's fails the job, so that none is lost unnoticed.
 """
 
 import uuid
@@ -12,17 +15,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from holdfast.functions.values import sql_text
 from holdfast.operators.arrays import Batches
 from holdfast.runtime import parallelism, scratch_location
 from holdfast.sources.files import Folder
 from holdfast.sources.schemas import FEEDS, Feed
 
-_FILE_NAME = r"^([a-z]+)(?:_([0-9T.]+)_(-?[0-9]+))?\.csv$"
-_COMPACT_TIME = r"^(....)(..)(..)T(..)(..)"
+_FILE_NAME = r"(?i)^([a-z]+)(?:_([0-9]{8}[0-9T.]*)(?:_(-?[0-9]+))?)?\.csv(?:\.gz)?$"
+_COMPACT_TIME = r"(?i)^(....)(..)(..)T(..)(..)"
 
 
 class LandingFolder:
-    """The files of some feeds in a landing folder. Other files are ignored."""
+    """The files of some feeds in a landing folder. Files of no such feed are ignored."""
 
     def __init__(self, spark: SparkSession, location: str, feeds: Sequence[Feed] = FEEDS):
         self.spark = spark
@@ -34,14 +38,26 @@ class LandingFolder:
         """A new landing folder in the cluster's shared working folder."""
         return cls(spark, scratch_location(spark, "landing"), feeds)
 
-    def lines(self) -> DataFrame:
-        """Every line of every file. A large file is read in blocks, by several tasks."""
-        return self._lines(self.spark.read)
+    def files(self) -> DataFrame:
+        """A row per file, from the folder's listing alone."""
+        listed = self.spark.read.format("binaryFile").load(self.location, **self._name_filter())
+        return listed.select(*_file_metadata()).withColumns(file_properties())
+
+    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Every line of the named files, or of all. A large one is read by several tasks."""
+        lines = self._lines(self.spark.read)
+        if names is None:
+            return lines
+        return lines.where(f"file_name IN ({', '.join(map(sql_text, names)) or 'NULL'})")
 
     def line_stream(self, files_per_batch: int) -> DataFrame:
-        """The lines of each file once, as the files arrive."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader)
+        """The lines of each file once, as the files arrive.
+
+        A stream would not notice a new file under an old name, so it refuses plain names.
+        """
+        lines = self._lines(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        name = F.when(F.col("file_name").contains("_"), F.col("file_name")).otherwise(_complaint())
+        return lines.withColumn("file_name", name)
 
     def restore(self, archive: DataFrame) -> int:
         """Write archived deliveries back as files, from the executors, and return their number.
@@ -75,14 +91,18 @@ class LandingFolder:
     def _feed_names(self) -> list[str]:
         return [feed.name for feed in self.feeds]
 
+    def _name_filter(self) -> dict[str, str]:
+        def any_case(word: str) -> str:
+            return "".join(f"[{letter}{letter.upper()}]" for letter in word)
+
+        feeds = ",".join(map(any_case, self._feed_names()))
+        return {"pathGlobFilter": "{" + feeds + "}*." + any_case("csv") + "{,.gz}"}
+
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        pattern = "{" + ",".join(self._feed_names()) + "}{.csv,_*_*.csv}"
-        lines = reader.schema("value string").text(
-            self.location, lineSep="\n", pathGlobFilter=pattern
-        )
+        reader = reader.schema("value string").options(**self._name_filter())
+        lines = reader.text(self.location, lineSep="\n")
         return lines.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
+            *_file_metadata(),
             F.col("_metadata.file_block_start").alias("block"),
             F.regexp_replace("value", r"\r\z", "").alias("text"),
         )
@@ -91,12 +111,30 @@ class LandingFolder:
 def file_properties() -> dict[str, Column]:
     """What ``file_name`` says about a delivery. A name that does not say it fails the job."""
     feed, stamp, number = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3))
-    is_extract = F.col("file_name") == F.concat(feed, F.lit(".csv"))
-    complaint = F.raise_error(F.concat(F.lit("badly named delivery: "), "file_name"))
-    time = F.regexp_replace(stamp, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz")
+    feed = F.when(F.lower(feed).isin([known.name for known in FEEDS]), F.lower(feed))
+    full_stamp = F.regexp_replace(stamp, "^.{8}$", "$0T000000")
+    time = F.regexp_replace(full_stamp, _COMPACT_TIME, "$1-$2-$3 $4:$5:").try_cast("timestamp_ntz")
     modified = F.col("modified_at").cast("timestamp_ntz")
+
+    def unless_given(part: Column, given: Column, default: Column) -> Column:
+        value = F.when(part == "", default).otherwise(given)
+        return F.coalesce(F.when(feed.isNotNull(), value), _complaint())
+
+    derived_id = F.xxhash64("file_name", "file_size", "modified_at")
     return {
-        "target_table": feed,
-        "delivered_at": F.coalesce(time, F.when(is_extract, modified), complaint),
-        "file_id": F.coalesce(number.try_cast("long"), F.when(is_extract, 0), complaint),
+        "target_table": F.coalesce(feed, _complaint()),
+        "delivered_at": unless_given(stamp, time, modified),
+        "file_id": unless_given(number, number.try_cast("long"), derived_id),
     }
+
+
+def _file_metadata() -> list[Column]:
+    return [
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    ]
+
+
+def _complaint() -> Column:
+    return F.raise_error(F.concat(F.lit("badly named delivery: "), "file_name"))

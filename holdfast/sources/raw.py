@@ -1,10 +1,12 @@
 """The raw layer: the input tables that everything else is derived from."""
 
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import schemas
+from holdfast.sources.files import Folder
 from holdfast.sources.schemas import Feed
 from holdfast.sources.tables import Warehouse
 
@@ -45,6 +47,12 @@ class RawData:
         for feed in feeds:
             schemas.require_schema(self.table(feed.table_name), feed.table_schema, feed.table_name)
 
+    def fingerprint(self) -> int | None:
+        """A number that changes when a file of a raw table is added, removed or rewritten."""
+        folders = [self.path(feed.table_name) for feed in schemas.FEEDS]
+        files = self.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
     @property
     def users(self) -> DataFrame:
         return self.read(schemas.USERS)
@@ -73,6 +81,15 @@ class RawData:
 class LoadedRawData(RawData):
     """Raw tables in a warehouse, as the CSV loader publishes them."""
 
+    def path(self, table_name: str) -> str:
+        """The folder that the last load wrote. Another load writes another."""
+        table = Warehouse(self.spark, self.folder).table(table_name)
+        if folders := table.current_folders():
+            return dirname(folders[0]) if table.version().partition_by else folders[0]
+        nothing = Folder(self.spark, table.folder.uri("no-rows"))
+        nothing.create()
+        return nothing.location
+
     def table(self, table_name: str) -> DataFrame:
         return Warehouse(self.spark, self.folder).read(table_name)
 

@@ -9,24 +9,25 @@ Each table has one writer at a time.
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from itertools import groupby
-from posixpath import basename, dirname
+from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.frames import join_matching_nulls
 from holdfast.runtime import scratch_location
 from holdfast.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
-# Upserts are kept side by side until there are this many, and then folded into one folder.
+# A partition's upserts are kept side by side until there are more, and then folded into one folder.
 MAX_PENDING_UPSERTS = 16
-_CHANGE, _REMOVED = "_change", "_removed"
+_CHANGE, _REMOVED, _PARTITION = "_change", "_removed", "_partition"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,36 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def only(self, partitions: Iterable) -> "Version":
+        """The same version, narrowed to the partitions with the given date or integer values."""
+        names = {f"{self.partition_by}={_NULL_PARTITION if p is None else p}" for p in partitions}
+        return replace(self, folders=[name for name in self.folders if basename(name) in names])
+
+    def without(self, part: "Version") -> "Version":
+        return replace(self, folders=sorted(set(self.folders) - set(part.folders)))
+
+    def piled_above(self, height: int) -> "Version":
+        """The same version, narrowed to the partitions that have more than so many folders."""
+        partition_of = {name: name.partition("/")[2] for name in self.folders}
+        piles = Counter(partition_of.values())
+        piled = [name for name in self.folders if piles[partition_of[name]] > height]
+        return replace(self, folders=piled)
+
 
 class Table:
-    """A Parquet table at a location on shared storage, changed only in whole versions."""
+    """A Parquet table at a location on shared storage, changed only in whole versions.
+
+    With a ``catalog_name``, each unpartitioned ``replace`` also points a permanent view of that
+    name at the new files, so that other sessions can read the table in plain SQL.
+    """
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
     write_options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, location: str, **write_options: str):
+    def __init__(self, spark: SparkSession, location: str, catalog_name: str = "", **write_options):
         self.spark = spark
+        self.catalog_name = catalog_name
         self.write_options = {**self.options, **self.write_options, **write_options}
         self.folder = Folder(spark, location)
         self._versions = Journal(self.folder, "version")
@@ -82,19 +103,29 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current or a given version. Later versions do not change the frame."""
         version = version or self.version()
-        return self._resolve(self._stored(version), version)
+        if not version.keys:
+            return self._stored(version)
+        piled = version.piled_above(1)
+        latest = _latest(self._stored(piled), version.keys)
+        return _live(self._stored(version.without(piled)).union(latest))
 
-    def read_joined(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows joined with ``wanted``, which has one row per value of a key column.
+    def read_matching(self, wanted: DataFrame, partitions: Iterable) -> DataFrame:
+        """The upserted rows in some partitions that match the key columns of a ``wanted`` row.
 
-        Only the matching rows have their upserts resolved.
+        No other partition is opened, and only the matching rows have their upserts resolved.
         """
-        version = self.version()
-        return self._resolve(self._stored(version).join(wanted, key), version)
+        version = self.version().only(partitions)
+        matching = join_matching_nulls(self._stored(version), wanted, wanted.columns, "semi")
+        return _live(_latest(matching, version.keys))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes) -> "Table":
         """Make ``rows`` the whole table."""
-        return self._publish(rows, Version(self.version().number, partition_by=partition_by), notes)
+        self._publish(rows, Version(self.version().number, partition_by=partition_by), notes)
+        if self.catalog_name and not partition_by:
+            files = self.folder.absolute(*self.version().folders).replace("`", "``")
+            command = "ALTER" if self.spark.catalog.tableExists(self.catalog_name) else "CREATE"
+            self.spark.sql(f"{command} VIEW {self.catalog_name} AS SELECT * FROM parquet.`{files}`")
+        return self
 
     def append(self, rows: DataFrame, **notes) -> "Table":
         """Add rows."""
@@ -104,54 +135,48 @@ class Table:
         self, rows: DataFrame, partition_by: str, values: Iterable, **notes
     ) -> "Table":
         """Swap the partitions with the given date or integer values for ``rows``."""
-        last = self.version()
-        replaced = {f"{partition_by}={value}" for value in values}
-        kept = [folder for folder in last.folders if basename(folder) not in replaced]
-        return self._publish(rows, replace(last, partition_by=partition_by, folders=kept), notes)
+        last = replace(self.version(), partition_by=partition_by)
+        return self._publish(rows, last.without(last.only(values)), notes)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        partition: Column | None = None,
+        **notes,
     ) -> "Table":
         """Insert or overwrite ``rows`` by key and drop the ``removed`` keys.
 
-        Only the changes are written, and readers take the latest row of each key.
+        Only the changes are written, and readers take the latest row of each key. ``partition``, an
+        integer that follows from the keys, divides the table into parts that are folded separately.
         """
-        last = replace(self.version(), keys=list(keys))
-        changes = rows.withColumn(_REMOVED, F.lit(False))
+        changes, last = rows.withColumn(_REMOVED, F.lit(False)), self.version()
         if removed is not None:
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)), True)
         changes = changes.withColumn(_CHANGE, F.lit(last.number))
-        if len(last.folders) < MAX_PENDING_UPSERTS:
-            return self._publish(changes, last, notes)
-        folded = _latest(self._stored(last).unionByName(changes), keys).where(~F.col(_REMOVED))
-        return self._publish(folded, replace(last, folders=[]), notes)
+        if partition is not None:
+            changes = changes.withColumn(_PARTITION, partition)
+            last = replace(last, partition_by=_PARTITION)
+        last = self._publish(changes, replace(last, keys=list(keys)), notes).version()
+        piled = last.piled_above(MAX_PENDING_UPSERTS)
+        if not piled.folders:
+            return self
+        folded = _latest(self._stored(piled), keys).where(~F.col(_REMOVED))
+        return self._publish(folded, last.without(piled), {})
 
     def _stored(self, version: Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.folder.location}")
         schema = StructType.fromJson(version.schema)
-        if version.partition_by is None or not version.folders:
-            return self._scan(schema, version.folders)
-        scans = [
-            self._scan(schema, folders, basePath=self.folder.uri(parent))
-            for parent, folders in groupby(sorted(version.folders), dirname)
-        ]
-        return reduce(DataFrame.union, scans).select(*schema.fieldNames())
-
-    def _scan(self, schema: StructType, folders: Iterable[str], **options: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.options, **options)
-        return reader.schema(schema).load([self.folder.uri(folder) for folder in folders])
-
-    @staticmethod
-    def _resolve(stored: DataFrame, version: Version) -> DataFrame:
-        if not version.keys:
-            return stored
-        latest = _latest(stored, version.keys) if len(version.folders) > 1 else stored
-        return latest.where(~F.col(_REMOVED)).drop(_REMOVED, _CHANGE)
+        reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
+        if version.partition_by and version.folders:
+            reader = reader.option("basePath", self.folder.location)
+        return reader.load(list(map(self.folder.uri, version.folders))).to(schema.toNullable())
 
     def _publish(self, rows: DataFrame, base: Version, notes: dict) -> "Table":
         """Write rows to a new folder, then name it in the version that follows ``base``."""
-        name = f"data-{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        name = f"data-version={base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.file_format).options(**self.write_options)
         writer.save(self.folder.uri(name), partitionBy=base.partition_by)
         written = [name]
@@ -191,10 +216,19 @@ class CsvTable(Table):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of published tables, one sub-folder each."""
+    """A folder of published tables, one sub-folder each.
+
+    With a ``schema``, the tables that are replaced as a whole are named in Spark's catalog too.
+    """
 
     spark: SparkSession
     location: str
+    schema: str = ""
+
+    def __post_init__(self):
+        if self.schema:
+            home = Folder(self.spark, self.location).absolute("_schema").replace("'", "\\'")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{home}'")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -205,7 +239,7 @@ class Warehouse:
         return f"{str(self.location).rstrip('/')}/{name}"
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+        return Table(self.spark, self.path(name), self.schema and f"{self.schema}.{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -220,3 +254,7 @@ class Warehouse:
 def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     successor = F.lead(_CHANGE).over(Window.partitionBy(*keys).orderBy(_CHANGE))
     return changes.withColumn("_next", successor).where("_next IS NULL").drop("_next")
+
+
+def _live(latest: DataFrame) -> DataFrame:
+    return latest.where(~F.col(_REMOVED)).drop(_REMOVED, _CHANGE, _PARTITION)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.features.facts import event_type_counts, user_day_facts
-from holdfast.functions.times import interval
+from holdfast.features.incremental import KEYS, MAX_PERIODS, week_of_day
+from holdfast.functions.times import interval, week_number
 from holdfast.journeys.sessions import VISIT_START, fragments, merge_visits, with_visit_start
-from holdfast.operators.frames import union_all
+from holdfast.operators.frames import collect_at_most, union_all
 from holdfast.runtime import materialize
 from holdfast.streaming.sink import Sink
 from holdfast.vocabulary import FUNNEL_STAGES, SESSION_GAP
@@ -19,7 +20,7 @@ _SESSION_KEYS = ("user_id", "session_start")
 
 def keep_daily_facts(events: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep one row per user and day at its latest totals."""
-    return sink.upsert(user_day_facts(events), ("user_id", "day"))
+    return sink.upsert(user_day_facts(events), KEYS, partition=week_of_day())
 
 
 def keep_funnel_windows(events: DataFrame, sink: Sink) -> StreamingQuery:
@@ -42,20 +43,35 @@ def keep_sessions(events: DataFrame, sink: Sink, gap: timedelta = SESSION_GAP) -
 
     Spark's session windows need a watermark to emit anything, so the table itself is the state:
     each batch's fragments are merged with those stored visits of their users that they can reach.
+    Visits are partitioned by the week of their start. The table notes the last week that each
+    partition's visits run into, so a batch opens only the partitions that overlap its own weeks.
     """
+    start, end = F.col("session_start"), F.col("session_end")
+
+    def week_spans(visits: DataFrame, margin: timedelta) -> list:
+        first, last = week_number(start - interval(margin)), week_number(end + interval(margin))
+        return collect_at_most(visits.groupBy(first).agg(F.max(last)), MAX_PERIODS, "weeks")
 
     def merge(batch: DataFrame, number: int) -> None:
-        pieces = fragments(batch, gap).withColumn("fresh", F.lit(True))
-        if sink.table.exists():
-            since = F.min("event_time") - interval(gap)
-            reach = batch.groupBy("user_id").agg(since.alias("since"))
-            near = sink.table.read_joined(reach, "user_id").where("session_end >= since")
-            pieces = union_all([pieces, near.drop("since").withColumn("fresh", F.lit(False))])
+        pieces = materialize(fragments(batch, gap).withColumn("fresh", F.lit(True)))
+        runs_into = dict(sink.table.notes().get("runs_into", []))
+        if runs_into:
+            spans = week_spans(pieces, gap)
+            weeks = {w for w, to in runs_into.items() for a, b in spans if w <= b and a <= to}
+            near = sink.table.read_matching(pieces.select("user_id").distinct(), weeks)
+            pieces = union_all([pieces, near.withColumn("fresh", F.lit(False))])
         linked = materialize(with_visit_start(pieces, gap))
         changed = merge_visits(linked, F.bool_or("fresh").alias("fresh")).where("fresh")
         absorbed = linked.where(f"NOT fresh AND session_start != {VISIT_START}")
+        for week, last in week_spans(changed, timedelta()):
+            runs_into[week] = max(last, runs_into.get(week, last))
         sink.table.upsert(
-            changed.drop("fresh"), _SESSION_KEYS, absorbed.select(*_SESSION_KEYS), batch=number
+            changed.drop("fresh"),
+            _SESSION_KEYS,
+            absorbed.select(*_SESSION_KEYS),
+            week_number(start),
+            batch=number,
+            runs_into=sorted(runs_into.items()),
         )
 
     return sink.start(events, merge, "append")

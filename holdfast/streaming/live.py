@@ -12,6 +12,7 @@ from holdfast.churn.scoring import assess_risk
 from holdfast.features.snapshot import build_snapshot
 from holdfast.operators.skew import hot_keys
 from holdfast.runtime import map_concurrently, side_by_side
+from holdfast.sources.files import Journal
 from holdfast.sources.raw import Activity, RawData
 from holdfast.sources.schemas import ACTIVITY_FEEDS, CAMPAIGNS, EVENTS, ORDERS, Feed
 from holdfast.streaming.activity import keep_daily_facts, keep_funnel_windows, keep_sessions
@@ -78,6 +79,14 @@ class LiveTables:
         if self.files_per_batch is None:
             return replay(self.raw, feed, sink.table.folder.uri(f"replay_{feed.name}"))
         folder = self.raw.path(feed.table_name)
+        sources = Journal(sink.table.folder, f"source_{feed.name}")
+        if not sources.last()["number"]:
+            sources.add(folder=folder)
+        if (followed := sources.last()["folder"]) != folder:
+            raise ValueError(
+                f"this table follows {followed}, but {feed.table_name} was loaded again or moved,"
+                " and its rows would count twice; stream into a new table"
+            )
         return file_stream(self.raw.spark, folder, feed, self.files_per_batch)
 
     def _saved_model(self) -> ChurnModel:

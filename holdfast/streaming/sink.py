@@ -10,7 +10,7 @@ state is never evicted. It is therefore kept in RocksDB, unless the session name
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.runtime import materialize, parallelism, session_defaults
@@ -64,6 +64,7 @@ class Sink:
         totals: DataFrame,
         keys: Sequence[str],
         finish: Callable[[DataFrame], DataFrame] | None = None,
+        partition: Column | None = None,
     ) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregation, or what ``finish`` makes of them.
 
@@ -72,7 +73,7 @@ class Sink:
 
         def write(changed: DataFrame, number: int) -> None:
             rows = finish(materialize(changed)) if finish else changed
-            self.table.upsert(rows, keys, batch=number)
+            self.table.upsert(rows, keys, partition=partition, batch=number)
 
         return self.start(totals, write, "update")
 

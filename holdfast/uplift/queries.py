@@ -11,6 +11,7 @@ from holdfast.sources.tables import Table
 from holdfast.uplift.diagnostics import balance, bootstrap_interval, effects_by_segment, gain_curve
 from holdfast.uplift.effects import publish_effects, stratified_effects
 from holdfast.uplift.forests import forest_scores
+from holdfast.uplift.holdback import holdback_lift
 from holdfast.uplift.promotions import orders_by_promo_type, retention_by_promo_type
 from holdfast.uplift.refutation import refute
 from holdfast.uplift.study import SCORE_COLUMNS, study_users, with_outcomes
@@ -84,6 +85,12 @@ def promo_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_by_promo_type(raw.orders, raw.campaigns)
 
 
+def promo_holdback_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sending each kind of promotion adds within a week, against those that were held back."""
+    raw = RawData(spark, data_dir)
+    return holdback_lift(raw.events, raw.orders, raw.campaigns)
+
+
 def _encoded_study(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:
     study = study_users(fill_with_means(Datasets(spark, data_dir).training, NUMERIC_COVARIATES))
     return study, Encoder.fit(study, NUMERIC_COVARIATES)

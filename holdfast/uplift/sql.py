@@ -94,3 +94,28 @@ SELECT promo_type, sends, reached_users, count(user_id) AS orders,
     count(DISTINCT user_id) AS buyers, coalesce(sum(order_amount), 0) AS revenue
 FROM sent LEFT JOIN credited ON promo_type IS NOT DISTINCT FROM winner GROUP BY ALL
 """
+
+PROMO_HOLDBACK_LIFT = """
+WITH promotions AS (
+    SELECT DISTINCT user_id, campaign_time AS opens, campaign_time + INTERVAL 168 HOUR AS closes,
+        promo_type, treatment
+    FROM raw_campaigns
+    WHERE user_id IS NOT NULL AND campaign_time IS NOT NULL AND treatment IN (0, 1)),
+measured AS (
+    SELECT promo_type, treatment,
+        (SELECT count(*) > 0 FROM raw_events e
+            WHERE e.user_id = p.user_id AND event_time BETWEEN opens AND closes)::DOUBLE AS active,
+        (SELECT count(*) > 0 FROM raw_orders o
+            WHERE o.user_id = p.user_id AND order_time BETWEEN opens AND closes)::DOUBLE AS ordered,
+        (SELECT coalesce(sum(order_amount), 0) FROM raw_orders o
+            WHERE o.user_id = p.user_id AND order_time BETWEEN opens AND closes) AS revenue
+    FROM promotions p)
+SELECT promo_type, outcome,
+    count(*) FILTER (treatment = 1) AS sent, count(*) FILTER (treatment = 0) AS held_back,
+    avg(x) FILTER (treatment = 1) AS sent_mean, avg(x) FILTER (treatment = 0) AS held_mean,
+    sent_mean - held_mean AS lift,
+    sqrt(var_samp(x) FILTER (treatment = 1) / sent
+        + var_samp(x) FILTER (treatment = 0) / held_back) AS std_error
+FROM measured UNPIVOT (x FOR outcome IN (active, ordered, revenue))
+GROUP BY promo_type, outcome
+"""

@@ -11,6 +11,7 @@ from holdfast.churn import queries
 from holdfast.churn.boosting import BoostingSettings, TrainingSet
 from holdfast.churn.experiments import logistic_weights, predict_forward
 from holdfast.churn.model import ChurnModel
+from holdfast.churn.promotion import challenge
 from holdfast.churn.scoring import load_edges, publish_edges, score_snapshot
 from holdfast.churn.split import with_split
 from holdfast.churn.sql import NIGHTLY_SCORE
@@ -21,9 +22,10 @@ from holdfast.sources import published
 from holdfast.sources.schemas import SchemaError
 from holdfast.sources.tables import Warehouse
 from holdfast.vocabulary import BUCKETS, FORWARD_DATES
-from tests.support.brute_force import quintile_names, roc_auc
+from tests.support.brute_force import quintile_names, roc_auc, silence_auc
 from tests.support.compare import assert_same_rows, by_user, run_sql, sql_frame
 from tests.support.failures import stopped_at_publish
+from tests.support.models import model_of, stump
 
 SMALL = BoostingSettings(trees=12, max_depth=3)
 
@@ -39,11 +41,6 @@ def labelled(medium):
     return medium.training.where(is_labelled())
 
 
-def silence_auc(users: pd.DataFrame) -> float:
-    """How well days of inactivity alone rank the users."""
-    return roc_auc(users.inactivity_days.fillna(180), users.is_churn)
-
-
 def test_split_holds_out_exactly_a_fifth_of_each_class(spark, data_dir):
     users = by_user(queries.stratified_split(spark, data_dir))
     assert set(users.split) == {"train", "test"} and set(users.is_churn) == {0, 1}
@@ -75,6 +72,7 @@ def test_training_publishes_metrics_predictions_and_a_model_that_repeats_them(pr
     test = users[users.split == "test"]
     assert metrics[:3] == ((users.split == "train").sum(), len(test), test.is_churn.sum())
     assert metrics.roc_auc == pytest.approx(roc_auc(test.churn_proba, test.is_churn))
+    assert metrics.average_precision >= 2 * test.is_churn.mean()
     assert metrics[6:] == tuple(pd.crosstab(test.is_churn, test.churn_proba >= 0.5).to_numpy().flat)
 
     saved = ChurnModel.load(warehouse.table(published.CHURN_MODEL))
@@ -102,7 +100,7 @@ def test_scores_do_not_depend_on_how_the_training_rows_are_laid_out(labelled):
 
 
 def test_one_stump_at_a_time_takes_the_steps_of_plain_newton_boosting(labelled):
-    settings = BoostingSettings(4, 1, 0.3, 1.0, 1.0, l2_penalty=25.0, trees_per_pass=1)
+    settings = BoostingSettings(4, 1, 0.3, 1.0, 1.0, l2_penalty=25.0)
     rows = labelled.withColumns({"region": F.lit(""), "plan_at_signup": F.lit("")})
     rows = rows.withColumns({"acq_channel": F.lit(""), "sup30": F.least("sup30", F.lit(2))})
     model = TrainingSet.prepare(rows, numeric=["sup30"]).fit(settings)
@@ -120,9 +118,9 @@ def test_one_stump_at_a_time_takes_the_steps_of_plain_newton_boosting(labelled):
     assert users.churn_proba.to_numpy() == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
 
 
-def test_growing_ten_trees_per_pass_scores_much_like_growing_one(labelled):
+def test_staggered_trees_score_much_like_those_grown_one_by_one(labelled):
     rows, settings = TrainingSet.prepare(labelled), replace(SMALL, trees=40)
-    together, singly = (rows.fit(replace(settings, trees_per_pass=count)) for count in (10, 1))
+    together, singly = (rows.fit(replace(settings, staggered=way)) for way in (True, False))
     users = by_user(singly.score(together.score(labelled), "singly"))
     assert (users.churn_proba - users.singly).abs().mean() < 0.02
 
@@ -151,6 +149,30 @@ def test_a_reloaded_model_gives_the_same_scores(spark, awkward_dir):
     assert users.risk_bucket.tolist() == quintile_names(users.reloaded_proba)
 
 
+def test_a_reloaded_model_ranks_better_than_inactivity_alone(spark, medium_dir, labelled):
+    users = by_user(labelled).join(by_user(queries.rescore_saved_model(spark, medium_dir)))
+    assert roc_auc(users.reloaded_proba, users.is_churn) > silence_auc(users)
+
+
+def test_a_challenger_serves_only_if_it_wins(medium, warehouse):
+    def serving() -> ChurnModel:
+        return ChurnModel.load(warehouse.table(published.CHURN_MODEL))
+
+    poor = model_of(stump("v30", 1.0, 3.0))
+    won = challenge(medium.training, poor, warehouse, SMALL)
+    assert won.where("NOT promoted OR churn_proba != challenger_proba").isEmpty()
+    assert ChurnModel.load(warehouse.table(published.CHAMPION_MODEL)) == poor
+    champion = serving()
+    assert champion == ChurnModel.load(warehouse.table(published.CHALLENGER_MODEL))
+
+    challenge(medium.training, champion, warehouse, replace(SMALL, trees=2))
+    decision = warehouse.read(published.PROMOTION).first()
+    assert decision.champion_loss < decision.challenger_loss < decision.constant_loss
+    assert not decision.promoted and serving() == champion
+    predictions = warehouse.read(published.PREDICTIONS)
+    assert_same_rows(predictions, won.select(*predictions.columns).toArrow())
+
+
 def test_failed_scoring_leaves_the_previous_predictions(awkward, table):
     score_snapshot(awkward.training, awkward.model, table)
     with pytest.raises(SchemaError, match="lacks columns of the model: region"):

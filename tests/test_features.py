@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from holdfast.features import queries, sql
@@ -17,7 +16,7 @@ from holdfast.features.encoding import (
 from holdfast.features.incremental import apply_load, maintain_facts
 from holdfast.features.labels import derive_labels, publish_labels
 from holdfast.features.snapshot import backfill_history, build_snapshot
-from holdfast.operators.frames import TooLargeError, small_frame
+from holdfast.operators.frames import small_frame
 from holdfast.sources.raw import RawData
 from holdfast.sources.tables import CsvTable
 from holdfast.vocabulary import HISTORY_DATES, SNAPSHOT_DATE
@@ -95,15 +94,16 @@ def test_no_load_counts_twice_after_a_stop_or_when_offered_again(awkward, table)
     assert table.version() == version
 
 
-def test_a_load_rewrites_only_the_months_that_it_touches(spark, table, tmp_path):
+def test_a_load_writes_only_the_rows_that_it_changes(spark, table, tmp_path):
     events = [
-        (1, datetime(2024, month, 1), "web", "view", None, date(2024, 6, day))
-        for month, day in ((1, 1), (2, 1), (2, 2))
+        (user, datetime(2024, month, 1), "web", "view", None, date(2024, 6, day))
+        for user, month, day in ((1, 1, 1), (1, 2, 1), (2, 2, 1), (1, 2, 2))
     ]
     raw = RawData(spark, write_raw(tmp_path, events=events))
     maintain_facts(raw.events, date(2024, 6, 2), table)
-    january, february = table.version().folders
-    assert january.startswith("data-0000000001") and february.startswith("data-0000000002")
+    *history, change = table.current_folders()
+    written = spark.read.parquet(change).select("user_id", "day", "views").collect()
+    assert len(history) == 2 and written == [(1, date(2024, 2, 1), 2)]
 
 
 def test_encoder_handles_constant_empty_and_unseen_values_and_loads_back(spark, table):
@@ -121,14 +121,13 @@ def test_encoder_handles_constant_empty_and_unseen_values_and_loads_back(spark,
     assert Encoder.of(stored) == encoder
 
 
-def test_encoding_takes_more_levels_than_a_model_may_have(spark, table):
+def test_encoding_takes_thousands_of_levels(spark, table):
     level = "if(id % 3 = 0, '0', lpad(id, 5, '0')) AS region"
     users = spark.range(6_000).selectExpr("id AS user_id", level, "1 AS v30")
     stored = publish_features(users, table, ["v30"], ["region"])
     indicators = encode_long(users, stored).where("value = 1").select("user_id", "position")
     assert dict(indicators.collect()) == {n: n - n // 3 if n % 3 else 0 for n in range(6_000)}
-    with pytest.raises(TooLargeError, match="encoded features"):
-        Encoder.of(stored)
+    assert len(Encoder.of(stored).features) == 4_002
 
 
 def test_imputation_leaves_an_empty_column_empty(spark):

@@ -1,13 +1,17 @@
 """Loading, merging and exporting CSV. All file contents here are made up for the tests."""
 
+import gzip
+import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from holdfast.features.incremental import maintain_facts
 from holdfast.ingest.deliveries import Deliveries
 from holdfast.ingest.export import export_tables
+from holdfast.ingest.intake import take_in
 from holdfast.ingest.load import load_deliveries
 from holdfast.ingest.sql import LOAD_RAW_TABLES
 from holdfast.ingest.users import merge_users
@@ -21,6 +25,7 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.failures import stopped_at_publish
 
 USER_HEADER = "user_id,signup_date,region,plan_at_signup,acq_channel\n"
+LABEL_FILE = "user_id,is_churn\n1,0\n"
 
 
 def deliver(spark, folder: Path, files: dict[str, str]) -> Deliveries:
@@ -44,11 +49,12 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(spark, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     text = "IS_CHURN,user_id\r\n" + "".join(f"1,{line}\r\n" for line in range(2, 2_000))
-    deliveries = deliver(session, tmp_path, {"labels_20240704T010000_5.csv": text, "log.txt": "x"})
+    name = "labels_20240704T010000_5.csv"
+    deliveries = deliver(session, tmp_path, {name: text, "log.txt": "x"})
     assert LandingFolder(session, str(tmp_path)).lines().select("block").distinct().count() > 10
     records = deliveries.accepted(LABELS).select("line", "user_id").collect()
     assert sorted(records) == [(line, line) for line in range(2, 2_000)]
-    assert deliveries.files().collect() == [("labels", 5, datetime(2024, 7, 4, 1))]
+    assert deliveries.files().collect() == [("labels", 5, datetime(2024, 7, 4, 1), name)]
 
 
 def test_plainly_named_extracts_load_as_raw_tables(spark, warehouse, tmp_path):
@@ -60,9 +66,46 @@ def test_plainly_named_extracts_load_as_raw_tables(spark, warehouse, tmp_path):
     assert order[:3] == (1, datetime(2024, 2, 3), 9.5) and order.load_date is not None
 
 
-def test_a_delivery_without_a_file_id_fails_the_job(spark, tmp_path):
-    with pytest.raises(Exception, match="badly named delivery: labels_final_v2.csv"):
-        deliver(spark, tmp_path, {"labels_final_v2.csv": "user_id,is_churn\n1,0\n"})
+def test_names_in_other_case_or_with_only_a_date_load_too(spark, warehouse, tmp_path):
+    names = ("labels.csv", "labels_20240704.csv", "LABELS_20240704T010000_3.CSV")
+    files = deliver(spark, tmp_path, dict.fromkeys(names, LABEL_FILE)).files().collect()
+    assert {row.file_name: row.delivered_at for row in files}[names[1]] == datetime(2024, 7, 4)
+    (tmp_path / "labels.csv.gz").write_bytes(gzip.compress(LABEL_FILE.encode()))
+    report = load_deliveries(LandingFolder(spark, str(tmp_path)), warehouse)
+    assert report.first()[:4] == ("labels", 4, 4, 0)
+
+
+@pytest.mark.parametrize("name", ["labels_final_v2.csv", "Labelsold.csv", "labels_20241399.csv"])
+def test_any_other_name_that_starts_like_a_feed_fails_the_job(spark, tmp_path, name):
+    with pytest.raises(Exception, match=f"badly named delivery: {name}"):
+        deliver(spark, tmp_path, {name: LABEL_FILE})
+
+
+def test_an_old_name_may_bring_a_new_file_and_none_is_read_twice(spark, warehouse, tmp_path):
+    raw, landing = RawData(spark, write_raw(tmp_path / "raw")), tmp_path / "landing"
+    landing.mkdir()
+    header, numbered = "user_id,order_time,order_amount\n", landing / "orders_20240704_1.csv.gz"
+
+    def buyers() -> list[int]:
+        return sorted(row.user_id for row in take_in(raw, str(landing), warehouse).orders.collect())
+
+    assert buyers() == []
+    numbered.write_bytes(gzip.compress(f"{header}1,,\n".encode()))
+    (landing / "orders.csv").write_text(f"{header}2,,\n")
+    assert buyers() == [1, 2]
+    # The file is corrupted on purpose: opening it again would fail the job.
+    numbered.write_bytes(b"no longer compressed")
+    (landing / "orders.csv").write_text(f"{header}3,,\n4,,\n")
+    assert buyers() == buyers() == [1, 2, 3, 4]
+
+
+def test_a_load_validates_once_and_later_jobs_prune_by_load_date(awkward, warehouse, stored_plans):
+    load_deliveries(awkward.landing(), warehouse)
+    assert sum("unreadable" in plan for plan in stored_plans) == 1
+    stored_plans.clear()
+    events = open_raw(awkward.spark, warehouse.location).events
+    maintain_facts(events, date(2024, 1, 1), warehouse.table("facts"))
+    assert re.search(r"PartitionFilters: [^\]]*load_date#\d+ = 2024-03-10", "".join(stored_plans))
 
 
 def test_loading_again_after_a_stop_repeats_nothing(spark, awkward, warehouse):

@@ -1,6 +1,8 @@
 """The multi-stage jobs and the command line, from end to end."""
 
+import shutil
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
@@ -8,25 +10,29 @@ from holdfast import cli
 from holdfast.churn.boosting import BoostingSettings
 from holdfast.churn.sql import NIGHTLY_SCORE
 from holdfast.features import sql as features_sql
-from holdfast.features.incremental import MONTH
 from holdfast.plans.nightly import refresh_scores
+from holdfast.plans.queries import publish_warehouse
 from holdfast.plans.refresh import FullRefresh
 from holdfast.plans.sql import NIGHTLY_REFRESH
 from holdfast.sources import published
 from holdfast.sources.landing import LandingFolder
+from holdfast.sources.raw import RawData
+from holdfast.sources.schemas import ORDERS
 from holdfast.uplift.forests import ForestSettings
 from holdfast.vocabulary import DELIVERY_DATE, SNAPSHOT_DATE
+from tests.support.awkward import write_rows
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.failures import stopped_at_publish
 
+SMALL = {"boosting": BoostingSettings(trees=5), "forests": ForestSettings(trees=5)}
+
 
 def test_full_refresh_resumes_with_the_stage_that_was_stopped(awkward, warehouse):
     def versions() -> list[int]:
         names = (published.CUSTOMER_SNAPSHOT, published.CHURN_MODEL, published.TOP_DRIVERS)
         return [warehouse.table(name).version().number for name in names]
 
-    small = {"boosting": BoostingSettings(trees=5), "forests": ForestSettings(trees=5)}
-    refresh = FullRefresh(awkward, warehouse, SNAPSHOT_DATE, **small)
+    refresh = FullRefresh(awkward, warehouse, SNAPSHOT_DATE, **SMALL)
     with stopped_at_publish(published.TOP_DRIVERS):
         refresh.run()
     assert versions() == [1, 1, 0]
@@ -43,6 +49,24 @@ def test_full_refresh_resumes_with_the_stage_that_was_stopped(awkward, warehouse
         replace(refresh, run_id="again").run()
 
 
+def test_full_refresh_starts_afresh_once_its_input_has_changed(awkward, warehouse, tmp_path):
+    folder = shutil.copytree(awkward.folder, tmp_path / "raw")
+    refresh = FullRefresh(RawData(awkward.spark, str(folder)), warehouse, SNAPSHOT_DATE, **SMALL)
+    assert refresh.run().first().revenue_90d != 7.5
+    write_rows(folder / "raw_orders.parquet", ORDERS, [(1, datetime(2024, 6, 1), 7.5)])
+    assert refresh.run().first().revenue_90d == 7.5
+
+
+def test_a_second_publication_shows_the_late_loads_under_the_same_names(spark, sample_dir):
+    report = {row[:2]: row for row in publish_warehouse(spark, sample_dir).collect()}
+    assert len(report) == 18
+    assert report[1, "fact_user_day"].row_count < report[2, "fact_user_day"].row_count
+    assert report[2, "shap_global"].column_names == ["feature", "abs_mean_shap"]
+    expected = run_sql(sample_dir, NIGHTLY_SCORE)
+    assert report[2, "predictions"].value_sum == pytest.approx(sum(expected[1].to_pylist()))
+    assert_same_rows(spark.newSession().table("clean.predictions"), expected)
+
+
 def test_nightly_job_takes_each_file_once_over_stops_and_several_nights(awkward, warehouse):
     archive, landing = awkward.table("landing_files"), LandingFolder.scratch(awkward.spark)
 
@@ -93,11 +117,15 @@ def test_loaded_tables_feed_the_other_jobs(awkward, warehouse):
     run("export --raw {out} --target {out}/csv")
     run("merge-facts --raw {out} --target {out}/merged --first-load 2024-01-01")
     run("stream-load --landing {landing} --target {out}/landed --rejected {out}/unreadable")
-    warehouse.read("landed").write.parquet(warehouse.path("arriving/raw_events.parquet"))
-    run("stream --keep facts --raw {out}/arriving --target {out}/live --as-of 2024-07-04")
-    merged = warehouse.read("merged").drop("last_load_date", MONTH).toArrow()
+    assert warehouse.read("landed").count() == warehouse.read("raw_events").count()
+    follow = "stream --keep facts --raw {out} --target {out}/live --as-of 2024-07-04"
+    run(follow)
+    merged = warehouse.read("merged").drop("last_load_date").toArrow()
     assert merged.num_rows > 0
     assert_same_rows(warehouse.read("live"), merged)
+    warehouse.table("raw_events").replace(warehouse.read("raw_events"), "load_date")
+    with pytest.raises(ValueError, match="would count twice"):
+        run(follow)
 
 
 def test_a_missing_argument_is_reported_before_spark_starts(capsys):

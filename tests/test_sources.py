@@ -59,7 +59,30 @@ def test_upserts_survive_being_folded(table, pairs, monkeypatch):
         expected = {key: value for key, value in (expected | changed).items() if key not in removed}
         assert contents(table) == set(expected.items())
         assert len(table.current_folders()) <= 2
-    assert table.read_joined(pairs((1, ""), (2, "")).select("key"), "key").collect() == [(1, "e")]
+
+
+def test_only_partitions_with_many_upserts_are_folded(table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    by_parity = {"keys": ["key"], "partition": F.col("key") % 2}
+    table.upsert(pairs((1, "a"), (2, "b"), (None, "c")), **by_parity)
+    even, _, nulls = table.current_folders()
+    for value in "de":
+        table.upsert(pairs((1, value), (3, value)), **by_parity)
+    assert table.current_folders()[:-1] == [even, nulls]
+    assert contents(table) == {(1, "e"), (2, "b"), (3, "e"), (None, "c")}
+    wanted = pairs((1, ""), (2, ""), (None, "")).select("key")
+    assert set(table.read_matching(wanted, [1, None]).collect()) == {(1, "e"), (None, "c")}
+
+
+def test_other_sessions_read_the_latest_whole_version_by_name(spark, pairs, tmp_path):
+    table = tables.Warehouse(spark, f"{tmp_path}/it's here", schema="named").table("predictions")
+    reader = spark.newSession()
+    for value in ("old", "new"):
+        table.replace(pairs((1, value)))
+        assert reader.sql("SELECT * FROM named.predictions").collect() == [(1, value)]
+    with stopped_at_publish("predictions"):
+        table.replace(pairs((1, "unfinished")))
+    assert spark.newSession().table("named.predictions").collect() == [(1, "new")]
 
 
 def test_two_writers_cannot_both_publish_the_same_version(spark, tmp_path):

@@ -1,10 +1,12 @@
 """Streams resume after a stop at the worst moments, and late rows correct what was stored."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from holdfast.operators.frames import small_frame
+from holdfast.sources import tables
 from holdfast.sources.schemas import EVENTS
 from holdfast.streaming import sql
 from holdfast.streaming.activity import keep_daily_facts, keep_sessions
@@ -78,6 +80,38 @@ def test_a_late_event_joins_two_visits_and_moves_their_start(arrive, table):
     assert table.read().first()[2:] == (datetime(2024, 6, 1, 12, 50), 4, 0)
 
 
+def test_a_visit_that_runs_for_weeks_is_found_from_its_last_one(arrive, table):
+    times = [datetime(2024, 6, 1) + n * timedelta(minutes=30) for n in range(1_000)]
+    for some in (times[:-1], times[-1:]):
+        keep_sessions(arrive(*[(1, time) for time in some]), Sink(table)).awaitTermination()
+    assert table.read().collect() == [(1, times[0], times[-1], 1_000, 0)]
+
+
+@pytest.mark.parametrize("keep", [keep_daily_facts, keep_sessions])
+def test_a_batch_neither_reads_nor_rewrites_other_weeks(arrive, table, monkeypatch, keep):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    history = arrive((1, datetime(2024, 1, 1)), (1, datetime(2024, 6, 1)))
+    keep(history, Sink(table)).awaitTermination()
+    january, june = table.current_folders()
+    # January's files are corrupted on purpose: opening them would fail the stream.
+    originals = {path: path.read_bytes() for path in Path(january).glob("*.parquet")}
+    for path in originals:
+        path.write_bytes(b"unreadable")
+    keep(arrive((1, datetime(2024, 6, 1, 0, 5))), Sink(table)).awaitTermination()
+    for path, content in originals.items():
+        path.write_bytes(content)
+    kept, folded = table.current_folders()
+    assert (kept, table.read().count()) == (january, 2) and folded != june
+
+
+def test_a_stream_refuses_plain_names_whose_next_file_it_would_miss(spark, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "events.csv").write_text(",".join(EVENTS.columns))
+    targets = (Sink(warehouse.table("accepted")), warehouse.table("rejected"))
+    with pytest.raises(Exception, match="badly named delivery: events.csv"):
+        keep_loading(f"{tmp_path}/landing", EVENTS, *targets, 10).awaitTermination()
+
+
 def test_a_late_event_withdraws_the_alert_that_it_disproves(spark, arrive, table):
     users = small_frame(spark, [(1, None)], "user_id bigint, plan_at_signup string")
 
