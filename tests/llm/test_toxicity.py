@@ -46,9 +46,9 @@ def test_a_document_score_is_the_noisy_or_of_its_sentences():
     assert score == pytest.approx(1 - (1 - spans[0][2]) * (1 - spans[1][2]))
 
 
-def test_held_out_documents_are_classified_well(spark, medium_dir):
-    scores = queries.toxicity_scores(spark, medium_dir).where("held_out")
-    judged = scores.join(RawData(spark, medium_dir).table("labels"), "doc_id")
+def test_held_out_documents_are_classified_well(spark, large_dir):
+    scores = queries.toxicity_scores(spark, large_dir).where("held_out")
+    judged = scores.join(RawData(spark, large_dir).table("labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.03
 
@@ -62,7 +62,8 @@ def test_held_out_labels_have_no_effect(spark, medium_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(4, 0)], [(1, 1)], [(5, 1), (5, 0), (6, 1), (None, 1), (2, None), (3, 0), (99, 1)]]
+    "labels",
+    [[], [(4, 0)], [(1, 1)], [(5, 1), (5, 0), (6, 1), (None, 1), (2, None), (3, 0), (99, 1)]],
 )
 def test_odd_rows_and_labels_give_scores(spark, odd, labels):
     rows = score_toxicity(odd, train_toxicity(odd, small_frame(spark, labels, LABELS))).collect()
