@@ -1,7 +1,8 @@
 """Byte-level BPE through the ``tokenizers`` library, which is asked once for each distinct word."""
 
 import json
-from itertools import batched
+from functools import cached_property
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ def check_tokenizer(definition: str) -> None:
         or not splitter.get("use_regex", True)
         or settings["model"].get("dropout")
         or any(settings.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings["added_tokens"])
+        or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
     ):
         raise ValueError("expected a byte-level BPE tokenizer that takes texts as they are")
 
@@ -31,28 +32,45 @@ def check_tokenizer(definition: str) -> None:
 class WordEncoder:
     """Gives the ids that the tokenizer gives whole texts, without adding special tokens.
 
-    The tokenizer always splits before a blank that follows anything but white space, so texts can
-    be cut there, and the ids of the resulting words remembered.
+    The tokenizer always splits where white space begins and where a run of letters ends, so texts
+    can be cut there, and the ids of the resulting words remembered.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
+        self._definition = definition
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return sizes
+
+    @cached_property
+    def _separable(self) -> np.ndarray:
+        """For each pair of ASCII characters, whether the tokenizer always splits between them."""
+        pairs = np.zeros((256, 256), bool)
+        pairs[0x21:0x7F, list(b" \t\r\n")] = True
+        is_letter = np.array([chr(code).isalpha() for code in range(128)])
+        pairs[:128, :128] |= np.outer(is_letter, ~is_letter)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            for pair in pairwise(_latin_as_ascii(np.frombuffer(token.content.encode(), np.uint8))):
+                pairs[pair] = False
+        return pairs.ravel()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets of the texts among them."""
         data, text_starts = text_bytes(texts)
-        blanks = np.flatnonzero(data[2:] == ord(" ")) + 2
-        # Neither printable ASCII nor a two-byte character from U+00C0 on is white space.
-        last, before = data[blanks - 1], data[blanks - 2]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = ((last > 0x20) & (last < 0x7F)) | ((before >= 0xC3) & (before < 0xE0))
+        plain, is_cut = _latin_as_ascii(data), np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._separable[plain[:-1] << 8 | plain[1:]]
         is_cut[text_starts] = True
         word_starts = np.flatnonzero(is_cut)
 
@@ -74,3 +92,11 @@ class WordEncoder:
         ids = np.concatenate(parts)
         starts = np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(words)[1])
         return pa.ListArray.from_arrays(starts, ids)
+
+
+def _latin_as_ascii(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes in which each Latin-1 letter ends in an ASCII letter, to be split like one."""
+    plain = data.astype(np.uint16)
+    ends = np.flatnonzero(data == 0xC3) + 1
+    plain[ends[~np.isin(data[ends], list("×÷".encode()))]] = ord("a")
+    return plain

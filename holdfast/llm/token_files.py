@@ -1,7 +1,7 @@
 """Token ids as compact binary files for training.
 
-Ids are replaced by their ranks in corpus frequency, so that the 256 most frequent take one byte, and
-coded with Stream VByte. A dataset is a folder:
+Ids are replaced by their ranks in corpus frequency, so that the 256 most frequent take one byte,
+and coded with Stream VByte. A dataset is a folder:
 
 - ``_manifest.json``, written last, has ``ids_by_rank``, ``end_id`` and ``n_tokens``.
 - ``shard=NNNNNNNN/part-*`` hold blocks, in ascending order of ``doc_id``.
@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,6 +50,7 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 BLOCKS_PER_FILE = 16
 
 _ENCODED = "offset long, n_tokens long, documents binary, ids binary, frequencies binary"
+_CODED = "shard string, start long, block binary"
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, location: str, end_id: int) -> None:
@@ -64,18 +66,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, location: str, end_i
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     shards, order = parallelism(spark), [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = hashed_texts(docs).repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
+    kept = spark.sparkContext.broadcast({"definition": definition})
 
     with working_tables(spark, "tokens") as store:
-        blocks = map_partitions(ordered, partial(_tokenize, definition, end_id, n_ids), _ENCODED)
+        blocks = map_partitions(ordered, partial(_tokenize, kept, end_id, n_ids), _ENCODED)
         blocks = store(blocks.withColumn("shard", F.spark_partition_id()))
         frequencies = sum_over_batches(blocks.select("frequencies"), _sum_frequencies, shards)
         ids_by_rank = np.arange(0) if frequencies is None else np.argsort(-frequencies, stable=True)
         sizes = dict(blocks.groupBy("shard").sum("n_tokens").collect())
         starts = list(accumulate((sizes.get(shard, 0) for shard in range(shards)), initial=0))
         code = partial(_code_blocks, np.argsort(ids_by_rank).astype(np.uint32), starts)
-        coded = map_partitions(blocks.drop("frequencies"), code, "shard string, start long, b binary")
+        coded = map_partitions(blocks.drop("frequencies"), code, _CODED)
         # The text writer copies bytes as they are, and commits only one attempt of each task.
-        files = coded.sortWithinPartitions("shard", "start").select("shard", F.col("b").cast("string"))
+        files = coded.sortWithinPartitions("shard", "start").selectExpr("shard", "string(block)")
         writer = files.write.partitionBy("shard").option("maxRecordsPerFile", BLOCKS_PER_FILE)
         writer.text(location, compression="none", lineSep="\n")
     manifest = {"n_tokens": starts[-1], "end_id": end_id, "ids_by_rank": ids_by_rank.tolist()}
@@ -126,10 +130,9 @@ def read_blocks(content: bytes | pa.Buffer) -> Iterator[tuple[int, np.ndarray, n
         yield start, documents, varbyte.decode(control, data, n_tokens)
 
 
-def _tokenize(definition: str, end_id: int, n_ids: int, batches: Batches) -> Iterator[Columns]:
-    encoder, offset = None, 0
+def _tokenize(kept: Broadcast, end_id: int, n_ids: int, batches: Batches) -> Iterator[Columns]:
+    encoder, offset = kept.value.setdefault("encoder", WordEncoder(kept.value["definition"])), 0
     for batch in text_batches(batches):
-        encoder = encoder or WordEncoder(definition)
         ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         documents = np.zeros(batch.num_rows, DOCUMENT)
@@ -156,4 +159,4 @@ def _code_blocks(ranks: np.ndarray, shard_starts: list[int], batches: Batches) -
         start = shard_starts[shard] + offset
         header = struct.pack(HEADER, MAGIC, start, len(documents) // DOCUMENT.itemsize, len(data))
         block = b"".join([header, documents, control, data])
-        yield {"shard": [f"{shard:08d}"], "start": [start], "b": [block]}
+        yield {"shard": [f"{shard:08d}"], "start": [start], "block": [block]}

@@ -21,7 +21,7 @@ from holdfast.llm.queries import BYTE_TOKENIZER, token_file_contents, tokenizer_
 from holdfast.llm.token_files import MANIFEST, read_blocks, read_token_files, write_token_files
 from tests.llm.corpora import ODD_ROWS, ids_of
 
-FRAGMENTS = [*"ab1.' \n\t\r\x1c\x7f\x85\xa0\u2003é漢🙂", " ", " ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab1.' \n\t\r\x1c\x7f\x85\xa0\u2003é×漢🙂", " ", " ", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
