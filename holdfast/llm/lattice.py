@@ -14,6 +14,8 @@ from holdfast.llm.batches import cut_bytes, offsets_of, ranges, run_bounds, text
 from holdfast.llm.ngrams import scramble
 
 NO_EDGE = -1
+# Work on this many nodes or words at a time, so that temporary arrays stay in the CPU cache.
+SLICE = 1 << 15
 # The length of a UTF-8 character by its first byte.
 _CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
@@ -53,7 +55,7 @@ class PieceModel:
 
     @cached_property
     def trie(self) -> tuple[pd.Index, np.ndarray]:
-        """Steps as ``256 * state + byte``, of which step n leads to state n + 1; and their pieces."""
+        """Steps as ``256 * state + byte``, where step n leads to state n + 1; and their pieces."""
         steps, pieces = {}, {}
         for piece in np.setdiff1d(np.arange(len(self.spellings)), self.byte_ids).tolist():
             state = 0
@@ -82,7 +84,8 @@ class PieceModel:
         spelled = self._spelling_table.take(piece_ids.flatten()).fill_null(b"")
         lists = pa.ListArray.from_arrays(offsets, spelled, mask=piece_ids.is_null())
         joined = pc.binary_join(lists, b"")
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+        unmarked = pc.binary_replace_slice(joined, 0, 1, "")
+        return pc.if_else(pc.starts_with(joined, " "), unmarked, joined)
 
 
 class Lattice:
@@ -105,76 +108,103 @@ class Lattice:
         spelled, bounds = text_bytes(words.dictionary)
         self._word_nodes = bounds[words.indices.to_numpy()]
 
+        cuts = np.unique(bounds[[*np.searchsorted(bounds, range(0, len(spelled), SLICE)), -1]])
         remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(spelled), dtype=np.int32)
-        self._add_edges(model, spelled, remaining)
-        self._weigh_edges(alpha * model.scores, remaining)
-
-    def _add_edges(self, model: PieceModel, spelled: np.ndarray, remaining: np.ndarray) -> None:
-        """Walk the trie from all nodes at once. A character that is no piece falls back to bytes."""
-        steps, step_pieces = model.trie
-        nodes, states = np.arange(len(spelled), dtype=np.int32), np.zeros(len(spelled), np.int64)
-        falls_back, matches = np.ones(len(spelled), bool), []
-        while len(nodes):
-            length = len(matches) + 1
-            states = steps.get_indexer(256 * states + spelled[nodes + (length - 1)]) + 1
-            pieces = step_pieces[states - 1]
-            is_piece = (states > 0) & (pieces != NO_EDGE)
-            starts = nodes[is_piece]
-            matches.append((starts, pieces[is_piece], length))
-            falls_back[starts[_CHARACTER_BYTES[spelled[starts]] == length]] = False
-            goes_on = (states > 0) & (remaining[nodes] > length)
-            nodes, states = nodes[goes_on], states[goes_on]
-        matches.insert(0, (np.flatnonzero(falls_back), model.byte_ids[spelled[falls_back]], 1))
-
-        degrees = np.bincount(np.concatenate([starts for starts, _, _ in matches]))
+        slices = zip(np.split(spelled, cuts[1:-1]), np.split(remaining, cuts[1:-1]))
+        parts = [_weighed_edges(model, alpha, *some) for some in slices]
+        degrees, self.piece, self.length, self.ends_word, self.log_chance = map(
+            np.concatenate, zip(*parts)
+        )
         self.first_edge = offsets_of(degrees)
-        self.node = np.repeat(np.arange(len(spelled), dtype=np.int32), degrees)
-        self.piece, self.length = np.empty_like(self.node), np.empty_like(self.node)
-        free = self.first_edge[:-1].copy()
-        for starts, pieces, length in reversed(matches):
-            edges = free[starts]
-            self.piece[edges], self.length[edges], free[starts] = pieces, length, edges + 1
-        self.ends_word = self.length == remaining[self.node]
-
-    def _weigh_edges(self, scores: np.ndarray, remaining: np.ndarray) -> None:
-        """The backward pass, for all nodes at the same distance from their word's end at once."""
-        self.log_chance = scores[self.piece]
-        log_total = np.zeros(len(remaining) + 1)
-        target = np.where(self.ends_word, len(remaining), self.node + self.length)
-        distances = remaining.astype(np.min_scalar_type(remaining.max(initial=0)))
-        order = np.argsort(distances, kind="stable")
-        for first, last in pairwise(run_bounds(distances[order])):
-            nodes = order[first:last]
-            degrees = self.first_edge[nodes + 1] - self.first_edge[nodes]
-            edges, starts = ranges(self.first_edge[nodes], degrees), offsets_of(degrees)[:-1]
-            weights = self.log_chance[edges] + log_total[target[edges]]
-            log_total[nodes] = totals = np.logaddexp.reduceat(weights, starts)
-            self.log_chance[edges] = weights - np.repeat(totals, degrees)
-        with np.errstate(divide="ignore"):
-            self.log_otherwise = np.log(-np.expm1(self.log_chance))
         self._chance = np.exp(self.log_chance)
         self._chance[self.first_edge[1:] - 1] = np.inf
 
+    def node_of(self, edge: int) -> int:
+        return self.first_edge.searchsorted(edge, "right") - 1
+
     def draw(self, seeds: np.ndarray) -> np.ndarray:
         """A random path through each text, as the edge that starts at each byte, or ``NO_EDGE``.
 
         Random numbers are hashes of a text's seed and a position, so other texts have no effect.
         """
-        path = np.full(self.text_starts[-1], NO_EDGE, np.int32)
-        positions, nodes = self._word_starts[:-1], self._word_nodes
-        n_words = np.diff(np.searchsorted(positions, self.text_starts))
+        path, starts = np.full(self.text_starts[-1], NO_EDGE, np.int32), self._word_starts[:-1]
+        n_words = np.diff(np.searchsorted(starts, self.text_starts))
         salts = np.repeat(seeds - self.text_starts[:-1], n_words)
+        for some in (slice(first, first + SLICE) for first in range(0, len(starts), SLICE)):
+            self._walk(path, starts[some], self._word_nodes[some].astype(np.intp), salts[some])
+        return path
+
+    def _walk(
+        self, path: np.ndarray, positions: np.ndarray, nodes: np.ndarray, salts: np.ndarray
+    ) -> None:
         while len(nodes):
             edges = self.first_edge[nodes]
-            lots = scramble((salts + positions).view(np.uint64)) * 2.0**-64 - self._chance[edges]
+            bits = scramble((salts + positions).view(np.uint64)).view(np.int64)
+            lots = bits * 2.0**-64 + 0.5 - self._chance[edges]
             undecided = np.flatnonzero(lots >= 0)
+            lots = lots[undecided]
             while len(undecided):
-                edges[undecided] += 1
-                lots[undecided] -= self._chance[edges[undecided]]
-                undecided = undecided[lots[undecided] >= 0]
+                edges[undecided] = tried = edges[undecided] + 1
+                lots -= self._chance[tried]
+                passed = np.flatnonzero(lots >= 0)
+                undecided, lots = undecided[passed], lots[passed]
             path[positions] = edges
             goes_on = np.flatnonzero(~self.ends_word[edges])
             lengths = self.length[edges[goes_on]]
             positions, nodes = positions[goes_on] + lengths, nodes[goes_on] + lengths
             salts = salts[goes_on]
-        return path
+
+
+def _matches(
+    model: PieceModel, spelled: np.ndarray, remaining: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """The starts, ids and length of the pieces of each length, longest first.
+
+    The trie is walked from all nodes at once. A character that is no piece falls back to bytes.
+    """
+    steps, step_pieces = model.trie
+    nodes, states = np.arange(len(spelled)), np.zeros(len(spelled), np.int64)
+    uncovered, matches = _CHARACTER_BYTES[spelled], []
+    while len(nodes):
+        length = len(matches) + 1
+        taken = steps.get_indexer(256 * states + spelled[nodes + (length - 1)])
+        pieces = step_pieces[taken]
+        complete = np.flatnonzero((taken >= 0) & (pieces != NO_EDGE))
+        starts = nodes[complete]
+        matches.append((starts, pieces[complete], length))
+        uncovered[starts[uncovered[starts] == length]] = 0
+        goes_on = np.flatnonzero((taken >= 0) & (remaining[nodes] > length))
+        nodes, states = nodes[goes_on], taken[goes_on] + 1
+    starts = np.flatnonzero(uncovered)
+    return [*reversed(matches), (starts, model.byte_ids[spelled[starts]], 1)]
+
+
+def _weighed_edges(
+    model: PieceModel, alpha: float, spelled: np.ndarray, remaining: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each node's number of edges; and each edge's piece, length, finality and log-chance.
+
+    The backward pass takes all nodes at the same distance from their word's end at once.
+    """
+    matches = _matches(model, spelled, remaining)
+    degrees = np.bincount(np.concatenate([starts for starts, _, _ in matches]))
+    first_edge = offsets_of(degrees)
+    piece, length = np.empty(first_edge[-1], np.int32), np.empty(first_edge[-1], np.int16)
+    free = first_edge[:-1].copy()
+    for starts, pieces, size in matches:
+        edges = free[starts]
+        piece[edges], length[edges], free[starts] = pieces, size, edges + 1
+    node = np.repeat(np.arange(len(spelled)), degrees)
+    ends_word = length == remaining[node]
+    target = np.where(ends_word, len(spelled), node + length)
+
+    weight, log_total = alpha * model.scores[piece], np.zeros(len(spelled) + 1)
+    distances = remaining.astype(np.min_scalar_type(remaining.max(initial=0)))
+    order = np.argsort(distances, kind="stable")
+    in_order, starts = ranges(first_edge[order], degrees[order]), offsets_of(degrees[order])
+    for first, last in pairwise(run_bounds(distances[order])):
+        edges = in_order[starts[first] : starts[last]]
+        weights = weight[edges] + log_total[target[edges]]
+        by_node = starts[first:last] - starts[first]
+        log_total[order[first:last]] = np.logaddexp.reduceat(weights, by_node)
+    return degrees, piece, length, ends_word, weight + log_total[target] - log_total[node]

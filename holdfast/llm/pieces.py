@@ -98,20 +98,22 @@ class _Search:
         if not self._agenda:
             return
         cost, _, branch = heappop(self._agenda)
-        path, log_rest = (drawn, None) if branch.path is None else self._leave(branch, drawn)
+        path, rest = (drawn, None) if branch.path is None else self._leave(branch, drawn)
         positions = np.flatnonzero(path != NO_EDGE)
-        edges = path[positions]
+        edges = path[positions].astype(np.intp)
         shared = int(positions.searchsorted(branch.position))
         positions, own = positions[shared:], edges[shared:]
 
         log_chances = self._lattice.log_chance[own]
         self._found.append((self._lattice.piece[edges], branch.log_prefix + log_chances.sum()))
         log_prefixes = log_chances.cumsum() - log_chances + branch.log_prefix
-        log_otherwise = self._lattice.log_otherwise[own]
-        if log_rest is not None:
-            log_otherwise[0] = log_rest
-        perturbed = log_prefixes + log_otherwise - np.log(self.random.standard_exponential(len(own)))
-        # One more than the paths still wanted can matter: the first to be left out is the threshold.
+        otherwise = -np.expm1(log_chances)
+        if rest is not None:
+            otherwise[0] = rest
+        waits = self.random.standard_exponential(len(own))
+        with np.errstate(divide="ignore"):
+            perturbed = log_prefixes + np.log(otherwise / waits)
+        # One more than the paths still wanted can matter: the first left out is the threshold.
         for _ in range(min(len(own), self._wanted - len(self._found) + 1)):
             step = perturbed.argmax()
             if perturbed[step] == -inf:
@@ -131,31 +133,33 @@ class _Search:
         heappush(self._agenda, (-perturbed, next(self._arrivals), branch))
 
     def _leave(self, branch: _Branch, drawn: np.ndarray) -> tuple[np.ndarray, float]:
-        """A sample of a branch, and the log-chance of the first edges that it leaves untried."""
+        """A sample of a branch, and the chance of the first edges that it leaves untried."""
         lattice, position = self._lattice, branch.position
         drawn[:position] = branch.path[:position]
-        edge, log_rest = self._choose(lattice.node[branch.banned[0]], branch.banned)
+        node = lattice.node_of(branch.banned[0])
+        edge, rest = self._choose(node, branch.banned)
         while True:
             length = lattice.length[edge]
             drawn[position : position + length] = NO_EDGE
             drawn[position] = edge
             if lattice.ends_word[edge]:
-                return drawn, log_rest
-            position += length
-            edge, _ = self._choose(lattice.node[edge] + length, ())
+                return drawn, rest
+            position, node = position + length, node + length
+            edge, _ = self._choose(node, ())
 
     def _choose(self, node: int, banned: tuple[int, ...]) -> tuple[int, float]:
-        edges = [e for e in range(*self._lattice.first_edge[node : node + 2]) if e not in banned]
-        log_chances = self._lattice.log_chance[edges]
-        chosen = (log_chances + self.random.gumbel(size=len(edges))).argmax()
-        log_chances[chosen] = -inf
-        return edges[chosen], np.logaddexp.reduce(log_chances)
+        edges = range(*self._lattice.first_edge[node : node + 2].tolist())
+        log_chances = {e: self._lattice.log_chance[e] for e in edges if e not in banned}
+        chosen = max(log_chances, key=lambda edge: log_chances[edge] + self.random.gumbel())
+        del log_chances[chosen]
+        return chosen, sum(map(exp, log_chances.values()))
 
 
 def _encode(model: PieceModel, samples: int, alpha: float, batch: pa.RecordBatch) -> Columns:
     lattice = Lattice(model, batch["text"], alpha)
     searches = [_Search(lattice, seed, samples) for seed in batch["seed"].to_pylist()]
-    for seeds in np.transpose([search.random.integers(1 << 62, size=samples) for search in searches]):
+    all_seeds = [search.random.integers(1 << 62, size=samples) for search in searches]
+    for seeds in np.transpose(all_seeds):
         drawn = lattice.draw(seeds)
         for search, (first, last) in zip(searches, pairwise(lattice.text_starts)):
             search.advance(drawn[first:last])
