@@ -37,7 +37,6 @@ from holdfast.llm.batches import (
     unpack,
 )
 from holdfast.llm.byte_bpe import WordEncoder, check_tokenizer
-from holdfast.llm.documents import hashed_texts
 from holdfast.llm.storage import working_tables
 from holdfast.operators.arrays import Batches, sum_over_batches
 from holdfast.runtime import parallelism
@@ -65,7 +64,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, location: str, end_i
     check_tokenizer(definition)
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     shards, order = parallelism(spark), [F.asc_nulls_last("doc_id"), "text_hash"]
-    ordered = hashed_texts(docs).repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
     kept = spark.sparkContext.broadcast({"definition": definition})
 
@@ -76,7 +77,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, location: str, end_i
         ids_by_rank = np.arange(0) if frequencies is None else np.argsort(-frequencies, stable=True)
         sizes = dict(blocks.groupBy("shard").sum("n_tokens").collect())
         starts = list(accumulate((sizes.get(shard, 0) for shard in range(shards)), initial=0))
-        code = partial(_code_blocks, np.argsort(ids_by_rank).astype(np.uint32), starts)
+        ranks = np.argsort(ids_by_rank).astype(np.min_scalar_type(n_ids))
+        code = partial(_code_blocks, ranks, starts)
         coded = map_partitions(blocks.drop("frequencies"), code, _CODED)
         # The text writer copies bytes as they are, and commits only one attempt of each task.
         files = coded.sortWithinPartitions("shard", "start").selectExpr("shard", "string(block)")
@@ -133,8 +135,8 @@ def read_blocks(content: bytes | pa.Buffer) -> Iterator[tuple[int, np.ndarray, n
 def _tokenize(kept: Broadcast, end_id: int, n_ids: int, batches: Batches) -> Iterator[Columns]:
     encoder, offset = kept.value.setdefault("encoder", WordEncoder(kept.value["definition"])), 0
     for batch in text_batches(batches):
-        ids, offsets = encoder.encode(batch["text"])
-        ids = np.insert(ids, offsets[1:], end_id)
+        ids, offsets = encoder.encode(_as_utf8(batch["text"]))
+        ids = np.insert(ids.astype(np.min_scalar_type(n_ids)), offsets[1:], end_id)
         documents = np.zeros(batch.num_rows, DOCUMENT)
         documents["doc_id"] = batch["doc_id"].fill_null(0)
         documents["has_id"] = batch["doc_id"].is_valid()
@@ -143,19 +145,27 @@ def _tokenize(kept: Broadcast, end_id: int, n_ids: int, batches: Batches) -> Ite
             "offset": [offset],
             "n_tokens": [len(ids)],
             "documents": [documents.tobytes()],
-            "ids": [pack(ids)],
+            "ids": [ids.tobytes()],
             "frequencies": [pack(np.bincount(ids, minlength=n_ids))],
         }
         offset += len(ids)
 
 
+def _as_utf8(texts: pa.Array) -> pa.Array:
+    """Bytes as text, with U+FFFD for what is not UTF-8. Arrow checks far faster than the JVM."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
 def _sum_frequencies(batch: pa.RecordBatch) -> np.ndarray:
     return sum(unpack(packed.as_buffer(), np.int64) for packed in batch["frequencies"])
 
 
 def _code_blocks(ranks: np.ndarray, shard_starts: list[int], batches: Batches) -> Iterator[Columns]:
     for shard, offset, documents, ids in rows_of(batches, "shard", "offset", "documents", "ids"):
-        control, data = varbyte.encode(ranks[unpack(ids, np.uint32)])
+        control, data = varbyte.encode(ranks[np.frombuffer(ids, ranks.dtype)])
         start = shard_starts[shard] + offset
         header = struct.pack(HEADER, MAGIC, start, len(documents) // DOCUMENT.itemsize, len(data))
         block = b"".join([header, documents, control, data])

@@ -6,6 +6,8 @@ kept apart from the data, so that one table lookup per control byte places all d
 
 import numpy as np
 
+# Control bytes per slice of work, so that temporary arrays stay in the CPU cache.
+SLICE = 1 << 12
 _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 # For each control byte, which of the 16 little-endian bytes of its four integers are stored.
 _IS_STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[:, :, None]).reshape(256, 16)
@@ -13,14 +15,21 @@ _IS_STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[:, :, Non
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The control bytes and the data bytes. The last four are filled up with zeros."""
-    fours = np.pad(values.astype("<u4", copy=False), (0, -len(values) % 4)).reshape(-1, 4)
-    extra_bytes = sum((fours >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))
-    control = sum(extra_bytes[:, place] << shift for place, shift in enumerate(_SHIFTS))
-    return control, fours.view(np.uint8).compress(_IS_STORED.take(control, axis=0).ravel())
+    fours = np.pad(values, (0, -len(values) % 4)).reshape(-1, 4)
+    control, data = np.zeros(len(fours), np.uint8), [np.zeros(0, np.uint8)]
+    for first in range(0, len(fours), SLICE):
+        some = fours[first : first + SLICE].astype("<u4")
+        extra_bytes = sum((some >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))
+        # The product gathers the four 2-bit lengths in its top byte.
+        control[first : first + SLICE] = codes = extra_bytes.view("<u4").ravel() * 0x01041040 >> 24
+        data.append(some.view(np.uint8).compress(_IS_STORED.take(codes, axis=0).ravel()))
+    return control, np.concatenate(data)
 
 
 def decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` integers."""
     spread = np.zeros(16 * len(control), np.uint8)
-    spread[np.flatnonzero(_IS_STORED.take(control, axis=0))] = data
+    for first in range(0, len(control), SLICE):
+        places = np.flatnonzero(_IS_STORED.take(control[first : first + SLICE], axis=0))
+        spread[16 * first :][places], data = data[: len(places)], data[len(places) :]
     return spread.view("<u4")[:count]
