@@ -7,10 +7,10 @@ and since a sentence without cues adds nothing, length alone raises no score.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import expm1, fsum
+from functools import cached_property, partial
+from math import expm1, fsum, log
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Columns, columns_of, map_texts, rows_of
+from holdfast.llm.batches import Columns, columns_of, map_texts, rows_of, run_bounds
 from holdfast.llm.documents import SENTENCE, texts_of, whole_text
 from holdfast.llm.storage import Store, working_tables
 from holdfast.operators.frames import union_all
 from holdfast.vocabulary import SEED
 
 THRESHOLD = 0.3
-STEM_CHARS = 5
+STEM_CHARS = range(3, 10)
+REMEMBERED_WORDS = 200_000
 EM_ROUNDS = 400
 MIN_WEIGHT = 1e-3
 # The prior on the leak, which keeps it above zero when cues explain every example.
@@ -37,10 +38,32 @@ _SCORES = (
 )
 
 
-def cues_of(text: str) -> set[str]:
-    """The words of a text in lower case, and their stems, which stand for unseen inflections."""
-    words = set(_WORD.findall(text.casefold()))
-    return words | {word[:STEM_CHARS] + "-" for word in words if len(word) > STEM_CHARS}
+def words_of(text: str) -> set[str]:
+    return set(_WORD.findall(text.casefold()))
+
+
+def cues_of(word: str) -> list[str]:
+    """A word and its stems of every length, which stand for inflections that were never seen."""
+    return [word, *(word[:chars] + "-" for chars in STEM_CHARS if chars <= len(word))]
+
+
+class _CueFinder(dict):
+    """Which of some cues each word has, worked out when the word is first met."""
+
+    def __init__(self, cues: Collection[str]):
+        self._cues = frozenset(cues)
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        return self.setdefault(word, tuple(self._cues.intersection(cues_of(word))))
+
+    def suspects(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
+        """The start and end of each sentence with a cue, and the cues of its distinct words."""
+        if marked := set(filter(self.__getitem__, words_of(text))):
+            for sentence in SENTENCE.finditer(text):
+                if words := words_of(sentence[0]) & marked:
+                    yield *sentence.span(), [cue for word in words for cue in self[word]]
 
 
 @dataclass(frozen=True)
@@ -50,16 +73,14 @@ class ToxicityModel:
     weights: Mapping[str, float]
     leak: float
 
-    def suspects(self, text: str) -> Iterator[tuple[int, int, set[str]]]:
-        """The start, end and known cues of each sentence that has any."""
-        if not self.weights.keys().isdisjoint(cues_of(text)):
-            for sentence in SENTENCE.finditer(text):
-                if cues := cues_of(sentence[0]) & self.weights.keys():
-                    yield *sentence.span(), cues
+    @cached_property
+    def _finder(self) -> _CueFinder:
+        return _CueFinder(self.weights)
 
     def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The chance that a text is toxic, and the span and chance of each suspect sentence."""
-        spans = [(*span, fsum(map(self.weights.get, cues))) for *span, cues in self.suspects(text)]
+        suspects = self._finder.suspects(text)
+        spans = [(*span, fsum(map(self.weights.get, cues))) for *span, cues in suspects]
         total = self.leak + sum(weight for _, _, weight in spans)
         return -expm1(-total), [(start, end, -expm1(-weight)) for start, end, weight in spans]
 
@@ -74,19 +95,20 @@ def train_toxicity(
     """Fit the model to the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The fit takes a fixed sample of at most ``max_per_class`` ids of each class, weighted back to
-    the class's size. Candidate cues are the ``max_cues`` most associated with toxic documents, and
-    ``penalty`` counts as so many clean sentences for each, which drives needless weights to zero.
-    An id labelled both ways is toxic. Without toxic examples, every score is 0.
+    the class's size. Candidate cues are the ``max_cues`` most associated with toxic documents.
+    ``penalty`` is the cost of a squared weight, so cues that occur together share the blame; it is
+    raised for cues whose association could be chance. An id labelled both ways is toxic. Without
+    toxic examples, every score is 0.
     """
     with working_tables(docs.sparkSession, "toxicity") as store:
         examples = store(_labelled_sample(docs, labels, max_per_class, store))
-        candidates = ToxicityModel(dict.fromkeys(_candidate_cues(examples, max_cues), 0.0), 0.0)
+        doubts = _candidate_cues(examples, max_cues, store)
         bags = map_texts(
             examples,
-            partial(_to_bags, candidates),
-            "doc_id long, toxic boolean, weight double, sentences array<array<string>>",
+            partial(_to_bags, list(doubts), _CueFinder(doubts)),
+            "doc_id long, toxic boolean, weight double, sentences array<array<int>>",
         )
-        return _fit(bags.toArrow().sort_by("doc_id"), penalty)
+        return _fit(bags.toArrow().sort_by("doc_id"), doubts, penalty)
 
 
 def score_toxicity(
@@ -133,8 +155,12 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, store: Stor
     return examples.groupBy("doc_id", "toxic", "weight").agg(F.max("text").alias("text"))
 
 
-def _candidate_cues(examples: DataFrame, limit: int) -> list[str]:
-    """The cues of two or more toxic documents that have the largest likelihood-ratio statistic."""
+def _candidate_cues(examples: DataFrame, limit: int, store: Store) -> dict[str, float]:
+    """The cues of two or more toxic documents with the largest log-likelihood ratio, and a doubt.
+
+    The best of n unrelated cues reaches a ratio of about log n. From there on the doubt is 1, and
+    below it grows with the square of the shortfall.
+    """
     share = examples.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
 
     def surprise(observed: Column, expected_share: float) -> Column:
@@ -143,38 +169,54 @@ def _candidate_cues(examples: DataFrame, limit: int) -> list[str]:
 
     toxic = F.col("toxic_holders")
     association = surprise(toxic, share) + surprise(F.col("holders") - toxic, 1 - share)
-    strongest = (
+    counts = store(
         map_texts(examples, _count_cues, "cue string, toxic_sum long, toxic_count long")
         .groupBy("cue")
         .agg(F.sum("toxic_sum").alias("toxic_holders"), F.sum("toxic_count").alias("holders"))
-        .where((toxic >= 2) & (toxic > F.col("holders") * share))
-        .orderBy(F.desc(association), "cue")
+    )
+    strongest = (
+        counts.where((toxic >= 2) & (toxic > F.col("holders") * share) & (association > 0))
+        .select("cue", association.alias("association"))
+        .orderBy(F.desc("association"), "cue")
         .limit(limit)
     )
-    return [row.cue for row in strongest.collect()]
+    by_chance = log(counts.count() or 1)
+    return {cue: max(1.0, by_chance / ratio) ** 2 for cue, ratio in strongest.collect()}
 
 
 def _count_cues(batch: pa.RecordBatch) -> Columns:
-    cues = pa.array(map(cues_of, batch["text"].to_pylist()), pa.list_(pa.string()))
-    toxic = batch["toxic"].take(cues.value_parent_indices())
-    holders = pa.table({"cue": cues.flatten(), "toxic": toxic}).group_by("cue", use_threads=False)
-    counts = holders.aggregate([("toxic", "sum"), ("toxic", "count")])
-    return {name: counts[name].combine_chunks() for name in counts.column_names}
-
-
-def _to_bags(candidates: ToxicityModel, batch: pa.RecordBatch) -> Columns:
+    """How many documents have each cue, and how many of them are toxic."""
+    held = pa.array(map(words_of, batch["text"].to_pylist()), pa.list_(pa.string()))
+    words = held.flatten().dictionary_encode()
+    spelled = pa.array(map(cues_of, words.dictionary.to_pylist()), pa.list_(pa.string()))
+    names = spelled.flatten().dictionary_encode()
+    cues = pa.ListArray.from_arrays(spelled.offsets, names.indices).take(words.indices)
+    documents = held.value_parent_indices().take(cues.value_parent_indices()).to_numpy()
+    n_cues = len(names.dictionary)
+    pairs = np.sort(documents * n_cues + cues.flatten().to_numpy())
+    document, cue = np.divmod(pairs[run_bounds(pairs)[:-1]], n_cues)
+    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[document]
+    return {
+        "cue": names.dictionary,
+        "toxic_sum": np.bincount(cue[toxic], minlength=n_cues),
+        "toxic_count": np.bincount(cue, minlength=n_cues),
+    }
+
+
+def _to_bags(candidates: Sequence[str], finder: _CueFinder, batch: pa.RecordBatch) -> Columns:
+    numbers = {cue: number for number, cue in enumerate(candidates)}
     rows = [
-        (*example, [sorted(cues) for *_, cues in candidates.suspects(text)])
+        (*example, [sorted(map(numbers.get, cues)) for *_, cues in finder.suspects(text)])
         for *example, text in rows_of([batch], "doc_id", "toxic", "weight", "text")
     ]
     return columns_of(rows, "doc_id", "toxic", "weight", "sentences")
 
 
-def _fit(bags: pa.Table, penalty: float) -> ToxicityModel:
+def _fit(bags: pa.Table, doubts: Mapping[str, float], penalty: float) -> ToxicityModel:
     """Expectation-maximisation of the penalised likelihood of the labels, which is concave.
 
     The blame for each toxic document is shared among its sentences by their current scores. Then
-    each cue's weight becomes the blame it took, over the number of sentences that it is in.
+    each cue gets the weight w at which ``exposure * w + ridge * w ** 2`` equals the blame it took.
     """
     if not pc.any(bags["toxic"]).as_py():
         return ToxicityModel({}, 0.0)
@@ -182,16 +224,18 @@ def _fit(bags: pa.Table, penalty: float) -> ToxicityModel:
     sentences = bags["sentences"].combine_chunks()
     document = sentences.value_parent_indices().to_numpy()
     sentence = sentences.flatten().value_parent_indices().to_numpy()
-    cues = sentences.flatten().flatten().dictionary_encode()
-    cue = cues.indices.to_numpy()
-    exposure = np.bincount(cue, stands_for[document[sentence]]) + penalty
+    cue = sentences.flatten().flatten().to_numpy().astype(np.intp)
+    holder = document[sentence]
+    exposure = np.bincount(cue, stands_for[holder], len(doubts))
+    ridge = penalty * np.fromiter(doubts.values(), float)
 
-    weights, leak = np.full(len(exposure), 0.1), 0.1
+    weights, leak = np.full(len(doubts), 0.1), 0.1
     for _ in range(EM_ROUNDS):
         sentence_weights = np.bincount(sentence, weights[cue], len(document))
         chance = -np.expm1(-leak - np.bincount(document, sentence_weights, len(toxic)))
         blame = np.divide(stands_for, chance, out=np.zeros(len(toxic)), where=toxic)
-        weights *= np.bincount(cue, blame[document[sentence]]) / exposure
-        leak = (leak * blame.sum() + UNEXPLAINED_DOCUMENTS) / (stands_for.sum() + penalty)
-    learned = zip(cues.dictionary.to_pylist(), weights.tolist())
+        taken = weights * np.bincount(cue, blame[holder], len(doubts))
+        weights = 2 * taken / (exposure + np.sqrt(exposure**2 + 4 * ridge * taken))
+        leak = (leak * blame.sum() + UNEXPLAINED_DOCUMENTS) / (stands_for.sum() + 1)
+    learned = zip(doubts, weights.tolist())
     return ToxicityModel({name: w for name, w in learned if w >= MIN_WEIGHT}, float(leak))

@@ -46,9 +46,21 @@ def test_a_document_score_is_the_noisy_or_of_its_sentences():
     assert score == pytest.approx(1 - (1 - spans[0][2]) * (1 - spans[1][2]))
 
 
-def test_held_out_documents_are_classified_well(spark, large_dir):
-    scores = queries.toxicity_scores(spark, large_dir).where("held_out")
-    judged = scores.join(RawData(spark, large_dir).table("labels"), "doc_id")
+def test_an_unseen_inflection_is_known_by_its_stem(spark):
+    texts = [" ".join(sentences(doc_id, 3)) + " Snarfing is fine." for doc_id in range(120)]
+    for doc_id in range(0, 120, 6):
+        texts[doc_id] += f" You snarfog{doc_id}!"
+    labels = small_frame(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(120)], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+    assert model.judge("Snarfing")[0] < 0.3 <= model.judge("Snarfogs")[0]
+    assert ids_of(drop_toxic(documents(spark, ["Snarfing", "Snarfogs"]), model)) == [0]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_held_out_documents_are_classified_well(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    scores = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = scores.join(RawData(spark, folder).table("labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.03
 
