@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,17 +19,19 @@ from holdfast.llm.documents import SENTENCE, document_key, hashed_texts, whole_t
 class Unit(NamedTuple):
     """What is compared: each match of a pattern that has ``min_chars`` once it is normalised.
 
-    Shorter ones, such as headings and closing braces, repeat without being copies, and stay.
+    Shorter ones, such as headings and closing braces, repeat without being copies, and stay. With
+    ``in_context``, a run of them goes if it repeats together with the long unit before or after it.
     """
 
     pattern: re.Pattern
     min_chars: int
+    in_context: bool = False
 
 
 # A unit takes the white space that ends it, so that removing it leaves no gap.
 PARAGRAPHS = Unit(re.compile(r"(?:[^\S\n]*+\S[^\n]*+\n?)++\s*+|\s++"), 20)
 LINES = Unit(re.compile(r"[^\n]++\n?"), 20)
-SENTENCES = Unit(re.compile(SENTENCE.pattern + r"[^\S\n]*+"), 30)
+SENTENCES = Unit(re.compile(SENTENCE.pattern + r"[^\S\n]*+"), 30, in_context=True)
 
 _RANKING = ("rank", "doc_id", "text_hash")
 _OCCURRENCES = (
@@ -78,12 +81,33 @@ def remove_repeats(
     return map_texts(marked.drop("key"), _cut_spans, _CLEANED)
 
 
+def _stretches(text: str, unit: Unit) -> Iterator[tuple[bool, bytes, int, int]]:
+    """The long units and the runs of short ones between them: which, normal form, start and end."""
+    run, start, end = [], 0, 0
+    for match in unit.pattern.finditer(text):
+        normal = " ".join(unicodedata.normalize("NFKC", match[0]).casefold().split())
+        if normal and len(normal) >= unit.min_chars:
+            if run:
+                yield False, " ".join(run).encode(), start, end
+                run = []
+            yield True, normal.encode(), *match.span()
+        elif normal and unit.in_context:
+            start, end = start if run else match.start(), match.end()
+            run.append(normal)
+    if run:
+        yield False, " ".join(run).encode(), start, end
+
+
 def _digests(text: str, units: Sequence[Unit]) -> Iterator[tuple[bytes, int, int]]:
-    for kind, (pattern, min_chars) in enumerate(units):
-        for match in pattern.finditer(text):
-            normal = " ".join(unicodedata.normalize("NFKC", match[0]).casefold().split())
-            if normal and len(normal) >= min_chars:
-                yield xxhash.xxh3_128_digest(normal.encode(), kind), *match.span()
+    for kind, unit in enumerate(units):
+        stretches = list(_stretches(text, unit))
+        for place, (is_long, normal, start, end) in enumerate(stretches):
+            if is_long:
+                yield xxhash.xxh3_128_digest(normal, kind), start, end
+                continue
+            # No normal form holds a line feed, so a pair is never taken for a single unit.
+            for first, second in pairwise(stretches[max(place - 1, 0) : place + 2]):
+                yield xxhash.xxh3_128_digest(first[1] + b"\n" + second[1], kind), start, end
 
 
 def _hash_units(units: Sequence[Unit], batch: pa.RecordBatch) -> Columns:

@@ -46,6 +46,14 @@ def test_a_passage_inside_a_line_is_found_by_its_sentences(spark):
     assert (first.text, second.text) == (texts[0], texts[1].replace(f"{passage} ", ""))
 
 
+def test_short_sentences_go_with_their_passage_but_not_alone(spark):
+    passage = f"Yes. {prose(1, 12)}. No! Why not? {prose(2, 12)}. The end."
+    texts = [f"{prose(seed, 9)}! {passage} {prose(seed + 5, 9)}" for seed in (10, 11)]
+    texts += [f"Yes. {prose(3, 12)}. No! Why not? {prose(4, 12)}. The end.", "Yes.", "Yes."]
+    expected = [texts[0], texts[1].replace(f"{passage} ", ""), *texts[2:]]
+    assert [row.text for row in cleaned(documents(spark, texts))] == expected
+
+
 def test_paragraphs_are_compared_whole_and_the_lowest_rank_wins(spark):
     paragraph = f"{FOOTER}\nand by their heirs"
     docs = documents(spark, [f"{paragraph}\n \nrest", f"start\n\n{paragraph}", FOOTER])
