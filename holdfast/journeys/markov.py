@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant
+from holdfast.functions.values import constant, sum_or_zero
 from holdfast.operators.ordered import preceding
 from holdfast.operators.skew import with_share
 from holdfast.runtime import materialize
@@ -22,6 +22,8 @@ from holdfast.runtime import materialize
 MAX_HUBS = 200
 # Walks are followed until the chance that any is still under way is below this.
 NEGLIGIBLE = 1e-14
+# Enough for walks of millions of steps. Longer ones fail the job rather than being cut short.
+MAX_DOUBLINGS = 24
 _START, _CONVERTED, _LOST, _CHANNEL = "start", "converted", "lost", "channel"
 
 
@@ -107,13 +109,16 @@ def _followed_to_hubs(steps: DataFrame, hubs: Column) -> DataFrame:
     that have not come to a hub. Continuing the latter with both gives the same for 2n steps.
     """
     walks = steps.withColumn("going", F.when(hubs[F.col("at")].isNull(), F.col("chance")))
-    while (walks.agg(F.sum("going")).first()[0] or 0.0) > NEGLIGIBLE:
+    sums = [F.sum(name).alias(name) for name in ("chance", "going")]
+    for _ in range(MAX_DOUBLINGS):
+        if walks.agg(sum_or_zero("going")).first()[0] <= NEGLIGIBLE:
+            return walks.drop("going")
         under_way = walks.where("going > 0").drop("chance").toDF("start", "origin", "so_far")
         joined = under_way.join(walks, "origin")
         longer = joined.selectExpr("start", "at", "so_far * chance", "so_far * going")
-        sums = [F.sum(name).alias(name) for name in ("chance", "going")]
-        walks = materialize(walks.union(longer).groupBy("origin", "at").agg(*sums))
-    return walks.drop("going")
+        shorter = walks.withColumn("going", F.lit(0.0))
+        walks = materialize(shorter.union(longer).groupBy("origin", "at").agg(*sums))
+    raise ArithmeticError(f"walks were still under way after {MAX_DOUBLINGS} doublings")
 
 
 def _conversions_through(walks: DataFrame, visits: np.ndarray, hubs: Column) -> DataFrame:
