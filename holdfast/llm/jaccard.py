@@ -204,7 +204,9 @@ def _search_shard(similarity: Fraction, _: int, batches: Batches) -> Iterator[Co
                 n_links[number] = own.copies[found].sum()
                 own_links[found] += queries.copies[number]
                 joined = np.append(roots[found], queries.class_id[number])
-                linked_to[number] = roots[np.isin(roots, np.unique(joined))] = joined.min()
+                roots[np.isin(roots, np.unique(joined))] = joined.min()
+                # Roots may yet change, so a query names a partner, which reports the final one.
+                linked_to[number] = own.class_id[found[0]]
         if n_links.any():
             yield queries.report(n_links, linked_to)
     if own_links.any():

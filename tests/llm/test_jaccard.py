@@ -4,13 +4,16 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import jaccard
+from holdfast.llm.batches import arrow_schema
 from holdfast.llm.components import connected_components
 from holdfast.llm.divide_skip import InvertedIndex, merge_skip
 from holdfast.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -85,6 +88,28 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert [row.component_id for row in found.collect()] == [0, 0, 2]
 
 
+@pytest.mark.parametrize("n_own", [1, 2, 4])
+def test_a_shard_keeps_a_star_connected_in_every_order_of_arrival(spark, n_own):
+    hub = set(range(10))
+    sets = {9: hub, 1: hub - {0, 1}, 2: hub - {2, 3}, 3: hub - {4, 5}}
+    rows = [(str(n), n, 1, len(s), np.array(sorted(s)).tobytes()) for n, s in sets.items()]
+    fields = "set_digest: string, class_id: long, copies: long, n_shingles: long, shared: binary"
+    schema = arrow_schema(f"classes array<struct<{fields}>>")
+    for order in permutations(rows):
+        shards = [shard for shard in (order[:n_own], order[n_own:]) if shard]
+        arrivals = [pa.record_batch([shards[n:]], schema=schema) for n in range(len(shards))]
+        edges = [
+            set(edge)
+            for batch in arrivals
+            for links in jaccard._search_shard(Fraction(4, 5), 0, [batch])
+            for edge in zip(links["class_id"], links["linked_to"])
+        ]
+        reached = {9}
+        for _ in sets:
+            reached = reached.union(*(edge for edge in edges if edge & reached))
+        assert reached == set(sets)
+
+
 def test_a_long_chain_becomes_one_component_in_few_rounds(spark):
     nodes = random.Random(0).sample(range(300), 300)
     tables = []
