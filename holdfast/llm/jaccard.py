@@ -8,9 +8,13 @@
    just the shards that have one of those. There DivideSkip finds the sets with enough overlap.
 5. Links leave a shard only as counts and as a spanning forest, never as pairs. A large group of
    near copies fills many shards, which share the work of counting its links.
+
+Deduplication needs the components but no counts. It connects each large group first, along a tree
+of its shards, and then never searches the group for its own members. So its work grows with the
+size of such a group, not with the square.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import chain
@@ -19,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Columns, columns_of, map_groups, offsets_of
@@ -29,6 +33,7 @@ from holdfast.llm.documents import keep_documents
 from holdfast.llm.ngrams import Block, Corpus, NGrams, Occurrences
 from holdfast.llm.storage import Store, stored, working_tables
 from holdfast.operators.arrays import Batches
+from holdfast.operators.frames import union_all
 from holdfast.operators.skew import lookup
 
 SHARD_SHINGLES = 1 << 18
@@ -55,6 +60,28 @@ def jaccard_join(
     with nothing, and so is a row without an id. Repeated rows are linked with each other. Linked
     rows that share an id share their component.
     """
+    return _components(docs, width, threshold, shard_shingles, count_links=True)
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, shard_shingles: int = SHARD_SHINGLES
+) -> DataFrame:
+    """The rows of ``jaccard_join`` without ``n_links``, which spares most work in large groups."""
+    return _components(docs, width, threshold, shard_shingles, count_links=False).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without those that ``near_duplicates`` connects with a smaller id.
+
+    Of repeated rows one stays.
+    """
+    components = near_duplicates(docs, width, threshold)
+    return keep_documents(docs, components.where("doc_id <=> component_id"))
+
+
+def _components(
+    docs: DataFrame, width: int, threshold: float, shard_shingles: int, count_links: bool
+) -> DataFrame:
     if width < 1 or not 1e-6 <= threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     similarity = Fraction(f"{threshold:.6f}")
@@ -62,9 +89,12 @@ def jaccard_join(
         shingles = [NGrams(width, short_texts=True)]
         describe = partial(_describe_sets, similarity)
         sets = store(Corpus.of(docs, store).join_counts(shingles, describe, _SETS, store))
-        shards = store(_index_shards(store(_classes(sets)), shard_shingles))
-        search = partial(_search_shard, similarity)
-        links = map_groups(_with_queries(shards, similarity), "shard", search, _LINKS, ["visits"])
+        classes = _placed(store(_classes(sets)), shard_shingles)
+        shards = store(_index_shards(classes))
+        if count_links or shards.where("pieces > 1").isEmpty():
+            links = _search(shards, _all_routes(shards, similarity), similarity)
+        else:
+            links = _connecting_links(classes, shards, similarity, shard_shingles, store)
         rows = sets.select("doc_id", "text_hash", "n_shingles", "set_digest")
         joined = lookup(rows, _linked_classes(store(links), store), "set_digest").select(
             "doc_id",
@@ -76,15 +106,6 @@ def jaccard_join(
         return stored(joined, "jaccard-components")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` without those that ``jaccard_join`` connects with a smaller id.
-
-    Of repeated rows one stays.
-    """
-    components = jaccard_join(docs, width, threshold)
-    return keep_documents(docs, components.where("doc_id <=> component_id"))
-
-
 def _ceil_share(values: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-values * share.numerator // share.denominator)
 
@@ -123,41 +144,106 @@ def _classes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _index_shards(classes: DataFrame, shard_shingles: int) -> DataFrame:
-    """A row per shard. Classes with the same home fill as many shards as their size takes."""
-    weight = F.sum(F.col("n_shingles") + CLASS_WEIGHT)
-    crowded = classes.groupBy("home").agg(F.ceil(weight / shard_shingles).alias("pieces"))
-    piece = F.pmod(F.xxhash64("set_digest"), F.coalesce("pieces", F.lit(1)))
-    return (
-        lookup(classes, crowded.where("pieces > 1"), "home")
-        .groupBy(F.xxhash64("home", piece).alias("shard"))
-        .agg(
-            F.collect_list(F.struct(*_Classes._fields)).alias("classes"),
-            F.array_distinct(F.flatten(F.collect_list("rarest"))).alias("rarest"),
-            F.min("n_shingles").alias("smallest"),
-            F.max("n_shingles").alias("largest"),
-            weight.alias("weight"),
-        )
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + CLASS_WEIGHT)
+
+
+def _placed(classes: DataFrame, shard_shingles: int) -> DataFrame:
+    """Add each class's ``piece``. A home has as many ``pieces`` as its classes fill."""
+    crowded = classes.groupBy("home").agg(F.ceil(_weight() / shard_shingles).alias("pieces"))
+    placed = lookup(classes, crowded.where("pieces > 1"), "home").fillna({"pieces": 1})
+    return placed.withColumn("piece", F.pmod(F.xxhash64("set_digest"), "pieces"))
+
+
+def _index_shards(classes: DataFrame, *apart: str) -> DataFrame:
+    """A row per shard: the classes of one piece of a home that agree in the columns ``apart``."""
+    shards = classes.groupBy("home", "pieces", "piece", *apart).agg(
+        F.collect_list(F.struct(*_Classes._fields)).alias("classes"),
+        F.array_distinct(F.flatten(F.collect_list("rarest"))).alias("rarest"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shingles").alias("largest"),
+        _weight().alias("weight"),
     )
+    return shards.withColumn("shard", F.xxhash64("home", "piece", *apart))
 
 
-def _with_queries(shards: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each shard's own classes, and those of the lighter shards that may be linked with them."""
-    directory = shards.selectExpr(
-        "explode(rarest) AS shingle", "struct(weight, shard) AS rank", "smallest", "largest"
+def _directory(shards: DataFrame, *kept: str) -> DataFrame:
+    return shards.selectExpr(
+        "explode(rarest) AS shingle", "struct(weight, shard) AS rank", "smallest", "largest", *kept
     )
+
+
+def _routes(
+    guests: DataFrame, hosts: DataFrame, similarity: Fraction, on: Sequence[str] = ("shingle",)
+) -> DataFrame:
+    """From two directories, each ``shard`` and every heavier ``host`` it may be linked with."""
     above, below = similarity.as_integer_ratio()
-    routes = (
-        directory.alias("guest")
-        .join(directory.alias("host"), "shingle")
+    return (
+        guests.alias("guest")
+        .join(hosts.alias("host"), list(on))
         .where("guest.rank < host.rank")
         .where(f"guest.largest * {below} >= host.smallest * {above}")
         .where(f"host.largest * {below} >= guest.smallest * {above}")
         .selectExpr("guest.rank.shard AS shard", "host.rank.shard AS host")
         .distinct()
     )
+
+
+def _all_routes(shards: DataFrame, similarity: Fraction) -> DataFrame:
+    directory = _directory(shards)
+    return _routes(directory, directory, similarity)
+
+
+def _tree_routes(shards: DataFrame, similarity: Fraction) -> DataFrame:
+    """Routes along a binary tree of each home's pieces, and among the roots of these trees."""
+    branches = shards.where("piece > 0").selectExpr("xxhash64(home, piece DIV 2)", "shard")
+    return _all_routes(shards.where("piece = 0"), similarity).union(branches)
+
+
+def _outward_routes(loose: DataFrame, grouped: DataFrame, similarity: Fraction) -> DataFrame:
+    """All routes but those within a ``group``, which are not even listed on the way."""
+    outsiders, members = _directory(loose), _directory(grouped, "group")
+    groups = members.select("shingle", "group").distinct()
+    callers = members.withColumnRenamed("group", "own").join(groups, "shingle")
+    return union_all(
+        [
+            _routes(outsiders, outsiders, similarity),
+            _routes(outsiders, members, similarity),
+            _routes(members, outsiders, similarity),
+            _routes(callers.where("own != group"), members, similarity, on=("shingle", "group")),
+        ]
+    )
+
+
+def _search(shards: DataFrame, routes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The links within each shard, and those between the two ends of each route."""
     guests = shards.join(routes, "shard").selectExpr("host AS shard", "classes", "true AS visits")
-    return shards.selectExpr("shard", "classes", "false AS visits").union(guests)
+    arrivals = shards.selectExpr("shard", "classes", "false AS visits").union(guests)
+    return map_groups(arrivals, "shard", partial(_search_shard, similarity), _LINKS, ["visits"])
+
+
+def _connecting_links(
+    classes: DataFrame, shards: DataFrame, similarity: Fraction, shard_shingles: int, store: Store
+) -> DataFrame:
+    """Enough links for exact components: any that is left out has ends that the others connect."""
+    crowded = shards.where("pieces > 1")
+    early = store(_search(crowded, _tree_routes(crowded, similarity), similarity))
+    members = _large_groups(early, shard_shingles // CLASS_WEIGHT, store)
+    moved = classes.where("pieces > 1").drop("pieces", "piece").join(members, "set_digest", "left")
+    moved = store(moved.withColumn("home", F.coalesce("group", "home")))
+    repacked = store(_index_shards(_placed(moved, shard_shingles), "group"))
+    grouped = repacked.where("group IS NOT NULL")
+    loose = union_all([shards.where("pieces = 1"), repacked.where("group IS NULL")])
+    routes = _outward_routes(loose, grouped, similarity)
+    return early.union(_search(union_all([loose, grouped]), routes, similarity))
+
+
+def _large_groups(links: DataFrame, more_than: int, store: Store) -> DataFrame:
+    """The ``set_digest`` and ``group`` of the classes in components of so many classes."""
+    group = F.coalesce("component", "class_id").alias("group")
+    members = store(_linked_classes(links, store).select("set_digest", group))
+    large = members.groupBy("group").count().where(F.col("count") > more_than)
+    return lookup(members, large, "group").dropna().select("set_digest", "group")
 
 
 class _Classes(NamedTuple):

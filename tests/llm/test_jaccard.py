@@ -16,7 +16,7 @@ from holdfast.llm import jaccard
 from holdfast.llm.batches import arrow_schema
 from holdfast.llm.components import connected_components
 from holdfast.llm.divide_skip import InvertedIndex, merge_skip
-from holdfast.llm.jaccard import drop_near_duplicates, jaccard_join
+from holdfast.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicates
 from holdfast.operators.frames import small_frame
 from holdfast.runtime import materialize
 from tests.llm.corpora import ODD_ROWS, documents, ids_of, prose
@@ -81,6 +81,39 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, shard):
     assert sorted(map(tuple, found.collect())) == brute_force(texts, width, threshold)
 
 
+@pytest.mark.parametrize(("width", "threshold", "shard"), [(3, 0.9, 2_500), (5, 0.8, 900)])
+def test_components_without_counts_equal_brute_force(spark, width, threshold, shard):
+    chance, bases = random.Random(width), [prose(0, 120)]
+    for _ in range(24):
+        bases.append(edited(chance, bases[-1], 1))
+    # Dense groups that only a thin chain joins, among texts that come close to them.
+    texts = bases + [f"{base} end{n}" for base in bases[::4] for n in range(25)]
+    texts += [edited(chance, chance.choice(bases), chance.randrange(1, 6)) for _ in range(80)]
+    texts += [None, "", prose(7, 300), prose(7, 300), prose(8, 90), prose(8, 90) + " more"]
+    chance.shuffle(texts)
+    found = near_duplicates(documents(spark, texts), width, threshold, shard).drop("text_hash")
+    expected = [row[:3] for row in brute_force(texts, width, threshold)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_single_link_joins_two_large_groups_and_one_group_takes_linear_work(spark, monkeypatch):
+    words, search, searches = [f"w{n}" for n in range(112)], jaccard._search, []
+    bases = [" ".join(words[:100]), " ".join(words[11:111])]
+    texts = bases + [f"{bases[n % 2]} a{n} b{n}" for n in range(600)]
+
+    def counted(shards, routes, similarity):
+        searches.append((shards.count(), routes.count()))
+        return search(shards, routes, similarity)
+
+    found = near_duplicates(documents(spark, texts), width=1, shard_shingles=3_500)
+    assert {row.component_id for row in found.collect()} == {0}
+
+    monkeypatch.setattr(jaccard, "_search", counted)
+    found = near_duplicates(documents(spark, texts[::2]), width=1, shard_shingles=3_500)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert searches and all(shards > 30 and routes < shards for shards, routes in searches)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = prose(3, 10).split()
     texts = [" ".join(words), " ".join(words[:9]), " ".join(words[2:])]
