@@ -30,6 +30,19 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def in_larger_batches(batches: Batches, rows: int) -> Batches:
+    """The same rows, joined into batches of at least the given size, except for the last."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, size = [], 0
+    if size:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def sum_over_batches(
     frame: DataFrame,
     statistic: Callable[[pa.RecordBatch], np.ndarray],

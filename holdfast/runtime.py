@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,7 +21,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 # No job's result depends on these.
 RECOMMENDED_SETTINGS = {
@@ -84,9 +86,14 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """Tasks for an iterative fit, whose many passes make needless tasks costly."""
-    return max(2, min(parallelism(spark), rows // MIN_ROWS_PER_TASK))
+def tasks_for(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """Tasks for an iterative fit, whose many passes make needless tasks costly.
+
+    A pass is one wave over the cores at hand, unless that would give a task too many rows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = ceil(rows / (cores * MAX_ROWS_PER_TASK))
+    return max(2, min(cores * waves, rows // min_rows))
 
 
 def spread_users(users: DataFrame) -> DataFrame:

@@ -1,22 +1,32 @@
-"""Doubly robust scores from cross-fitted random forests."""
+"""Doubly robust scores from cross-fitted random forests.
 
+Spark ML keeps a count per row and tree and walks every row through every tree as objects, which
+takes too long on large studies. Those get forests of the same settings from ``Bagging``; the two
+kinds differ in their random draws and in where the edges of their bins fall.
+"""
+
+import pickle
 from dataclasses import dataclass
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.churn.binning import Bins
 from holdfast.features.encoding import Encoder
+from holdfast.functions.sampling import user_hash
 from holdfast.functions.values import array_of, clip
-from holdfast.operators.arrays import from_matrix
+from holdfast.operators.arrays import Batches, from_matrix, in_larger_batches, to_matrix
 from holdfast.operators.design import Design
 from holdfast.operators.frames import union_all
-from holdfast.runtime import map_concurrently, materialize, side_by_side
+from holdfast.runtime import map_concurrently, materialize, side_by_side, tasks_for
+from holdfast.uplift.bagging import Bagging, Forest
 from holdfast.uplift.study import FOLDS, with_dr_score
 from holdfast.vocabulary import SEED
 
@@ -25,6 +35,11 @@ INDICATORS_PER_DIGIT = 16
 MIN_FEATURES_PER_SPLIT = 6
 # A fold of n users is fitted in the square root of n over this many partitions: 16 for a million.
 USERS_PER_SQUARED_PARTITION = 4_096
+MAX_SPARK_ML_USERS = 100_000
+FOREST_BINS = 32
+BLOCK_USERS = 30_000
+# Every task hands on counts for all nodes of all trees, which pays only if it has many users.
+MIN_USERS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -58,14 +73,16 @@ def forest_scores(
     study: DataFrame, encoder: Encoder, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Score each (materialized) study user with forests that were fitted on the other fold."""
-    spark = study.sparkSession
+    spark, size = study.sparkSession, _checked_size(study)
     # Forests draw their samples by row position, so the layout may depend on nothing but the users.
-    partitions = ceil(sqrt(_checked_size(study) / FOLDS / USERS_PER_SQUARED_PARTITION))
+    partitions = ceil(sqrt(size / FOLDS / USERS_PER_SQUARED_PARTITION))
     laid_out = study.repartition(max(2, partitions), "user_id").sortWithinPartitions("user_id")
     users = materialize(laid_out.withColumn("covariates", _covariates(encoder.design)))
 
     def score_fold(fold: int) -> DataFrame:
         inside = F.col("fold") == fold
+        if size > MAX_SPARK_ML_USERS:
+            return _predict_many(users.where(~inside), users.where(inside), encoder, settings)
         return _predict(users.where(~inside), users.where(inside), settings)
 
     predicted = union_all(map_concurrently(spark, score_fold, range(FOLDS)))
@@ -105,6 +122,15 @@ def _checked_size(study: DataFrame) -> int:
     return sum(cell["count"] for cell in cells)
 
 
+def _width(users: DataFrame) -> int:
+    return users.select(F.size("covariates")).first()[0]
+
+
+def _features_per_split(width: int) -> list[int]:
+    """How many features a node draws in the classifier, and in the regressor."""
+    return [max(ceil(count), MIN_FEATURES_PER_SPLIT) for count in (sqrt(width), (width + 1) / 3)]
+
+
 def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings) -> DataFrame:
     """The held-out users with their treatment chance and their retention in either arm."""
 
@@ -112,19 +138,20 @@ def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings)
         values = F.concat("covariates", array_of(treatment))
         return rows.withColumn("features", array_to_vector(values))
 
-    def shared(features_per_split: float) -> dict:
+    def shared(features_per_split: int) -> dict:
         return {
             "numTrees": settings.trees,
             "maxDepth": settings.max_depth,
             "minInstancesPerNode": settings.min_leaf_users,
-            "featureSubsetStrategy": str(max(ceil(features_per_split), MIN_FEATURES_PER_SPLIT)),
+            "featureSubsetStrategy": str(features_per_split),
+            "maxBins": FOREST_BINS,
             "seed": settings.seed,
         }
 
-    width = fitting.select(F.size("covariates")).first()[0]
+    for_classifier, for_regressor = _features_per_split(_width(fitting))
     unwanted = {"predictionCol": "", "rawPredictionCol": ""}
-    classifier = _Classifier(labelCol="treatment", **unwanted, **shared(sqrt(width)))
-    regressor = _Regressor(labelCol="retained", **shared((width + 1) / 3))
+    classifier = _Classifier(labelCol="treatment", **unwanted, **shared(for_classifier))
+    regressor = _Regressor(labelCol="retained", **shared(for_regressor))
     exposure, retention = side_by_side(
         fitting.sparkSession,
         lambda: classifier.fit(inputs(fitting)),
@@ -137,3 +164,61 @@ def _predict(fitting: DataFrame, held_out: DataFrame, settings: ForestSettings)
     for arm, name in (("1", "retain_treated"), ("0", "retain_control")):
         users = retention.transform(inputs(users, arm)).withColumnRenamed("prediction", name)
     return users.drop("features", "probability")
+
+
+def _predict_many(
+    fitting: DataFrame, held_out: DataFrame, encoder: Encoder, settings: ForestSettings
+) -> DataFrame:
+    """As ``_predict``, with both forests grown from one cached copy of the users' bin codes."""
+    spark, width = fitting.sparkSession, _width(fitting)
+    edges = Bins.fit(fitting, encoder, FOREST_BINS).edges
+    edges = edges + [np.array([0.5])] * (width - len(edges))
+    bins = [len(own) + 1 for own in edges]
+    blocks = _blocks(fitting, edges, settings.seed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(features: list[int], per_split: int) -> Forest:
+        bagging = Bagging(features, per_split, settings.min_leaf_users, settings.seed)
+        return bagging.fit(blocks, settings.trees, settings.max_depth)
+
+    for_classifier, for_regressor = _features_per_split(width)
+    try:
+        exposure, retention = side_by_side(
+            spark, lambda: fit(bins, for_classifier), lambda: fit([*bins, 2], for_regressor)
+        )
+    finally:
+        blocks.unpersist()
+    margin = settings.min_propensity
+
+    @F.arrow_udf("propensity double, retain_treated double, retain_control double")
+    def predict(covariates: pa.Array) -> pa.Array:
+        arms = [_codes(covariates, edges, arm) for arm in (1, 0)]
+        chance = exposure.predict(arms[0]).clip(margin, 1.0 - margin)
+        names = ["propensity", "retain_treated", "retain_control"]
+        return pa.StructArray.from_arrays([chance, *map(retention.predict, arms)], names)
+
+    # Otherwise Catalyst may run the function again for each use of one of its fields.
+    predicted = held_out.withColumn("predicted", predict.asNondeterministic()("covariates"))
+    return predicted.select("*", "predicted.*").drop("predicted")
+
+
+def _blocks(users: DataFrame, edges: list[np.ndarray], seed: int) -> RDD:
+    """The users' lots, and the codes of their covariates, treatment and retention."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in in_larger_batches(batches, BLOCK_USERS):
+            outcomes = (batch[name].to_numpy() for name in ("treatment", "retained"))
+            codes = _codes(batch["covariates"], edges, *outcomes)
+            lots = batch["lot"].to_numpy().view(np.uint64)
+            yield pa.record_batch({"block": [pickle.dumps((codes, lots))]})
+
+    lot = user_hash(seed, "bagging").alias("lot")
+    tasks = tasks_for(users.sparkSession, users.count(), MIN_USERS_PER_TASK)
+    rows = users.select(lot, "covariates", "treatment", "retained").repartition(tasks, "lot")
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _codes(covariates: pa.Array, edges: list[np.ndarray], *flags: np.ndarray | int) -> np.ndarray:
+    """A rows-by-columns matrix with the bin of each covariate, followed by the 0/1 ``flags``."""
+    values = to_matrix(covariates, len(edges)).T
+    binned = [own.searchsorted(x, "right") for own, x in zip(edges, values)]
+    return np.column_stack(np.broadcast_arrays(*binned, *flags)).astype(np.uint8, order="C")
