@@ -71,3 +71,12 @@ def test_a_large_study_finds_a_planted_effect_from_counts_alone(many_users, tabl
     by_plan = effects.uplift.groupby(by_user(many_users).plan_at_signup).mean()
     assert by_plan.to_dict() == pytest.approx({"free": 0.3, "pro": 0.0}, abs=0.015)
     assert effects.uplift.notna().sum() == 110_000
+
+
+def test_a_large_study_is_refitted_in_every_scenario_from_counts_alone(many_users, monkeypatch):
+    monkeypatch.delattr(Estimator, "fit")
+    study = study_users(many_users)
+    results = refute(study, Encoder.fit(study, ["inactivity_days"]), FEW_TREES).toPandas()
+    uplift = results.set_index("scenario").refitted_uplift
+    assert len(results) == 4 and results.passed.all() and set(results.users) == {110_000}
+    assert uplift[["original", "placebo_treatment"]].tolist() == pytest.approx([0.15, 0], abs=0.01)
