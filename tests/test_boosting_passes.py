@@ -57,3 +57,30 @@ def test_a_pass_on_a_cluster_takes_whole_waves_of_well_filled_tasks(spark, monke
     monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
     sizes = (10, 200_000, 3_000_000, 30_000_000)
     assert [runtime.tasks_for(spark, rows) for rows in sizes] == [2, 4, 6, 12]
+
+
+FEW_TREES = BoostingSettings(trees=4)
+# Room for the splits, leaf values and covers of one such model, but not for its gradient sums.
+MODEL_BYTES = 20_000
+
+
+@pytest.fixture
+def collected(monkeypatch) -> list[int]:
+    """The size in bytes of each result that is collected from an RDD."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rows: RDD) -> list:
+        result = collect(rows)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def test_a_full_refresh_collects_only_its_models(awkward, warehouse, collected, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_SPARK_ML_USERS", 0)
+    small = {"boosting": FEW_TREES, "forests": forests.ForestSettings(trees=3, max_depth=3)}
+    summary = FullRefresh(awkward, warehouse, SNAPSHOT_DATE, **small).run().first()
+    assert summary.customers == summary.prediction_rows == summary.uplift_rows
+    assert np.isfinite(summary.avg_uplift) and 0 < sum(collected) < 2 * MODEL_BYTES
