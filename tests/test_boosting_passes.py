@@ -84,3 +84,9 @@ def test_a_full_refresh_collects_only_its_models(awkward, warehouse, collected,
     summary = FullRefresh(awkward, warehouse, SNAPSHOT_DATE, **small).run().first()
     assert summary.customers == summary.prediction_rows == summary.uplift_rows
     assert np.isfinite(summary.avg_uplift) and 0 < sum(collected) < 2 * MODEL_BYTES
+
+
+def test_cross_validation_collects_only_its_models(awkward, collected):
+    labelled = awkward.training.where(is_labelled())
+    assert cross_validate_depth(labelled, (3, 5), 2, FEW_TREES).count() == 4
+    assert 0 < sum(collected) < 4 * MODEL_BYTES
