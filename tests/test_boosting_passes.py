@@ -90,3 +90,8 @@ def test_cross_validation_collects_only_its_models(awkward, collected):
     labelled = awkward.training.where(is_labelled())
     assert cross_validate_depth(labelled, (3, 5), 2, FEW_TREES).count() == 4
     assert 0 < sum(collected) < 4 * MODEL_BYTES
+
+
+def test_training_collects_only_the_model(awkward, warehouse, collected):
+    assert len(train_and_publish(awkward.training, warehouse, FEW_TREES).model.trees) == 4
+    assert 0 < sum(collected) < MODEL_BYTES
