@@ -95,3 +95,8 @@ def test_cross_validation_collects_only_its_models(awkward, collected):
 def test_training_collects_only_the_model(awkward, warehouse, collected):
     assert len(train_and_publish(awkward.training, warehouse, FEW_TREES).model.trees) == 4
     assert 0 < sum(collected) < MODEL_BYTES
+
+
+def test_a_challenge_collects_only_the_challenger(awkward, warehouse, collected):
+    scores = challenge(awkward.training, awkward.model, warehouse, FEW_TREES)
+    assert scores.count() == awkward.users.count() and 0 < sum(collected) < MODEL_BYTES
