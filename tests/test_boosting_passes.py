@@ -100,3 +100,8 @@ def test_training_collects_only_the_model(awkward, warehouse, collected):
 def test_a_challenge_collects_only_the_challenger(awkward, warehouse, collected):
     scores = challenge(awkward.training, awkward.model, warehouse, FEW_TREES)
     assert scores.count() == awkward.users.count() and 0 < sum(collected) < MODEL_BYTES
+
+
+def test_held_out_metrics_of_more_users_collect_only_the_model(medium, warehouse, collected):
+    metrics = train_and_publish(medium.training, warehouse, FEW_TREES).metrics.first()
+    assert metrics.roc_auc > 0.8 and 0 < sum(collected) < MODEL_BYTES
