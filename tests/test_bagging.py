@@ -80,3 +80,28 @@ def test_a_large_study_is_refitted_in_every_scenario_from_counts_alone(many_user
     uplift = results.set_index("scenario").refitted_uplift
     assert len(results) == 4 and results.passed.all() and set(results.users) == {110_000}
     assert uplift[["original", "placebo_treatment"]].tolist() == pytest.approx([0.15, 0], abs=0.01)
+
+
+def test_counted_forests_predict_what_those_of_spark_ml_do(many_users, monkeypatch):
+    study = study_users(many_users.where("user_id < 20000"))
+    encoder = Encoder.fit(study, ["inactivity_days"])
+    expected = by_user(forest_scores(study, encoder, FEW_TREES))
+    monkeypatch.setattr(forests, "MAX_SPARK_ML_USERS", 0)
+    counted = by_user(forest_scores(study, encoder, FEW_TREES))
+    assert counted.columns.equals(expected.columns) and counted.index.equals(expected.index)
+    for name in ("propensity", "retain_treated", "retain_control"):
+        assert (counted[name] - expected[name]).abs().mean() < 0.03
+
+
+def test_counted_forests_never_score_a_user_whom_they_saw(many_users, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_SPARK_ML_USERS", 0)
+    study = study_users(many_users.where("user_id < 2000"))
+    encoder = Encoder.fit(study, ["inactivity_days"])
+    outcomes = ("treatment", "retained")
+    flipped = study.withColumns({name: study[name].bitwiseXOR(study.fold) for name in outcomes})
+    predictions = ("user_id", "propensity", "retain_treated", "retain_control")
+    before, after = (
+        forest_scores(rows, encoder, FEW_TREES).where("fold = 1").select(*predictions)
+        for rows in (study, flipped)
+    )
+    assert_same_rows(after, before.toArrow())
