@@ -105,3 +105,8 @@ def test_a_challenge_collects_only_the_challenger(awkward, warehouse, collected)
 def test_held_out_metrics_of_more_users_collect_only_the_model(medium, warehouse, collected):
     metrics = train_and_publish(medium.training, warehouse, FEW_TREES).metrics.first()
     assert metrics.roc_auc > 0.8 and 0 < sum(collected) < MODEL_BYTES
+
+
+def test_predicting_forward_collects_only_the_model(medium, collected):
+    assert predict_forward(medium.activity, *FORWARD_DATES, FEW_TREES).count() > 0
+    assert 0 < sum(collected) < MODEL_BYTES
