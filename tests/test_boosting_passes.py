@@ -110,3 +110,10 @@ def test_held_out_metrics_of_more_users_collect_only_the_model(medium, warehouse
 def test_predicting_forward_collects_only_the_model(medium, collected):
     assert predict_forward(medium.activity, *FORWARD_DATES, FEW_TREES).count() > 0
     assert 0 < sum(collected) < MODEL_BYTES
+
+
+def test_rescoring_collects_only_the_model(spark, awkward, collected, monkeypatch):
+    monkeypatch.setattr(churn_queries, "EXPLORATORY", FEW_TREES)
+    scores = churn_queries.rescore_saved_model(spark, awkward.folder)
+    assert scores.where("trained_proba = reloaded_proba").count() == awkward.users.count()
+    assert 0 < sum(collected) < MODEL_BYTES
