@@ -117,3 +117,10 @@ def test_rescoring_collects_only_the_model(spark, awkward, collected, monkeypatc
     scores = churn_queries.rescore_saved_model(spark, awkward.folder)
     assert scores.where("trained_proba = reloaded_proba").count() == awkward.users.count()
     assert 0 < sum(collected) < MODEL_BYTES
+
+
+def test_explaining_a_new_model_collects_only_the_model(spark, awkward, collected, monkeypatch):
+    monkeypatch.setattr(explain_queries, "EXPLORATORY", FEW_TREES)
+    values = explain_queries.explain_trained_model(spark, awkward.folder)
+    assert values.select("user_id").distinct().count() == awkward.users.count()
+    assert 0 < sum(collected) < MODEL_BYTES
