@@ -1,8 +1,10 @@
 """Random forests for a 0/1 outcome as a series of Spark aggregations, one per level.
 
-Tasks count their rows by tree, node, drawn feature, bin and outcome. The counts are shuffled by
-tree, and its splits are chosen where they meet. For such an outcome, Gini impurity and variance
-rank splits alike, so the same forest serves as classifier and as regressor.
+Tasks count their rows by tree, node, outcome and bin. The counts are shuffled by tree, and its
+splits are chosen where they meet. For such an outcome, Gini impurity and variance rank splits
+alike, so the same forest serves as classifier and as regressor.
+
+Only the smaller child of each split is counted; the larger one has the rest of its parent's counts.
 
 How often a tree draws a row follows from the row's lot. Nothing is stored per row and tree, and
 the forest does not depend on how the rows are partitioned.
@@ -10,46 +12,38 @@ the forest does not depend on how the rows are partitioned.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import exp, factorial
-from operator import add
-from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
+
+from holdfast.uplift.routing import UNSPLIT, Level, Route, Router, look_up
+from holdfast.uplift.tallies import Tally
 
 # A rows-by-columns matrix of bin codes of one byte, and a random number tied to each row.
 Block = tuple[np.ndarray, np.ndarray]
 
-_UNSPLIT = 255
 _LOT_BITS = 16
+# About one row in this many is in a tree's sample, in a smaller child and of a given outcome.
+_ROWS_PER_COUNTED = 12
 
 
-class Level(NamedTuple):
-    """A test per node: codes beyond ``last_below`` lead to the second child.
-
-    A node that is not split has a single child, which is never split either.
-    """
-
-    column: np.ndarray
-    last_below: np.ndarray
-
-    @property
-    def children(self) -> np.ndarray:
-        return 1 + (self.last_below != _UNSPLIT)
-
-
-class Forest(NamedTuple):
+@dataclass(frozen=True)
+class Forest:
     """Each tree's levels, and the share of outcome 1 in each of its leaves."""
 
+    bins: Sequence[int]
     trees: list[list[Level]]
     shares: Sequence[np.ndarray]
 
+    @cached_property
+    def _routes(self) -> list[Route]:
+        return [Route(levels, shares, self.bins) for levels, shares in zip(self.trees, self.shares)]
+
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """The mean over all trees of the share in each row's leaf."""
-        starts, total = np.arange(len(codes)) * codes.shape[1], 0.0
-        for levels, shares in zip(self.trees, self.shares):
-            total += shares.take(_node_of(levels, codes, starts))
-        return total / len(self.trees)
+        return sum(map(Router(codes, self.bins).follow, self._routes)) / len(self.trees)
 
 
 @dataclass(frozen=True)
@@ -63,73 +57,104 @@ class Bagging:
 
     def fit(self, blocks: RDD, trees: int, max_depth: int) -> Forest:
         """Grow all trees together, each on its own bootstrap sample of all the (cached) rows."""
-        forest = Forest([[] for _ in range(trees)], [])
-        for _ in range(max(max_depth, 1)):
-            forest = self._deepen(blocks, forest.trees, may_split=max_depth > 0)
-        return forest
-
-    def _deepen(self, blocks: RDD, trees: list[list[Level]], may_split: bool) -> Forest:
-        def count(partition: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            own, draws = list(partition), _poisson_quantiles()
-            for tree, levels in enumerate(trees):
-                yield tree, self._count(own, tree, levels, draws)
-
-        def choose(counted: tuple[int, np.ndarray]) -> tuple[int, tuple[Level, np.ndarray]]:
-            tree, counts = counted
-            return tree, self._choose(counts, tree, trees[tree], may_split)
-
-        totals = blocks.mapPartitions(count).reduceByKey(add, blocks.getNumPartitions())
-        chosen = totals.map(choose).collectAsMap()
-        levels, shares = zip(*(chosen[tree] for tree in range(len(trees))))
-        return Forest([[*upper, level] for upper, level in zip(trees, levels)], shares)
+        grown, cached = [[] for _ in range(trees)], []
+        try:
+            for to_come in reversed(range(max(max_depth, 1))):
+                counts = self._leaf_counts(blocks, grown, *cached)
+                if to_come:
+                    cached.append(counts.persist(StorageLevel.MEMORY_AND_DISK))
+                levels, shares = self._next_levels(counts, grown, max_depth > 0, not to_come)
+                grown = [[*upper, level] for upper, level in zip(grown, levels)]
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+        finally:
+            for counts in cached:
+                counts.unpersist()
+        return Forest(self.bins, grown, shares)
+
+    def _leaf_counts(
+        self, blocks: RDD, trees: list[list[Level]], parents: RDD | None = None
+    ) -> RDD:
+        """Each tree's counts by leaf, outcome and bin, given those from before its last level."""
+        last, tasks = [levels[-1] for levels in trees if levels], blocks.getNumPartitions()
+
+        def complete(counted: tuple[int, tuple]) -> tuple[int, np.ndarray]:
+            tree, (of_smaller, of_parents) = counted
+            counts = of_parents.repeat(last[tree].children, axis=0)
+            smaller, larger = last[tree].sides
+            counts[smaller] = of_smaller
+            counts[larger] -= of_smaller
+            return tree, _narrowed(counts)
+
+        by_task = blocks.mapPartitions(lambda own: enumerate(self._count(list(own), trees)))
+        totals = by_task.reduceByKey(_add_counts, tasks)
+        if parents is None:
+            return totals
+        return totals.join(parents, tasks).map(complete, preservesPartitioning=True)
+
+    def _next_levels(
+        self, counts: RDD, trees: list[list[Level]], may_split: bool, is_last: bool
+    ) -> Iterator[tuple]:
+        """Each tree's next level, and after the last one the shares in its leaves."""
+        last = [levels[-1] if levels else None for levels in trees]
+        depth = len(trees[0])
+
+        def choose(counted: tuple[int, np.ndarray]) -> tuple[int, tuple]:
+            tree, own = counted
+            level, shares = self._choose(own, self._random(tree, 1 + depth), last[tree], may_split)
+            return tree, (level, shares if is_last else None)
+
+        chosen = counts.map(choose).collectAsMap()
+        return zip(*(chosen[tree] for tree in range(len(trees))))
 
     def _random(self, *stream: int) -> np.random.Generator:
         return np.random.default_rng([self.seed % 2**64, *stream])
 
-    def _candidates(self, tree: int, levels: list[Level]) -> tuple[np.ndarray, ...]:
-        """By node and draw: the feature, its number of bins, and its first bin in the counts."""
-        nodes = levels[-1].children.sum() if levels else 1
-        lots = self._random(tree, 1 + len(levels)).random((nodes, len(self.bins)))
-        columns = lots.argsort(axis=1)[:, : self.features_per_split]
-        sizes = np.take(self.bins, columns)
-        return columns, sizes, sizes.cumsum().reshape(sizes.shape) - sizes
-
-    def _count(
-        self, blocks: list[Block], tree: int, levels: list[Level], draws: np.ndarray
-    ) -> np.ndarray:
-        """The tree's sampled rows by outcome and by bin of each node's drawn features."""
-        columns, sizes, firsts = self._candidates(tree, levels)
-        multiplier = self._random(tree, 0).integers(2**64, dtype=np.uint64) | 1
-        counts = np.zeros((2, sizes.sum()), draws.dtype)
-        by_draw = list(zip(columns.T.copy(), np.hstack([firsts.T, firsts.T + sizes.sum()]).copy()))
-        for codes, lots in blocks:
-            times = _look_up(draws, (lots * multiplier >> 64 - _LOT_BITS).view(np.int64))
-            rows = np.flatnonzero(times > 0)
-            times, starts = _look_up(times, rows), rows * codes.shape[1]
-            node = _node_of(levels, codes, starts)
-            outcome = _look_up(codes, starts + len(self.bins)).astype(np.intp)
-            line = outcome * len(columns) + node
-            for column, first in by_draw:
-                cell = _look_up(first, line)
-                cell += _tested_codes(codes, starts, column, node)
-                np.add.at(counts.ravel(), cell, times)
-        return counts
+    def _count(self, blocks: list[Block], trees: list[list[Level]]) -> Iterator[np.ndarray]:
+        """For each tree, the sampled rows of its root or of the smaller leaf of each last split."""
+        wanted = [levels[-1].sides[0] if levels else [0] for levels in trees]
+        size, draws = sum(len(lots) for _, lots in blocks), _poisson_quantiles()
+        tally = Tally(self.bins, size // (_ROWS_PER_COUNTED * max(1, *map(len, wanted))))
+        prepared = [(Router(codes, self.bins), tally.cells(codes), lots) for codes, lots in blocks]
+        first_drawn = np.uint64(draws.searchsorted(1)) << 64 - _LOT_BITS
+        for tree, (levels, leaves) in enumerate(zip(trees, wanted)):
+            spare = len(leaves)
+            places = np.full(levels[-1].children.sum() if levels else 1, spare)
+            places[leaves] = np.arange(spare)
+            route = Route(levels, places.astype(np.min_scalar_type(spare)), self.bins)
+            multiplier = self._random(tree, 0).integers(2**64, dtype=np.uint64) | 1
+            table = tally.table(spare)
+            for router, cells, lots in prepared:
+                place = router.follow(route)
+                rows = np.flatnonzero(place < spare)
+                drawn = look_up(lots, rows) * multiplier
+                sampled = np.flatnonzero(drawn >= first_drawn)
+                rows, drawn = look_up(rows, sampled), look_up(drawn, sampled)
+                times = look_up(draws, (drawn >> 64 - _LOT_BITS).view(np.int64))
+                tally.add(table, look_up(place, rows), cells.take(rows, axis=0), times)
+            yield _narrowed(tally.by_bin(table))
 
     def _choose(
-        self, counts: np.ndarray, tree: int, levels: list[Level], may_split: bool
+        self, by_bin: np.ndarray, random: np.random.Generator, last: Level | None, may_split: bool
     ) -> tuple[Level, np.ndarray]:
-        """The split of each node that lowers the impurity most, and its children's shares."""
-        columns, sizes, firsts = self._candidates(tree, levels)
+        """Each node's best split among the features that it draws, and its children's shares."""
+        lots = random.random((len(by_bin), len(self.bins)))
+        columns = lots.argsort(axis=1)[:, : self.features_per_split]
+        sizes = np.take(self.bins, columns)
+        firsts = sizes.cumsum().reshape(sizes.shape) - sizes
         draw = np.arange(sizes.size).repeat(sizes.ravel())
         node, first = draw // sizes.shape[1], firsts.take(draw)
+        own_bin = (np.cumsum(self.bins).take(columns) - sizes - firsts).take(draw)
+        own_bin += np.arange(len(draw))
+        counts = by_bin.take((2 * node + np.arange(2)[:, None]) * by_bin.shape[2] + own_bin)
         running = counts.cumsum(axis=1, dtype=float)
         below = running - (running - counts).take(first, axis=1)
         above = running.take(first + sizes.take(draw) - 1, axis=1) - running
         n_below, n_above = below.sum(axis=0), above.sum(axis=0)
         gain = (below[1] * n_above - above[1] * n_below) ** 2 / np.maximum(n_below * n_above, 1)
         gain *= may_split & (np.minimum(n_below, n_above) >= self.min_leaf_rows)
-        if levels:
-            siblings = levels[-1].children
+        if last:
+            siblings = last.children
             gain *= (siblings.repeat(siblings) == 2).take(node)
 
         leaders = np.flatnonzero(gain == np.maximum.reduceat(gain, firsts[:, 0]).take(node))
@@ -137,38 +162,25 @@ class Bagging:
         is_split = gain[best] > 0
         level = Level(
             columns.take(draw[best]).astype(np.min_scalar_type(len(self.bins))),
-            np.where(is_split, best - first[best], _UNSPLIT).astype(np.uint8),
+            np.where(is_split, best - first[best], UNSPLIT).astype(np.uint8),
+            n_above[best] < n_below[best],
         )
         sides = np.dstack([below[:, best] + ~is_split * above[:, best], above[:, best]])
         children = sides[:, np.column_stack([np.ones_like(is_split), is_split])]
         return level, children[1] / np.maximum(children.sum(axis=0), 1)
 
 
-def _poisson_quantiles() -> np.ndarray:
-    """How often a bootstrap sample holds a row, for every value of the row's leading lot bits."""
-    at_most = np.cumsum([exp(-1) / factorial(times) for times in range(12)])
-    return at_most.searchsorted((np.arange(2**_LOT_BITS) + 0.5) / 2**_LOT_BITS).astype(np.uint32)
-
-
-def _node_of(levels: list[Level], codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The node after the last level, for the rows that begin at ``starts`` among the codes."""
-    node = np.zeros(len(starts), np.intp)
-    for level in levels:
-        tested = _tested_codes(codes, starts, level.column.astype(np.intp), node)
-        goes_above, children = tested > _look_up(level.last_below, node), level.children
-        node = _look_up(children.cumsum() - children, node)
-        node += goes_above
-    return node
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts are shuffled and cached in as few bytes as they need."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)), copy=False)
 
 
-def _tested_codes(
-    codes: np.ndarray, starts: np.ndarray, columns: np.ndarray, node: np.ndarray
-) -> np.ndarray:
-    places = _look_up(columns, node)
-    places += starts
-    return _look_up(codes, places)
+def _add_counts(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    at_most = int(some.max(initial=0)) + int(others.max(initial=0))
+    return np.add(some, others, dtype=np.min_scalar_type(at_most))
 
 
-def _look_up(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """All places are in range, and clipping them is faster than checking."""
-    return values.take(places, mode="clip")
+def _poisson_quantiles() -> np.ndarray:
+    """How often a bootstrap sample holds a row, for every value of the row's leading lot bits."""
+    at_most = np.cumsum([exp(-1) / factorial(times) for times in range(12)])
+    return at_most.searchsorted((np.arange(2**_LOT_BITS) + 0.5) / 2**_LOT_BITS).astype(np.uint32)

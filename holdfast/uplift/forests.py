@@ -39,7 +39,7 @@ MAX_SPARK_ML_USERS = 100_000
 FOREST_BINS = 32
 BLOCK_USERS = 30_000
 # Every task hands on counts for all nodes of all trees, which pays only if it has many users.
-MIN_USERS_PER_TASK = 200_000
+MIN_USERS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)

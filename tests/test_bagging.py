@@ -12,7 +12,9 @@ from holdfast.uplift.bagging import Bagging, _poisson_quantiles
 from holdfast.uplift.effects import publish_effects
 from holdfast.uplift.forests import ForestSettings, forest_scores
 from holdfast.uplift.refutation import refute
+from holdfast.uplift.routing import Level
 from holdfast.uplift.study import study_users
+from holdfast.uplift.tallies import Tally
 from tests.support.compare import assert_same_rows, by_user
 
 FEW_TREES = ForestSettings(trees=10, max_depth=5)
@@ -105,3 +107,54 @@ def test_counted_forests_never_score_a_user_whom_they_saw(many_users, monkeypatc
         for rows in (study, flipped)
     )
     assert_same_rows(after, before.toArrow())
+
+
+def made_up_block(size: int, bins: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(size)
+    codes = random.integers([*bins, 2], size=(size, len(bins) + 1), dtype=np.uint8)
+    return codes, random.integers(2**64, size=size, dtype=np.uint64)
+
+
+def walked(levels: list[Level], codes: np.ndarray) -> np.ndarray:
+    node = np.zeros(len(codes), int)
+    for level in levels:
+        tested = codes[np.arange(len(codes)), level.column[node]]
+        node = level.first_child[node] + (tested > level.last_below[node])
+    return node
+
+
+def test_only_the_smaller_child_of_a_split_is_counted_and_all_leaves_are_right(spark):
+    bins = [32, 9, 2, 2, 1, 2]
+    blocks = [made_up_block(size, bins) for size in (1_501, 2_003)]
+    codes, lots = map(np.concatenate, zip(*blocks))
+    bagging = Bagging(bins, features_per_split=4, min_leaf_rows=5, seed=7)
+    forest = bagging.fit(spark.sparkContext.parallelize(blocks, 2), trees=1, max_depth=11)
+    multiplier = bagging._random(0, 0).integers(2**64, dtype=np.uint64) | 1
+    times, levels = _poisson_quantiles()[lots * multiplier >> 48], forest.trees[0]
+
+    leaf = walked(levels, codes)
+    shares = np.bincount(leaf, times * codes[:, -1]) / np.bincount(leaf, times)
+    assert np.array_equal(forest.predict(codes), shares[leaf])
+    for depth in range(1, 12):
+        (counts,) = bagging._count(blocks, [levels[:depth]])
+        assert 0 < counts.sum() / len(bins) <= times.sum() / 2
+
+
+def test_trees_that_cannot_split_predict_the_share_of_their_sample(spark):
+    codes, lots = made_up_block(300, [4, 2])
+    codes[:, -1] = 1
+    blocks = spark.sparkContext.parallelize([(codes, lots)], 2)
+    forest = Bagging([4, 2], 2, min_leaf_rows=5, seed=7).fit(blocks, trees=2, max_depth=3)
+    assert forest.predict(codes).tolist() == [1.0] * 300
+
+
+@pytest.mark.parametrize(("rows", "groups"), [(0, 4), (64, 3), (10_000, 2)])
+def test_features_that_share_cells_get_their_own_exact_counts(rows, groups):
+    bins = [2, 32, 1, 9, 2, 2, 20]
+    (codes, _), tally = made_up_block(900, bins), Tally(bins, rows)
+    node, times = np.arange(900) % 3, np.arange(900, dtype=np.uint32) % 4
+    expected, table = np.zeros((3, 2, sum(bins)), int), tally.table(3)
+    for column, first in zip(codes.T, np.cumsum(bins) - bins):
+        np.add.at(expected, (node, codes[:, -1], first + column), times)
+    tally.add(table, node, tally.cells(codes), times)
+    assert len(tally.groups) == groups and np.array_equal(tally.by_bin(table), expected)
