@@ -6,6 +6,7 @@ kinds differ in their random draws and in where the edges of their bins fall.
 """
 
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, sqrt
 
@@ -77,11 +78,12 @@ def forest_scores(
     # Forests draw their samples by row position, so the layout may depend on nothing but the users.
     partitions = ceil(sqrt(size / FOLDS / USERS_PER_SQUARED_PARTITION))
     laid_out = study.repartition(max(2, partitions), "user_id").sortWithinPartitions("user_id")
-    users = materialize(laid_out.withColumn("covariates", _covariates(encoder.design)))
+    is_large, covariates = size > MAX_SPARK_ML_USERS, _covariates(encoder.design)
+    users = materialize(laid_out if is_large else laid_out.withColumn("covariates", covariates))
 
     def score_fold(fold: int) -> DataFrame:
         inside = F.col("fold") == fold
-        if size > MAX_SPARK_ML_USERS:
+        if is_large:
             return _predict_many(users.where(~inside), users.where(inside), encoder, settings)
         return _predict(users.where(~inside), users.where(inside), settings)
 
@@ -90,26 +92,33 @@ def forest_scores(
 
 
 def _covariates(design: Design) -> Column:
+    @F.arrow_udf("array<double>")
+    def spell(inputs: pa.Array) -> pa.Array:
+        return from_matrix(np.vstack(_spelled(design, *design.read(inputs))).T)
+
+    return spell(design.inputs())
+
+
+def _spelled(design: Design, codes: list[np.ndarray], numbers: np.ndarray) -> list[np.ndarray]:
     """The numbers, and for each text column indicators of the base-16 digits of its level's code.
 
     Up to 16 levels, these are the levels' own indicators. Spark ML stores every feature for every
     row, so more levels add digits rather than a feature each. No two levels look alike.
     """
+    features = [np.nan_to_num(numbers)]
+    for code, count in zip(codes, design.level_counts):
+        is_known = code < count
+        for size in _digit_sizes(count):
+            features.append(is_known & (code % INDICATORS_PER_DIGIT == np.arange(size)[:, None]))
+            code = code // INDICATORS_PER_DIGIT
+    return features
 
-    @F.arrow_udf("array<double>")
-    def spell(inputs: pa.Array) -> pa.Array:
-        codes, numbers = design.read(inputs)
-        features = [np.nan_to_num(numbers)]
-        for code, count in zip(codes, design.level_counts):
-            is_known = code < count
-            while count:
-                digits = np.arange(min(count, INDICATORS_PER_DIGIT))[:, None]
-                features.append(is_known & (code % INDICATORS_PER_DIGIT == digits))
-                code = code // INDICATORS_PER_DIGIT
-                count = ceil(count / INDICATORS_PER_DIGIT) if count > INDICATORS_PER_DIGIT else 0
-        return from_matrix(np.vstack(features).T)
 
-    return spell(design.inputs())
+def _digit_sizes(count: int) -> Iterator[int]:
+    """How many indicators each digit needs, for a column with ``count`` levels."""
+    while count:
+        yield min(count, INDICATORS_PER_DIGIT)
+        count = ceil(count / INDICATORS_PER_DIGIT) if count > INDICATORS_PER_DIGIT else 0
 
 
 def _checked_size(study: DataFrame) -> int:
@@ -170,17 +179,17 @@ def _predict_many(
     fitting: DataFrame, held_out: DataFrame, encoder: Encoder, settings: ForestSettings
 ) -> DataFrame:
     """As ``_predict``, with both forests grown from one cached copy of the users' bin codes."""
-    spark, width = fitting.sparkSession, _width(fitting)
+    spark, design = fitting.sparkSession, encoder.design
     edges = Bins.fit(fitting, encoder, FOREST_BINS).edges
-    edges = edges + [np.array([0.5])] * (width - len(edges))
-    bins = [len(own) + 1 for own in edges]
-    blocks = _blocks(fitting, edges, settings.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    indicators = sum(sum(_digit_sizes(count)) for count in design.level_counts)
+    bins = [len(own) + 1 for own in edges] + [2] * indicators
+    blocks = _blocks(fitting, design, edges, settings.seed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(features: list[int], per_split: int) -> Forest:
         bagging = Bagging(features, per_split, settings.min_leaf_users, settings.seed)
         return bagging.fit(blocks, settings.trees, settings.max_depth)
 
-    for_classifier, for_regressor = _features_per_split(width)
+    for_classifier, for_regressor = _features_per_split(len(bins))
     try:
         exposure, retention = side_by_side(
             spark, lambda: fit(bins, for_classifier), lambda: fit([*bins, 2], for_regressor)
@@ -190,35 +199,39 @@ def _predict_many(
     margin = settings.min_propensity
 
     @F.arrow_udf("propensity double, retain_treated double, retain_control double")
-    def predict(covariates: pa.Array) -> pa.Array:
-        arms = [_codes(covariates, edges, arm) for arm in (1, 0)]
+    def predict(inputs: pa.Array) -> pa.Array:
+        arms = [_codes(inputs, design, edges, arm) for arm in (1, 0)]
         chance = exposure.predict(arms[0]).clip(margin, 1.0 - margin)
+        by_arm = np.split(retention.predict(np.vstack(arms)), 2)
         names = ["propensity", "retain_treated", "retain_control"]
-        return pa.StructArray.from_arrays([chance, *map(retention.predict, arms)], names)
+        return pa.StructArray.from_arrays([chance, *by_arm], names)
 
     # Otherwise Catalyst may run the function again for each use of one of its fields.
-    predicted = held_out.withColumn("predicted", predict.asNondeterministic()("covariates"))
+    predicted = held_out.withColumn("predicted", predict.asNondeterministic()(design.inputs()))
     return predicted.select("*", "predicted.*").drop("predicted")
 
 
-def _blocks(users: DataFrame, edges: list[np.ndarray], seed: int) -> RDD:
+def _blocks(users: DataFrame, design: Design, edges: list[np.ndarray], seed: int) -> RDD:
     """The users' lots, and the codes of their covariates, treatment and retention."""
 
     def pack(batches: Batches) -> Batches:
         for batch in in_larger_batches(batches, BLOCK_USERS):
             outcomes = (batch[name].to_numpy() for name in ("treatment", "retained"))
-            codes = _codes(batch["covariates"], edges, *outcomes)
+            codes = _codes(batch["inputs"], design, edges, *outcomes)
             lots = batch["lot"].to_numpy().view(np.uint64)
             yield pa.record_batch({"block": [pickle.dumps((codes, lots))]})
 
-    lot = user_hash(seed, "bagging").alias("lot")
+    lot, inputs = user_hash(seed, "bagging").alias("lot"), design.inputs().alias("inputs")
     tasks = tasks_for(users.sparkSession, users.count(), MIN_USERS_PER_TASK)
-    rows = users.select(lot, "covariates", "treatment", "retained").repartition(tasks, "lot")
+    rows = users.select(lot, inputs, "treatment", "retained").repartition(tasks, "lot")
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _codes(covariates: pa.Array, edges: list[np.ndarray], *flags: np.ndarray | int) -> np.ndarray:
+def _codes(
+    inputs: pa.Array, design: Design, edges: list[np.ndarray], *flags: np.ndarray | int
+) -> np.ndarray:
     """A rows-by-columns matrix with the bin of each covariate, followed by the 0/1 ``flags``."""
-    values = to_matrix(covariates, len(edges)).T
-    binned = [own.searchsorted(x, "right") for own, x in zip(edges, values)]
-    return np.column_stack(np.broadcast_arrays(*binned, *flags)).astype(np.uint8, order="C")
+    numbers, *digits = _spelled(design, *design.read(inputs))
+    binned = [own.searchsorted(x, "right") for own, x in zip(edges, numbers)]
+    columns = [*binned, *digits, *(np.broadcast_to(flag, len(inputs)) for flag in flags)]
+    return np.vstack(columns, dtype=np.uint8, casting="unsafe").T.copy()

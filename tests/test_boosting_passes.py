@@ -86,6 +86,14 @@ def test_a_full_refresh_collects_only_its_models(awkward, warehouse, collected,
     assert np.isfinite(summary.avg_uplift) and 0 < sum(collected) < 2 * MODEL_BYTES
 
 
+def test_a_large_refresh_stores_no_dense_covariates(awkward, warehouse, stored_plans, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_SPARK_ML_USERS", 0)
+    small = {"boosting": FEW_TREES, "forests": forests.ForestSettings(trees=3, max_depth=3)}
+    summary = FullRefresh(awkward, warehouse, SNAPSHOT_DATE, **small).run().first()
+    assert summary.uplift_rows == summary.customers
+    assert stored_plans and not any("spell(" in plan for plan in stored_plans)
+
+
 def test_cross_validation_collects_only_its_models(awkward, collected):
     labelled = awkward.training.where(is_labelled())
     assert cross_validate_depth(labelled, (3, 5), 2, FEW_TREES).count() == 4
